@@ -1,0 +1,316 @@
+"""The command line: one command per job.
+
+Every option can also be set in the environment, `--files-per-batch` as `SPILLWAY_FILES_PER_BATCH` and so on.
+A log is `kafka://host:port` or a folder.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import os
+import shlex
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spillway.jobs import ingest as ingest_jobs
+from spillway.jobs import store_upkeep
+from spillway.operators.ingest.settlement import DEFAULT_POLICY, STORE_POLICIES
+from spillway.operators.replay.ordering import WRITERS
+from spillway.plans.catalog import all_queries
+from spillway.scratch import clear_scratch
+from spillway.session import build_session
+from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
+from spillway.sources.keyed_log import KeyedLog, open_log
+from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label
+from spillway.sources.tables import read_table, stream_table
+from spillway.streaming import cdc_tables, click_tables, deliveries, failover, insert_counter
+from spillway.streaming.replay import replay as replay_lines
+from spillway.streaming.runs import StreamRun
+
+logger = logging.getLogger(__name__)
+
+_OPTIONS: dict[str, dict] = {
+    "requests": {"help": "Parquet file or folder of the request log"},
+    "reports": {"help": "Parquet file or folder of the delivery reports"},
+    "baseline": {"help": "Parquet file or folder with a dump of the captured table"},
+    "source": {"help": "the log to read"},
+    "log": {"help": "the log to send to"},
+    "store": {"help": "root folder of the fallback store"},
+    "output": {"help": "folder for the job's tables and its quarantine"},
+    "checkpoint": {"help": "folder in which the job keeps its positions and state"},
+    "topic": {"help": "the one topic to read (default: all)", "default": None},
+    "table": {"help": "folder of the table to write (default: the console)", "default": None},
+    "label": {"help": "name of this run; repeating it doubles no file", "default": None},
+    "until": {"help": "when to end", "choices": ("stopped", "drained"), "default": "stopped"},
+    "policy": {"help": "when a failed batch is stored", "choices": STORE_POLICIES, "default": DEFAULT_POLICY},
+    "files_per_batch": {"help": "most store files per micro-batch", "type": int, "default": FILES_PER_BATCH},
+    "writers": {"help": "how many tasks send", "type": int, "default": WRITERS},
+    "horizon": {"help": "how long an id is remembered", "default": click_tables.DEDUPE_HORIZON},
+    "kafka_options": {"help": "connector options as NAME=VALUE", "nargs": "*", "default": ()},
+    "name": {"help": "a query that `list-queries` shows", "choices": all_queries(), "metavar": "NAME"},
+    "data_dir": {"help": "folder with the input tables as <table>.parquet"},
+    "parameters": {"help": "the query's parameters as NAME=VALUE", "nargs": "*", "default": ()},
+}
+
+
+class Job:
+    """A command's options, and the inputs and outputs that they name."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark = spark
+        self.options = options
+
+    def requests(self) -> DataFrame:
+        return read_table(self.spark, self.options.requests, "ingest_requests")
+
+    def reports(self) -> DataFrame:
+        return read_table(self.spark, self.options.reports, "delivery_reports")
+
+    def baseline(self) -> DataFrame:
+        return read_table(self.spark, self.options.baseline, "visit_baseline")
+
+    def request_stream(self) -> DataFrame:
+        return stream_table(self.spark, self.options.requests, "ingest_requests")
+
+    def report_stream(self) -> DataFrame:
+        return stream_table(self.spark, self.options.reports, "delivery_reports")
+
+    def source(self) -> DataFrame:
+        return self._open(self.options.source).stream(self.options.topic)
+
+    def log(self) -> KeyedLog:
+        return self._open(self.options.log)
+
+    def store(self) -> FallbackStore:
+        return FallbackStore(self.spark, self.options.store, getattr(self.options, "topic", None))
+
+    def quarantine(self) -> Quarantine:
+        return Quarantine(self.spark, self.output("quarantine"))
+
+    def output(self, name: str) -> str:
+        return f"{self.options.output}/{name}"
+
+    def run(self) -> StreamRun:
+        return StreamRun(self.options.checkpoint, until_stopped=getattr(self.options, "until", None) == "stopped")
+
+    def _open(self, address: str) -> KeyedLog:
+        return open_log(self.spark, address, _pairs(self.options.kafka_options))
+
+
+_COMMANDS: list[tuple[Callable[[Job], None], Sequence[str]]] = []
+
+_FROM_LOG = ("source", "topic", "kafka_options", "checkpoint", "until")
+_TO_LOG = ("log", "kafka_options")
+
+
+def command(*options: str) -> Callable:
+    """Offer a function as the command of the same name, with the given options."""
+
+    def register(run: Callable[[Job], None]) -> Callable[[Job], None]:
+        _COMMANDS.append((run, list(dict.fromkeys(options))))
+        return run
+
+    return register
+
+
+@command("requests", "reports", *_TO_LOG, "store", "output", "policy", "label")
+def ingest(job: Job) -> None:
+    """Send, settle and answer a request log. Batches to the fallback endpoint may go to the store."""
+    options = job.options
+    ingest_jobs.ingest(
+        job.requests(), job.reports(), job.log(), job.store(), options.output, options.policy, options.label
+    )
+
+
+@command("requests", "reports", *_TO_LOG, "output", "label")
+def ingest_primary(job: Job) -> None:
+    """Send, settle and answer the requests to the endpoints without a store."""
+    ingest_jobs.ingest_primary(job.requests(), job.reports(), job.log(), job.options.output, job.options.label)
+
+
+@command("requests", *_TO_LOG, "store", "output", "checkpoint", "until")
+def ingest_stream(job: Job) -> None:
+    """Ingest requests as they arrive, into the store whenever the log is unavailable."""
+    sinks = job.log(), job.store(), job.quarantine(), AppendFolder(job.spark, job.output("receipts"))
+    failover.ingest_stream(job.request_stream(), *sinks, job.run()).awaitTermination()
+
+
+@command("requests", "reports", *_TO_LOG, "store", "output", "checkpoint", "files_per_batch", "label")
+def ingest_and_replay(job: Job) -> None:
+    """Write acknowledged clicks to the log and undeliverable ones to the store, then replay the store."""
+    options = job.options
+    sinks = job.log(), job.store(), job.quarantine()
+    ingest_jobs.ingest_and_replay(
+        job.requests(), job.reports(), *sinks, options.checkpoint, options.files_per_batch, options.label
+    )
+
+
+@command("requests", *_TO_LOG, "output", "label")
+def publish(job: Job) -> None:
+    """Send the messages of a request log and record where each one landed."""
+    label = job.options.label or new_label()
+    positions = ingest_jobs.publish(job.requests(), job.log(), label)
+    AppendFolder(job.spark, job.output("positions")).append(positions, label)
+
+
+@command("store", "topic", *_TO_LOG, "output", "checkpoint", "files_per_batch", "writers")
+def replay(job: Job) -> None:
+    """Drain the fallback store into the log, oldest files first, then stop."""
+    stored = job.store().stream_lines(job.options.files_per_batch)
+    replay_lines(stored, job.log(), job.quarantine(), job.run(), job.options.writers).awaitTermination()
+
+
+@command("store", "topic", *_TO_LOG, "output", "writers")
+def replay_missing(job: Job) -> None:
+    """Send only the stored clicks that the log lacks, for when the replay's checkpoint is lost."""
+    log, files = job.log(), job.store().read_files()
+    store_upkeep.replay_missing(files, log.read(job.options.topic), log, job.quarantine(), job.options.writers)
+
+
+@command("store", "topic", "output")
+def compact_store(job: Job) -> None:
+    """Rewrite a store into a few large files per topic and day, as <output>/store."""
+    target = FallbackStore(job.spark, job.output("store"))
+    report = store_upkeep.compact(job.store().read_files(), target, job.quarantine())
+    SnapshotTable(job.spark, job.output("report")).replace(report)
+
+
+@command(*_FROM_LOG, "table")
+def count_inserts(job: Job) -> None:
+    """Keep running counts of inserted rows per device from a change topic, and log the progress."""
+    table = insert_counter.counts_table(job.spark, job.options.table) if job.options.table else None
+    for progress in insert_counter.watch(insert_counter.count_inserts(job.source(), job.run(), table)):
+        logger.info("%s", progress)
+
+
+@command("baseline", *_FROM_LOG, "output")
+def count_rows(job: Job) -> None:
+    """Keep the current number of rows per device from a change topic."""
+    row_counts = cdc_tables.row_count_table(job.spark, job.output("row_counts"))
+    applied = cdc_tables.applied_change_table(job.spark, job.output("applied"))
+    cdc_tables.keep_row_counts(job.baseline(), job.source(), row_counts, applied, job.run()).awaitTermination()
+
+
+@command("baseline", *_FROM_LOG, "output")
+def mirror(job: Job) -> None:
+    """Keep a copy of the captured table from a change topic."""
+    table = cdc_tables.mirror_table(job.spark, job.output("mirror"))
+    cdc_tables.keep_mirror(job.baseline(), job.source(), table, job.run()).awaitTermination()
+
+
+@command("baseline", *_FROM_LOG, "output")
+def summarize_visits(job: Job) -> None:
+    """Keep a copy of the captured table and a summary per visit from a change topic."""
+    rows = cdc_tables.mirror_table(job.spark, job.output("mirror"))
+    summaries = cdc_tables.summary_table(job.spark, job.output("summaries"))
+    cdc_tables.keep_visit_summaries(job.baseline(), job.source(), rows, summaries, job.run()).awaitTermination()
+
+
+@command(*_FROM_LOG, "output")
+def dedupe_clicks(job: Job) -> None:
+    """Keep a table with each click of a log exactly once."""
+    table = click_tables.click_table(job.spark, job.output("clicks"))
+    click_tables.keep_clicks(job.source(), table, job.quarantine(), job.run()).awaitTermination()
+
+
+@command(*_FROM_LOG, *_TO_LOG, "horizon")
+def drop_resent_clicks(job: Job) -> None:
+    """Copy a click log to another log without the clicks that were resent within a horizon."""
+    if job.options.source == job.options.log:
+        raise SystemExit("Records keep their topic, so --log must differ from --source")
+    click_tables.drop_resent_clicks(job.source(), job.log(), job.run(), job.options.horizon).awaitTermination()
+
+
+@command(*_FROM_LOG, "output")
+def count_page_views(job: Job) -> None:
+    """Keep hourly views per page from a click log."""
+    table = click_tables.page_count_table(job.spark, job.output("page_counts"))
+    click_tables.keep_page_counts(job.source(), table, job.run()).awaitTermination()
+
+
+@command(*_FROM_LOG, "output")
+def track_sessions(job: Job) -> None:
+    """Keep each key's sessions from a click log."""
+    table = click_tables.session_table(job.spark, job.output("sessions"))
+    click_tables.keep_sessions(job.source(), table, job.run()).awaitTermination()
+
+
+@command("reports", "output", "checkpoint", "until")
+def watch_error_rates(job: Job) -> None:
+    """Keep the share of failed deliveries per topic in sliding windows."""
+    table = deliveries.error_rate_table(job.spark, job.output("error_rates"))
+    deliveries.keep_error_rates(job.report_stream(), table, job.run()).awaitTermination()
+
+
+@command("requests", "reports", "output", "checkpoint", "until")
+def watch_timeouts(job: Job) -> None:
+    """Keep the list of messages that were not acknowledged within the wait."""
+    verdicts = deliveries.verdict_table(job.spark, job.output("verdicts"))
+    deliveries.keep_verdicts(job.request_stream(), job.report_stream(), verdicts, job.run()).awaitTermination()
+
+
+@command("name", "data_dir", "parameters", "table")
+def query(job: Job) -> None:
+    """Run a ready-made query over a folder of the input tables."""
+    run = all_queries()[job.options.name]
+    result = run(job.spark, job.options.data_dir, **_typed_parameters(run, _pairs(job.options.parameters)))
+    if job.options.table:
+        SnapshotTable(job.spark, job.options.table).replace(result)
+    else:
+        result.show(truncate=False)
+
+
+def _pairs(settings: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (setting.partition("=") for setting in settings)}
+
+
+def _typed_parameters(run: Callable, given: dict[str, str]) -> dict[str, object]:
+    """Read each value as the type of the parameter's default."""
+    readers = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
+    known = {name: p.default for name, p in inspect.signature(run).parameters.items() if p.default is not p.empty}
+    if unknown := given.keys() - known.keys():
+        raise SystemExit(f"Unknown parameters {sorted(unknown)}; {run.__name__} takes {sorted(known)}")
+    return {name: readers[type(known[name])](value) for name, value in given.items()}
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str) -> None:
+    settings = dict(_OPTIONS[name])
+    if (value := os.environ.get(f"SPILLWAY_{name.upper()}")) is not None:
+        if value not in settings.get("choices", [value]):
+            parser.error(f"SPILLWAY_{name.upper()} must be one of {', '.join(settings['choices'])}")
+        settings["default"] = shlex.split(value) if "nargs" in settings else value
+    parser.add_argument(f"--{name.replace('_', '-')}", required="default" not in settings, **settings)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="spillway", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for run, options in _COMMANDS:
+        one = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        one.set_defaults(run=run)
+        for name in options:
+            _add_option(one, name)
+    commands.add_parser("list-queries", help="Show the ready-made queries.")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in a session of its own unless `spark` is given."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list-queries":
+        for name, run in all_queries().items():
+            print(f"{name}: {run.__doc__.splitlines()[0]}")
+    elif spark:
+        options.run(Job(spark, options))
+    else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("spillway").setLevel(logging.INFO)
+        with build_session(f"spillway {options.command}") as spark:
+            try:
+                options.run(Job(spark, options))
+            finally:
+                clear_scratch(spark)

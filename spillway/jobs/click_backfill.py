@@ -44,7 +44,7 @@ def read_click_table(table: AppendFolder) -> DataFrame:
 def insert_absent(clicks: DataFrame, table: AppendFolder) -> None:
     """Add those of the distinct `clicks` that the table lacks, in folders by topic and arrival date."""
     absent = clicks.join(read_click_table(table), list(CLICK_KEY), "left_anti").hint("rebalance", *_FOLDERS)
-    table.append(absent, new_label(), lambda writer: writer.format("parquet").partitionBy(*_FOLDERS))
+    table.merge(absent, new_label(), partition_by=_FOLDERS)
 
 
 def _first_copies(copies: DataFrame, origin: str, order: Sequence[str]) -> DataFrame:

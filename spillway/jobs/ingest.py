@@ -15,7 +15,7 @@ from spillway.schemas import CLICK_KEY, POSITION, SENDER
 from spillway.scratch import materialize
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
 from spillway.sources.keyed_log import KeyedLog, header, headers
-from spillway.sources.outputs import AppendFolder, SnapshotTable, new_label
+from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label
 from spillway.streaming.replay import replay
 from spillway.streaming.runs import StreamRun
 
@@ -55,13 +55,19 @@ def ingest(
     log.send(_in_posted_order(settled.where(F.col("status") == "attempted")), label)
     if store is not None:
         store_undeliverable(settled, store, label)
-    AppendFolder(spark, f"{output}/quarantine").append(batches.rejections(settled), label)
+    Quarantine(spark, f"{output}/quarantine").append(batches.rejections(settled), label)
 
-    answers = settlement.answers(settled).withColumn("run_label", F.lit(label))
-    answer_folder = AppendFolder(spark, f"{output}/answers")
+    answers, answer_folder = settlement.answers(settled), AppendFolder(spark, f"{output}/answers")
     answer_folder.append(answers, label)
     logger.info("Ingest run %s: %s", label, totals)
-    return IngestResult(answer_folder.read(answers.schema).where(F.col("run_label") == label), totals)
+    return IngestResult(answer_folder.read(answers.schema, label), totals)
+
+
+def ingest_primary(
+    requests: DataFrame, reports: DataFrame, log: KeyedLog, output: str, label: str | None = None
+) -> IngestResult:
+    """`ingest` for the requests to endpoints without a store, where every failure goes back to the caller."""
+    return ingest(requests.where(~batches.has_store()), reports, log, None, output, label=label)
 
 
 def store_undeliverable(settled: DataFrame, store: FallbackStore, label: str | None = None) -> None:
@@ -78,7 +84,7 @@ def ingest_and_replay(
     reports: DataFrame,
     log: KeyedLog,
     store: FallbackStore,
-    quarantine: AppendFolder,
+    quarantine: Quarantine,
     checkpoint: str,
     files_per_batch: int = FILES_PER_BATCH,
     label: str | None = None,

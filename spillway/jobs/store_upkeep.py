@@ -10,7 +10,7 @@ from spillway.operators.replay import backlog, lines, ordering
 from spillway.scratch import cached, materialize
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import KeyedLog
-from spillway.sources.outputs import AppendFolder, new_label
+from spillway.sources.outputs import Quarantine, new_label
 from spillway.streaming.replay import send_in_key_order
 
 # One writer sends at most this many records of a key in one go.
@@ -20,7 +20,7 @@ _STORE_DAY = ("topic", "store_date")
 
 
 def compact(
-    files: DataFrame, target: FallbackStore, quarantine: AppendFolder, label: str = "compaction"
+    files: DataFrame, target: FallbackStore, quarantine: Quarantine, label: str = "compaction"
 ) -> DataFrame:
     """Rewrite the records of `files` into the new store `target`, and report per topic and day from there.
 
@@ -31,7 +31,7 @@ def compact(
         records = lines.records(dated).select(
             *_STORE_DAY, F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
         )
-        target.append(records.hint("rebalance", *_STORE_DAY), label, file_prefix=F.col("store_date"))
+        target.append_grouped(records.hint("rebalance", *_STORE_DAY), label, "store_date")
         quarantine.append(lines.broken(dated).drop("store_date"), label)
         sources = materialize(
             dated.groupBy(*_STORE_DAY).agg(
@@ -64,7 +64,7 @@ def replay_missing(
     files: DataFrame,
     logged: DataFrame,
     log: KeyedLog,
-    quarantine: AppendFolder,
+    quarantine: Quarantine,
     writers: int = ordering.WRITERS,
     per_key_and_wave: int = RECORDS_PER_KEY_AND_WAVE,
 ) -> DataFrame:

@@ -12,8 +12,7 @@ from spillway.functions.times import instant
 from spillway.operators.cdc import counts, envelopes, state
 from spillway.operators.cdc.forecast import forecast_inserts
 from spillway.plans.workspace import Workspace
-from spillway.schemas import DEVICE, POSITION
-from spillway.sources.tables import stream_parquet
+from spillway.schemas import DEVICE, POSITION, TABLE_SCHEMAS
 from spillway.streaming import cdc_tables, insert_counter
 
 
@@ -46,7 +45,7 @@ def cdc_insert_counts_restart(
     for run_no, arrivals in enumerate([log.where(early), log.where(~early), None], start=1):
         if arrivals is not None:
             arrived.append(arrivals, f"run-{run_no}")
-        stream = stream_parquet(spark, arrived.root.path, "visit_change_log")
+        stream = arrived.stream(TABLE_SCHEMAS["visit_change_log"])
         counter = insert_counter.count_inserts(stream, space.run(), table)
         batch_count = sum(1 for _ in insert_counter.watch(counter))
         changed = table.read().where(F.col("batch_no") >= next_batch)

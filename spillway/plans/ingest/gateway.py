@@ -39,8 +39,8 @@ def message_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_primary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the batches posted to endpoints without a store, where every failure goes back to the caller."""
     space = Workspace(spark, data_dir)
-    requests = space.read("ingest_requests").where(~batches.has_store())
-    result = jobs.ingest(requests, space.read("delivery_reports"), space.log(), None, space.path("output"))
+    requests, reports = space.read("ingest_requests"), space.read("delivery_reports")
+    result = jobs.ingest_primary(requests, reports, space.log(), space.path("output"))
     return result.answers.select(*_ANSWER, "failed_ids")
 
 
@@ -70,7 +70,7 @@ def ingest_store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         space.read("delivery_reports"),
         log,
         space.store(),
-        space.folder("quarantine"),
+        space.quarantine(),
         space.path("checkpoint"),
         files_per_batch=max(FILES_PER_BATCH, 4 * spark.sparkContext.defaultParallelism),
     )
@@ -81,7 +81,7 @@ def ingest_failover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the requests as a stream that fails over to the store, and tell where each message went."""
     space = Workspace(spark, data_dir)
     receipts = space.folder("receipts")
-    sinks = space.log(), space.store(), space.folder("quarantine"), receipts
+    sinks = space.log(), space.store(), space.quarantine(), receipts
     failover.ingest_stream(space.stream("ingest_requests"), *sinks, space.run()).awaitTermination()
     return receipts.read(failover.RECEIPT_SCHEMA)
 

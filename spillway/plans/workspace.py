@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spillway.scratch import scratch_path
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import FileLog
-from spillway.sources.outputs import AppendFolder, SnapshotTable
-from spillway.sources.tables import OrderedFeed, read_parquet, stream_parquet
+from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable
+from spillway.sources.tables import OrderedFeed, read_table, stream_table
 from spillway.streaming.runs import StreamRun
 
 # Working off an archive is a matter of throughput, not latency, so it is cut into few micro-batches.
@@ -27,10 +27,10 @@ class Workspace:
         self._data_dir = str(data_dir).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
-        return read_parquet(self._spark, f"{self._data_dir}/{table}.parquet", table)
+        return read_table(self._spark, f"{self._data_dir}/{table}.parquet", table)
 
     def stream(self, table: str) -> DataFrame:
-        return stream_parquet(self._spark, f"{self._data_dir}/{table}.parquet", table)
+        return stream_table(self._spark, f"{self._data_dir}/{table}.parquet", table)
 
     def feed(self, table: str, order: Sequence[str], least_rows: int, most_rows: int) -> OrderedFeed:
         """An empty feed for `table`, with micro-batches that grow with it from `least_rows` to `most_rows`."""
@@ -51,6 +51,9 @@ class Workspace:
     def store(self) -> FallbackStore:
         return FallbackStore(self._spark, self.path("store"))
 
+    def quarantine(self) -> Quarantine:
+        return Quarantine(self._spark, self.path("quarantine"))
+
     def folder(self, name: str) -> AppendFolder:
         return AppendFolder(self._spark, self.path(name))
 

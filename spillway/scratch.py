@@ -18,6 +18,8 @@ from spillway.sources.locations import Location
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"spillway-{uuid.uuid4().hex}"
 
+_folders_made: set[str] = set()
+
 
 def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,12 +34,15 @@ def _own_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch folder that nothing has used yet."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = _own_folder(spark)
+    _folders_made.add(folder)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that still read from it become invalid."""
-    Location(spark, _own_folder(spark)).remove_tree()
+    while _folders_made:
+        Location(spark, _folders_made.pop()).remove_tree()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes several times as long as building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has column statistics, so time filters skip row groups.
@@ -18,8 +24,8 @@ _SQL_DEFAULTS = {
 def build_session(
     app_name: str = "spillway", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. `settings` and those of spark-submit win over the library's defaults."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """Start or join a session. `settings` and those of spark-submit win over the library's SQL defaults."""
+    builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -7,9 +7,10 @@ message. Lines are handed on as text, because Spark's JSON reader would let some
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.sources.locations import Location
 from spillway.sources.outputs import AppendFolder, no_rows
 from spillway.sources.tables import KEEP_OLD_FILES
 
@@ -28,22 +29,16 @@ class FallbackStore:
         self._folder = AppendFolder(spark, path)
         self._topic = topic
 
-    def append(self, records: DataFrame, label: str, file_prefix: Column | None = None) -> None:
-        """Add records (`topic`, `key`, `value`) in new files. A repeated label adds nothing.
+    def append(self, records: DataFrame, label: str) -> None:
+        """Add records (`topic`, `key`, `value`) in new files. A repeated label adds nothing."""
+        self._stage(records, label, "topic").move_to(self._folder.root)
 
-        With a `file_prefix`, records with different prefixes go to different files, named after it.
-        """
-        prefix = F.lit("data") if file_prefix is None else file_prefix.cast("string")
-
-        def layout(writer: DataFrameWriter) -> DataFrameWriter:
-            return writer.format("json").option("ignoreNullFields", False).partitionBy("topic", "prefix")
-
-        def place(staged: str) -> str:
-            topic_folder, prefix_folder, name = staged.split("/")
-            return f"{topic_folder}/{prefix_folder.removeprefix('prefix=')}_{name}"
-
-        lines = records.select("topic", prefix.alias("prefix"), "key", "value")
-        self._folder.append(lines, label, layout, place)
+    def append_grouped(self, records: DataFrame, label: str, group: str) -> None:
+        """Like `append`, with separate files named ``<value>_...`` for each value of the column `group`."""
+        staged = self._stage(records, label, "topic", group)
+        for file in list(staged.data_files()):
+            topic_folder, group_folder, name = file.split("/")
+            (staged / file).move_to(self._folder.root / f"{topic_folder}/{group_folder.partition('=')[2]}_{name}")
 
     def holds(self, label: str) -> bool:
         """Whether records with this label have been appended."""
@@ -64,6 +59,12 @@ class FallbackStore:
         reader = reader.options(latestFirst=False, maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
         return self._describe(reader.text(self._folder.root.path, lineSep="\n"))
 
+    def _stage(self, records: DataFrame, label: str, *folders: str) -> Location:
+        def json_lines(writer: DataFrameWriter) -> DataFrameWriter:
+            return writer.format("json").option("ignoreNullFields", False).partitionBy(*folders)
+
+        return self._folder.stage(records.select(*folders, "key", "value"), label, json_lines)
+
     def _read(self, **options: str | bool) -> DataFrame:
         if not any(self._folder.root.data_files()):
             return no_rows(self._spark, _LINE_SCHEMA)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from spillway.schemas import TABLE_SCHEMAS
 from spillway.sources.outputs import AppendFolder
-from spillway.sources.tables import KEEP_OLD_FILES
 
 KAFKA_SCHEME = "kafka://"
 
@@ -73,10 +72,10 @@ def _encode(records: DataFrame) -> DataFrame:
 
 
 class FileLog:
-    """A log kept as Parquet files under ``topic=<topic>``. A send with a repeated label adds nothing.
+    """A log kept as Parquet, a file per send and writer. A send with a repeated label adds nothing.
 
-    A record's partition is the task that wrote it. Its offset rises in sending order within the partition,
-    but jumps from one send to the next.
+    A record's partition is the task that wrote it. Offsets rise in sending order within a topic's partition,
+    but not by one.
     """
 
     _SCHEMA = f"{TABLE_SCHEMAS['click_log']}, headers map<string, string>"
@@ -85,7 +84,6 @@ class FileLog:
     _OFFSETS_PER_SEND = 2**33
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._folder = AppendFolder(spark, path)
 
     def send(self, records: DataFrame, label: str) -> None:
@@ -99,24 +97,17 @@ class FileLog:
             F.col("value").alias("msg_value"),
             "headers",
         )
-        self._folder.append(placed, label, lambda writer: writer.format("parquet").partitionBy("topic"))
+        self._folder.append(placed, label)
 
     def read(self, topic: str | None = None) -> DataFrame:
         return self._of_topic(self._folder.read(self._SCHEMA), topic)
 
     def stream(self, topic: str | None = None) -> DataFrame:
-        root = self._folder.root
-        if not root.names():
-            raise FileNotFoundError(f"The log at {root.path} has no topic yet")
-        reader = self._spark.readStream.schema(self._SCHEMA).options(**KEEP_OLD_FILES)
-        return self._of_topic(reader.parquet(root.path), topic)
+        return self._of_topic(self._folder.stream(self._SCHEMA), topic)
 
     @staticmethod
     def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
-        if topic is not None:
-            return records.where(F.col("topic") == topic)
-        # Spark files an empty partition value under the name it uses for null.
-        return records.fillna({"topic": ""})
+        return records if topic is None else records.where(F.col("topic") == topic)
 
 
 class KafkaLog:

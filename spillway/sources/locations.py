@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +14,18 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self.path = str(path).rstrip("/")
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def _hadoop_path(self) -> JavaObject:
+        return self._to_hadoop(self.path)
 
     @property
     def scheme(self) -> str:
@@ -35,7 +43,9 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, leaving out those that Spark treats as hidden."""
-        return sorted(name for name, _ in self._entries())
+        listing = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        names = (status.getPath().getName() for status in listing)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def entry_count(self) -> int:
         """How many entries this folder has; 0 if it does not exist."""
@@ -43,11 +53,11 @@ class Location:
 
     def data_files(self) -> Iterator[str]:
         """The relative paths of the files that Spark would read below this folder."""
-        for name, is_folder in self._entries():
-            if is_folder:
-                yield from (f"{name}/{inner}" for inner in (self / name).data_files())
-            else:
+        for name in self.names():
+            if (self / name).is_file():
                 yield name
+            else:
+                yield from (f"{name}/{inner}" for inner in (self / name).data_files())
 
     def write_text(self, text: str = "") -> None:
         """Create this file; fails if it exists."""
@@ -68,20 +78,18 @@ class Location:
         self._files.setTimes(self._hadoop_path, epoch_ms, -1)
 
     def move_to(self, target: Location) -> None:
-        """Move this file to `target`, unless an earlier attempt has put it there already."""
-        if target.exists():
-            return
-        self._files.mkdirs(target._hadoop_path.getParent())
-        if not self._files.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
+        """Move this file or folder to `target`, merging folders and never replacing a file.
+
+        A move that was interrupted is finished by calling this again.
+        """
+        if not target.exists():
+            destination = target._hadoop_path
+            self._files.mkdirs(destination.getParent())
+            if not self._files.rename(self._hadoop_path, destination):
+                raise OSError(f"Could not move {self.path} to {target.path}")
+        elif not target.is_file():
+            for name in self.names():
+                (self / name).move_to(target / name)
 
     def remove_tree(self) -> None:
         self._files.delete(self._hadoop_path, True)
-
-    def _entries(self) -> Iterator[tuple[str, bool]]:
-        if not self.exists():
-            return
-        for status in self._files.listStatus(self._hadoop_path):
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name, status.isDirectory()

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from spillway.sources.locations import Location
+from spillway.sources.tables import stream_parquet
+
+# Sets a writer's format, options and partitioning.
+Layout = Callable[[DataFrameWriter], DataFrameWriter]
 
 
 def new_label() -> str:
@@ -34,8 +38,8 @@ def discard(rows: DataFrame) -> None:
 class AppendFolder:
     """A plain folder of data files to which each labelled write is added exactly once.
 
-    A write is staged under ``_writes/<label>``, which readers ignore, marked complete, and then its files are
-    moved into place. Repeating a label only finishes the moves that the earlier attempt left undone.
+    A write is staged under ``_writes/<label>``, which readers ignore, marked complete, and then moved into
+    place. Repeating a label only finishes the moves that the earlier attempt left undone.
     """
 
     _COMPLETE = "_COMPLETE"
@@ -44,38 +48,46 @@ class AppendFolder:
         self.root = Location(spark, path)
         self._writes = self.root / "_writes"
 
-    def append(
-        self,
-        rows: DataFrame,
-        label: str,
-        layout: Callable[[DataFrameWriter], DataFrameWriter] = lambda writer: writer.format("parquet"),
-        place: Callable[[str], str] = lambda staged: staged,
-    ) -> None:
-        """Add `rows`. `layout` sets format and partitioning; `place` can change a file's relative path."""
-        staged = self._complete_attempt(label)
-        if staged:
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add `rows` as Parquet in the new folder ``write=<label>``, which takes a single rename."""
+        self.stage(rows, label, lambda writer: writer.format("parquet")).move_to(self.root / f"write={label}")
+
+    def merge(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
+        """Add `rows` as Parquet files to partition folders that all writes share."""
+        staged = self.stage(rows, label, lambda writer: writer.format("parquet").partitionBy(*partition_by))
+        staged.move_to(self.root)
+
+    def stage(self, rows: DataFrame, label: str, layout: Layout) -> Location:
+        """Write `rows` as `layout` says, unless that has been done, and return the folder to move them from."""
+        attempt = self._complete_attempt(label)
+        if attempt:
             discard(rows)
         else:
-            staged = self._writes / f"{label}/{uuid.uuid4().hex[:12]}"
-            layout(rows.write).save(staged.path)
-            (staged / self._COMPLETE).write_text()
-        for name in list(staged.data_files()):
-            (staged / name).move_to(self.root / place(name))
+            attempt = self._writes / f"{label}/{uuid.uuid4().hex[:12]}"
+            layout(rows.write).save(f"{attempt.path}/data")
+            (attempt / self._COMPLETE).write_text()
+        return attempt / "data"
 
     def holds(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
+        """Whether a write with this label has been staged completely."""
         return self._complete_attempt(label) is not None
 
     def write_count(self) -> int:
         """How many labelled writes have been started."""
         return self._writes.entry_count()
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The Parquet rows added so far."""
+    def read(self, schema: StructType | str, label: str | None = None) -> DataFrame:
+        """The Parquet rows added so far, or those that one `append` added."""
         empty = no_rows(self.root.spark, schema)
-        if not self.root.names():
+        folder = self.root if label is None else self.root / f"write={label}"
+        if not folder.exists():
             return empty
-        return self.root.spark.read.schema(schema).parquet(self.root.path).select(*empty.columns)
+        return folder.spark.read.schema(schema).parquet(folder.path).select(*empty.columns)
+
+    def stream(self, schema: str) -> DataFrame:
+        """The rows that `append` has added and will add, as a stream."""
+        self.root.make_folder()
+        return stream_parquet(self.root.spark, self.root.path, schema)
 
     def _complete_attempt(self, label: str) -> Location | None:
         attempts = self._writes / label
@@ -83,6 +95,13 @@ class AppendFolder:
         return next((attempts / name for name in complete), None)
 
 
+class Quarantine(AppendFolder):
+    """Where jobs set aside what they cannot use. Such rows are few and scattered, so they are gathered first."""
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        super().append(rows.hint("rebalance"), label)
+
+
 class SnapshotTable:
     """A Parquet table that is replaced as a whole.
 

@@ -8,6 +8,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spillway.schemas import TABLE_SCHEMAS
 from spillway.sources.locations import Location
@@ -18,19 +19,22 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Parquet data at `path` with the declared schema of `table`."""
+def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet file or folder with the declared schema of `table`."""
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Parquet files at `path` as a stream, oldest first, with the declared schema of `table`.
+def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A Parquet file or folder as a stream with the declared schema of `table`."""
+    return stream_parquet(spark, path, TABLE_SCHEMAS[table])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at or below `path` as a stream, oldest first.
 
     A micro-batch takes `files_per_batch` files, or by default as many as keep every core busy for a while.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**KEEP_OLD_FILES)
+    reader = spark.readStream.schema(schema).options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -39,7 +43,7 @@ def stream_parquet(
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 class OrderedFeed:
@@ -56,7 +60,7 @@ class OrderedFeed:
 
     def __init__(self, spark: SparkSession, path: str, table: str, order: Sequence[str], rows_per_batch: int):
         self._root = Location(spark, path)
-        self._table = table
+        self._schema = TABLE_SCHEMAS[table]
         self._order = order
         cores = spark.sparkContext.defaultParallelism
         self._files_per_batch = max(1, min(cores, rows_per_batch // self._SMALLEST_FILE_ROWS))
@@ -76,7 +80,7 @@ class OrderedFeed:
 
     def stream(self) -> DataFrame:
         """The rows added so far, and those added later, in order."""
-        return stream_parquet(self._root.spark, f"{self._root.path}/*", self._table, self._files_per_batch)
+        return stream_parquet(self._root.spark, f"{self._root.path}/*", self._schema, self._files_per_batch)
 
 
 def _task_and_file_number(name: str) -> tuple[int, int]:

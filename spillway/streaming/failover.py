@@ -13,7 +13,7 @@ from spillway.schemas import SENDER
 from spillway.scratch import cached
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import KeyedLog
-from spillway.sources.outputs import AppendFolder
+from spillway.sources.outputs import AppendFolder, Quarantine
 from spillway.streaming.dedupe import drop_copies
 from spillway.streaming.runs import MicroBatch, StreamRun
 
@@ -29,7 +29,7 @@ def ingest_stream(
     requests: DataFrame,
     log: KeyedLog,
     store: FallbackStore,
-    quarantine: AppendFolder,
+    quarantine: Quarantine,
     receipts: AppendFolder,
     run: StreamRun,
 ) -> StreamingQuery:

@@ -10,12 +10,12 @@ from spillway.operators.replay import lines
 from spillway.operators.replay.ordering import WRITERS, in_key_order
 from spillway.scratch import cached
 from spillway.sources.keyed_log import KeyedLog, headers
-from spillway.sources.outputs import AppendFolder
+from spillway.sources.outputs import Quarantine
 from spillway.streaming.runs import MicroBatch, StreamRun
 
 
 def replay(
-    stored_lines: DataFrame, log: KeyedLog, quarantine: AppendFolder, run: StreamRun, writers: int = WRITERS
+    stored_lines: DataFrame, log: KeyedLog, quarantine: Quarantine, run: StreamRun, writers: int = WRITERS
 ) -> StreamingQuery:
     """Send the records in a stream of store lines to their topics, and broken lines to `quarantine`.
 
