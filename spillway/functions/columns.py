@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `use` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
@@ -22,6 +29,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def members(struct: Column | str, names: Iterable[str], prefix: str = "") -> list[Column]:
+    """Some members of a struct as columns of their own."""
+    return [as_column(struct)[name].alias(f"{prefix}{name}") for name in names]
+
+
+def all_present(*names: str) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity; `/` would go through doubles."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
@@ -29,11 +46,9 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of `value` over the rows that meet `condition`; 0 if there are none."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
 
 
 def key_text(key: Column | str) -> Column:
     """A binary record key as text; bytes that are not UTF-8 become replacement characters."""
-    key = F.col(key) if isinstance(key, str) else key
-    return F.make_valid_utf8(key.cast("string"))
+    return F.make_valid_utf8(as_column(key).cast("string"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spillway.functions import strict_json
-from spillway.functions.columns import bind
+from spillway.functions.columns import bind, members
 from spillway.functions.times import valid_millis
 
 CLICK_SCHEMA = "struct<id: string, time: bigint, link: string>"
@@ -54,34 +54,43 @@ def batch_size(body: Column) -> Column:
 def read_batch(body: Column) -> Column:
     """A batch as an array of `(pos, form, payload, click)`; null if the body is no JSON array."""
 
+    def normalized(texts: Column) -> Column:
+        return F.zip_with(texts, _which_are_strings(body, texts), _normalize)
+
     def message(element: Column, pos: Column) -> Column:
-        return F.struct(
-            pos.alias("pos"),
-            element["form"].alias("form"),
-            element["payload"].alias("payload"),
-            read_click(element["payload"]).alias("click"),
-        )
+        click = read_click(element["payload"]).alias("click")
+        return F.struct(pos.alias("pos"), *members(element, ["form", "payload"]), click)
+
+    return F.transform(bind(strict_json.parse(body, "array<string>"), normalized), message)
+
+
+def _which_are_strings(body: Column, texts: Column) -> Column:
+    """Per element of a valid batch, whether it was posted as a string.
 
-    # Read as strings, an object looks the same as a string that holds its JSON text. With a space put after
-    # every quote, exactly the strings begin with a space. VARIANT would tell them apart too, but it rewrites
-    # numbers (1.0 becomes 1) and refuses a whole batch over one repeated member name.
-    texts = strict_json.parse(body, "array<string>")
+    Read as text, an object looks the same as a string that holds its JSON. VARIANT would tell them apart, but
+    it rewrites numbers (1.0 becomes 1) and refuses a whole batch over one repeated member name.
+    """
+    # The usual batch needs no second look: a brace that a backslash follows can only be inside a string.
+    has_bare_brace = F.replace(body, F.lit("{\\"), F.lit("")).contains("{")
+    only_quoted_objects = ~has_bare_brace & F.forall(texts, lambda text: text.startswith("{"))
+    # Otherwise a space is put after every quote, so that exactly the strings begin with one.
     spaced = F.from_json(F.replace(body, F.lit('"'), F.lit('" ')), "array<string>")
-    elements = F.zip_with(texts, spaced, lambda text, probe: _normalize(text, probe.startswith(" ")))
-    return F.transform(elements, message)
+    return F.when(only_quoted_objects, F.array_repeat(F.lit(True), F.size(texts))).otherwise(
+        F.transform(spaced, lambda text: text.startswith(" "))
+    )
 
 
 def _normalize(text: Column, is_string: Column) -> Column:
     def element(form: str, payload: Column) -> Column:
         return F.struct(F.lit(form).alias("form"), payload.alias("payload"))
 
-    def retry_or_other(members: Column) -> Column:
-        retry = element("retry", members["payload"])
+    def retry_or_other(content: Column) -> Column:
+        retry = element("retry", content["payload"])
         other = element("other", F.coalesce(text, F.lit("null")))
-        return F.when(F.map_contains_key(members, "payload"), retry).otherwise(other)
+        return F.when(F.map_contains_key(content, "payload"), retry).otherwise(other)
 
-    members = F.when(text.startswith("{"), F.from_json(text, "map<string, string>"))
-    return F.when(is_string, element("text", text)).otherwise(bind(members, retry_or_other))
+    as_map = F.when(text.startswith("{"), F.from_json(text, "map<string, string>"))
+    return F.when(is_string, element("text", text)).otherwise(bind(as_map, retry_or_other))
 
 
 def retry_element(event_key: Column, payload: Column) -> Column:

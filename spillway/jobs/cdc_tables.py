@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spillway.operators.cdc import audits, envelopes, state, validation
 from spillway.schemas import POSITION, ROW_KEY, ROW_VALUES
 from spillway.scratch import materialize
-from spillway.sources.outputs import SnapshotTable
+from spillway.sources.outputs import SnapshotTable, write_together
 
 _RAW_CONTENT = ("msg_key", "msg_value")
 _RAW_RECORD = (*POSITION, "log_time", *_RAW_CONTENT)
@@ -25,8 +25,13 @@ def write_changes(log: DataFrame, table: SnapshotTable, quarantine: SnapshotTabl
         .when(F.col("lsn").isNull(), "no_lsn")
         .otherwise("no_row_key")
     )
-    quarantine.replace(decoded.where(unreadable).select(*_RAW_RECORD, reason.alias("reason")))
-    return table.replace(envelopes.flatten(envelopes.without_redeliveries(envelopes.change_records(decoded))))
+    changes = envelopes.without_redeliveries(envelopes.change_records(decoded))
+    write_together(
+        log.sparkSession,
+        lambda: table.replace(envelopes.flatten(changes)),
+        lambda: quarantine.replace(decoded.where(unreadable).select(*_RAW_RECORD, reason.alias("reason"))),
+    )
+    return table.read()
 
 
 def write_valid_rows(log: DataFrame, table: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
@@ -37,9 +42,12 @@ def write_valid_rows(log: DataFrame, table: SnapshotTable, quarantine: SnapshotT
     checked = materialize(
         checked.select(*POSITION, "log_time", *raw_if_violating, "op", "lsn", "after", "violations")
     )
-    table.replace(checked.where(~violates).select(*POSITION, "op", "lsn", "after.*"))
-    quarantined = quarantine.replace(checked.where(violates).select(*_RAW_RECORD, "violations"))
-    return validation.list_violations(quarantined)
+    write_together(
+        log.sparkSession,
+        lambda: table.replace(checked.where(~violates).select(*POSITION, "op", "lsn", "after.*")),
+        lambda: quarantine.replace(checked.where(violates).select(*_RAW_RECORD, "violations")),
+    )
+    return validation.list_violations(quarantine.read())
 
 
 def merge_into_mirror(baseline: DataFrame, log: DataFrame, mirror: SnapshotTable) -> DataFrame:

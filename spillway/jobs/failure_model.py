@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,8 @@ def train_and_evaluate(requests: DataFrame, reports: DataFrame, cutoff: datetime
         logger.warning("No request was settled before %s, so no model is saved", cutoff)
         predicted = later.select("request_id", "failed", F.lit(_UNINFORMED_RISK).alias("risk"))
     else:
-        model = failure_model.train(training)
-        model.save(f"{output}/model")
-        predicted = failure_model.predict(model, later)
+        failure_model.train(training).save(f"{output}/model")
+        predicted = failure_model.predict(PipelineModel.load(f"{output}/model"), later)
 
     predicted.write.parquet(f"{output}/predictions")
     predictions = spark.read.schema(predicted.schema).parquet(f"{output}/predictions")

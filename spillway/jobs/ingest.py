@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spillway.operators.clicks.records import read_clicks
 from spillway.operators.ingest import batches, outcomes, retries, settlement
+from spillway.operators.ingest.batches import has_status
+from spillway.operators.ingest.settlement import has_outcome
 from spillway.operators.replay import lines
 from spillway.schemas import CLICK_KEY, POSITION, SENDER
 from spillway.scratch import materialize
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
 from spillway.sources.keyed_log import KeyedLog, header, headers
-from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label
+from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label, write_together
 from spillway.streaming.replay import replay
 from spillway.streaming.runs import StreamRun
 
@@ -46,23 +48,32 @@ def ingest(
     completes an interrupted run without doubling any file.
     """
     spark, label = requests.sparkSession, label or new_label()
-    settled = materialize(settlement.settle(requests, reports, policy).drop("form", "time_ms", "link"))
-    per_request = settlement.request_outcomes(settled)
-    totals = per_request.agg(*outcomes.request_totals(), *outcomes.message_totals()).first().asDict()
-    if store is None and totals["stored_requests"]:
-        raise ValueError(f"{totals['stored_requests']} requests must be stored, but no store was given")
-
-    log.send(_in_posted_order(settled.where(F.col("status") == "attempted")), label)
+    settled, totals = _settle_once(requests, reports, policy)
+    writes = [
+        lambda: log.send(_messages(settled.where(has_status("attempted"))), label),
+        lambda: Quarantine(spark, f"{output}/quarantine").append(batches.rejections(settled), label),
+    ]
     if store is not None:
-        store_undeliverable(settled, store, label)
-    Quarantine(spark, f"{output}/quarantine").append(batches.rejections(settled), label)
+        writes.append(lambda: store_undeliverable(settled, store, label))
+    elif totals["stored_requests"]:
+        raise ValueError(f"{totals['stored_requests']} requests must be stored, but no store was given")
+    write_together(spark, *writes)
 
+    # Nobody is told of a success before the messages are safe.
     answers, answer_folder = settlement.answers(settled), AppendFolder(spark, f"{output}/answers")
     answer_folder.append(answers, label)
     logger.info("Ingest run %s: %s", label, totals)
     return IngestResult(answer_folder.read(answers.schema, label), totals)
 
 
+def _settle_once(requests: DataFrame, reports: DataFrame, policy: str) -> tuple[DataFrame, dict[str, int]]:
+    """The settled requests, stored for several writes to read, and their totals, taken in the same pass."""
+    totals = Observation()
+    settled = settlement.settle(requests, reports, policy).withColumn("rejection", batches.rejection())
+    settled = settled.drop("body").observe(totals, *outcomes.request_totals(), *outcomes.message_totals())
+    return materialize(settled), totals.get
+
+
 def ingest_primary(
     requests: DataFrame, reports: DataFrame, log: KeyedLog, output: str, label: str | None = None
 ) -> IngestResult:
@@ -72,11 +83,11 @@ def ingest_primary(
 
 def store_undeliverable(settled: DataFrame, store: FallbackStore, label: str | None = None) -> None:
     """Append every message of the requests whose outcome is `stored`, copies and those without an id too."""
-    store.append(_in_posted_order(settled.where(F.col("outcome") == "stored")), label or new_label())
+    store.append(_messages(settled.where(has_outcome("stored"))), label or new_label())
 
 
-def _in_posted_order(messages: DataFrame) -> DataFrame:
-    return batches.as_records(messages.sortWithinPartitions("topic", "received_at", "request_id", "pos"))
+def _messages(unpacked: DataFrame) -> DataFrame:
+    return batches.as_records(unpacked.select(*SENDER, F.explode("messages.payload").alias("payload")))
 
 
 def ingest_and_replay(
@@ -91,13 +102,12 @@ def ingest_and_replay(
 ) -> None:
     """Rebuild a log from the gateway's records: write what was acked, store what was stored, replay it."""
     label = label or new_label()
-    settled = settlement.settle(requests, reports)
-    acked = (F.col("status") == "attempted") & F.col("is_last_copy") & F.col("acked_at").isNotNull()
-    kept = settled.where(acked | (F.col("outcome") == "stored"))
-    kept = materialize(kept.select("request_id", "received_at", "pos", *SENDER, "payload", "outcome"))
-
-    log.send(_in_posted_order(kept.where(F.col("outcome") != "stored")), label)
-    store_undeliverable(kept, store, label)
+    settled = materialize(settlement.settle(requests, reports).drop("body"))
+    write_together(
+        requests.sparkSession,
+        lambda: log.send(batches.as_records(settlement.sent_ids(settled).where("delivered")), label),
+        lambda: store_undeliverable(settled, store, label),
+    )
     replay(store.stream_lines(files_per_batch), log, quarantine, StreamRun(checkpoint)).awaitTermination()
 
 
@@ -114,7 +124,7 @@ def publish(requests: DataFrame, log: KeyedLog, label: str | None = None) -> Dat
     Spark's writers report no positions, so the messages carry their origin in headers and are read back.
     """
     label = label or new_label()
-    attempted = batches.read_batches(requests).where(F.col("status") == "attempted")
+    attempted = batches.read_batches(requests).where(has_status("attempted"))
     origin = headers(
         run_label=F.lit(label), request_id=F.col("request_id"), pos=F.col("pos"), message_id=F.col("message_id")
     )
@@ -137,9 +147,11 @@ def validate(requests: DataFrame, accepted: SnapshotTable, quarantine: SnapshotT
     """Pass usable requests on unchanged, quarantine rejected ones with their faults, and list all faults."""
     checked = batches.read_batches(requests).withColumn("faults", batches.faults())
     checked = materialize(checked.select(*batches.RAW_COLUMNS, "faults", "status"))
-    rejected = F.col("status") == "rejected"
-    accepted.replace(checked.where(~rejected).select(*batches.RAW_COLUMNS))
-    quarantine.replace(checked.where(rejected).drop("status"))
+    write_together(
+        requests.sparkSession,
+        lambda: accepted.replace(checked.where(~has_status("rejected")).select(*batches.RAW_COLUMNS)),
+        lambda: quarantine.replace(checked.where(has_status("rejected")).drop("status")),
+    )
     return batches.list_faults(checked)
 
 

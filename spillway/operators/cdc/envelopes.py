@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions import strict_json
-from spillway.functions.columns import evaluated_once
+from spillway.functions.columns import all_present, evaluated_once, members
 from spillway.functions.times import valid_micros, valid_millis
 from spillway.operators.skew import first_per_key
 from spillway.schemas import POSITION, ROW_KEY, ROW_VALUES
@@ -59,9 +59,13 @@ def decode(log: DataFrame) -> DataFrame:
     otherwise. `committed_at` is `source_time`, or the log time where the source gives none.
     """
     payload = F.col("envelope.payload")
+    # The key is not read from the typed images: filters on it would repeat their code until the generated
+    # method is too large for the JVM to compile.
+    subject = F.when(payload["op"] == "d", payload["before"]).otherwise(payload["after"])
     typed = with_envelope(log, FULL_ENVELOPE).select(
         *log.columns,
         record_kind().alias("kind"),
+        *_row_key(subject),
         payload["op"].alias("op"),
         payload["source"]["lsn"].alias("lsn"),
         payload["source"]["txId"].alias("tx_id"),
@@ -70,24 +74,17 @@ def decode(log: DataFrame) -> DataFrame:
         _typed_image(payload["before"]).alias("before"),
         _typed_image(payload["after"]).alias("after"),
     )
-    key = {name: subject_image()[name] for name in ROW_KEY}
-    identified = F.col("lsn").isNotNull() & key["visit_id"].isNotNull() & key["visit_time"].isNotNull()
-    return typed.withColumns(
-        {
-            **key,
-            "committed_at": F.coalesce("source_time", "log_time"),
-            "is_change": F.col("kind").isin(*OPS) & identified,
-        }
-    )
+    is_change = all_present("op", "lsn", *ROW_KEY) & F.col("op").isin(*OPS)
+    return typed.withColumns({"committed_at": F.coalesce("source_time", "log_time"), "is_change": is_change})
+
+
+def _row_key(image: Column) -> list[Column]:
+    visit_time = F.timestamp_micros(valid_micros(image["visit_time"]))
+    return [image["visit_id"].alias("visit_id"), visit_time.alias("visit_time")]
 
 
 def _typed_image(image: Column) -> Column:
-    row = F.struct(
-        image["visit_id"].alias("visit_id"),
-        F.timestamp_micros(valid_micros(image["visit_time"])).alias("visit_time"),
-        *(image[name].alias(name) for name in ROW_VALUES),
-    )
-    return F.when(image.isNotNull(), row)
+    return F.when(image.isNotNull(), F.struct(*_row_key(image), *members(image, ROW_VALUES)))
 
 
 def subject_image() -> Column:
@@ -120,6 +117,6 @@ def flatten(changes: DataFrame) -> DataFrame:
         "committed_at",
         "captured_at",
         *POSITION,
-        *(F.col("before")[name].alias(f"old_{name}") for name in ROW_VALUES),
-        *(F.col("after")[name].alias(f"new_{name}") for name in ROW_VALUES),
+        *members("before", ROW_VALUES, prefix="old_"),
+        *members("after", ROW_VALUES, prefix="new_"),
     )

@@ -56,12 +56,25 @@ def read_batches(requests: DataFrame) -> DataFrame:
     return unpack(distinct_requests(requests))
 
 
-def explode_messages(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """A row per message with its request's columns, `pos`, `form`, `payload` and the click's fields.
+def has_status(*statuses: str) -> Column:
+    """Whether an unpacked request has one of the given statuses."""
+    return F.col("status").isin(*statuses)
 
-    With `keep_empty`, a request without messages gives one row in which these are null.
-    """
-    exploded = batches.select("*", (F.inline_outer if keep_empty else F.inline)("messages"))
+
+def distinct_ids() -> Column:
+    """The ids in an unpacked request, each once, in order of first appearance."""
+    return F.array_distinct(F.array_compact("messages.click.message_id"))
+
+
+def attempted_ids(requests: DataFrame) -> DataFrame:
+    """A row per attempted request and distinct `message_id` in it, with the request's `received_at`."""
+    attempted = read_batches(requests).where(has_status("attempted"))
+    return attempted.select("request_id", "received_at", F.explode(distinct_ids()).alias("message_id"))
+
+
+def explode_messages(batches: DataFrame) -> DataFrame:
+    """A row per message with its request's columns, `pos`, `form`, `payload` and the click's fields."""
+    exploded = batches.select("*", F.inline("messages"))
     return exploded.select("*", "click.*").drop("body", "messages", "click")
 
 
@@ -82,7 +95,7 @@ def faults() -> Column:
             .when(click["time_ms"].isNull(), "bad_time")
             .when(click["link"].isNull(), "no_link")
         )
-        return fault(message["pos"], reason, click["message_id"].isNull() & (F.col("status") == "rejected"))
+        return fault(message["pos"], reason, click["message_id"].isNull() & has_status("rejected"))
 
     body_reason = (
         F.when(F.col("body").isNull(), "no_body")
@@ -102,7 +115,7 @@ def list_faults(checked: DataFrame) -> DataFrame:
 
 def rejection() -> Column:
     """What the quarantine keeps of an unpacked request, as a struct; null unless it is rejected."""
-    return F.when(F.col("status") == "rejected", F.struct(*RAW_COLUMNS, faults().alias("faults")))
+    return F.when(has_status("rejected"), F.struct(*RAW_COLUMNS, faults().alias("faults")))
 
 
 def rejections(rows: DataFrame) -> DataFrame:

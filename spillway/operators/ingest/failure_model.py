@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spillway.functions.columns import floor_div
 from spillway.functions.times import period_no, shifted
+from spillway.operators.ingest.batches import has_status
 from spillway.operators.ingest.settlement import ACK_WAIT
 from spillway.operators.skew import spread_join
 from spillway.scratch import materialize
@@ -39,15 +40,19 @@ _OWN_FEATURES = ["log_id_count", "retry_share"]
 
 def examples(settled: DataFrame, requests: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per attempted request with messages: its features, when it was `settled_at`, if it `failed`."""
+    retry_count = F.size(F.filter("messages.form", lambda form: form == "retry"))
     attempts = materialize(
-        settled.where((F.col("status") == "attempted") & (F.col("message_count") > 0))
-        .groupBy("request_id", "received_at", "topic", "endpoint")
-        .agg(
-            F.bool_or("failed").alias("failed"),
-            F.log(F.count_if("is_last_copy")).alias("log_id_count"),
-            F.avg((F.col("form") == "retry").cast("int")).alias("retry_share"),
+        settled.where(has_status("attempted") & (F.col("message_count") > 0)).select(
+            "request_id",
+            "received_at",
+            "topic",
+            "endpoint",
+            (F.col("failed_count") > 0).alias("failed"),
+            F.log("id_count").alias("log_id_count"),
+            (retry_count / F.col("message_count")).alias("retry_share"),
+            shifted("received_at", ACK_WAIT).alias("settled_at"),
+            period_no("received_at", _TICK).alias("tick"),
         )
-        .withColumns({"settled_at": shifted("received_at", ACK_WAIT), "tick": period_no("received_at", _TICK)})
     )
     probes = requests.select("request_id", "received_at", "broker_reachable").distinct()
     # A request without a probe observes nothing, but it makes sure that its tick has a row to look up.

@@ -7,35 +7,36 @@ from pyspark.sql import functions as F
 
 from spillway.functions.columns import sum_if
 from spillway.functions.times import utc_hour
-from spillway.operators.ingest.settlement import STORE_POLICIES, request_outcomes
+from spillway.operators.ingest.batches import distinct_ids, has_status
+from spillway.operators.ingest.settlement import STORE_POLICIES, has_outcome
 from spillway.schemas import CLICK_KEY
 
 _OUTCOMES = ("rejected", "delivered", "stored", "returned")
 
 
 def message_totals() -> list[Column]:
-    """Aggregates over request outcomes: messages submitted, ids failed and messages stored."""
+    """Aggregates over settled requests: messages submitted, ids failed and messages stored."""
     return [
-        sum_if(F.col("outcome") != "rejected", "message_count").alias("submitted_messages"),
-        sum_if(F.col("status") == "attempted", "failed_count").alias("failed_id_count"),
-        sum_if(F.col("outcome") == "stored", "message_count").alias("stored_messages"),
+        sum_if(~has_outcome("rejected"), "message_count").alias("submitted_messages"),
+        sum_if(has_status("attempted"), "failed_count").alias("failed_id_count"),
+        sum_if(has_outcome("stored"), "message_count").alias("stored_messages"),
     ]
 
 
 def request_totals() -> list[Column]:
-    """Aggregates over request outcomes: `<outcome>_requests` for each outcome."""
-    return [F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_requests") for outcome in _OUTCOMES]
+    """Aggregates over settled requests: `<outcome>_requests` for each outcome."""
+    return [F.count_if(has_outcome(outcome)).alias(f"{outcome}_requests") for outcome in _OUTCOMES]
 
 
 def hourly_metrics(settled: DataFrame) -> DataFrame:
     """Request and message totals per hour, topic and endpoint."""
-    hours = request_outcomes(settled).groupBy(utc_hour("received_at").alias("hour_start"), "topic", "endpoint")
+    hours = settled.groupBy(utc_hour("received_at").alias("hour_start"), "topic", "endpoint")
     return hours.agg(*request_totals(), *message_totals())
 
 
 def route_totals(settled: DataFrame) -> DataFrame:
     """How many requests and messages took each route through the gateway."""
-    routes = request_outcomes(settled).groupBy("endpoint", "status", "outcome")
+    routes = settled.groupBy("endpoint", "status", "outcome")
     return routes.agg(F.count("*").alias("request_count"), *message_totals())
 
 
@@ -47,8 +48,7 @@ def compare_policies(settled: DataFrame) -> DataFrame:
     ]
     stores = F.col("stores")
     return (
-        request_outcomes(settled)
-        .where(F.col("failed_count") > 0)
+        settled.where(F.col("failed_count") > 0)
         .select("topic", "failed_count", F.inline(F.array(*verdicts)))
         .groupBy("policy", "topic")
         .agg(
@@ -62,22 +62,20 @@ def compare_policies(settled: DataFrame) -> DataFrame:
 
 def click_fates(settled: DataFrame) -> DataFrame:
     """The best that happened to each click over all its requests, and since when it has been safe."""
-    acked = (F.col("status") == "attempted") & F.col("acked_at").isNotNull()
-    stored = F.col("outcome") == "stored"
+    failed_ids_first = F.posexplode(F.array_union("failed_ids", distinct_ids())).alias("place", "message_id")
+    held = settled.select("topic", "received_at", "status", "outcome", "failed_count", failed_ids_first)
+    acked = has_status("attempted") & (F.col("place") >= F.col("failed_count"))
+    stored = has_outcome("stored")
     fate = (
         F.when(F.bool_or(acked), "delivered")
         .when(F.bool_or(stored), "stored")
-        .when(F.bool_or("failed"), "returned")
+        .when(F.bool_or(has_status("attempted")), "returned")
         .otherwise("rejected")
     )
-    return (
-        settled.where("is_last_copy")
-        .groupBy(*CLICK_KEY)
-        .agg(
-            F.count("*").alias("request_count"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-            fate.alias("fate"),
-            F.min(F.when(acked | stored, F.col("received_at"))).alias("safe_at"),
-        )
+    return held.groupBy(*CLICK_KEY).agg(
+        F.count("*").alias("request_count"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        fate.alias("fate"),
+        F.min(F.when(acked | stored, F.col("received_at"))).alias("safe_at"),
     )

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spillway.functions.times import utc_date
+from spillway.functions.times import micros_between, utc_date
 from spillway.operators.ingest import batches
-from spillway.operators.ingest.settlement import MESSAGE_KEY, is_late, is_timely, with_delay
+from spillway.operators.ingest.settlement import MESSAGE_KEY, is_late, is_timely
 from spillway.operators.quantiles import quantile_columns
 from spillway.operators.skew import spread_join
 from spillway.schemas import CLICK_KEY, POSITION
 
 
+def with_delay(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct reports with their request's `received_at` and `request_topic`, and their `delay_us`.
+
+    All three are null if the request is unknown.
+    """
+    known = requests.select("request_id", "received_at", F.col("topic").alias("request_topic")).distinct()
+    joined = spread_join(reports.distinct(), known, ["request_id"], "left", sample_from=reports)
+    return joined.withColumn("delay_us", micros_between("received_at", "reported_at"))
+
+
 def error_summary(reports: DataFrame) -> DataFrame:
     """Distinct reports per day, topic and error text (null for successes), with their share of the day."""
     per_error = (
@@ -44,7 +54,7 @@ def error_rates(distinct_reports: DataFrame, length: str, slide: str) -> DataFra
 
 def ack_latency(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """Quantiles of the time from request to success per day and topic, and how many missed the wait."""
-    successes = with_delay(reports.where(F.col("error_text").isNull()).distinct(), requests, reports)
+    successes = with_delay(reports.where(F.col("error_text").isNull()), requests)
     return (
         successes.where(F.col("received_at").isNotNull())
         .groupBy(utc_date("received_at").alias("request_date"), F.col("request_topic").alias("topic"))
@@ -71,7 +81,7 @@ def duplicate_deliveries(requests: DataFrame, reports: DataFrame) -> DataFrame:
         .otherwise("resent")
     )
     return (
-        with_delay(landed.distinct(), requests, reports)
+        with_delay(landed, requests)
         .groupBy(*CLICK_KEY)
         .agg(
             F.countDistinct(*POSITION).alias("copies"),
@@ -86,18 +96,12 @@ def duplicate_deliveries(requests: DataFrame, reports: DataFrame) -> DataFrame:
 
 def unmatched(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """The distinct reports that settle nothing, with the `reason` and their delay."""
-    attempted = batches.read_batches(requests).where(F.col("status") == "attempted")
-    sent = attempted.select(
-        "request_id",
-        F.explode(F.array_distinct("messages.click.message_id")).alias("message_id"),
-        F.lit(True).alias("was_sent"),
-    )
-    timed = with_delay(reports.distinct(), requests, reports)
+    sent = batches.attempted_ids(requests).select(*MESSAGE_KEY, F.lit(True).alias("was_sent"))
     reason = (
         F.when(F.col("received_at").isNull(), "unknown_request")
         .when(F.col("message_id").isNull(), "no_id")
         .when(F.col("was_sent").isNull(), "not_sent")
         .when(F.col("error_text").isNull() & ~is_timely(F.col("delay_us")), "untimely")
     )
-    matched = spread_join(timed, sent, MESSAGE_KEY, "left", sample_from=reports)
+    matched = spread_join(with_delay(reports, requests), sent, MESSAGE_KEY, "left", sample_from=reports)
     return matched.where(reason.isNotNull()).select(*reports.columns, reason.alias("reason"), "delay_us")

@@ -9,7 +9,7 @@ from spillway.functions.columns import floor_div
 from spillway.functions.payloads import retry_element, text_element
 from spillway.operators.graphs import connected_components
 from spillway.operators.ingest import batches
-from spillway.operators.ingest.settlement import handed_back
+from spillway.operators.ingest.settlement import handed_back, has_outcome
 from spillway.operators.ordered import count_all, count_before, scan
 from spillway.operators.skew import first_per_key, spread_join
 from spillway.schemas import CLICK_KEY, SENDER
@@ -26,13 +26,13 @@ def next_batches(settled: DataFrame, buffered: DataFrame, buffer_size: int = BUF
 
     Retries are what the sender's latest accepted request handed back; they keep their `payload`.
     """
-    accepted = (
-        settled.where(F.col("status") != "rejected")
-        .groupBy("request_id", "received_at", *SENDER)
-        .agg(handed_back(*_CLICK_FIELDS, "payload").alias("returned"))
+    # Only a returned request's messages are looked at again, so the others are not shuffled.
+    accepted = settled.where(~has_outcome("rejected")).withColumns(
+        {name: F.when(has_outcome("returned"), F.col(name)) for name in ("messages", "acks")}
     )
     latest = first_per_key(accepted, SENDER, [F.desc("received_at"), F.desc("request_id")])
-    retries = latest.select(*SENDER, F.lit(False).alias("is_new"), F.inline("returned"))
+    retries = handed_back(latest).select(*SENDER, *_CLICK_FIELDS, "payload", "first_pos")
+    retries = retries.withColumn("is_new", F.lit(False))
     new_clicks = buffered.select(*SENDER, *_CLICK_FIELDS).distinct().withColumn("is_new", F.lit(True))
 
     elements = scan(
@@ -72,8 +72,7 @@ def retry_groups(requests: DataFrame) -> DataFrame:
     that sits in very many requests costs one edge per request.
     """
     arrays = batches.read_batches(requests).where(F.col("messages").isNotNull())
-    ids = F.array_distinct(F.array_compact("messages.click.message_id"))
-    posted = materialize(arrays.select("request_id", "received_at", "topic", ids.alias("ids")))
+    posted = materialize(arrays.select("request_id", "received_at", "topic", batches.distinct_ids().alias("ids")))
 
     holdings = posted.select("request_id", "topic", F.explode("ids").alias("message_id"))
     resent = (
@@ -102,8 +101,9 @@ def lost_clicks(settled: DataFrame, reports: DataFrame, buffered: DataFrame) ->
 
     Any success counts as being in the log, however late it was reported.
     """
-    copies = settled.where("is_last_copy").withColumn("is_stored", F.col("outcome") == "stored")
-    last = first_per_key(copies, CLICK_KEY, [F.desc("is_stored"), F.desc("received_at"), F.desc("request_id")])
+    copies = batches.explode_messages(settled).where(F.col("message_id").isNotNull())
+    stored_then_latest = [F.desc(name) for name in ("is_stored", "received_at", "request_id", "pos")]
+    last = first_per_key(copies.withColumn("is_stored", has_outcome("stored")), CLICK_KEY, stored_then_latest)
     logged = reports.where(F.col("error_text").isNull()).select(*CLICK_KEY)
     held_elsewhere = logged.unionByName(buffered.select(*CLICK_KEY)).distinct()
     return (

@@ -18,12 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spillway.functions.columns import evaluated_once
 from spillway.functions.times import micros, micros_between
 from spillway.operators.ingest import batches
-from spillway.operators.skew import spread_join
+from spillway.operators.ingest.batches import has_status
+from spillway.operators.skew import has_large_group, spread_join
 from spillway.schemas import SENDER
 
 # How long the gateway waits for the broker's reports before it answers a request.
@@ -42,16 +44,6 @@ STORE_POLICIES: dict[str, Callable[[], Column]] = {
 DEFAULT_POLICY = "all_messages"
 
 
-def with_delay(reports: DataFrame, requests: DataFrame, sample_from: DataFrame) -> DataFrame:
-    """Add the request's `received_at` and `request_topic`, and `delay_us`; all null if it is unknown.
-
-    `reports` must be free of repeated rows; `sample_from` is the stored table that they come from.
-    """
-    known = requests.select("request_id", "received_at", F.col("topic").alias("request_topic")).distinct()
-    joined = spread_join(reports, known, ["request_id"], "left", sample_from)
-    return joined.withColumn("delay_us", micros_between("received_at", "reported_at"))
-
-
 def is_timely(delay_us: Column) -> Column:
     """Whether a report with this delay came while the gateway was waiting."""
     return delay_us.between(0, micros(ACK_WAIT))
@@ -62,57 +54,54 @@ def is_late(delay_us: Column) -> Column:
     return delay_us > micros(ACK_WAIT)
 
 
-def first_acks(requests: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per request and acknowledged id, when it was first `acked_at`. No body is read."""
-    successes = reports.where(F.col("error_text").isNull() & F.col("message_id").isNotNull())
-    timed = with_delay(successes.select(*MESSAGE_KEY, "reported_at").distinct(), requests, reports)
-    acks = timed.where(is_timely(F.col("delay_us")))
-    return acks.groupBy(*MESSAGE_KEY).agg(F.min("reported_at").alias("acked_at"))
+def has_outcome(*outcomes: str) -> Column:
+    """Whether a settled request has one of the given outcomes."""
+    return F.col("outcome").isin(*outcomes)
 
 
 def settle(requests: DataFrame, reports: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
-    """Every message of every distinct request with what became of it; one row for a request without any.
+    """One row per distinct request, unpacked, with what became of it.
 
-    Next to the columns of `batches.explode_messages` come:
+    Next to the columns of `batches.unpack` come its `acks` as `(message_id, reported_at)`, its `failed_ids` in
+    order of first appearance, `id_count`, `failed_count` and the `outcome`. Each table is shuffled once, by
+    request, and bodies are parsed afterwards.
+    """
 
-    - per id: `copies`, `first_pos`, `acked_at`; `is_last_copy` marks the copy that stands for the id, and
-      `failed` is set on that copy only;
-    - per request: `id_count`, `failed_count`, `outcome`; `is_first_row` marks one of its rows, which holds
-      the `rejection` if there is one.
+    def within_wait(success: Column) -> Column:
+        return is_timely(micros_between("received_at", success["reported_at"]))
 
-    Bodies are parsed once, and what a caller does not select is never computed or shuffled. The windows span
-    one request, which came from a single row.
-    """
-    first_row = F.coalesce("pos", F.lit(0)) == 0
-    unpacked = batches.read_batches(requests).withColumn("rejection", batches.rejection())
-    messages = batches.explode_messages(unpacked, keep_empty=True).withColumns(
-        {"is_first_row": first_row, "rejection": F.when(first_row, F.col("rejection"))}
-    )
-    of_id, of_request = Window.partitionBy(*MESSAGE_KEY), Window.partitionBy("request_id")
-    last_copy = F.col("message_id").isNotNull() & (F.col("pos") == F.max("pos").over(of_id))
-    failed = (F.col("status") == "attempted") & F.col("is_last_copy") & F.col("acked_at").isNull()
+    reported = batches.distinct_requests(requests).join(_successes(requests, reports), "request_id", "left")
+    acks = F.filter(F.coalesce("successes", F.array()), within_wait)
+    unacked = F.array_except(batches.distinct_ids(), "acks.message_id")
     return (
-        messages.join(first_acks(requests, reports), list(MESSAGE_KEY), "left")
-        .select(
-            "*",
-            F.count("pos").over(of_id).alias("copies"),
-            F.min("pos").over(of_id).alias("first_pos"),
-            last_copy.alias("is_last_copy"),
-        )
-        .withColumn("failed", failed)
-        .select(
-            "*",
-            F.count_if("is_last_copy").over(of_request).alias("id_count"),
-            F.count_if("failed").over(of_request).alias("failed_count"),
-        )
+        batches.unpack(reported.withColumn("acks", acks).drop("successes"))
+        .withColumn("failed_ids", evaluated_once(F.when(has_status("attempted"), unacked).otherwise(F.array())))
+        .withColumn("failed_count", F.size("failed_ids").cast("bigint"))
+        .withColumn("id_count", F.array_size(batches.distinct_ids()).cast("bigint"))
         .withColumn("outcome", _outcome(policy))
     )
 
 
+def _successes(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per request, an array of `successes` that holds at least the first ack of each id it sent.
+
+    Normally a request has about as many reports as messages. If one has too many to gather, the reports are
+    first cut down to one per sent id, which the size of a body bounds.
+    """
+    successes = reports.where(F.col("error_text").isNull()).select(*MESSAGE_KEY, "reported_at").dropna()
+    if has_large_group(successes, ["request_id"]):
+        sent = spread_join(successes.distinct(), batches.attempted_ids(requests), MESSAGE_KEY, "inner", successes)
+        acks = sent.where(is_timely(micros_between("received_at", "reported_at")))
+        successes = acks.groupBy(*MESSAGE_KEY).agg(F.min("reported_at").alias("reported_at"))
+    return successes.groupBy("request_id").agg(
+        F.collect_list(F.struct("message_id", "reported_at")).alias("successes")
+    )
+
+
 def _outcome(policy: str) -> Column:
     return (
-        F.when(F.col("status") == "rejected", "rejected")
-        .when(F.col("status") == "bypassed", "stored")
+        F.when(has_status("rejected"), "rejected")
+        .when(has_status("bypassed"), "stored")
         .when(F.col("failed_count") == 0, "delivered")
         .when(batches.has_store() & STORE_POLICIES[policy](), "stored")
         .otherwise("returned")
@@ -120,36 +109,58 @@ def _outcome(policy: str) -> Column:
 
 
 def sent_ids(settled: DataFrame) -> DataFrame:
-    """One row per attempted request and distinct id, the last copy winning, and whether it was `delivered`."""
-    sent = settled.where((F.col("status") == "attempted") & F.col("is_last_copy"))
-    return sent.withColumn("delivered", F.col("acked_at").isNotNull())
+    """One row per attempted request and distinct id, with the `payload`, `link` and `time_ms` of its last copy.
+
+    `copies` and `first_pos` tell where the id stands in the batch, `delivered` and `acked_at` how it fared.
+    """
+    # Messages and acks are stacked instead of joined, so the grouping stays within the request's partition.
+    copies = F.transform("messages", lambda copy: _entry(copy["click"]["message_id"], copy, F.lit(None)))
+    acks = F.transform("acks", lambda ack: _entry(ack["message_id"], F.lit(None), ack["reported_at"]))
+    request = "request_id", *SENDER, "message_count"
+    entries = settled.where(has_status("attempted")).select(*request, F.inline(F.concat(copies, acks)))
+    return (
+        entries.groupBy(*request, "message_id")
+        .agg(
+            F.count("copy").alias("copies"),
+            F.min("copy.pos").alias("first_pos"),
+            F.max_by("copy.payload", "copy.pos").alias("payload"),
+            F.max_by("copy.click.link", "copy.pos").alias("link"),
+            F.max_by("copy.click.time_ms", "copy.pos").alias("time_ms"),
+            F.min("acked_at").alias("acked_at"),
+        )
+        .where(F.col("copies") > 0)
+        .withColumn("delivered", F.col("acked_at").isNotNull())
+    )
 
 
-def request_outcomes(settled: DataFrame) -> DataFrame:
-    """One row per request, with its status, outcome and counts."""
-    counts = "message_count", "id_count", "failed_count"
-    return settled.where("is_first_row").select(*batches.REQUEST_COLUMNS, "status", "outcome", *counts)
+def _entry(message_id: Column, copy: Column, acked_at: Column) -> Column:
+    return F.struct(message_id.alias("message_id"), copy.alias("copy"), acked_at.alias("acked_at"))
 
 
-def handed_back(*columns: Column | str) -> Column:
-    """An aggregate over one request: structs of its returned ids' last copies, by first appearance."""
-    returned = F.col("failed") & (F.col("outcome") == "returned")
-    return F.sort_array(F.collect_list(F.when(returned, F.struct("first_pos", *columns))))
+def handed_back(settled: DataFrame) -> DataFrame:
+    """The rows of `sent_ids` that go back to their callers."""
+    return sent_ids(settled.where(has_outcome("returned"))).where(~F.col("delivered"))
 
 
 def answers(settled: DataFrame) -> DataFrame:
-    """What each caller is told: `success`, and as `failed` the key and payload of what to post again."""
+    """What each caller is told: `success`, and as `failed` the key and payload of what to post again.
+
+    `settled` is read twice, so pass it materialized.
+    """
     retry = F.struct(F.col("event_key").alias("key"), "payload").alias("retry")
-    per_request = settled.groupBy("request_id", *SENDER, "outcome", "message_count", "failed_count")
-    outcome = F.col("outcome")
-    return per_request.agg(handed_back("message_id", retry).alias("returned")).select(
+    in_order = F.sort_array(F.collect_list(F.struct("first_pos", "message_id", retry)))
+    returned = (
+        handed_back(settled)
+        .groupBy("request_id", *SENDER, "message_count", F.lit("returned").alias("outcome"))
+        .agg(in_order["message_id"].alias("failed_ids"), in_order["retry"].alias("failed"))
+    )
+    others = settled.where(~has_outcome("returned")).select("request_id", *SENDER, "message_count", "outcome")
+    return returned.unionByName(others, allowMissingColumns=True).select(
         "request_id",
         *SENDER,
         "outcome",
-        outcome.isin("delivered", "stored").alias("success"),
-        F.when(outcome != "rejected", F.col("message_count")).alias("total_count"),
-        F.when(outcome == "stored", F.col("message_count")).otherwise(0).alias("stored_count"),
-        "failed_count",
-        F.col("returned.message_id").alias("failed_ids"),
-        F.col("returned.retry").alias("failed"),
+        has_outcome("delivered", "stored").alias("success"),
+        F.when(~has_outcome("rejected"), F.col("message_count")).alias("total_count"),
+        F.when(has_outcome("stored"), F.col("message_count")).otherwise(0).alias("stored_count"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("failed_ids", "failed")),
     )

@@ -59,13 +59,22 @@ def spread_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task may take, going by a sample of `rows`."""
+    return not _large_groups(rows, keys, task_rows(rows.sparkSession)).isEmpty()
+
+
 def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the hot keys. A wrong guess costs time but never changes a result."""
     row_count = rows.count()
     hot_from = max(task_rows(rows.sparkSession), row_count // _MOST_HOT_KEYS)
     if row_count <= hot_from:
         return []
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_from)
+    return [row.fingerprint for row in _large_groups(rows, keys, hot_from).collect()]
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """A `fingerprint` per key with about `size` rows or more. One of twice that size is all but never missed."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / size)
     sampled = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(fraction, seed=0)
-    hot = sampled.groupBy("fingerprint").count().where(F.col("count") >= hot_from * fraction)
-    return [row.fingerprint for row in hot.collect()]
+    return sampled.groupBy("fingerprint").count().where(F.col("count") >= size * fraction)

@@ -16,8 +16,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Compressed JSON takes far longer to parse than to read, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

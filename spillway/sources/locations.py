@@ -38,6 +38,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._hadoop_path).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 

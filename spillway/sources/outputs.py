@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,17 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run writes that do not depend on each other as concurrent Spark jobs.
+
+    If one fails, the others still run to their end before the error is raised.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 class AppendFolder:
     """A plain folder of data files to which each labelled write is added exactly once.
 
