@@ -249,8 +249,9 @@ def watch_error_rates(job: Job) -> None:
 @command("requests", "reports", "output", "checkpoint", "until")
 def watch_timeouts(job: Job) -> None:
     """Keep the list of messages that were not acknowledged within the wait."""
-    verdicts = deliveries.verdict_table(job.spark, job.output("verdicts"))
-    deliveries.keep_verdicts(job.request_stream(), job.report_stream(), verdicts, job.run()).awaitTermination()
+    table = deliveries.unacknowledged_table(job.spark, job.output("unacknowledged"))
+    streams, journal = (job.request_stream(), job.report_stream()), AppendFolder(job.spark, job.output("journal"))
+    deliveries.keep_unacknowledged(*streams, table, journal, job.run()).awaitTermination()
 
 
 @command("name", "data_dir", "parameters", "table")

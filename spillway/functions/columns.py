@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Wrap a costly expression for `select` or `withColumn` so that later filters reuse its result.
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn` for a costly expression, but later filters reuse its result.
 
     The optimizer pushes a filter below a projection by copying the projected expression into it, which would
     parse a JSON document once more for every condition. It does not push filters below a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def members(struct: Column | str, names: Iterable[str], prefix: str = "") -> list[Column]:

@@ -13,6 +13,9 @@ elements come in three forms:
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,23 +25,32 @@ from spillway.functions.times import valid_millis
 
 CLICK_SCHEMA = "struct<id: string, time: bigint, link: string>"
 
+# Browsers write nearly every click in this one shape, without escapes. Cutting its fields out takes half as
+# long as parsing it. The characters are spelled out because Java matches such a class faster than ranges.
+_URL_TEXT = "[{}]*".format(re.escape(string.ascii_letters + string.digits + "-._~:/?#@!$&'()*+,;=%"))
+_TIME_DIGITS = 13
+_USUAL_CLICK = rf'\A\{{"link":"{_URL_TEXT}","time":(?!0)\d{{{_TIME_DIGITS}}},"id":"{_URL_TEXT}"\}}\z'
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def read_click(payload: Column) -> Column:
-    """The payload's `message_id`, `time_ms` and `link` as a struct; null if it is no JSON object."""
-
-    def fields(click: Column) -> Column:
-        return F.when(
-            click.isNotNull(),
-            F.struct(
-                click["id"].alias("message_id"),
-                valid_millis(click["time"]).alias("time_ms"),
-                click["link"].alias("link"),
-            ),
-        )
-
-    return bind(strict_json.parse(payload, CLICK_SCHEMA), fields)
+    """The `message_id`, `time_ms` and `link` of a payload in text or bytes; null if it is no JSON object."""
+
+    def click(message_id: Column, time_ms: Column, link: Column) -> Column:
+        return F.struct(message_id.alias("message_id"), time_ms.alias("time_ms"), link.alias("link"))
+
+    def of_members(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), click(parsed["id"], valid_millis(parsed["time"]), parsed["link"]))
+
+    text = payload.cast("string")
+    cut_out = click(
+        message_id=F.substring_index(F.substring_index(text, '"', -2), '"', 1),
+        time_ms=F.substring(F.substring_index(text, '":', -2), 1, _TIME_DIGITS).try_cast("bigint"),
+        link=F.substring_index(F.substring_index(text, '"', 4), '"', -1),
+    )
+    parsed = bind(strict_json.parse(strict_json.utf8_text(text), CLICK_SCHEMA), of_members)
+    return F.when(text.rlike(_USUAL_CLICK), cut_out).otherwise(parsed)
 
 
 def page_of(link: Column | str) -> Column:

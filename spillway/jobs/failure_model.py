@@ -34,6 +34,7 @@ def train_and_evaluate(requests: DataFrame, reports: DataFrame, cutoff: datetime
         predicted = later.select("request_id", "failed", F.lit(_UNINFORMED_RISK).alias("risk"))
     else:
         failure_model.train(training).save(f"{output}/model")
+        # A freshly fitted model carries its training summary, and with it the session, into every task.
         predicted = failure_model.predict(PipelineModel.load(f"{output}/model"), later)
 
     predicted.write.parquet(f"{output}/predictions")

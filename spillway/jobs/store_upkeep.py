@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spillway.functions.times import utc_date
 from spillway.operators.replay import backlog, lines, ordering
-from spillway.scratch import cached, materialize
+from spillway.scratch import materialize, materialized
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import KeyedLog
-from spillway.sources.outputs import Quarantine, new_label
+from spillway.sources.outputs import Quarantine, new_label, write_together
 from spillway.streaming.replay import send_in_key_order
 
 # One writer sends at most this many records of a key in one go.
@@ -27,17 +27,19 @@ def compact(
     Each topic and day gets one file, or several where it outgrows a task. The source is left as it is.
     """
     decoded = lines.decode_files(files).drop("message_id", "time_ms", "link")
-    with cached(decoded.withColumn("store_date", utc_date("written_at"))) as dated:
+    with materialized(decoded.withColumn("store_date", utc_date("written_at"))) as dated:
         records = lines.records(dated).select(
             *_STORE_DAY, F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
         )
-        target.append_grouped(records.hint("rebalance", *_STORE_DAY), label, "store_date")
-        quarantine.append(lines.broken(dated).drop("store_date"), label)
-        sources = materialize(
-            dated.groupBy(*_STORE_DAY).agg(
-                F.count_if(F.col("line_no") == 1).alias("source_files"),
-                F.count_if(F.col("kind") == "broken").alias("broken_lines"),
-            )
+        per_day = dated.groupBy(*_STORE_DAY).agg(
+            F.count_if(F.col("line_no") == 1).alias("source_files"),
+            F.count_if(F.col("kind") == "broken").alias("broken_lines"),
+        )
+        sources, *_ = write_together(
+            files.sparkSession,
+            lambda: materialize(per_day),
+            lambda: target.append_grouped(records.hint("rebalance", *_STORE_DAY), label, "store_date"),
+            lambda: quarantine.append(lines.broken(dated).drop("store_date"), label),
         )
     report = sources.join(_content_by_day(target), list(_STORE_DAY), "left")
     return report.fillna(0, ["record_count", "key_count", "value_bytes", "output_files"])
@@ -74,13 +76,13 @@ def replay_missing(
     goes out in consecutive waves: that keeps every key in time order and no task has to take all of one.
     """
     label = new_label()
-    with cached(lines.decode_files(files).drop("link")) as decoded:
+    with materialized(lines.decode_files(files).drop("link")) as decoded:
         unusable = decoded.where((F.col("kind") != "blank") & F.col("message_id").isNull())
         reason = F.when(F.col("kind") == "broken", "broken").otherwise("no_id")
         quarantine.append(unusable.withColumn("reason", reason).drop("kind", "message_id", "time_ms"), label)
         missing = materialize(backlog.missing_records(lines.records(decoded), logged))
 
-    with cached(ordering.with_waves(missing, per_key_and_wave)) as waves:
+    with materialized(ordering.with_waves(missing, per_key_and_wave)) as waves:
         (last_wave,) = waves.agg(F.coalesce(F.max("wave"), F.lit(-1))).first()
         for wave in range(last_wave + 1):
             send_in_key_order(waves.where(F.col("wave") == wave), log, f"{label}-{wave}", writers)

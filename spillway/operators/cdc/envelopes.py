@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions import strict_json
-from spillway.functions.columns import all_present, evaluated_once, members
+from spillway.functions.columns import all_present, members, with_once
 from spillway.functions.times import valid_micros, valid_millis
 from spillway.operators.skew import first_per_key
 from spillway.schemas import POSITION, ROW_KEY, ROW_VALUES
@@ -37,7 +37,7 @@ OP_ENVELOPE = "struct<payload: struct<op: string>>"
 def with_envelope(log: DataFrame, schema: str) -> DataFrame:
     """Add `envelope`: the record's value as `schema`, or null if it is no valid UTF-8 JSON object."""
     text = strict_json.utf8_text(F.col("msg_value"))
-    return log.withColumn("envelope", evaluated_once(strict_json.parse(text, schema)))
+    return with_once(log, "envelope", strict_json.parse(text, schema))
 
 
 def record_kind() -> Column:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spillway.functions.columns import floor_div
 from spillway.functions.times import micros, utc_date
 from spillway.operators.clicks.records import first_copies
 from spillway.operators.ordered import max_before, previous_row, scan
@@ -24,6 +25,8 @@ LATENESS_LIMITS = (
     timedelta(days=7),
 )
 
+_OFFSETS_PER_BLOCK = 10_000
+
 # 2**14 registers give distinct counts a standard error below one percent.
 _SKETCH_BITS = 14
 
@@ -32,17 +35,31 @@ _TRACKED_KEYS = 6_000
 
 
 def offset_gaps(records: DataFrame, sequence: Sequence[str]) -> DataFrame:
-    """The ranges of offsets that are absent between neighbouring records of each `sequence`."""
-    records = records.select(*sequence, "log_offset", "log_time")
-    paired = scan(records, sequence, ["log_offset"], lower=previous_row("log_offset", "log_time"))
-    missing = F.col("log_offset") - F.col("lower.log_offset") - 1
+    """The ranges of offsets that are absent between neighbouring records of each `sequence`.
+
+    Each block of offsets is first reduced to its unbroken runs, so only those have to be put in order.
+    """
+    blocks = records.withColumn("block", floor_div(F.col("log_offset"), _OFFSETS_PER_BLOCK))
+    place = F.row_number().over(Window.partitionBy(*sequence, "block").orderBy("log_offset"))
+    runs = (
+        blocks.withColumn("run", F.col("log_offset") - place)
+        .groupBy(*sequence, "block", "run")
+        .agg(
+            F.min("log_offset").alias("first"),
+            F.max("log_offset").alias("last"),
+            F.min_by("log_time", "log_offset").alias("first_time"),
+            F.max_by("log_time", "log_offset").alias("last_time"),
+        )
+    )
+    paired = scan(materialize(runs), sequence, ["first"], lower=previous_row("last", "last_time"))
+    missing = F.col("first") - F.col("lower.last") - 1
     return paired.where(missing > 0).select(
         *sequence,
-        (F.col("lower.log_offset") + 1).alias("first_missing"),
-        (F.col("log_offset") - 1).alias("last_missing"),
+        (F.col("lower.last") + 1).alias("first_missing"),
+        (F.col("first") - 1).alias("last_missing"),
         missing.alias("missing_count"),
-        F.col("lower.log_time").alias("time_before"),
-        F.col("log_time").alias("time_after"),
+        F.col("lower.last_time").alias("time_before"),
+        F.col("first_time").alias("time_after"),
     )
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.functions.columns import evaluated_once, key_text
+from spillway.functions.columns import key_text, with_once
 from spillway.functions.payloads import read_click
-from spillway.functions.strict_json import utf8_text
 from spillway.operators.skew import first_per_key
 from spillway.schemas import CLICK_KEY, POSITION
 
@@ -20,7 +19,7 @@ def read_clicks(log: DataFrame) -> DataFrame:
 
     A field is null where it is missing or the value cannot be read. Works on streams too.
     """
-    decoded = log.withColumn("click", evaluated_once(read_click(utf8_text(F.col("msg_value")))))
+    decoded = with_once(log, "click", read_click(F.col("msg_value")))
     return decoded.select(*log.columns, key_text("msg_key").alias("event_key"), "click.*")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions import strict_json
-from spillway.functions.columns import evaluated_once
+from spillway.functions.columns import with_once
 from spillway.functions.payloads import read_batch
 from spillway.operators.skew import first_per_key
 from spillway.schemas import SENDER
@@ -47,7 +47,7 @@ def unpack(requests: DataFrame) -> DataFrame:
         .when(F.exists(messages, lambda message: message["click"]["message_id"].isNull()), "rejected")
         .otherwise("attempted")
     )
-    unpacked = requests.withColumn("messages", evaluated_once(read_batch(F.col("body"))))
+    unpacked = with_once(requests, "messages", read_batch(F.col("body")))
     return unpacked.withColumns({"message_count": F.array_size(messages).cast("bigint"), "status": status})
 
 

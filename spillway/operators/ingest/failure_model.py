@@ -25,6 +25,7 @@ from spillway.operators.skew import spread_join
 from spillway.scratch import materialize
 
 _TICK = timedelta(seconds=5)
+_SPAN = timedelta(hours=3)
 _LOOKBACK_MINUTES = (2, 10, 40)
 _SIGNALS = ("failed_requests", "error_reports", "failed_probes")
 
@@ -77,12 +78,14 @@ def _broker_health(observations: DataFrame) -> DataFrame:
         sums += [F.sum(bad).alias(f"{signal}_bad"), F.count(bad).alias(f"{signal}_seen")]
     ticks = observations.groupBy("tick").agg(*sums)
 
-    # Days are worked on in parallel. Each also gets the end of the day before to look back on.
-    per_day, per_minute = timedelta(days=1) // _TICK, timedelta(minutes=1) // _TICK
+    # Spans are worked on in parallel. Each also gets the end of the one before to look back on.
+    per_span, per_minute = _SPAN // _TICK, timedelta(minutes=1) // _TICK
     reach = max(_LOOKBACK_MINUTES) * per_minute
-    own_day = floor_div(F.col("tick"), per_day)
-    ticks = ticks.withColumn("day", F.explode(F.sequence(own_day, floor_div(F.col("tick") + reach, per_day))))
-    in_order = Window.partitionBy("day").orderBy("tick")
+    own_span = floor_div(F.col("tick"), per_span)
+    ticks = ticks.withColumn("span", F.explode(F.sequence(own_span, floor_div(F.col("tick") + reach, per_span))))
+    # The ticks are few but their windows are costly, so they must not be coalesced by size.
+    ticks = ticks.repartition(ticks.sparkSession.sparkContext.defaultParallelism, "span")
+    in_order = Window.partitionBy("span").orderBy("tick")
 
     features = {}
     for signal in _SIGNALS:
@@ -93,7 +96,7 @@ def _broker_health(observations: DataFrame) -> DataFrame:
             features[f"{signal}_{minutes}m"] = share
         latest = F.last(F.try_divide(bad, seen), ignorenulls=True)
         features[f"{signal}_latest"] = latest.over(in_order.rangeBetween(-reach, -1))
-    return ticks.withColumns(features).where(F.col("day") == own_day).select("tick", *features).fillna(0.0)
+    return ticks.withColumns(features).where(F.col("span") == own_span).select("tick", *features).fillna(0.0)
 
 
 def train(training: DataFrame) -> PipelineModel:

@@ -21,7 +21,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spillway.functions.columns import evaluated_once
+from spillway.functions.columns import with_once
 from spillway.functions.times import micros, micros_between
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.batches import has_status
@@ -72,10 +72,10 @@ def settle(requests: DataFrame, reports: DataFrame, policy: str = DEFAULT_POLICY
 
     reported = batches.distinct_requests(requests).join(_successes(requests, reports), "request_id", "left")
     acks = F.filter(F.coalesce("successes", F.array()), within_wait)
+    unpacked = batches.unpack(reported.withColumn("acks", acks).drop("successes"))
     unacked = F.array_except(batches.distinct_ids(), "acks.message_id")
     return (
-        batches.unpack(reported.withColumn("acks", acks).drop("successes"))
-        .withColumn("failed_ids", evaluated_once(F.when(has_status("attempted"), unacked).otherwise(F.array())))
+        with_once(unpacked, "failed_ids", F.when(has_status("attempted"), unacked).otherwise(F.array()))
         .withColumn("failed_count", F.size("failed_ids").cast("bigint"))
         .withColumn("id_count", F.array_size(batches.distinct_ids()).cast("bigint"))
         .withColumn("outcome", _outcome(policy))

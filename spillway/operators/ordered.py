@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spillway.functions.columns import evaluated_once
-from spillway.operators.skew import task_rows
+from spillway.functions.columns import with_once
+from spillway.operators.skew import has_large_group, task_rows
 
 # Bounds both broadcasts, whatever the input's size: the cut points, and one summary row per slice.
 _MOST_CUTS = 2**16 - 1
@@ -111,7 +111,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     """
     row_count = rows.count()
     limit = task_rows(rows.sparkSession)
-    if row_count <= limit:
+    if row_count <= limit or (keys and not has_large_group(rows, keys)):
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: one.over(one.value, window) for name, one in measures.items()})
 
@@ -153,14 +153,14 @@ def _cut_points(placed: DataFrame, row_count: int, cut_count: int) -> DataFrame:
 
 def _with_slice(placed: DataFrame, cuts: DataFrame, cut_count: int, how: str) -> DataFrame:
     """Number each row's slice by a binary search, unrolled so that it stays in generated code."""
-    sliced = placed.withColumn("_fingerprint", evaluated_once(F.xxhash64("_group")))
+    sliced = with_once(placed, "_fingerprint", F.xxhash64("_group"))
     sliced = sliced.join(cuts, "_fingerprint", how).withColumn("_slice", F.lit(0))
     for bit in reversed(range(cut_count.bit_length())):
         further = F.col("_slice") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.col("_position")
         sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
     # The optimizer traces join keys back through projections, which would expand the steps exponentially.
-    return sliced.withColumn("_slice", evaluated_once(F.col("_slice")))
+    return with_once(sliced, "_slice", F.col("_slice"))
 
 
 def _outside_slices(split_rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions import strict_json
-from spillway.functions.columns import evaluated_once
+from spillway.functions.columns import with_once
 from spillway.functions.payloads import read_click
 
 RECORD_SCHEMA = "struct<key: string, value: string>"
@@ -37,17 +37,14 @@ def decode(lines: DataFrame) -> DataFrame:
         .when(F.btrim("line", F.lit(" \t\r")) == "", "blank")
         .otherwise("broken")
     )
-    return (
-        lines.withColumn("record", evaluated_once(record))
-        .withColumn("click", evaluated_once(read_click(F.col("record.value"))))
-        .select(
-            *(name for name in lines.columns if name != "line"),
-            kind.alias("kind"),
-            F.when(kind == "broken", F.col("line")).alias("line"),
-            F.col("record.key").alias("msg_key"),
-            F.col("record.value").alias("msg_value"),
-            "click.*",
-        )
+    parsed = with_once(with_once(lines, "record", record), "click", read_click(F.col("record.value")))
+    return parsed.select(
+        *(name for name in lines.columns if name != "line"),
+        kind.alias("kind"),
+        F.when(kind == "broken", F.col("line")).alias("line"),
+        F.col("record.key").alias("msg_key"),
+        F.col("record.value").alias("msg_value"),
+        "click.*",
     )
 
 

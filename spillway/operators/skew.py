@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Groups and inputs of up to this many rows are left to a single task; larger ones may be split.
 TASK_ROWS_SETTING = "spark.spillway.taskRows"
-_DEFAULT_TASK_ROWS = 100_000
+_DEFAULT_TASK_ROWS = 20_000
 
 # A key is hot from one part in this many of all rows, which also bounds the number of hot keys.
 _MOST_HOT_KEYS = 2_000

@@ -25,10 +25,10 @@ def delivery_error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def settle_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the streams of requests and reports, and list the messages not acknowledged within the wait."""
     space = Workspace(spark, data_dir)
-    verdicts = deliveries.verdict_table(spark, space.path("verdicts"))
+    table = deliveries.unacknowledged_table(spark, space.path("unacknowledged"))
     streams = space.stream("ingest_requests"), space.stream("delivery_reports")
-    deliveries.keep_verdicts(*streams, verdicts, space.run()).awaitTermination()
-    return deliveries.unacknowledged(verdicts).drop("payload")
+    deliveries.keep_unacknowledged(*streams, table, space.folder("journal"), space.run()).awaitTermination()
+    return table.read().drop("payload")
 
 
 def ack_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,17 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets later passes read single columns without parsing again, and gives the
     planner a true size to choose joins by.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for several writes. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream does not fill the scratch folder."""
+    path = scratch_path(rows.sparkSession, "rows")
     try:
-        rows.count()
-        yield rows
+        yield _write_and_read(rows, path)
     finally:
-        rows.unpersist()
+        Location(rows.sparkSession, path).remove_tree()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,9 @@ from spillway.sources.tables import KEEP_OLD_FILES
 # A replay takes at most this many files per micro-batch unless told otherwise.
 FILES_PER_BATCH = 100
 
+# `append` starts a new file after this many records, which bounds what such a micro-batch holds.
+_RECORDS_PER_FILE = 50_000
+
 _TEXT_SCHEMA = "value string, topic string"
 _LINE_SCHEMA = "file_path string, topic string, written_at timestamp, line string"
 
@@ -31,11 +34,11 @@ class FallbackStore:
 
     def append(self, records: DataFrame, label: str) -> None:
         """Add records (`topic`, `key`, `value`) in new files. A repeated label adds nothing."""
-        self._stage(records, label, "topic").move_to(self._folder.root)
+        self._stage(records, label, ["topic"], maxRecordsPerFile=_RECORDS_PER_FILE).move_to(self._folder.root)
 
     def append_grouped(self, records: DataFrame, label: str, group: str) -> None:
         """Like `append`, with separate files named ``<value>_...`` for each value of the column `group`."""
-        staged = self._stage(records, label, "topic", group)
+        staged = self._stage(records, label, ["topic", group])
         for file in list(staged.data_files()):
             topic_folder, group_folder, name = file.split("/")
             (staged / file).move_to(self._folder.root / f"{topic_folder}/{group_folder.partition('=')[2]}_{name}")
@@ -59,9 +62,9 @@ class FallbackStore:
         reader = reader.options(latestFirst=False, maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
         return self._describe(reader.text(self._folder.root.path, lineSep="\n"))
 
-    def _stage(self, records: DataFrame, label: str, *folders: str) -> Location:
+    def _stage(self, records: DataFrame, label: str, folders: list[str], **options: int) -> Location:
         def json_lines(writer: DataFrameWriter) -> DataFrameWriter:
-            return writer.format("json").option("ignoreNullFields", False).partitionBy(*folders)
+            return writer.format("json").options(ignoreNullFields=False, **options).partitionBy(*folders)
 
         return self._folder.stage(records.select(*folders, "key", "value"), label, json_lines)
 

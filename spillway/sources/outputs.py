@@ -37,15 +37,14 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run writes that do not depend on each other as concurrent Spark jobs.
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run writes that do not depend on each other as concurrent Spark jobs, and return what each returns.
 
     If one fails, the others still run to their end before the error is raised.
     """
     with ThreadPoolExecutor(len(writes)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    return [write.result() for write in running]
 
 
 class AppendFolder:

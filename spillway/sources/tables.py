@@ -19,7 +19,7 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # Spark gives a task at least this much of a file, although compressed JSON takes far longer to parse than to
-# read. A smaller file than one such piece per core is therefore spread by these columns.
+# read. A file that would leave half the cores idle is therefore spread by these columns.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SPREAD_BY = {
     "ingest_requests": ("request_id",),
@@ -41,7 +41,7 @@ def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _spread_if_small(rows: DataFrame, path: str, table: str) -> DataFrame:
     file, cores = Location(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    if table in _SPREAD_BY and file.is_file() and file.size() < cores * _SMALLEST_SPLIT_BYTES:
+    if table in _SPREAD_BY and file.is_file() and file.size() < cores * _SMALLEST_SPLIT_BYTES / 2:
         return rows.repartition(cores, *_SPREAD_BY[table])
     return rows
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spillway.operators.cdc import counts, envelopes, state
 from spillway.operators.skew import first_per_key
 from spillway.schemas import DEVICE, POSITION, ROW_KEY, ROW_VALUES
-from spillway.scratch import cached
+from spillway.scratch import materialized
 from spillway.sources.upsert_table import UpsertTable
 from spillway.streaming.runs import MicroBatch, StreamRun
 
@@ -52,7 +52,7 @@ def applied_change_table(spark: SparkSession, path: str) -> UpsertTable:
 def keep_mirror(baseline: DataFrame, log: DataFrame, mirror: UpsertTable, run: StreamRun) -> StreamingQuery:
     """Load the baseline into `mirror` once, then upsert each micro-batch's newest change per row."""
     _load_baseline(baseline, mirror)
-    return run.each_batch(log, lambda batch: mirror.upsert(_mirror_rows(batch.rows), batch.label))
+    return run.each_batch(_mirror_rows(log), lambda batch: mirror.upsert(_newest(batch.rows), batch.label))
 
 
 def keep_visit_summaries(
@@ -67,12 +67,12 @@ def keep_visit_summaries(
         summaries.upsert(state.visit_summaries(mirror.read()), "baseline", remove=F.col("page_views") == 0)
 
     def refresh(batch: MicroBatch) -> None:
-        with cached(_mirror_rows(batch.rows)) as changed:
+        with materialized(_newest(batch.rows)) as changed:
             mirror.upsert(changed, batch.label)
             touched = state.visit_summaries(mirror.matching(changed.select("visit_id").distinct()))
             summaries.upsert(touched, batch.label, remove=F.col("page_views") == 0)
 
-    return run.each_batch(log, refresh)
+    return run.each_batch(_mirror_rows(log), refresh)
 
 
 def _load_baseline(baseline: DataFrame, mirror: UpsertTable) -> None:
@@ -82,7 +82,7 @@ def _load_baseline(baseline: DataFrame, mirror: UpsertTable) -> None:
 
 
 def _mirror_rows(log: DataFrame) -> DataFrame:
-    rows = envelopes.change_records(envelopes.decode(log)).select(
+    return envelopes.change_records(envelopes.decode(log)).select(
         *ROW_KEY,
         *(envelopes.subject_image()[name].alias(name) for name in ROW_VALUES),
         (F.col("op") == "d").alias("deleted"),
@@ -90,7 +90,10 @@ def _mirror_rows(log: DataFrame) -> DataFrame:
         F.col("op").alias("last_op"),
         *POSITION,
     )
-    return first_per_key(rows, ROW_KEY, state.newest_first("last_lsn"))
+
+
+def _newest(mirror_rows: DataFrame) -> DataFrame:
+    return first_per_key(mirror_rows, ROW_KEY, state.newest_first("last_lsn"))
 
 
 def keep_row_counts(
@@ -106,16 +109,15 @@ def keep_row_counts(
         row_counts.upsert(counts.row_counts(baseline), "baseline")
 
     def apply(batch: MicroBatch) -> None:
-        changes = envelopes.change_records(envelopes.decode(batch.rows))
-        changes = changes.select(*_CHANGE_KEY, *POSITION, counts.change_deltas().alias("deltas"))
-        with cached(envelopes.without_redeliveries(changes)) as arrived:
+        with materialized(envelopes.without_redeliveries(batch.rows)) as arrived:
             lowest, highest = arrived.agg(F.min("lsn"), F.max("lsn")).first()
             known = applied.read().where(F.col("lsn").between(lowest, highest))
             # The counts go first: if the job dies in between, the repeat skips them by their label.
             row_counts.upsert(_changed_totals(row_counts.read(), _net_deltas(arrived, known)), batch.label)
             applied.upsert(arrived, batch.label)
 
-    return run.each_batch(log, apply)
+    records = envelopes.change_records(envelopes.decode(log))
+    return run.each_batch(records.select(*_CHANGE_KEY, *POSITION, counts.change_deltas().alias("deltas")), apply)
 
 
 def _net_deltas(arrived: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spillway.functions.columns import bind
-from spillway.functions.times import micros_between, period_no, shifted
+from spillway.functions.times import micros, micros_between, shifted
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.reports import error_rates
 from spillway.operators.ingest.settlement import ACK_WAIT, MESSAGE_KEY, is_timely
-from spillway.operators.skew import first_per_key
+from spillway.operators.skew import first_per_key, spread_join
 from spillway.schemas import SENDER
+from spillway.sources.outputs import AppendFolder
 from spillway.sources.upsert_table import UpsertTable
 from spillway.streaming.dedupe import drop_copies
 from spillway.streaming.runs import MicroBatch, StreamRun
 
-# Reports are matched within periods of this length, so that an id reported without end is not one join key.
-_MATCH_PERIOD = timedelta(minutes=10)
-
 
 def error_rate_table(spark: SparkSession, path: str) -> UpsertTable:
     """Reports, errors and their ratio per topic and window."""
@@ -40,62 +36,66 @@ def keep_error_rates(
     return run.each_batch(rates, lambda batch: table.upsert(batch.rows, batch.label), "update", large_state=True)
 
 
-def _strongest_verdict_first() -> list[Column]:
-    return [F.desc("acked"), F.asc_nulls_last("reported_at"), F.asc("error_text")]
-
-
-def verdict_table(spark: SparkSession, path: str) -> UpsertTable:
-    """What is known of every sent id: an ack outranks an error, and the earliest error outranks silence."""
-    schema = (
-        "request_id bigint, message_id string, topic string, event_key string, payload string, "
-        "received_at timestamp, acked boolean, reported_at timestamp, error_text string"
-    )
-    return UpsertTable(spark, path, schema, MESSAGE_KEY, precedence=_strongest_verdict_first())
-
-
-def unacknowledged(verdicts: UpsertTable) -> DataFrame:
+def unacknowledged_table(spark: SparkSession, path: str) -> UpsertTable:
     """The messages to retry, with key and payload. One whose `deadline` lies ahead may still be acked."""
-    return (
-        verdicts.read()
-        .where(~F.col("acked"))
-        .select(
-            *MESSAGE_KEY,
-            *SENDER,
-            shifted("received_at", ACK_WAIT).alias("deadline"),
-            F.when(F.col("error_text").isNull(), "timeout").otherwise("error").alias("reason"),
-            "error_text",
-            "payload",
-        )
+    schema = (
+        "request_id bigint, message_id string, topic string, event_key string, deadline timestamp, "
+        "reason string, error_text string, payload string"
     )
+    return UpsertTable(spark, path, schema, MESSAGE_KEY)
 
 
-def keep_verdicts(
-    requests: DataFrame, reports: DataFrame, verdicts: UpsertTable, run: StreamRun
+def keep_unacknowledged(
+    requests: DataFrame, reports: DataFrame, table: UpsertTable, journal: AppendFolder, run: StreamRun
 ) -> StreamingQuery:
     """Match two streams, whichever side of a pair is read first and however late the other is.
 
-    An outer join would have to wait for a watermark before it could name a timeout, and would then discard a
-    report that is read later. So every id is entered as unanswered at once, and an inner join corrects that.
+    A join of the streams would either discard late rows at a watermark or hold both for ever in the executors'
+    state. Instead sent ids and reports go to a Parquet `journal`, and each micro-batch settles the ids that it
+    touches from the part of the journal around its own times. An id leaves `table` when its ack is read.
     """
-    sent = _sent_ids(drop_copies(requests, ["request_id"]))
-    answers = drop_copies(reports.select(*MESSAGE_KEY, "reported_at", "error_text"))
-
-    # An id is offered to the join under each period that its wait touches.
-    periods = F.sequence(
-        period_no("received_at", _MATCH_PERIOD), period_no(shifted("received_at", ACK_WAIT), _MATCH_PERIOD)
+    answers = reports.select(*MESSAGE_KEY, "reported_at", "error_text").where(F.col("message_id").isNotNull())
+    entries = _sent_ids(requests).unionByName(answers, allowMissingColumns=True)
+    entries = entries.withColumn("time_us", F.unix_micros(F.coalesce("received_at", "reported_at")))
+
+    def settle(batch: MicroBatch) -> None:
+        history = journal.read(entries.schema)
+        journal.append(batch.rows.distinct(), batch.label)
+        arrived = journal.read(entries.schema, batch.label)
+        recalled = _related_entries(history, arrived).withColumn("recalled", F.lit(True))
+        verdicts = _verdicts(arrived.withColumn("recalled", F.lit(False)).unionByName(recalled))
+        table.upsert(verdicts.where(~F.col("acked") | F.col("recalled")), batch.label, remove=F.col("acked"))
+
+    return run.each_batch(entries, settle)
+
+
+def _related_entries(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier entries that can bear on an id in `arrived`. A sent id comes with all its timely reports."""
+    first, last = (F.lit(time).cast("bigint") for time in arrived.agg(F.min("time_us"), F.max("time_us")).first())
+    time, wait = F.col("time_us"), micros(ACK_WAIT)
+    nearby = history.where(time.between(first - wait, last + wait))
+    nearby = nearby.where(F.col("received_at").isNull() | (time <= last))
+    return spread_join(nearby, arrived.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi").distinct()
+
+
+def _verdicts(entries: DataFrame) -> DataFrame:
+    """One row per sent id: an ack outranks an error, and the earliest error outranks silence."""
+    sent = entries.where(F.col("received_at").isNotNull()).drop("reported_at", "error_text")
+    reports = entries.where(F.col("reported_at").isNotNull()).select(*MESSAGE_KEY, "reported_at", "error_text")
+    answered = spread_join(reports, sent, MESSAGE_KEY)
+    answered = answered.where(is_timely(micros_between("received_at", "reported_at")))
+
+    acked = F.col("reported_at").isNotNull() & F.col("error_text").isNull()
+    candidates = answered.unionByName(sent, allowMissingColumns=True).withColumns(
+        {
+            "acked": acked,
+            "deadline": shifted("received_at", ACK_WAIT),
+            "reason": F.when(F.col("error_text").isNull(), "timeout").otherwise("error"),
+            "payload": F.when(~acked, F.col("payload")),
+        }
     )
-    answered = (
-        sent.withColumn("period", F.explode(periods))
-        .join(answers.withColumn("period", period_no("reported_at", _MATCH_PERIOD)), [*MESSAGE_KEY, "period"])
-        .where(is_timely(micros_between("received_at", "reported_at")))
-    )
-
-    def record(batch: MicroBatch) -> None:
-        acked = F.col("reported_at").isNotNull() & F.col("error_text").isNull()
-        found = batch.rows.withColumns({"acked": acked, "payload": F.when(~acked, F.col("payload"))})
-        verdicts.upsert(first_per_key(found, MESSAGE_KEY, _strongest_verdict_first()), batch.label)
-
-    return run.each_batch(answered.unionByName(sent, allowMissingColumns=True), record, large_state=True)
+    strongest_first = F.desc("acked"), F.asc_nulls_last("reported_at"), F.asc("error_text"), F.desc("recalled")
+    return first_per_key(candidates, MESSAGE_KEY, strongest_first)
 
 
 def _sent_ids(requests: DataFrame) -> DataFrame:
@@ -110,6 +110,6 @@ def _sent_ids(requests: DataFrame) -> DataFrame:
         message_id = message["click"]["message_id"].alias("message_id")
         return F.struct(message_id, message["pos"].alias("pos"), message["payload"].alias("payload"))
 
-    attempted = batches.unpack(requests).where(F.col("status") == "attempted")
+    attempted = batches.unpack(requests).where(batches.has_status("attempted"))
     ids = bind(F.sort_array(F.transform("messages", id_first)), last_copies)
     return attempted.select("request_id", "received_at", *SENDER, F.inline(ids)).drop("pos")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spillway.operators.ingest import batches
+from spillway.operators.ingest.batches import has_status
 from spillway.schemas import SENDER
-from spillway.scratch import cached
+from spillway.scratch import materialized
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import KeyedLog
-from spillway.sources.outputs import AppendFolder, Quarantine
+from spillway.sources.outputs import AppendFolder, Quarantine, write_together
 from spillway.streaming.dedupe import drop_copies
 from spillway.streaming.runs import MicroBatch, StreamRun
 
@@ -41,18 +42,22 @@ def ingest_stream(
     """
 
     def route(batch: MicroBatch) -> None:
-        attempted, bypassed = F.col("status") == "attempted", F.col("status") == "bypassed"
-        unpacked = batches.unpack(batch.rows).withColumn("rejection", batches.rejection()).drop("body")
-        with cached(unpacked):
-            messages = batches.explode_messages(unpacked.where(attempted | bypassed))
-            sent_to = _send_or_divert(batches.as_records(messages.where(attempted)), log, store, batch.label)
-            store.append(batches.as_records(messages.where(bypassed)), batch.label)
-            quarantine.append(batches.rejections(unpacked), batch.label)
-            destination = F.when(attempted, sent_to).otherwise("store").alias("destination")
+        with materialized(batch.rows) as arrived:
+            messages = batches.explode_messages(arrived.where(~has_status("rejected")))
+            attempted = batches.as_records(messages.where(has_status("attempted")))
+            bypassed = batches.as_records(messages.where(has_status("bypassed")))
+            sent_to, *_ = write_together(
+                arrived.sparkSession,
+                lambda: _send_or_divert(attempted, log, store, batch.label),
+                lambda: store.append(bypassed, batch.label),
+                lambda: quarantine.append(batches.rejections(arrived), batch.label),
+            )
+            destination = F.when(has_status("attempted"), sent_to).otherwise("store").alias("destination")
             written = messages.select("request_id", "pos", destination, *SENDER, "message_id", "time_ms")
             receipts.append(written, batch.label)
 
-    return run.each_batch(drop_copies(requests, ["request_id"]), route, large_state=True)
+    unpacked = batches.unpack(drop_copies(requests, ["request_id"])).withColumn("rejection", batches.rejection())
+    return run.each_batch(unpacked.drop("body"), route, large_state=True)
 
 
 def _send_or_divert(records: DataFrame, log: KeyedLog, store: FallbackStore, label: str) -> str:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spillway.operators.replay import lines
 from spillway.operators.replay.ordering import WRITERS, in_key_order
-from spillway.scratch import cached
+from spillway.scratch import materialized
 from spillway.sources.keyed_log import KeyedLog, headers
-from spillway.sources.outputs import Quarantine
+from spillway.sources.outputs import Quarantine, write_together
 from spillway.streaming.runs import MicroBatch, StreamRun
 
 
@@ -25,11 +25,15 @@ def replay(
     """
 
     def send(batch: MicroBatch) -> None:
-        with cached(lines.decode(batch.rows).drop("message_id", "link")) as decoded:
-            quarantine.append(lines.broken(decoded), batch.label)
-            send_in_key_order(lines.records(decoded), log, batch.label, writers, batch_no=F.lit(batch.number))
-
-    return run.each_batch(stored_lines, send)
+        with materialized(batch.rows) as decoded:
+            records, batch_no = lines.records(decoded), F.lit(batch.number)
+            write_together(
+                decoded.sparkSession,
+                lambda: send_in_key_order(records, log, batch.label, writers, batch_no=batch_no),
+                lambda: quarantine.append(lines.broken(decoded), batch.label),
+            )
+
+    return run.each_batch(lines.decode(stored_lines).drop("message_id", "link"), send)
 
 
 def send_in_key_order(records: DataFrame, log: KeyedLog, label: str, writers: int, **extra: Column) -> None:
