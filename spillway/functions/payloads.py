@@ -46,7 +46,7 @@ def read_click(payload: Column) -> Column:
     text = payload.cast("string")
     cut_out = click(
         message_id=F.substring_index(F.substring_index(text, '"', -2), '"', 1),
-        time_ms=F.substring(F.substring_index(text, '":', -2), 1, _TIME_DIGITS).try_cast("bigint"),
+        time_ms=F.substring(F.substring_index(text, '"', -5), 2, _TIME_DIGITS).try_cast("bigint"),
         link=F.substring_index(F.substring_index(text, '"', 4), '"', -1),
     )
     parsed = bind(strict_json.parse(strict_json.utf8_text(text), CLICK_SCHEMA), of_members)

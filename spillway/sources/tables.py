@@ -87,8 +87,10 @@ class OrderedFeed:
 
     def add(self, rows: DataFrame) -> None:
         """Let `rows` arrive after everything that was added before."""
+        file_count = math.ceil(rows.count() / (self._rows_per_file * self._FILL))
+        if not file_count:
+            return
         arrival = self._root / f"arrival-{self._root.entry_count()}"
-        file_count = max(1, math.ceil(rows.count() / (self._rows_per_file * self._FILL)))
         ordered = rows.repartitionByRange(file_count, *self._order).sortWithinPartitions(*self._order)
         ordered.write.option("maxRecordsPerFile", self._rows_per_file).parquet(arrival.path)
         for name in sorted(arrival.data_files(), key=_task_and_file_number):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from spillway.operators.skew import TASK_ROWS_SETTING
 from spillway.schemas import TABLE_SCHEMAS
 
 START = datetime(2025, 3, 18, tzinfo=timezone.utc)
@@ -42,13 +45,30 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write a folder for the ready-made queries to read."""
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@contextmanager
+def tasks_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lets a few rows count as a hot group, so that small inputs take the paths meant for large ones."""
+    spark.conf.set(TASK_ROWS_SETTING, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.unset(TASK_ROWS_SETTING)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result's rows as tuples, in a fixed order."""
     return sorted(map(tuple, result.select(*columns or result.columns).collect()), key=repr)
 
 
 def click(message_id: object, time: object = START_MS, link: object = "/home") -> str:
-    return json.dumps({"link": link, "time": time, "id": message_id}, ensure_ascii=False)
+    return json.dumps({"link": link, "time": time, "id": message_id}, ensure_ascii=False, separators=",:")
 
 
 def request(request_id: int, elements: list | None = None, **columns: object) -> dict:
@@ -65,7 +85,8 @@ def request(request_id: int, elements: list | None = None, **columns: object) ->
 
 
 def report(request_id: int, message_id: str | None, after: float = 1, **columns: object) -> dict:
-    return {"request_id": request_id, "message_id": message_id, "reported_at": at(after), "topic": "trails", **columns}
+    usual = {"request_id": request_id, "message_id": message_id, "reported_at": at(after), "topic": "trails"}
+    return {**usual, **columns}
 
 
 def logged(offset: int, payload: str | None, key: str | None = "member-1", **columns: object) -> dict:

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spillway.plans.catalog import all_queries, duckdb_sql, with_terms
 from spillway.schemas import TABLE_SCHEMAS
 
 # Spacing, member order and escapes are free in the JSON text of an element that was not posted as a string.
@@ -26,9 +27,19 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
+def select(data_dir: str, sql: str) -> pa.Table:
+    """The result of a statement that uses the library's SQL terms."""
+    return run_sql(data_dir, with_terms(sql))
+
+
+def stated_result(data_dir: str, query_name: str) -> pa.Table:
+    """What a ready-made query's SQL gives."""
+    return run_sql(data_dir, duckdb_sql(all_queries()[query_name]))
+
+
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
-    table = actual.toArrow()
+    table = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert table.column_names == expected.column_names
     assert list(map(_type_name, table.schema.types)) == list(map(_type_name, expected.schema.types))
     got, wanted = _rows(table), _rows(expected)

@@ -6,9 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from spillway.operators.skew import TASK_ROWS_SETTING
 from spillway.session import build_session
-from tests.builders import write_table
+from tests.builders import tasks_of, write_tables
 from tests.messy import messy_tables
 
 
@@ -24,17 +23,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Checksum files would double the number of tiny files that the tests write.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    with build_session("spillway-tests", "local[4]", settings) as session:
+    with build_session("spillway-tests", "local[4,2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
 
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
-    """Makes a handful of rows count as a hot group, so that small inputs take the paths meant for large ones."""
-    spark.conf.set(TASK_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(TASK_ROWS_SETTING)
+    with tasks_of(spark, 8):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +47,4 @@ def messy() -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="session")
 def messy_dir(messy, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("messy")
-    for name, rows in messy.items():
-        write_table(folder / f"{name}.parquet", name, rows)
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy)

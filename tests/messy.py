@@ -10,7 +10,7 @@ import json
 from datetime import timedelta
 from random import Random
 
-from tests.builders import START_MS, at, image, request
+from tests.builders import START_MS, at, click, image, request
 
 _DAY = 86_400
 _TOPICS = ["trails", "trails", "trails", "007", "a b/c=d%20"]
@@ -60,19 +60,22 @@ def _message_id(random: Random) -> object:
 def _click(random: Random, id_less: float) -> dict:
     minutes = random.choice([0, -4 * 1440, 1440]) + 30 * random.randrange(12)
     time = START_MS + minutes * 60_000 + random.choice([0, 0, 1, -1, 600_000])
-    click = {
+    fields = {
         "tab": {"id": "nested", "time": 0},
         "link": random.choice(_LINKS),
         "time": random.choice([time] * 8 + [random.choice(_BAD_TIMES), random.choice([0, 253402300799999])]),
         "id": _message_id(random),
     }
     if random.random() < id_less:
-        click["ID"] = click.pop("id")
-    return click
+        fields["ID"] = fields.pop("id")
+    return fields
 
 
 def _payload(random: Random, flaws: float = 0.08) -> str:
-    return _damage(random, json.dumps(_click(random, flaws), ensure_ascii=random.random() < 0.5), flaws)
+    fields = _click(random, flaws)
+    as_browsers_write = click(fields.get("id"), fields["time"], fields["link"])
+    shapes = [as_browsers_write, json.dumps(fields), json.dumps(fields, ensure_ascii=False)]
+    return _damage(random, random.choice(shapes), flaws)
 
 
 def _element(random: Random) -> object:

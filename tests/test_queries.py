@@ -2,22 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from spillway.plans.catalog import all_queries, duckdb_sql
+from spillway.plans.catalog import Query, all_queries, duckdb_sql
+from spillway.schemas import TABLE_SCHEMAS
+from tests.builders import tasks_of, write_tables
 from tests.compare import assert_same, run_sql
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if duckdb_sql(query)]
+ALL = [pytest.param(query, id=name) for name, query in all_queries().items()]
+STATED = [case for case in ALL if duckdb_sql(*case.values)]
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir) -> Iterator[dict[Query, Future]]:
+    """The results of a class's selected queries. On small tables planning is most of the time, so they overlap."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOddRowsAndHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, messy_dir) -> Iterator[str]:
+        with tasks_of(spark, 8):
+            yield messy_dir
+
+    @pytest.mark.parametrize("query", STATED)
+    def test_equals_sql(self, results, data_dir, query):
+        expected = run_sql(data_dir, duckdb_sql(query))
+        assert expected.num_rows > 0
+        assert_same(results[query].result(), expected)
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root) -> str:
+        return f"{data_root}/sf0.001"
 
+    @pytest.mark.parametrize("query", STATED)
+    def test_equals_sql(self, results, data_dir, query):
+        assert_same(results[query].result(), run_sql(data_dir, duckdb_sql(query)))
 
-@pytest.mark.parametrize("query", STATED)
-def test_odd_rows_and_hot_keys(spark, tiny_tasks, messy_dir, query):
-    expected = run_sql(messy_dir, duckdb_sql(query))
-    assert expected.num_rows > 0
-    assert_same(query(spark, messy_dir), expected)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory) -> str:
+        return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})
 
-@pytest.mark.parametrize("query", STATED)
-def test_sample_tables(spark, data_root, query):
-    data_dir = f"{data_root}/sf0.001"
-    assert_same(query(spark, data_dir), run_sql(data_dir, duckdb_sql(query)))
+    @pytest.mark.parametrize("query", ALL)
+    def test_gives_no_rows(self, results, query):
+        assert results[query].result().num_rows == 0
