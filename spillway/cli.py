@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spillway.jobs import ingest as ingest_jobs
 from spillway.jobs import store_upkeep
+from spillway.operators.cdc.envelopes import wrap_bare_envelopes
 from spillway.operators.ingest.settlement import DEFAULT_POLICY, STORE_POLICIES
 from spillway.operators.replay.ordering import WRITERS
 from spillway.plans.catalog import all_queries
 from spillway.scratch import clear_scratch
 from spillway.session import build_session
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
-from spillway.sources.keyed_log import KeyedLog, open_log
+from spillway.sources.keyed_log import GATEWAY_PRODUCER_OPTIONS, KeyedLog, open_log
 from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label
 from spillway.sources.tables import read_table, stream_table
 from spillway.streaming import cdc_tables, click_tables, deliveries, failover, insert_counter
@@ -46,6 +47,8 @@ _OPTIONS: dict[str, dict] = {
     "table": {"help": "folder of the table to write (default: the console)", "default": None},
     "label": {"help": "name of this run; repeating it doubles no file", "default": None},
     "until": {"help": "when to end", "choices": ("stopped", "drained"), "default": "stopped"},
+    "interval": {"help": "least time between micro-batches, such as '5 minutes'", "default": StreamRun.interval},
+    "envelope": {"help": "`bare` if there is no payload wrapper", "choices": ("wrapped", "bare"), "default": "wrapped"},
     "policy": {"help": "when a failed batch is stored", "choices": STORE_POLICIES, "default": DEFAULT_POLICY},
     "files_per_batch": {"help": "most store files per micro-batch", "type": int, "default": FILES_PER_BATCH},
     "writers": {"help": "how many tasks send", "type": int, "default": WRITERS},
@@ -82,9 +85,16 @@ class Job:
     def source(self) -> DataFrame:
         return self._open(self.options.source).stream(self.options.topic)
 
+    def changes(self) -> DataFrame:
+        return wrap_bare_envelopes(self.source()) if self.options.envelope == "bare" else self.source()
+
     def log(self) -> KeyedLog:
         return self._open(self.options.log)
 
+    def gateway_log(self) -> KeyedLog:
+        """The log with a producer that gives up soon, so that a failure can be stored or handed back."""
+        return self._open(self.options.log, **GATEWAY_PRODUCER_OPTIONS)
+
     def store(self) -> FallbackStore:
         return FallbackStore(self.spark, self.options.store, getattr(self.options, "topic", None))
 
@@ -95,15 +105,17 @@ class Job:
         return f"{self.options.output}/{name}"
 
     def run(self) -> StreamRun:
-        return StreamRun(self.options.checkpoint, until_stopped=getattr(self.options, "until", None) == "stopped")
+        return StreamRun(self.options.checkpoint, self.options.until == "stopped", self.options.interval)
 
-    def _open(self, address: str) -> KeyedLog:
-        return open_log(self.spark, address, _pairs(self.options.kafka_options))
+    def _open(self, address: str, **defaults: str) -> KeyedLog:
+        return open_log(self.spark, address, defaults | _pairs(self.options.kafka_options))
 
 
 _COMMANDS: list[tuple[Callable[[Job], None], Sequence[str]]] = []
 
-_FROM_LOG = ("source", "topic", "kafka_options", "checkpoint", "until")
+_STREAM = ("checkpoint", "until", "interval")
+_FROM_LOG = ("source", "topic", "kafka_options", *_STREAM)
+_FROM_CHANGES = (*_FROM_LOG, "envelope")
 _TO_LOG = ("log", "kafka_options")
 
 
@@ -122,20 +134,20 @@ def ingest(job: Job) -> None:
     """Send, settle and answer a request log. Batches to the fallback endpoint may go to the store."""
     options = job.options
     ingest_jobs.ingest(
-        job.requests(), job.reports(), job.log(), job.store(), options.output, options.policy, options.label
+        job.requests(), job.reports(), job.gateway_log(), job.store(), options.output, options.policy, options.label
     )
 
 
 @command("requests", "reports", *_TO_LOG, "output", "label")
 def ingest_primary(job: Job) -> None:
     """Send, settle and answer the requests to the endpoints without a store."""
-    ingest_jobs.ingest_primary(job.requests(), job.reports(), job.log(), job.options.output, job.options.label)
+    ingest_jobs.ingest_primary(job.requests(), job.reports(), job.gateway_log(), job.options.output, job.options.label)
 
 
-@command("requests", *_TO_LOG, "store", "output", "checkpoint", "until")
+@command("requests", *_TO_LOG, "store", "output", *_STREAM)
 def ingest_stream(job: Job) -> None:
     """Ingest requests as they arrive, into the store whenever the log is unavailable."""
-    sinks = job.log(), job.store(), job.quarantine(), AppendFolder(job.spark, job.output("receipts"))
+    sinks = job.gateway_log(), job.store(), job.quarantine(), AppendFolder(job.spark, job.output("receipts"))
     failover.ingest_stream(job.request_stream(), *sinks, job.run()).awaitTermination()
 
 
@@ -153,15 +165,15 @@ def ingest_and_replay(job: Job) -> None:
 def publish(job: Job) -> None:
     """Send the messages of a request log and record where each one landed."""
     label = job.options.label or new_label()
-    positions = ingest_jobs.publish(job.requests(), job.log(), label)
+    positions = ingest_jobs.publish(job.requests(), job.gateway_log(), label)
     AppendFolder(job.spark, job.output("positions")).append(positions, label)
 
 
 @command("store", "topic", *_TO_LOG, "output", "checkpoint", "files_per_batch", "writers")
 def replay(job: Job) -> None:
     """Drain the fallback store into the log, oldest files first, then stop."""
-    stored = job.store().stream_lines(job.options.files_per_batch)
-    replay_lines(stored, job.log(), job.quarantine(), job.run(), job.options.writers).awaitTermination()
+    stored, run = job.store().stream_lines(job.options.files_per_batch), StreamRun(job.options.checkpoint)
+    replay_lines(stored, job.log(), job.quarantine(), run, job.options.writers).awaitTermination()
 
 
 @command("store", "topic", *_TO_LOG, "output", "writers")
@@ -179,35 +191,35 @@ def compact_store(job: Job) -> None:
     SnapshotTable(job.spark, job.output("report")).replace(report)
 
 
-@command(*_FROM_LOG, "table")
+@command(*_FROM_CHANGES, "table")
 def count_inserts(job: Job) -> None:
     """Keep running counts of inserted rows per device from a change topic, and log the progress."""
     table = insert_counter.counts_table(job.spark, job.options.table) if job.options.table else None
-    for progress in insert_counter.watch(insert_counter.count_inserts(job.source(), job.run(), table)):
+    for progress in insert_counter.watch(insert_counter.count_inserts(job.changes(), job.run(), table)):
         logger.info("%s", progress)
 
 
-@command("baseline", *_FROM_LOG, "output")
+@command("baseline", *_FROM_CHANGES, "output")
 def count_rows(job: Job) -> None:
     """Keep the current number of rows per device from a change topic."""
     row_counts = cdc_tables.row_count_table(job.spark, job.output("row_counts"))
     applied = cdc_tables.applied_change_table(job.spark, job.output("applied"))
-    cdc_tables.keep_row_counts(job.baseline(), job.source(), row_counts, applied, job.run()).awaitTermination()
+    cdc_tables.keep_row_counts(job.baseline(), job.changes(), row_counts, applied, job.run()).awaitTermination()
 
 
-@command("baseline", *_FROM_LOG, "output")
+@command("baseline", *_FROM_CHANGES, "output")
 def mirror(job: Job) -> None:
     """Keep a copy of the captured table from a change topic."""
     table = cdc_tables.mirror_table(job.spark, job.output("mirror"))
-    cdc_tables.keep_mirror(job.baseline(), job.source(), table, job.run()).awaitTermination()
+    cdc_tables.keep_mirror(job.baseline(), job.changes(), table, job.run()).awaitTermination()
 
 
-@command("baseline", *_FROM_LOG, "output")
+@command("baseline", *_FROM_CHANGES, "output")
 def summarize_visits(job: Job) -> None:
     """Keep a copy of the captured table and a summary per visit from a change topic."""
     rows = cdc_tables.mirror_table(job.spark, job.output("mirror"))
     summaries = cdc_tables.summary_table(job.spark, job.output("summaries"))
-    cdc_tables.keep_visit_summaries(job.baseline(), job.source(), rows, summaries, job.run()).awaitTermination()
+    cdc_tables.keep_visit_summaries(job.baseline(), job.changes(), rows, summaries, job.run()).awaitTermination()
 
 
 @command(*_FROM_LOG, "output")
@@ -239,14 +251,14 @@ def track_sessions(job: Job) -> None:
     click_tables.keep_sessions(job.source(), table, job.run()).awaitTermination()
 
 
-@command("reports", "output", "checkpoint", "until")
+@command("reports", "output", *_STREAM)
 def watch_error_rates(job: Job) -> None:
     """Keep the share of failed deliveries per topic in sliding windows."""
     table = deliveries.error_rate_table(job.spark, job.output("error_rates"))
     deliveries.keep_error_rates(job.report_stream(), table, job.run()).awaitTermination()
 
 
-@command("requests", "reports", "output", "checkpoint", "until")
+@command("requests", "reports", "output", *_STREAM)
 def watch_timeouts(job: Job) -> None:
     """Keep the list of messages that were not acknowledged within the wait."""
     table = deliveries.unacknowledged_table(job.spark, job.output("unacknowledged"))

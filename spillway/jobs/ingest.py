@@ -128,18 +128,14 @@ def publish(requests: DataFrame, log: KeyedLog, label: str | None = None) -> Dat
     origin = headers(
         run_label=F.lit(label), request_id=F.col("request_id"), pos=F.col("pos"), message_id=F.col("message_id")
     )
-    log.send(batches.as_records(batches.explode_messages(attempted), origin), label)
-    return (
-        log.read()
-        .where(header("run_label") == label)
-        .select(
-            header("request_id", "bigint"),
-            header("pos", "int"),
-            header("message_id"),
-            "topic",
-            F.col("msg_key").cast("string").alias("event_key"),
-            *POSITION,
-        )
+    recent = log.send_and_read_back(batches.as_records(batches.explode_messages(attempted), origin), label)
+    return recent.where(header("run_label") == label).select(
+        header("request_id", "bigint"),
+        header("pos", "int"),
+        header("message_id"),
+        "topic",
+        F.col("msg_key").cast("string").alias("event_key"),
+        *POSITION,
     )
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spillway.functions.columns import all_present, members
 from spillway.functions.times import utc_date
 from spillway.operators.cdc import envelopes, state
 from spillway.operators.ordered import max_before, next_row, previous_row, scan
+from spillway.operators.skew import first_per_key
 from spillway.schemas import POSITION, ROW_KEY
 from spillway.scratch import materialize
 
@@ -59,6 +61,19 @@ def stale_records(records: DataFrame) -> DataFrame:
     )
 
 
+def miskeyed_records(log: DataFrame) -> DataFrame:
+    """Change records whose key does not name their row: `no_key`, an `unreadable_key` or an `other_key`."""
+    records = envelopes.with_record_key(envelopes.decode(log).where("is_change"))
+    problem = (
+        F.when(F.col("msg_key").isNull(), "no_key")
+        .when(~all_present(*(f"record_key.{name}" for name in ROW_KEY)), "unreadable_key")
+        .otherwise("other_key")
+    )
+    return records.where(F.col("record_key") != F.struct(*ROW_KEY)).select(
+        *POSITION, *ROW_KEY, "lsn", problem.alias("problem"), *members("record_key", ROW_KEY, prefix="key_")
+    )
+
+
 def unpaired_tombstones(log: DataFrame) -> DataFrame:
     """Deletes that no tombstone directly follows under their key, and tombstones that follow no delete."""
     keyed = envelopes.with_envelope(log.where(F.col("msg_key").isNotNull()), envelopes.OP_ENVELOPE)
@@ -86,3 +101,20 @@ def compaction_survivors(log: DataFrame) -> DataFrame:
         .where(F.col("msg_value").isNotNull())
         .select(*POSITION, "log_time", "msg_key", "msg_value", "superseded_count")
     )
+
+
+def compaction_damage(log: DataFrame) -> DataFrame:
+    """The rows that a new consumer would get wrong from the compacted log: `lost`, `revived` or `stale` ones.
+
+    Compaction goes by key and offset, so a late, damaged or miskeyed record can displace a row's last change.
+    """
+
+    def last_changes(records: DataFrame, prefix: str) -> DataFrame:
+        latest = first_per_key(envelopes.change_records(envelopes.decode(records)), ROW_KEY, state.newest_first())
+        row = F.when(F.col("op") != "d", F.col("after"))
+        return latest.select(*ROW_KEY, F.col("lsn").alias(f"{prefix}_lsn"), row.alias(f"{prefix}_row"))
+
+    both = last_changes(log, "last").join(last_changes(compaction_survivors(log), "kept"), list(ROW_KEY), "left")
+    last_row, kept_row = F.col("last_row"), F.col("kept_row")
+    problem = F.when(kept_row.isNull(), "lost").when(last_row.isNull(), "revived").otherwise("stale")
+    return both.where(~last_row.eqNullSafe(kept_row)).select(*ROW_KEY, problem.alias("problem"), "last_lsn", "kept_lsn")

@@ -33,6 +33,13 @@ OP_AND_DEVICE = "op: string, after: struct<device_type: string, device_os: strin
 DEVICE_ENVELOPE = f"struct<payload: struct<{OP_AND_DEVICE}>>"
 OP_ENVELOPE = "struct<payload: struct<op: string>>"
 
+_KEY_ENVELOPE = "struct<payload: struct<visit_id: string, visit_time: bigint>>"
+
+
+def wrap_bare_envelopes(log: DataFrame) -> DataFrame:
+    """Add the `payload` wrapper to a log whose connector leaves it out because it embeds no schemas."""
+    return log.withColumn("msg_value", F.concat(F.lit(b'{"payload":'), "msg_value", F.lit(b"}")))
+
 
 def with_envelope(log: DataFrame, schema: str) -> DataFrame:
     """Add `envelope`: the record's value as `schema`, or null if it is no valid UTF-8 JSON object."""
@@ -78,6 +85,13 @@ def decode(log: DataFrame) -> DataFrame:
     return typed.withColumns({"committed_at": F.coalesce("source_time", "log_time"), "is_change": is_change})
 
 
+def with_record_key(records: DataFrame) -> DataFrame:
+    """Add `record_key`: the row key that a record's `msg_key` names, by which the broker places and compacts it."""
+    parsed = strict_json.parse(strict_json.utf8_text(F.col("msg_key")), _KEY_ENVELOPE)
+    typed = F.struct(*_row_key(F.col("record_key.payload")))
+    return with_once(records, "record_key", parsed).withColumn("record_key", typed)
+
+
 def _row_key(image: Column) -> list[Column]:
     visit_time = F.timestamp_micros(valid_micros(image["visit_time"]))
     return [image["visit_id"].alias("visit_id"), visit_time.alias("visit_time")]

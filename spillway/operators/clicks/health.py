@@ -1,4 +1,4 @@
-"""How well the logs behave: missing offsets, time order, lateness, volume and dominant keys."""
+"""How well the logs behave: missing offsets, time order, lateness, reused ids, volume and dominant keys."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from spillway.functions.columns import floor_div
 from spillway.functions.times import micros, utc_date
-from spillway.operators.clicks.records import first_copies
+from spillway.operators.clicks.records import first_copies, identified
 from spillway.operators.ordered import max_before, previous_row, scan
-from spillway.schemas import POSITION
+from spillway.schemas import CLICK_KEY, POSITION
 from spillway.scratch import materialize
 
 # A click's lateness band is the number of these limits that its delay reaches; band 0 is a clock ahead.
@@ -87,6 +87,20 @@ def lateness_profile(clicks: DataFrame) -> DataFrame:
     return bands.withColumn("cumulative_share", share)
 
 
+def id_collisions(clicks: DataFrame) -> DataFrame:
+    """The ids that stand for more than one click, going by key, link and time. Deduplication keeps only one."""
+    versions = identified(clicks).groupBy(*CLICK_KEY, "msg_key", "link", "time_ms").agg(
+        F.count("*").alias("records"), F.min("log_time").alias("first_at"), F.max("log_time").alias("last_at")
+    )
+    ids = versions.groupBy(*CLICK_KEY).agg(
+        F.count("*").alias("click_count"),
+        F.sum("records").alias("record_count"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+    return ids.where(F.col("click_count") > 1)
+
+
 def distinct_estimates(clicks: DataFrame) -> DataFrame:
     """Estimated distinct ids and keys per topic and day, and keys over the trailing seven days.
 

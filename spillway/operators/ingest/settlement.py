@@ -25,8 +25,9 @@ from spillway.functions.columns import with_once
 from spillway.functions.times import micros, micros_between
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.batches import has_status
-from spillway.operators.skew import has_large_group, spread_join
+from spillway.operators.skew import large_groups, spread_join
 from spillway.schemas import SENDER
+from spillway.scratch import materialize
 
 # How long the gateway waits for the broker's reports before it answers a request.
 ACK_WAIT = timedelta(seconds=20)
@@ -85,19 +86,26 @@ def settle(requests: DataFrame, reports: DataFrame, policy: str = DEFAULT_POLICY
 def _successes(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """Per request, an array of `successes` that holds at least the first ack of each id it sent.
 
-    Normally a request has about as many reports as messages. If one has too many to gather, the reports are
-    first cut down to one per sent id, which the size of a body bounds.
+    Normally a request has about as many reports as messages. If one has too many to gather, its reports are
+    first cut down to one per sent id, which the size of its body bounds.
     """
     successes = reports.where(F.col("error_text").isNull()).select(*MESSAGE_KEY, "reported_at").dropna()
-    if has_large_group(successes, ["request_id"]):
-        sent = spread_join(successes.distinct(), batches.attempted_ids(requests), MESSAGE_KEY, "inner", successes)
-        acks = sent.where(is_timely(micros_between("received_at", "reported_at")))
-        successes = acks.groupBy(*MESSAGE_KEY).agg(F.min("reported_at").alias("reported_at"))
+    busy = large_groups(successes, ["request_id"])
+    if not busy.isEmpty():
+        busy = materialize(busy)
+        acks = _first_acks(*(rows.join(busy, "request_id", "left_semi") for rows in (requests, successes)))
+        successes = successes.join(busy, "request_id", "left_anti").unionByName(acks)
     return successes.groupBy("request_id").agg(
         F.collect_list(F.struct("message_id", "reported_at")).alias("successes")
     )
 
 
+def _first_acks(requests: DataFrame, successes: DataFrame) -> DataFrame:
+    sent = spread_join(successes.distinct(), batches.attempted_ids(requests), MESSAGE_KEY, sample_from=successes)
+    acks = sent.where(is_timely(micros_between("received_at", "reported_at")))
+    return acks.groupBy(*MESSAGE_KEY).agg(F.min("reported_at").alias("reported_at"))
+
+
 def _outcome(policy: str) -> Column:
     return (
         F.when(has_status("rejected"), "rejected")

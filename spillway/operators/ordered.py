@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spillway.functions.columns import with_once
-from spillway.operators.skew import has_large_group, task_rows
+from spillway.operators.skew import large_groups, task_rows
 
 # Bounds both broadcasts, whatever the input's size: the cut points, and one summary row per slice.
 _MOST_CUTS = 2**16 - 1
@@ -111,7 +111,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     """
     row_count = rows.count()
     limit = task_rows(rows.sparkSession)
-    if row_count <= limit or (keys and not has_large_group(rows, keys)):
+    if row_count <= limit or (keys and large_groups(rows, keys).isEmpty()):
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: one.over(one.value, window) for name, one in measures.items()})
 

@@ -66,3 +66,16 @@ def cross_batch_inversions(scheduled: DataFrame) -> DataFrame:
             F.greatest(F.max(behind), F.lit(0)).alias("max_behind_ms"),
         )
     )
+
+
+def batch_load(scheduled: DataFrame) -> DataFrame:
+    """Per micro-batch its records, bytes and keys, and the records of its largest key, which one writer sends."""
+    keys = scheduled.groupBy("round_no", *LOG_KEY).agg(
+        F.count("*").alias("records"), F.sum(F.octet_length("msg_value")).alias("bytes")
+    )
+    return keys.groupBy("round_no").agg(
+        F.sum("records").alias("record_count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
+        F.count("*").alias("key_count"),
+        F.max("records").alias("largest_key_records"),
+    )

@@ -59,9 +59,15 @@ def spread_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task may take, going by a sample of `rows`."""
-    return not _large_groups(rows, keys, task_rows(rows.sparkSession)).isEmpty()
+def large_groups(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """The keys with about `size` rows or more, by default more than one task may take.
+
+    They are found in a sample, in which a group of twice that size is all but never missed.
+    """
+    size = size or task_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / size)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return sampled.where(F.col("count") >= size * fraction).drop("count")
 
 
 def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -70,11 +76,4 @@ def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     hot_from = max(task_rows(rows.sparkSession), row_count // _MOST_HOT_KEYS)
     if row_count <= hot_from:
         return []
-    return [row.fingerprint for row in _large_groups(rows, keys, hot_from).collect()]
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """A `fingerprint` per key with about `size` rows or more. One of twice that size is all but never missed."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / size)
-    sampled = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(fraction, seed=0)
-    return sampled.groupBy("fingerprint").count().where(F.col("count") >= size * fraction)
+    return [fingerprint for (fingerprint,) in large_groups(rows, keys, hot_from).select(F.xxhash64(*keys)).collect()]

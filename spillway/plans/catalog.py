@@ -32,12 +32,17 @@ def all_queries() -> dict[str, Query]:
 
 def with_terms(select: str) -> str:
     """A DuckDB statement in which `select` can use the definitions of `terms.sql`."""
-    terms = resources.files("spillway.plans").joinpath("terms.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{select}\n)"
+    return f"{read_sql('terms.sql')}\nSELECT * FROM (\n{select}\n)"
+
+
+def read_sql(path: str) -> str | None:
+    """The text of a SQL file below this package, if there is one."""
+    file = resources.files(__package__).joinpath(path)
+    return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
 def duckdb_sql(query: Query) -> str | None:
     """DuckDB SQL for a query's result with its default parameters; None where SQL cannot state it exactly."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package).joinpath(f"{query.__name__}.sql")
-    return with_terms(file.read_text(encoding="utf-8")) if file.is_file() else None
+    folder = query.__module__.split(".")[-2]
+    select = read_sql(f"{folder}/{query.__name__}.sql")
+    return select and with_terms(select)

@@ -48,6 +48,16 @@ def cdc_redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_records(envelopes.change_records(envelopes.decode(_change_log(spark, data_dir))))
 
 
+def cdc_record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the change records whose key does not name the row that they change."""
+    return audits.miskeyed_records(_change_log(spark, data_dir))
+
+
+def cdc_compaction_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that compacting the change log would lose, revive or leave stale."""
+    return audits.compaction_damage(_change_log(spark, data_dir))
+
+
 def cdc_update_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each update changed, with old and new values."""
     return activity.update_diff(_changes(spark, data_dir))

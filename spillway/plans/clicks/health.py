@@ -35,6 +35,11 @@ def click_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.lateness_profile(_clicks(spark, data_dir))
 
 
+def click_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that different clicks share, which deduplicating by id would wrongly collapse."""
+    return health.id_collisions(_clicks(spark, data_dir))
+
+
 def click_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct clicks and senders per topic, daily and over the trailing week."""
     return health.distinct_estimates(_clicks(spark, data_dir))

@@ -24,6 +24,12 @@ def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.route_totals(_settled(spark, data_dir))
 
 
+def returned_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages that were handed back to their callers, with the key and payload to post again."""
+    returned = settlement.handed_back(_settled(spark, data_dir))
+    return returned.select(*settlement.MESSAGE_KEY, "first_pos", "topic", "event_key", "payload")
+
+
 def ingest_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per hour, topic and endpoint what was submitted, failed, stored and handed back."""
     return outcomes.hourly_metrics(_settled(spark, data_dir))

@@ -81,6 +81,12 @@ def replay_cross_batch_inversions(spark: SparkSession, data_dir: str) -> DataFra
     return ordering.cross_batch_inversions(scheduled)
 
 
+def replay_batch_load(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Size a replay before running it: the load of each micro-batch, and how much of it one key makes."""
+    files = Workspace(spark, data_dir).read("fallback_files")
+    return ordering.batch_load(ordering.scheduled_records(files, files_per_batch))
+
+
 def replay_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay without a checkpoint: send only the stored clicks that the log does not hold yet, each once."""
     space = Workspace(spark, data_dir)

@@ -7,26 +7,27 @@ click log or the change log can read either.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spillway.schemas import TABLE_SCHEMAS
 from spillway.sources.outputs import AppendFolder
 
 KAFKA_SCHEME = "kafka://"
 
-# The producer waits up to 10 seconds to fill a send, tries 3 more times, and gives up after 20 seconds.
+# The gateway's producer waits up to 10 seconds to fill a send, tries 3 more times, and gives up after 20 seconds.
 # The Java client limits a send in bytes, not messages: 2 KiB holds about 10 clicks.
-PRODUCER_OPTIONS = {
+GATEWAY_PRODUCER_OPTIONS = {
     "kafka.linger.ms": "10000",
     "kafka.batch.size": "2048",
     "kafka.retries": "3",
     "kafka.request.timeout.ms": "10000",
     "kafka.delivery.timeout.ms": "20000",
-    "kafka.enable.idempotence": "true",
 }
 
 
@@ -42,6 +43,9 @@ class KeyedLog(Protocol):
     def stream(self, topic: str | None = None) -> DataFrame:
         """The same as a stream. A fresh checkpoint starts from the earliest record."""
 
+    def send_and_read_back(self, records: DataFrame, label: str) -> DataFrame:
+        """`send`, and return a recent part of the log that holds these records, and maybe others."""
+
 
 def open_log(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> KeyedLog:
     """The log at `kafka://host:port[,host:port]`, with extra connector `options`, or in a folder."""
@@ -105,6 +109,10 @@ class FileLog:
     def stream(self, topic: str | None = None) -> DataFrame:
         return self._of_topic(self._folder.stream(self._SCHEMA), topic)
 
+    def send_and_read_back(self, records: DataFrame, label: str) -> DataFrame:
+        self.send(records, label)
+        return self._folder.read(self._SCHEMA, label)
+
     @staticmethod
     def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
         return records if topic is None else records.where(F.col("topic") == topic)
@@ -116,29 +124,39 @@ class KafkaLog:
     Delivery is at least once: labels are not remembered, so a repeated send repeats its records.
     """
 
+    FORMAT = "kafka"
+
     _RECORDS_PER_CORE_AND_BATCH = 500_000
 
+    # Records are dated by other machines' clocks, which may be this far behind.
+    _CLOCK_SKEW_MS = 600_000
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def send(self, records: DataFrame, label: str) -> None:
-        to_kafka(records).write.format("kafka").options(**self.writer_options()).mode("append").save()
+        # Without idempotence the producer's own retries could reorder a key's records.
+        writer = to_kafka(records).write.format(self.FORMAT).option("kafka.enable.idempotence", True)
+        writer.options(**self._options).mode("append").save()
 
     def read(self, topic: str | None = None) -> DataFrame:
-        return from_kafka(self._spark.read.format("kafka").options(**self.reader_options(topic)).load())
+        return self._load(self._spark.read, topic)
 
     def stream(self, topic: str | None = None) -> DataFrame:
         limit = self._RECORDS_PER_CORE_AND_BATCH * self._spark.sparkContext.defaultParallelism
-        reader = self._spark.readStream.format("kafka").option("maxOffsetsPerTrigger", limit)
-        return from_kafka(reader.options(**self.reader_options(topic)).load())
+        return self._load(self._spark.readStream.option("maxOffsetsPerTrigger", limit), topic)
 
-    def writer_options(self) -> dict[str, str]:
-        return {**PRODUCER_OPTIONS, **self._options}
+    def send_and_read_back(self, records: DataFrame, label: str) -> DataFrame:
+        since_ms = int(time.time() * 1000) - self._CLOCK_SKEW_MS
+        self.send(records, label)
+        recent = self._spark.read.options(startingTimestamp=since_ms, startingOffsetsByTimestampStrategy="latest")
+        return self._load(recent, topic=None)
 
-    def reader_options(self, topic: str | None) -> dict[str, str]:
+    def _load(self, reader: DataFrameReader | DataStreamReader, topic: str | None) -> DataFrame:
         topics = {"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}
-        return {**topics, "startingOffsets": "earliest", "includeHeaders": "true", **self._options}
+        reader = reader.format(self.FORMAT).options(**topics, startingOffsets="earliest", includeHeaders=True)
+        return from_kafka(reader.options(**self._options).load())
 
 
 def to_kafka(records: DataFrame) -> DataFrame:

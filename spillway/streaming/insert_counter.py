@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import SourceProgress, StreamingQueryProgress
 
 from spillway.operators.cdc.counts import insert_counts
 from spillway.schemas import DEVICE
@@ -74,11 +74,9 @@ def watch(counter: StreamingQuery, waiting: int | None = None, poll_seconds: flo
 
 def _summarize(update: StreamingQueryProgress, waiting: int | None) -> Progress:
     read, kept = update.observedMetrics[_METRICS]
-    state, source = update.stateOperators[0], update.sources[0]
-    if "avgOffsetsBehindLatest" in source.metrics:
-        backlog = _offset_total(source.latestOffset) - _offset_total(source.endOffset)
-    else:
-        backlog = None if waiting is None else waiting - read
+    state, backlog = update.stateOperators[0], kafka_backlog(update.sources[0])
+    if backlog is None and waiting is not None:
+        backlog = waiting - read
     return Progress(
         batch_no=update.batchId,
         records_read=read,
@@ -91,5 +89,13 @@ def _summarize(update: StreamingQueryProgress, waiting: int | None) -> Progress:
     )
 
 
-def _offset_total(kafka_offsets: str) -> int:
-    return sum(sum(partitions.values()) for partitions in json.loads(kafka_offsets).values())
+def kafka_backlog(source: SourceProgress) -> int | None:
+    """How many records a Kafka source has yet to read; None for any other source."""
+    if "avgOffsetsBehindLatest" not in source.metrics:
+        return None
+    reported = json.loads(source.json)
+    latest, read = (
+        sum(sum(partitions.values()) for partitions in reported[name].values())
+        for name in ("latestOffset", "endOffset")
+    )
+    return latest - read

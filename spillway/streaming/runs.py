@@ -49,11 +49,13 @@ class MicroBatch:
 class StreamRun:
     """How to run a streaming job: by default it works off what has arrived and stops.
 
-    Positions and state are kept under `checkpoint`, so the next run goes on where this one ended.
+    Positions and state are kept under `checkpoint`, so the next run goes on where this one ended. A job that runs
+    `until_stopped` starts a micro-batch at most once per `interval`.
     """
 
     checkpoint: str
     until_stopped: bool = False
+    interval: str = "0 seconds"
 
     def start(
         self,
@@ -65,7 +67,9 @@ class StreamRun:
         """Start `stream` in the given output `mode`; `sink` completes its writer."""
         spark = stream.sparkSession
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        if not self.until_stopped:
+        if self.until_stopped:
+            writer = writer.trigger(processingTime=self.interval)
+        else:
             writer = writer.trigger(availableNow=True)
 
         settings = dict(_LARGE_STATE_SETTINGS) if large_state else {}

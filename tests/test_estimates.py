@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from spillway.operators.clicks.health import dominant_keys
+from spillway.plans.catalog import read_sql
 from spillway.plans.cdc.audits import cdc_capture_lag_quantiles
 from spillway.plans.clicks.health import click_distinct_estimates, hot_keys
 from spillway.plans.ingest.deliveries import ack_latency_quantiles
@@ -40,9 +41,7 @@ def _assert_quantiles(row: dict, values: list[int], unit: str) -> None:
 
 
 def test_ack_latency(spark, data_dir):
-    sql = """
-        SELECT received_at::DATE AS request_date, request_topic AS topic, list(delay_us) AS delays
-        FROM reports WHERE error_text IS NULL AND received_at IS NOT NULL GROUP BY ALL"""
+    sql = read_sql("ingest/ack_latencies.sql")
     for row, exact in _paired(ack_latency_quantiles(spark, data_dir), data_dir, sql, "request_date", "topic"):
         assert row["report_count"] == len(exact["delays"])
         assert row["late_count"] == sum(delay > 20_000_000 for delay in exact["delays"])
@@ -50,30 +49,14 @@ def test_ack_latency(spark, data_dir):
 
 
 def test_capture_lag(spark, data_dir):
-    sql = """
-        SELECT
-            date_trunc('hour', source_time) AS hour_start,
-            list(epoch_us(log_time) // 1000 - epoch_ms(source_time)) AS lags
-        FROM changes WHERE op <> 'r' AND source_time IS NOT NULL GROUP BY ALL"""
+    sql = read_sql("cdc/capture_lags.sql")
     for row, exact in _paired(cdc_capture_lag_quantiles(spark, data_dir), data_dir, sql, "hour_start"):
         assert row["change_count"] == len(exact["lags"])
         _assert_quantiles(row, exact["lags"], "ms")
 
 
 def test_distinct_clicks_and_keys(spark, data_dir):
-    sql = """
-        SELECT
-            *,
-            (
-                SELECT count(DISTINCT msg_key) FROM click_log
-                WHERE topic = days.topic AND log_time::DATE BETWEEN log_date - 6 AND log_date
-            ) AS distinct_keys_7d
-        FROM (
-            SELECT
-                topic, log_time::DATE AS log_date, count(*) AS record_count,
-                count(DISTINCT message_id) AS distinct_ids, count(DISTINCT msg_key) AS distinct_keys
-            FROM logged_clicks GROUP BY ALL
-        ) days"""
+    sql = read_sql("clicks/distinct_counts.sql")
     for row, exact in _paired(click_distinct_estimates(spark, data_dir), data_dir, sql, "topic", "log_date"):
         assert row["record_count"] == exact["record_count"]
         for name in ("distinct_ids", "distinct_keys", "distinct_keys_7d"):
@@ -81,13 +64,7 @@ def test_distinct_clicks_and_keys(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    sql = """
-        SELECT *, count(*) AS records, sum(count(*)) OVER (PARTITION BY origin, topic)::BIGINT AS total
-        FROM (
-            SELECT 'log' AS origin, topic, msg_key FROM click_log
-            UNION ALL SELECT 'store', topic, encode(msg_key) FROM stored_records
-        )
-        WHERE msg_key IS NOT NULL GROUP BY origin, topic, msg_key"""
+    sql = read_sql("clicks/records_per_key.sql")
     exact = {(row["origin"], row["topic"], row["msg_key"]): row for row in select(data_dir, sql).to_pylist()}
     found = {(row.origin, row.topic, row.msg_key.encode()): row for row in hot_keys(spark, data_dir).collect()}
     assert found and found.keys() >= {key for key, row in exact.items() if row["records"] >= 0.01 * row["total"]}

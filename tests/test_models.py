@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spillway.jobs.failure_model import train_and_evaluate
 from spillway.operators.cdc.envelopes import read_changes
 from spillway.operators.cdc.forecast import forecast_inserts
+from spillway.plans.catalog import read_sql
 from spillway.plans.cdc.counts import insert_volume_forecast
 from spillway.plans.ingest.failures import delivery_failure_model
 from spillway.plans.workspace import Workspace
@@ -22,9 +23,7 @@ _CUTOFF = datetime(2025, 3, 22, tzinfo=timezone.utc)
 _TRAINING_START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 _TRAINING_END = _TRAINING_START + timedelta(weeks=2)
 
-_HOURLY_INSERTS = """
-    SELECT new_row.device_type, date_trunc('hour', committed_at) AS hour_start, count(*) AS inserts
-    FROM changes WHERE op = 'c' GROUP BY ALL"""
+_HOURLY_INSERTS = read_sql("cdc/hourly_inserts.sql")
 
 
 def test_the_failure_model_ranks_later_requests_well(spark, data_root, tmp_path):
@@ -69,7 +68,8 @@ def test_the_forecast_beats_the_mean(spark, data_root):
 
 
 def test_the_forecast_covers_every_known_type_and_hour(spark, messy_dir):
-    counts = {(row["device_type"], row["hour_start"]): row["inserts"] for row in select(messy_dir, _HOURLY_INSERTS).to_pylist()}
+    hours = select(messy_dir, _HOURLY_INSERTS).to_pylist()
+    counts = {(row["device_type"], row["hour_start"]): row["inserts"] for row in hours}
     known = {device_type for device_type, hour in counts if _TRAINING_START <= hour < _TRAINING_END}
     week = [(device_type, _TRAINING_END + timedelta(hours=hour)) for device_type in known for hour in range(168)]
 
