@@ -11,7 +11,7 @@ from spillway.functions.times import utc_date
 from spillway.operators.clicks.records import ARRIVAL_ORDER, identified, read_clicks
 from spillway.operators.ingest import batches
 from spillway.operators.replay import lines
-from spillway.operators.skew import first_per_key
+from spillway.operators.skew import first_per_key, unbounded
 from spillway.schemas import CLICK_KEY
 from spillway.sources.outputs import AppendFolder, new_label
 
@@ -28,7 +28,7 @@ def backfill(click_log: DataFrame, files: DataFrame, requests: DataFrame, table:
     Only absent clicks are inserted, so the first source that has a click wins and a rerun changes nothing.
     """
     stored = lines.records(lines.decode_files(files)).withColumnRenamed("msg_key", "event_key")
-    posted = batches.explode_messages(batches.read_batches(requests).where(F.col("status") != "rejected"))
+    posted = batches.explode_messages(batches.read_batches(requests).where(~batches.has_status("rejected")))
     insert_absent(_first_copies(read_clicks(click_log), "log", ARRIVAL_ORDER), table)
     insert_absent(_first_copies(stored, "store", lines.STORE_ORDER), table)
     insert_absent(_first_copies(posted, "request", ["received_at", "request_id", "pos"]), table)
@@ -43,8 +43,8 @@ def read_click_table(table: AppendFolder) -> DataFrame:
 
 def insert_absent(clicks: DataFrame, table: AppendFolder) -> None:
     """Add those of the distinct `clicks` that the table lacks, in folders by topic and arrival date."""
-    absent = clicks.join(read_click_table(table), list(CLICK_KEY), "left_anti").hint("rebalance", *_FOLDERS)
-    table.merge(absent, new_label(), partition_by=_FOLDERS)
+    absent = clicks.join(unbounded(read_click_table(table)), list(CLICK_KEY), "left_anti")
+    table.merge(absent.hint("rebalance", *_FOLDERS), new_label(), partition_by=_FOLDERS)
 
 
 def _first_copies(copies: DataFrame, origin: str, order: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from spillway.operators.ingest import batches, outcomes, retries, settlement
 from spillway.operators.ingest.batches import has_status
 from spillway.operators.ingest.settlement import has_outcome
 from spillway.operators.replay import lines
+from spillway.operators.skew import unbounded
 from spillway.schemas import CLICK_KEY, POSITION, SENDER
 from spillway.scratch import materialize
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
@@ -166,5 +167,5 @@ def recover_dead_letters(
     """Queue the lost clicks for replay, unless `store` holds them already, and return all of them."""
     lost = materialize(retries.lost_clicks(settlement.settle(requests, reports), reports, buffered))
     queued = lines.records(lines.decode(store.read_lines())).select(*CLICK_KEY).distinct()
-    store.append(batches.as_records(lost.join(queued, list(CLICK_KEY), "left_anti")), new_label())
+    store.append(batches.as_records(lost.join(unbounded(queued), list(CLICK_KEY), "left_anti")), new_label())
     return lost.drop("payload")

@@ -9,7 +9,7 @@ from spillway.functions.columns import all_present, members
 from spillway.functions.times import utc_date
 from spillway.operators.cdc import envelopes, state
 from spillway.operators.ordered import max_before, next_row, previous_row, scan
-from spillway.operators.skew import first_per_key
+from spillway.operators.skew import first_per_key, unbounded
 from spillway.schemas import POSITION, ROW_KEY
 from spillway.scratch import materialize
 
@@ -55,7 +55,7 @@ def stale_records(records: DataFrame) -> DataFrame:
     first_deliveries = envelopes.without_redeliveries(records).select(*POSITION, F.lit(True).alias("is_first"))
     return (
         ordered.where(F.col("lsn") <= F.col("highest_earlier_lsn"))
-        .join(first_deliveries, list(POSITION), "left")
+        .join(unbounded(first_deliveries), list(POSITION), "left")
         .withColumn("problem", F.when(F.col("is_first"), "overtaken").otherwise("redelivered"))
         .drop("is_first")
     )
@@ -114,7 +114,8 @@ def compaction_damage(log: DataFrame) -> DataFrame:
         row = F.when(F.col("op") != "d", F.col("after"))
         return latest.select(*ROW_KEY, F.col("lsn").alias(f"{prefix}_lsn"), row.alias(f"{prefix}_row"))
 
-    both = last_changes(log, "last").join(last_changes(compaction_survivors(log), "kept"), list(ROW_KEY), "left")
+    kept = last_changes(compaction_survivors(log), "kept")
+    both = last_changes(log, "last").join(unbounded(kept), list(ROW_KEY), "left")
     last_row, kept_row = F.col("last_row"), F.col("kept_row")
     problem = F.when(kept_row.isNull(), "lost").when(last_row.isNull(), "revived").otherwise("stale")
     return both.where(~last_row.eqNullSafe(kept_row)).select(*ROW_KEY, problem.alias("problem"), "last_lsn", "kept_lsn")

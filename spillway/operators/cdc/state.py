@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spillway.functions.columns import members
 from spillway.functions.times import instant, on_day, utc_date
 from spillway.operators.ordered import count_before, next_row, previous_row, scan
 from spillway.operators.skew import first_per_key
@@ -37,7 +38,7 @@ def live_rows(baseline: DataFrame, records: DataFrame) -> DataFrame:
     """
     latest = first_per_key(timeline(baseline, records), ROW_KEY, newest_first())
     return latest.where(F.col("state").isNotNull()).select(
-        *ROW_KEY, *_values(F.col("state")), F.col("lsn").alias("last_lsn")
+        *ROW_KEY, *members("state", ROW_VALUES), F.col("lsn").alias("last_lsn")
     )
 
 
@@ -59,7 +60,7 @@ def row_history(baseline: DataFrame, changes: DataFrame) -> DataFrame:
     return versions.where(opens).select(
         *ROW_KEY,
         (F.col("earlier") + 1).cast("int").alias("version_no"),
-        *_values(F.col("state")),
+        *members("state", ROW_VALUES),
         F.col("lsn").alias("from_lsn"),
         F.col("closer.lsn").alias("to_lsn"),
         F.col("committed_at").alias("valid_from"),
@@ -94,7 +95,7 @@ def daily_net_changes(baseline: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("day").alias("change_date"),
         *ROW_KEY,
         action.alias("action"),
-        *_values(F.coalesce(state, previous)),
+        *members(F.coalesce(state, previous), ROW_VALUES),
     )
 
 
@@ -122,7 +123,7 @@ def rollback_plan(changes: DataFrame, day: date) -> DataFrame:
     return spans.where(action.isNotNull()).select(
         *ROW_KEY,
         action.alias("action"),
-        *_values(F.when(existed, original)),
+        *members(F.when(existed, original), ROW_VALUES),
         (~existed | original.isNotNull()).alias("restorable"),
         "conflict",
     )
@@ -142,7 +143,3 @@ def visit_summaries(mirror_rows: DataFrame) -> DataFrame:
         F.max_by(latest, live_time).alias("latest"),
     )
     return summaries.select("*", "latest.*").drop("latest")
-
-
-def _values(image: Column) -> list[Column]:
-    return [image[name].alias(name) for name in ROW_VALUES]

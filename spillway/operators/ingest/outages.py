@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spillway.functions.columns import sum_if
+from spillway.functions.columns import as_column, sum_if
 from spillway.functions.payloads import batch_size
 from spillway.operators.ingest.batches import distinct_requests
 from spillway.operators.ordered import count_before, scan
@@ -17,7 +17,7 @@ def broker_outages(requests: DataFrame) -> DataFrame:
     up = F.col("broker_reachable")
 
     def while_down(value: Column | str) -> Column:
-        return F.when(~up, F.col(value) if isinstance(value, str) else value)
+        return F.when(~up, as_column(value))
 
     probes = requests.where(up.isNotNull()).select(
         "request_id",

@@ -9,7 +9,7 @@ from spillway.functions.times import micros_between, utc_date
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.settlement import MESSAGE_KEY, is_late, is_timely
 from spillway.operators.quantiles import quantile_columns
-from spillway.operators.skew import spread_join
+from spillway.operators.skew import spread_join, unbounded
 from spillway.schemas import CLICK_KEY, POSITION
 
 
@@ -19,7 +19,7 @@ def with_delay(reports: DataFrame, requests: DataFrame) -> DataFrame:
     All three are null if the request is unknown.
     """
     known = requests.select("request_id", "received_at", F.col("topic").alias("request_topic")).distinct()
-    joined = spread_join(reports.distinct(), known, ["request_id"], "left", sample_from=reports)
+    joined = spread_join(reports.distinct(), unbounded(known), ["request_id"], "left", sample_from=reports)
     return joined.withColumn("delay_us", micros_between("received_at", "reported_at"))
 
 
@@ -103,5 +103,5 @@ def unmatched(requests: DataFrame, reports: DataFrame) -> DataFrame:
         .when(F.col("was_sent").isNull(), "not_sent")
         .when(F.col("error_text").isNull() & ~is_timely(F.col("delay_us")), "untimely")
     )
-    matched = spread_join(with_delay(reports, requests), sent, MESSAGE_KEY, "left", sample_from=reports)
+    matched = spread_join(with_delay(reports, requests), unbounded(sent), MESSAGE_KEY, "left", sample_from=reports)
     return matched.where(reason.isNotNull()).select(*reports.columns, reason.alias("reason"), "delay_us")

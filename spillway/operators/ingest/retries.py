@@ -11,7 +11,7 @@ from spillway.operators.graphs import connected_components
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.settlement import handed_back, has_outcome
 from spillway.operators.ordered import count_all, count_before, scan
-from spillway.operators.skew import first_per_key, spread_join
+from spillway.operators.skew import first_per_key, spread_join, unbounded
 from spillway.schemas import CLICK_KEY, SENDER
 from spillway.scratch import materialize
 
@@ -108,6 +108,6 @@ def lost_clicks(settled: DataFrame, reports: DataFrame, buffered: DataFrame) ->
     held_elsewhere = logged.unionByName(buffered.select(*CLICK_KEY)).distinct()
     return (
         last.where(~F.col("is_stored"))
-        .join(held_elsewhere, list(CLICK_KEY), "left_anti")
+        .join(unbounded(held_elsewhere), list(CLICK_KEY), "left_anti")
         .select(*CLICK_KEY, "request_id", "event_key", "link", "time_ms", "payload")
     )

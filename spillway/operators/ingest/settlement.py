@@ -25,7 +25,7 @@ from spillway.functions.columns import with_once
 from spillway.functions.times import micros, micros_between
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.batches import has_status
-from spillway.operators.skew import large_groups, spread_join
+from spillway.operators.skew import large_groups, spread_join, unbounded
 from spillway.schemas import SENDER
 from spillway.scratch import materialize
 
@@ -71,7 +71,7 @@ def settle(requests: DataFrame, reports: DataFrame, policy: str = DEFAULT_POLICY
     def within_wait(success: Column) -> Column:
         return is_timely(micros_between("received_at", success["reported_at"]))
 
-    reported = batches.distinct_requests(requests).join(_successes(requests, reports), "request_id", "left")
+    reported = batches.distinct_requests(requests).join(unbounded(_successes(requests, reports)), "request_id", "left")
     acks = F.filter(F.coalesce("successes", F.array()), within_wait)
     unpacked = batches.unpack(reported.withColumn("acks", acks).drop("successes"))
     unacked = F.array_except(batches.distinct_ids(), "acks.message_id")

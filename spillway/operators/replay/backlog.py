@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from spillway.operators.clicks.records import identified, read_clicks
 from spillway.operators.replay import lines
-from spillway.operators.skew import first_per_key, spread_join
+from spillway.operators.skew import first_per_key, spread_join, unbounded
 from spillway.schemas import CLICK_KEY
 from spillway.scratch import materialize
 
 
 def _logged_ids(click_log: DataFrame) -> DataFrame:
-    return identified(read_clicks(click_log)).select(*CLICK_KEY).distinct()
+    return unbounded(identified(read_clicks(click_log)).select(*CLICK_KEY).distinct())
 
 
 def missing_records(records: DataFrame, click_log: DataFrame) -> DataFrame:

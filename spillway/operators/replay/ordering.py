@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spillway.functions.columns import floor_div
 from spillway.operators.ordered import count_before, max_before, scan
 from spillway.operators.replay import lines
+from spillway.operators.skew import unbounded
 from spillway.scratch import materialize
 from spillway.sources.fallback_store import FILES_PER_BATCH
 
@@ -40,7 +41,7 @@ def scheduled_records(files: DataFrame, files_per_batch: int = FILES_PER_BATCH)
     """The stored records with the number of the micro-batch that would send them."""
     queue = scan(files.select(*lines.FILE_ORDER), [], lines.FILE_ORDER, ahead=count_before())
     schedule = queue.select("file_path", floor_div(F.col("ahead"), files_per_batch).alias("round_no"))
-    return lines.records(lines.decode_files(files)).join(schedule, "file_path")
+    return lines.records(lines.decode_files(files)).join(unbounded(schedule), "file_path")
 
 
 def send_order(scheduled: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def cross_batch_inversions(scheduled: DataFrame) -> DataFrame:
     earlier = scan(peaks, LOG_KEY, ["round_no"], already_sent=max_before(F.col("peak")))
     behind = F.col("already_sent") - F.col("time_ms")
     return (
-        timed.join(earlier, [*LOG_KEY, "round_no"])
+        timed.join(unbounded(earlier), [*LOG_KEY, "round_no"])
         .groupBy(*LOG_KEY)
         .agg(
             F.count("*").alias("record_count"),

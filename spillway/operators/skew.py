@@ -31,6 +31,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the input, so that it is never broadcast.
+
+    Spark judges a side by the size of its compressed files, which says little once JSON has been unpacked.
+    """
+    return rows.hint("merge")
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,

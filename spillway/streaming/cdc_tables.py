@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spillway.functions.columns import members
 from spillway.operators.cdc import counts, envelopes, state
 from spillway.operators.skew import first_per_key
 from spillway.schemas import DEVICE, POSITION, ROW_KEY, ROW_VALUES
@@ -84,7 +85,7 @@ def _load_baseline(baseline: DataFrame, mirror: UpsertTable) -> None:
 def _mirror_rows(log: DataFrame) -> DataFrame:
     return envelopes.change_records(envelopes.decode(log)).select(
         *ROW_KEY,
-        *(envelopes.subject_image()[name].alias(name) for name in ROW_VALUES),
+        *members(envelopes.subject_image(), ROW_VALUES),
         (F.col("op") == "d").alias("deleted"),
         F.col("lsn").alias("last_lsn"),
         F.col("op").alias("last_op"),

@@ -11,7 +11,7 @@ from spillway.functions.times import micros, micros_between, shifted
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.reports import error_rates
 from spillway.operators.ingest.settlement import ACK_WAIT, MESSAGE_KEY, is_timely
-from spillway.operators.skew import first_per_key, spread_join
+from spillway.operators.skew import first_per_key, spread_join, unbounded
 from spillway.schemas import SENDER
 from spillway.sources.outputs import AppendFolder
 from spillway.sources.upsert_table import UpsertTable
@@ -54,19 +54,35 @@ def keep_unacknowledged(
     state. Instead sent ids and reports go to a Parquet `journal`, and each micro-batch settles the ids that it
     touches from the part of the journal around its own times. An id leaves `table` when its ack is read.
     """
-    answers = reports.select(*MESSAGE_KEY, "reported_at", "error_text").where(F.col("message_id").isNotNull())
-    entries = _sent_ids(requests).unionByName(answers, allowMissingColumns=True)
-    entries = entries.withColumn("time_us", F.unix_micros(F.coalesce("received_at", "reported_at")))
 
     def settle(batch: MicroBatch) -> None:
+        entries = _journal_entries(batch.rows.distinct())
         history = journal.read(entries.schema)
-        journal.append(batch.rows.distinct(), batch.label)
+        journal.append(entries, batch.label)
         arrived = journal.read(entries.schema, batch.label)
         recalled = _related_entries(history, arrived).withColumn("recalled", F.lit(True))
         verdicts = _verdicts(arrived.withColumn("recalled", F.lit(False)).unionByName(recalled))
         table.upsert(verdicts.where(~F.col("acked") | F.col("recalled")), batch.label, remove=F.col("acked"))
 
-    return run.each_batch(entries, settle)
+    answers = reports.select(*MESSAGE_KEY, "reported_at", "error_text").where(F.col("message_id").isNotNull())
+    return run.each_batch(requests.unionByName(answers, allowMissingColumns=True), settle)
+
+
+def _journal_entries(arrivals: DataFrame) -> DataFrame:
+    """From requests mixed with reports: each report, and each sent id with its last copy's payload."""
+
+    def entry(message_id: Column, pos: Column, payload: Column) -> Column:
+        return F.struct(message_id.alias("message_id"), pos.alias("pos"), payload.alias("payload"))
+
+    def last_copies(by_id: Column) -> Column:
+        return F.filter(by_id, lambda one, index: ~one["message_id"].eqNullSafe(F.get(by_id, index + 1)["message_id"]))
+
+    copies = F.transform("messages", lambda copy: entry(copy["click"]["message_id"], copy["pos"], copy["payload"]))
+    sent = F.when(batches.has_status("attempted"), bind(F.sort_array(copies), last_copies))
+    reported = F.when(F.col("reported_at").isNotNull(), F.array(entry(F.col("message_id"), F.lit(None), F.lit(None))))
+    time_us = F.unix_micros(F.coalesce("received_at", "reported_at")).alias("time_us")
+    columns = "request_id", *SENDER, "received_at", "reported_at", "error_text", time_us
+    return batches.unpack(arrivals).select(*columns, F.inline(F.coalesce(sent, reported))).drop("pos")
 
 
 def _related_entries(history: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def _verdicts(entries: DataFrame) -> DataFrame:
     """One row per sent id: an ack outranks an error, and the earliest error outranks silence."""
     sent = entries.where(F.col("received_at").isNotNull()).drop("reported_at", "error_text")
     reports = entries.where(F.col("reported_at").isNotNull()).select(*MESSAGE_KEY, "reported_at", "error_text")
-    answered = spread_join(reports, sent, MESSAGE_KEY)
+    answered = spread_join(reports, unbounded(sent), MESSAGE_KEY)
     answered = answered.where(is_timely(micros_between("received_at", "reported_at")))
 
     acked = F.col("reported_at").isNotNull() & F.col("error_text").isNull()
@@ -96,20 +112,3 @@ def _verdicts(entries: DataFrame) -> DataFrame:
     )
     strongest_first = F.desc("acked"), F.asc_nulls_last("reported_at"), F.asc("error_text"), F.desc("recalled")
     return first_per_key(candidates, MESSAGE_KEY, strongest_first)
-
-
-def _sent_ids(requests: DataFrame) -> DataFrame:
-    """Each distinct id of every attempted request with its last copy's payload, without any state."""
-
-    def last_copies(by_id: Column) -> Column:
-        return F.filter(
-            by_id, lambda copy, index: ~copy["message_id"].eqNullSafe(F.get(by_id, index + 1)["message_id"])
-        )
-
-    def id_first(message: Column) -> Column:
-        message_id = message["click"]["message_id"].alias("message_id")
-        return F.struct(message_id, message["pos"].alias("pos"), message["payload"].alias("payload"))
-
-    attempted = batches.unpack(requests).where(batches.has_status("attempted"))
-    ids = bind(F.sort_array(F.transform("messages", id_first)), last_copies)
-    return attempted.select("request_id", "received_at", *SENDER, F.inline(ids)).drop("pos")
