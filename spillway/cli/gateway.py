@@ -42,12 +42,12 @@ def ingest_stream(job: Job) -> None:
     failover.ingest_stream(job.stream("requests"), *sinks, job.run()).awaitTermination()
 
 
-@command("requests", "reports", *TO_LOG, "store", "output", "checkpoint", "files_per_batch", "label")
+@command("requests", "reports", *TO_LOG, "store", "output", "checkpoint", "files_per_batch", "writers", "label")
 def ingest_and_replay(job: Job) -> None:
     """Write acknowledged clicks to the log and undeliverable ones to the store, then replay the store."""
     options, inputs = job.options, (job.read("requests"), job.read("reports"))
     sinks = job.log(), job.store(), job.quarantine()
-    jobs.ingest_and_replay(*inputs, *sinks, options.checkpoint, options.files_per_batch, options.label)
+    jobs.ingest_and_replay(*inputs, *sinks, options.checkpoint, options.files_per_batch, options.writers, options.label)
 
 
 @command("requests", *TO_LOG, "output", "label")

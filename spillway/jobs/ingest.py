@@ -13,9 +13,10 @@ from spillway.operators.ingest import batches, outcomes, retries, settlement
 from spillway.operators.ingest.batches import has_status
 from spillway.operators.ingest.settlement import has_outcome
 from spillway.operators.replay import lines
+from spillway.operators.replay.ordering import WRITERS
 from spillway.operators.skew import unbounded
 from spillway.schemas import CLICK_KEY, POSITION, SENDER
-from spillway.scratch import materialize
+from spillway.scratch import materialize, materialized
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
 from spillway.sources.keyed_log import KeyedLog, header, headers
 from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label, write_together
@@ -51,11 +52,11 @@ def ingest(
     spark, label = requests.sparkSession, label or new_label()
     settled, totals = _settle_once(requests, reports, policy)
     writes = [
-        lambda: log.send(_messages(settled.where(has_status("attempted"))), label),
+        lambda: log.send(_records(settled.where(has_status("attempted"))), label),
         lambda: Quarantine(spark, f"{output}/quarantine").append(batches.rejections(settled), label),
     ]
     if store is not None:
-        writes.append(lambda: store_undeliverable(settled, store, label))
+        writes.append(lambda: store.append(_records(settled.where(has_outcome("stored"))), label))
     elif totals["stored_requests"]:
         raise ValueError(f"{totals['stored_requests']} requests must be stored, but no store was given")
     write_together(spark, *writes)
@@ -70,9 +71,10 @@ def ingest(
 def _settle_once(requests: DataFrame, reports: DataFrame, policy: str) -> tuple[DataFrame, dict[str, int]]:
     """The settled requests, stored for several writes to read, and their totals, taken in the same pass."""
     totals = Observation()
-    settled = settlement.settle(requests, reports, policy).withColumn("rejection", batches.rejection())
-    settled = settled.drop("body").observe(totals, *outcomes.request_totals(), *outcomes.message_totals())
-    return materialize(settled), totals.get
+    settled = settlement.settle(requests, reports, policy)
+    to_write = settled.withColumns({"rejection": batches.rejection(), "payloads": F.col("messages.payload")})
+    slim = settlement.only_returned_details(to_write).drop("body")
+    return materialize(slim.observe(totals, *outcomes.request_totals(), *outcomes.message_totals())), totals.get
 
 
 def ingest_primary(
@@ -84,11 +86,11 @@ def ingest_primary(
 
 def store_undeliverable(settled: DataFrame, store: FallbackStore, label: str | None = None) -> None:
     """Append every message of the requests whose outcome is `stored`, copies and those without an id too."""
-    store.append(_messages(settled.where(has_outcome("stored"))), label or new_label())
+    store.append(_records(settled.where(has_outcome("stored")), "messages.payload"), label or new_label())
 
 
-def _messages(unpacked: DataFrame) -> DataFrame:
-    return batches.as_records(unpacked.select(*SENDER, F.explode("messages.payload").alias("payload")))
+def _records(requests: DataFrame, payloads: str = "payloads") -> DataFrame:
+    return batches.as_records(requests.select(*SENDER, F.explode(payloads).alias("payload")))
 
 
 def ingest_and_replay(
@@ -99,17 +101,20 @@ def ingest_and_replay(
     quarantine: Quarantine,
     checkpoint: str,
     files_per_batch: int = FILES_PER_BATCH,
+    writers: int = WRITERS,
     label: str | None = None,
 ) -> None:
     """Rebuild a log from the gateway's records: write what was acked, store what was stored, replay it."""
     label = label or new_label()
-    settled = materialize(settlement.settle(requests, reports).drop("body"))
-    write_together(
-        requests.sparkSession,
-        lambda: log.send(batches.as_records(settlement.sent_ids(settled).where("delivered")), label),
-        lambda: store_undeliverable(settled, store, label),
-    )
-    replay(store.stream_lines(files_per_batch), log, quarantine, StreamRun(checkpoint)).awaitTermination()
+    stored = has_outcome("stored")
+    payloads = F.when(stored, F.col("messages.payload")).otherwise(settlement.acked_payloads()).alias("payloads")
+    with materialized(settlement.settle(requests, reports).select(*SENDER, "outcome", payloads)) as settled:
+        write_together(
+            requests.sparkSession,
+            lambda: log.send(_records(settled.where(~stored)), label),
+            lambda: store.append(_records(settled.where(stored)), label),
+        )
+    replay(store.stream_lines(files_per_batch), log, quarantine, StreamRun(checkpoint), writers).awaitTermination()
 
 
 def arrival_routes(log_records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillway.functions import strict_json
-from spillway.functions.columns import with_once
+from spillway.functions.columns import bind, with_once
 from spillway.functions.payloads import read_batch
 from spillway.operators.skew import first_per_key
 from spillway.schemas import SENDER
@@ -66,6 +66,27 @@ def distinct_ids() -> Column:
     return F.array_distinct(F.array_compact("messages.click.message_id"))
 
 
+def last_copies(except_ids: Column | None = None) -> Column:
+    """The last copy of each id in an attempted request, as an array of `(message_id, pos, payload)`.
+
+    The copies are sorted instead of compared with each other, which would be quadratic in a large batch.
+    """
+
+    def copy(message_id: Column, pos: Column, payload: Column) -> Column:
+        return F.struct(message_id.alias("message_id"), pos.alias("pos"), payload.alias("payload"))
+
+    def last_of_each_id(by_id: Column) -> Column:
+        return F.filter(by_id, lambda one, index: ~one["message_id"].eqNullSafe(F.get(by_id, index + 1)["message_id"]))
+
+    copies = F.transform("messages", lambda one: copy(one["click"]["message_id"], one["pos"], one["payload"]))
+    if except_ids is None:
+        return bind(F.sort_array(copies), last_of_each_id)
+    # A blank beyond the batch's end displaces all real copies of its id.
+    blanks = F.transform(except_ids, lambda message_id: copy(message_id, F.size("messages"), F.lit(None)))
+    last = bind(F.sort_array(F.concat(copies, blanks)), last_of_each_id)
+    return F.filter(last, lambda one: one["payload"].isNotNull())
+
+
 def attempted_ids(requests: DataFrame) -> DataFrame:
     """A row per attempted request and distinct `message_id` in it, with the request's `received_at`."""
     attempted = read_batches(requests).where(has_status("attempted"))

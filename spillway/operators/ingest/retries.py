@@ -9,7 +9,7 @@ from spillway.functions.columns import floor_div
 from spillway.functions.payloads import retry_element, text_element
 from spillway.operators.graphs import connected_components
 from spillway.operators.ingest import batches
-from spillway.operators.ingest.settlement import handed_back, has_outcome
+from spillway.operators.ingest.settlement import handed_back, has_outcome, only_returned_details
 from spillway.operators.ordered import count_all, count_before, scan
 from spillway.operators.skew import first_per_key, spread_join, unbounded
 from spillway.schemas import CLICK_KEY, SENDER
@@ -26,10 +26,7 @@ def next_batches(settled: DataFrame, buffered: DataFrame, buffer_size: int = BUF
 
     Retries are what the sender's latest accepted request handed back; they keep their `payload`.
     """
-    # Only a returned request's messages are looked at again, so the others are not shuffled.
-    accepted = settled.where(~has_outcome("rejected")).withColumns(
-        {name: F.when(has_outcome("returned"), F.col(name)) for name in ("messages", "acks")}
-    )
+    accepted = only_returned_details(settled.where(~has_outcome("rejected")))
     latest = first_per_key(accepted, SENDER, [F.desc("received_at"), F.desc("request_id")])
     retries = handed_back(latest).select(*SENDER, *_CLICK_FIELDS, "payload", "first_pos")
     retries = retries.withColumn("is_new", F.lit(False))

@@ -145,6 +145,16 @@ def _entry(message_id: Column, copy: Column, acked_at: Column) -> Column:
     return F.struct(message_id.alias("message_id"), copy.alias("copy"), acked_at.alias("acked_at"))
 
 
+def acked_payloads() -> Column:
+    """A settled request's payload for each id that was acked, from the id's last copy."""
+    return F.when(has_status("attempted"), batches.last_copies(except_ids=F.col("failed_ids"))["payload"])
+
+
+def only_returned_details(settled: DataFrame) -> DataFrame:
+    """Blank the `messages` and `acks` that `handed_back` has no use for, ahead of a shuffle or a write."""
+    return settled.withColumns({name: F.when(has_outcome("returned"), F.col(name)) for name in ("messages", "acks")})
+
+
 def handed_back(settled: DataFrame) -> DataFrame:
     """The rows of `sent_ids` that go back to their callers."""
     return sent_ids(settled.where(has_outcome("returned"))).where(~F.col("delivered"))

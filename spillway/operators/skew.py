@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 TASK_ROWS_SETTING = "spark.spillway.taskRows"
 _DEFAULT_TASK_ROWS = 20_000
 
-# A key is hot from one part in this many of all rows, which also bounds the number of hot keys.
+_SAMPLED_ROWS_PER_TASK = 50
+
+# A join salts this many keys at most. Any other key then holds less than one part in as many of all rows.
 _MOST_HOT_KEYS = 2_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -67,21 +68,18 @@ def spread_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
-    """The keys with about `size` rows or more, by default more than one task may take.
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task may take, and how many of their rows were `sampled`.
 
-    They are found in a sample, in which a group of twice that size is all but never missed.
+    A group of twice that size is all but never missed.
     """
-    size = size or task_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / size)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return sampled.where(F.col("count") >= size * fraction).drop("count")
+    limit = task_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
+    groups = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("sampled"))
+    return groups.where(F.col("sampled") >= limit * fraction)
 
 
 def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys. A wrong guess costs time but never changes a result."""
-    row_count = rows.count()
-    hot_from = max(task_rows(rows.sparkSession), row_count // _MOST_HOT_KEYS)
-    if row_count <= hot_from:
-        return []
-    return [fingerprint for (fingerprint,) in large_groups(rows, keys, hot_from).select(F.xxhash64(*keys)).collect()]
+    """Hashes of the largest groups' keys. A wrong guess costs time but never changes a result."""
+    largest = large_groups(rows, keys).orderBy(F.desc("sampled")).limit(_MOST_HOT_KEYS)
+    return [fingerprint for (fingerprint,) in largest.select(F.xxhash64(*keys)).collect()]

@@ -41,16 +41,15 @@ def cdc_insert_counts_restart(
     table = insert_counter.counts_table(spark, space.path("counts"))
     early = F.col("log_time") < instant(stop_at)
 
-    emitted, next_batch = [], 0
+    emitted = []
     for run_no, arrivals in enumerate([log.where(early), log.where(~early), None], start=1):
         if arrivals is not None:
             arrived.append(arrivals, f"run-{run_no}")
         stream = arrived.stream(TABLE_SCHEMAS["visit_change_log"])
         counter = insert_counter.count_inserts(stream, space.run(), table)
-        batch_count = sum(1 for _ in insert_counter.watch(counter))
-        changed = table.read().where(F.col("batch_no") >= next_batch)
+        batches_run = [progress.batch_no for progress in insert_counter.watch(counter)]
+        changed = table.read().where(F.col("batch_no").isin(batches_run))
         emitted.append(changed.select(F.lit(run_no).alias("run_no"), *DEVICE, "count"))
-        next_batch += batch_count
     return reduce(DataFrame.unionByName, emitted)
 
 

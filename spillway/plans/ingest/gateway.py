@@ -73,6 +73,7 @@ def ingest_store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         space.quarantine(),
         space.path("checkpoint"),
         files_per_batch=max(FILES_PER_BATCH, 4 * spark.sparkContext.defaultParallelism),
+        writers=space.writers(),
     )
     return jobs.arrival_routes(log.read())
 

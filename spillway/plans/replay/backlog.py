@@ -28,7 +28,7 @@ def _file_feed(space: Workspace) -> OrderedFeed:
 
 def _drain(space: Workspace, feed: OrderedFeed) -> int | None:
     """Replay the files that have arrived; the number of the last micro-batch, if there was any to run."""
-    query = replay(lines.split_files(feed.stream()), space.log(), space.quarantine(), space.run())
+    query = replay(lines.split_files(feed.stream()), space.log(), space.quarantine(), space.run(), space.writers())
     query.awaitTermination()
     return max((update.batchId for update in query.recentProgress if update.numInputRows), default=None)
 
@@ -91,7 +91,7 @@ def replay_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay without a checkpoint: send only the stored clicks that the log does not hold yet, each once."""
     space = Workspace(spark, data_dir)
     files, logged = space.read("fallback_files"), space.read("click_log")
-    sent = store_upkeep.replay_missing(files, logged, space.log(), space.quarantine())
+    sent = store_upkeep.replay_missing(files, logged, space.log(), space.quarantine(), space.writers())
     return sent.select(*CLICK_KEY, "file_path", "line_no", "msg_key", "msg_value", "time_ms")
 
 

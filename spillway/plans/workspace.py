@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spillway.operators.replay.ordering import WRITERS
 from spillway.scratch import scratch_path
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import FileLog
@@ -15,8 +16,8 @@ from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable
 from spillway.sources.tables import OrderedFeed, read_table, stream_table
 from spillway.streaming.runs import StreamRun
 
-# Working off an archive is a matter of throughput, not latency, so it is cut into few micro-batches.
-_BATCHES_PER_ARCHIVE = 2.5
+# Working off an archive is a matter of throughput, not latency, so a micro-batch may take this share of it.
+_ARCHIVE_SHARE_PER_BATCH = 0.4
 
 
 class Workspace:
@@ -34,10 +35,14 @@ class Workspace:
 
     def feed(self, table: str, order: Sequence[str], least_rows: int, most_rows: int) -> OrderedFeed:
         """An empty feed for `table`, with micro-batches that grow with it from `least_rows` to `most_rows`."""
-        rows_per_batch = math.ceil(self.read(table).count() / _BATCHES_PER_ARCHIVE)
+        rows_per_batch = math.ceil(self.read(table).count() * _ARCHIVE_SHARE_PER_BATCH)
         bounded = min(max(rows_per_batch, least_rows), most_rows)
         return OrderedFeed(self._spark, self.path(f"{table}-feed"), table, order, bounded)
 
+    def writers(self) -> int:
+        """How many tasks a replay sends with: the usual number, or one per core on a larger cluster."""
+        return max(WRITERS, self._spark.sparkContext.defaultParallelism)
+
     def path(self, name: str) -> str:
         return f"{self._scratch}/{name}"
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless stream does not fill the scratch folder."""
     path = scratch_path(rows.sparkSession, "rows")
     try:
-        yield _write_and_read(rows, path)
+        yield _write_and_read(rows, path, partition_by)
     finally:
         Location(rows.sparkSession, path).remove_tree()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(list(partition_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

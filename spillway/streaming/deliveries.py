@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spillway.functions.columns import bind
 from spillway.functions.times import micros, micros_between, shifted
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.reports import error_rates
@@ -64,25 +63,24 @@ def keep_unacknowledged(
         verdicts = _verdicts(arrived.withColumn("recalled", F.lit(False)).unionByName(recalled))
         table.upsert(verdicts.where(~F.col("acked") | F.col("recalled")), batch.label, remove=F.col("acked"))
 
-    answers = reports.select(*MESSAGE_KEY, "reported_at", "error_text").where(F.col("message_id").isNotNull())
+    answers = reports.select(*MESSAGE_KEY, "reported_at", "error_text")
     return run.each_batch(requests.unionByName(answers, allowMissingColumns=True), settle)
 
 
 def _journal_entries(arrivals: DataFrame) -> DataFrame:
     """From requests mixed with reports: each report, and each sent id with its last copy's payload."""
-
-    def entry(message_id: Column, pos: Column, payload: Column) -> Column:
-        return F.struct(message_id.alias("message_id"), pos.alias("pos"), payload.alias("payload"))
-
-    def last_copies(by_id: Column) -> Column:
-        return F.filter(by_id, lambda one, index: ~one["message_id"].eqNullSafe(F.get(by_id, index + 1)["message_id"]))
-
-    copies = F.transform("messages", lambda copy: entry(copy["click"]["message_id"], copy["pos"], copy["payload"]))
-    sent = F.when(batches.has_status("attempted"), bind(F.sort_array(copies), last_copies))
-    reported = F.when(F.col("reported_at").isNotNull(), F.array(entry(F.col("message_id"), F.lit(None), F.lit(None))))
-    time_us = F.unix_micros(F.coalesce("received_at", "reported_at")).alias("time_us")
-    columns = "request_id", *SENDER, "received_at", "reported_at", "error_text", time_us
-    return batches.unpack(arrivals).select(*columns, F.inline(F.coalesce(sent, reported))).drop("pos")
+    sent = F.explode_outer(F.when(batches.has_status("attempted"), batches.last_copies()))
+    entries = batches.unpack(arrivals).withColumn("sent", sent).select(
+        "request_id",
+        F.coalesce("sent.message_id", "message_id").alias("message_id"),
+        F.unix_micros(F.coalesce("received_at", "reported_at")).alias("time_us"),
+        *SENDER,
+        "sent.payload",
+        "received_at",
+        "reported_at",
+        "error_text",
+    )
+    return entries.where(F.col("message_id").isNotNull())
 
 
 def _related_entries(history: DataFrame, arrived: DataFrame) -> DataFrame:

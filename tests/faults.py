@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Container, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spillway.sources.keyed_log import FileLog
+from spillway.sources.locations import Location
 
 
 class UnreliableLog(FileLog):
@@ -25,6 +28,21 @@ class UnreliableLog(FileLog):
         super().send(records, label)
 
 
+@contextmanager
+def watched_writes(fail_at: int | None = None) -> Iterator[list[str]]:
+    """Lists the markers by which writes are completed. The one numbered `fail_at`, from 1, fails instead."""
+    markers, write_text = [], Location.write_text
+
+    def complete(marker: Location, text: str = "") -> None:
+        markers.append(marker.path)
+        if len(markers) == fail_at:
+            raise OSError("The job dies here")
+        write_text(marker, text)
+
+    with patch.object(Location, "write_text", complete):
+        yield markers
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Leave a checkpoint as a crash does that comes after a micro-batch's writes but before its commit."""
     max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result however their input is cut up, and across crashes and restarts.
 
-The odd rows arrive shuffled in three parts. Each part gets a run of its own, and one micro-batch is repeated.
+The odd rows arrive shuffled in three parts, each with a run of its own. The second run dies after its writes, and
+the third before it completes the last one.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from collections.abc import Callable
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import FileLog
@@ -18,7 +20,7 @@ from spillway.streaming import cdc_tables, click_tables, deliveries, failover, i
 from spillway.streaming.runs import StreamRun
 from tests.builders import frame, write_table
 from tests.compare import assert_same, select, stated_result
-from tests.faults import forget_last_commit
+from tests.faults import forget_last_commit, watched_writes
 
 _PARTS = 3
 
@@ -29,13 +31,28 @@ def run_in_parts(spark, messy, tmp_path) -> Callable:
 
     def run_job(start: Callable, *tables: str) -> None:
         run = StreamRun(str(tmp_path / "checkpoint"))
-        for part in range(_PARTS):
+
+        def arrive(part: int) -> None:
             for name in tables:
                 shuffled = Random(6).sample(messy[name], len(messy[name]))
                 write_table(tmp_path / name / f"{part}.parquet", name, shuffled[part::_PARTS])
+
+        def drain() -> None:
             start(*(stream_table(spark, str(tmp_path / name), name) for name in tables), run).awaitTermination()
-            if part == 1:
-                forget_last_commit(run.checkpoint)
+
+        arrive(0)
+        drain()
+
+        arrive(1)
+        with watched_writes() as writes:
+            drain()
+        forget_last_commit(run.checkpoint)
+        drain()
+
+        arrive(2)
+        with watched_writes(fail_at=len(writes)), pytest.raises(StreamingQueryException, match="dies here"):
+            drain()
+        drain()
 
     return run_job
 
