@@ -82,8 +82,11 @@ def replay_missing(
         quarantine.append(unusable.withColumn("reason", reason).drop("kind", "message_id", "time_ms"), label)
         missing = materialize(backlog.missing_records(lines.records(decoded), logged))
 
+    if missing.count() <= per_key_and_wave:
+        send_in_key_order(missing, log, label, writers)
+        return missing
     with materialized(ordering.with_waves(missing, per_key_and_wave), partition_by=["wave"]) as waves:
-        (last_wave,) = waves.agg(F.coalesce(F.max("wave"), F.lit(-1))).first()
+        (last_wave,) = waves.agg(F.max("wave")).first()
         for wave in range(last_wave + 1):
             send_in_key_order(waves.where(F.col("wave") == wave), log, f"{label}-{wave}", writers)
     return missing

@@ -10,16 +10,14 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillway.functions.columns import floor_div
 from spillway.functions.times import period_no, shifted
-from spillway.operators.ingest.batches import has_status
+from spillway.operators.ingest.batches import has_status, has_store
 from spillway.operators.ingest.settlement import ACK_WAIT
 from spillway.operators.skew import spread_join
 from spillway.scratch import materialize
@@ -36,7 +34,10 @@ _HEALTH_FEATURES = [
     *(f"{signal}_{minutes}m" for signal in _SIGNALS for minutes in _LOOKBACK_MINUTES),
     *(f"{signal}_latest" for signal in _SIGNALS),
 ]
-_OWN_FEATURES = ["log_id_count", "retry_share"]
+_OWN_FEATURES = ["log_id_count", "retry_share", "has_store"]
+
+# Topics are hashed to this many indicator features, so a new topic needs no new model.
+_TOPIC_BUCKETS = 32
 
 
 def examples(settled: DataFrame, requests: DataFrame, reports: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def examples(settled: DataFrame, requests: DataFrame, reports: DataFrame) -> Dat
         settled.where(has_status("attempted") & (F.col("message_count") > 0)).select(
             "request_id",
             "received_at",
-            "topic",
-            "endpoint",
+            F.pmod(F.xxhash64("topic"), F.lit(_TOPIC_BUCKETS)).alias("topic_bucket"),
+            has_store().alias("has_store"),
             (F.col("failed_count") > 0).alias("failed"),
             F.log("id_count").alias("log_id_count"),
             (retry_count / F.col("message_count")).alias("retry_share"),
@@ -99,20 +100,24 @@ def _broker_health(observations: DataFrame) -> DataFrame:
     return ticks.withColumns(features).where(F.col("span") == own_span).select("tick", *features).fillna(0.0)
 
 
-def train(training: DataFrame) -> PipelineModel:
+def _features() -> Column:
+    numbers = F.array(*(F.col(name).cast("double") for name in (*_HEALTH_FEATURES, *_OWN_FEATURES)))
+    buckets = F.sequence(F.lit(0), F.lit(_TOPIC_BUCKETS - 1))
+    return F.concat(numbers, F.transform(buckets, lambda bucket: (bucket == F.col("topic_bucket")).cast("double")))
+
+
+def train(training: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to examples, of which there must be at least one."""
-    stages = [
-        FeatureHasher(inputCols=["topic", "endpoint"], outputCol="route", numFeatures=64),
-        VectorAssembler(inputCols=[*_HEALTH_FEATURES, *_OWN_FEATURES, "route"], outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.02, maxIter=50),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("failed").cast("double")))
+    labelled = training.select(array_to_vector(_features()), F.col("failed").cast("double")).toDF("features", "label")
+    return LogisticRegression(family="binomial", regParam=0.02, maxIter=50).fit(labelled)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Each example's true `failed` and its `risk`, rounded so that the order of summation does not show."""
-    risk = F.bround(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(rows).select("request_id", "failed", risk.alias("risk"))
+    # Only the weights go to the tasks. A freshly fitted model would take its training session along.
+    terms = F.zip_with(_features(), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    score = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return rows.select("request_id", "failed", F.bround(1 / (1 + F.exp(-score)), 6).alias("risk"))
 
 
 def quality(predictions: DataFrame) -> DataFrame:

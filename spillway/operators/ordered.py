@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spillway.functions.columns import with_once
-from spillway.operators.skew import large_groups, task_rows
+from spillway.operators.skew import large_groups, shuffle_partitions, task_rows
 
 # Bounds both broadcasts, whatever the input's size: the cut points, and one summary row per slice.
 _MOST_CUTS = 2**16 - 1
@@ -122,12 +122,16 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     cuts = F.broadcast(_cut_points(placed, row_count, cut_count))
     outside = F.broadcast(_outside_slices(_with_slice(placed, cuts, cut_count, "inner"), measures))
 
+    # The rows of one group compress so well that adaptive execution would merge its slices again.
+    tasks = min(cut_count, shuffle_partitions(rows.sparkSession))
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     within = [one.over(one.value, one_slice).alias(name) for name, one in measures.items()]
     overall = [one.combine(F.col(name), F.col("_outside")[name]).alias(name) for name, one in measures.items()]
     return (
         _with_slice(placed, cuts, cut_count, "left")
-        .select(*rows.columns, "_slice", *within)
+        .select(*rows.columns, "_slice")
+        .repartition(tasks, *keys, "_slice")
+        .select("*", *within)
         .withColumn("_group", group)
         .join(outside, ["_group", "_slice"], "left")
         .select(*rows.columns, *overall)

@@ -22,6 +22,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
 
@@ -61,7 +66,7 @@ def spread_join(
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     salt_count = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))

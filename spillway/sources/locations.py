@@ -96,4 +96,5 @@ class Location:
                 (self / name).move_to(target / name)
 
     def remove_tree(self) -> None:
+        """Only for scratch folders that this process has made itself."""
         self._files.delete(self._hadoop_path, True)

@@ -6,7 +6,7 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from spillway.jobs.failure_model import train_and_evaluate
@@ -16,7 +16,7 @@ from spillway.plans.catalog import read_sql
 from spillway.plans.cdc.counts import insert_volume_forecast
 from spillway.plans.ingest.failures import delivery_failure_model
 from spillway.plans.workspace import Workspace
-from tests.builders import write_tables
+from tests.builders import click, report, request, rows_of, write_tables
 from tests.compare import assert_same, select
 
 _CUTOFF = datetime(2025, 3, 22, tzinfo=timezone.utc)
@@ -37,7 +37,14 @@ def test_the_failure_model_ranks_later_requests_well(spark, data_root, tmp_path)
     assert area >= 0.78
     (report,) = (tmp_path / "quality").glob("*.json")
     assert json.loads(report.read_text())["area_under_roc"] == pytest.approx(area)
-    assert PipelineModel.load(str(tmp_path / "model")).stages
+    assert LogisticRegressionModel.load(str(tmp_path / "model")).coefficients.numNonzeros()
+
+
+@pytest.mark.parametrize("reports, risk", [([], 1.0), ([report(1, "a")], 0.0)])
+def test_a_history_with_one_outcome_still_gives_a_risk(spark, tmp_path, reports, risk):
+    requests = [request(1, [click("a")]), request(2, [click("b")], received_at=_CUTOFF, topic="new")]
+    data_dir = write_tables(tmp_path, ingest_requests=requests, delivery_reports=reports)
+    assert rows_of(delivery_failure_model(spark, data_dir)) == [(2, True, risk)]
 
 
 def test_a_risk_does_not_depend_on_later_reports(spark, messy, messy_dir, tmp_path):
