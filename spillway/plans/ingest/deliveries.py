@@ -32,7 +32,7 @@ def settle_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ack_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate delivery latency quantiles per day and topic, to judge the gateway's wait."""
+    """Estimate delivery latency quantiles per day and topic, to see how well the gateway's wait fits."""
     space = Workspace(spark, data_dir)
     return reports.ack_latency(space.read("ingest_requests"), space.read("delivery_reports"))
 

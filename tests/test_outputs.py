@@ -1,4 +1,4 @@
-"""Folders, tables, logs and the store: round trips, and writes that are repeated or interrupted."""
+"""Folders, tables, logs and the store: reading back what was written, and writes that are repeated or interrupted."""
 
 from __future__ import annotations
 
