@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from spillway.cli.options import FROM_LOG, STREAM, TO_LOG, Job, command
 from spillway.jobs.click_backfill import backfill
 from spillway.streaming import click_tables
+from spillway.streaming.runs import finished_batches
+
+logger = logging.getLogger(__name__)
 
 
 @command(*FROM_LOG, "output", *STREAM)
@@ -18,16 +23,19 @@ def drop_resent_clicks(job: Job) -> None:
     """Copy a click log to another log without the clicks that were resent within a horizon."""
     if job.options.source == job.options.log:
         raise SystemExit("Records keep their topic, so --log must differ from --source")
-    click_tables.drop_resent_clicks(job.stream_source(), job.log(), job.run(), job.options.horizon).awaitTermination()
+    query = click_tables.drop_resent_clicks(job.stream_source(), job.log(), job.run(), job.options.horizon)
+    for update in finished_batches(query):
+        if too_late := update.stateOperators[0].numRowsDroppedByWatermark:
+            logger.error("%d records were read more than a horizon out of order and were not copied", too_late)
 
 
-@command(*FROM_LOG, "output", *STREAM)
+@command(*FROM_LOG, "output", *STREAM, "forget_after")
 def count_page_views(job: Job) -> None:
     """Keep hourly views per page from a click log."""
     click_tables.keep_page_counts(job.stream_source(), job.kept("page_counts"), job.run()).awaitTermination()
 
 
-@command(*FROM_LOG, "output", *STREAM)
+@command(*FROM_LOG, "output", *STREAM, "forget_after")
 def track_sessions(job: Job) -> None:
     """Keep each key's sessions from a click log."""
     click_tables.keep_sessions(job.stream_source(), job.kept("sessions"), job.run()).awaitTermination()

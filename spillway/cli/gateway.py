@@ -35,7 +35,7 @@ def ingest_primary(job: Job) -> None:
     jobs.ingest_primary(*inputs, job.gateway_log(), job.options.output, job.options.label)
 
 
-@command("requests", *TO_LOG, "store", "output", *STREAM)
+@command("requests", *TO_LOG, "store", "output", *STREAM, "forget_after")
 def ingest_stream(job: Job) -> None:
     """Ingest requests as they arrive, into the store whenever the log is unavailable."""
     sinks = job.gateway_log(), job.store(), job.quarantine(), job.folder("receipts")
@@ -97,7 +97,7 @@ def train_failure_model(job: Job) -> None:
     train_and_evaluate(job.read("requests"), job.read("reports"), cutoff, job.options.output)
 
 
-@command("reports", "output", *STREAM)
+@command("reports", "output", *STREAM, "forget_after")
 def watch_error_rates(job: Job) -> None:
     """Keep the share of failed deliveries per topic in sliding windows."""
     deliveries.keep_error_rates(job.stream("reports"), job.kept("error_rates"), job.run()).awaitTermination()

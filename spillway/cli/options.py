@@ -57,6 +57,7 @@ _OPTIONS: dict[str, dict] = {
     "checkpoint": {"help": "folder in which the job keeps its positions and state"},
     "until": {"help": "when to end", "choices": ("stopped", "drained"), "default": "stopped"},
     "interval": {"help": "least time between micro-batches, such as '5 minutes'", "default": StreamRun.interval},
+    "forget_after": {"help": "how long to remember an id, such as '14 days' (default: for ever)", "default": None},
     "label": {"help": "name of this run; repeating it doubles no file", "default": None},
     "policy": {"help": "when a failed batch is stored", "choices": STORE_POLICIES, "default": DEFAULT_POLICY},
     "files_per_batch": {"help": "most store files per micro-batch", "type": int, "default": FILES_PER_BATCH},
@@ -121,7 +122,8 @@ class Job:
         return _KEPT_TABLES[name](self.spark, f"{output or self.options.output}/{name}")
 
     def run(self) -> StreamRun:
-        return StreamRun(self.options.checkpoint, self.options.until == "stopped", self.options.interval)
+        options, forget_after = self.options, getattr(self.options, "forget_after", None)
+        return StreamRun(options.checkpoint, options.until == "stopped", options.interval, forget_after)
 
     def _open(self, address: str, **defaults: str) -> KeyedLog:
         return open_log(self.spark, address, defaults | pairs(self.options.kafka_options))

@@ -17,6 +17,7 @@ from spillway.sources.fallback_store import FILES_PER_BATCH
 from spillway.sources.keyed_log import header
 from spillway.sources.tables import OrderedFeed
 from spillway.streaming.replay import replay
+from spillway.streaming.runs import finished_batches
 
 # Bounds what the one writer of a key gets in a micro-batch, however large the backlog is.
 _MOST_FILES_PER_BATCH = 1_000_000
@@ -29,8 +30,7 @@ def _file_feed(space: Workspace) -> OrderedFeed:
 def _drain(space: Workspace, feed: OrderedFeed) -> int | None:
     """Replay the files that have arrived; the number of the last micro-batch, if there was any to run."""
     query = replay(lines.split_files(feed.stream()), space.log(), space.quarantine(), space.run(), space.writers())
-    query.awaitTermination()
-    return max((update.batchId for update in query.recentProgress if update.numInputRows), default=None)
+    return max((update.batchId for update in finished_batches(query)), default=None)
 
 
 def fallback_replay(spark: SparkSession, data_dir: str) -> DataFrame:

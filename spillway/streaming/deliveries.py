@@ -31,7 +31,7 @@ def keep_error_rates(
     reports: DataFrame, table: UpsertTable, run: StreamRun, length: str = "15 minutes", slide: str = "5 minutes"
 ) -> StreamingQuery:
     """Upsert the sliding windows that each micro-batch changes. A late report corrects its own windows."""
-    rates = error_rates(drop_copies(reports), length, slide)
+    rates = error_rates(drop_copies(reports, forget_after=run.forget_after), length, slide)
     return run.each_batch(rates, lambda batch: table.upsert(batch.rows, batch.label), "update", large_state=True)
 
 

@@ -56,8 +56,8 @@ def ingest_stream(
             written = messages.select("request_id", "pos", destination, *SENDER, "message_id", "time_ms")
             receipts.append(written, batch.label)
 
-    unpacked = batches.unpack(drop_copies(requests, ["request_id"])).withColumn("rejection", batches.rejection())
-    return run.each_batch(unpacked.drop("body"), route, large_state=True)
+    unpacked = batches.unpack(drop_copies(requests, ["request_id"], run.forget_after))
+    return run.each_batch(unpacked.withColumn("rejection", batches.rejection()).drop("body"), route, large_state=True)
 
 
 def _send_or_divert(records: DataFrame, log: KeyedLog, store: FallbackStore, label: str) -> str:

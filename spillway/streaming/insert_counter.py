@@ -14,7 +14,7 @@ from pyspark.sql.streaming.listener import SourceProgress, StreamingQueryProgres
 from spillway.operators.cdc.counts import insert_counts
 from spillway.schemas import DEVICE
 from spillway.sources.upsert_table import UpsertTable
-from spillway.streaming.runs import MicroBatch, StreamRun
+from spillway.streaming.runs import MicroBatch, StreamRun, finished_batches
 
 _METRICS = "change_records"
 
@@ -55,25 +55,19 @@ def count_inserts(log: DataFrame, run: StreamRun, table: UpsertTable | None = No
     return run.each_batch(counts, emit, "update")
 
 
-def watch(counter: StreamingQuery, waiting: int | None = None, poll_seconds: float = 1.0) -> Iterator[Progress]:
+def watch(counter: StreamingQuery, waiting: int | None = None) -> Iterator[Progress]:
     """Report every micro-batch of a running counter until it ends.
 
     Kafka reports its own backlog. For files it is counted down from the records `waiting` at the start.
     """
-    reported = -1
-    ended = False
-    while not ended:
-        ended = counter.awaitTermination(poll_seconds)
-        for update in counter.recentProgress:
-            if update.batchId > reported and _METRICS in update.observedMetrics:
-                reported = update.batchId
-                progress = _summarize(update, waiting)
-                waiting = progress.backlog_records
-                yield progress
+    for update in finished_batches(counter):
+        progress = _summarize(update, waiting)
+        waiting = progress.backlog_records
+        yield progress
 
 
 def _summarize(update: StreamingQueryProgress, waiting: int | None) -> Progress:
-    read, kept = update.observedMetrics[_METRICS]
+    read, kept = update.observedMetrics.get(_METRICS, (0, 0))
     state, backlog = update.stateOperators[0], kafka_backlog(update.sources[0])
     if backlog is None and waiting is not None:
         backlog = waiting - read

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from spillway.sources.locations import Location
 
@@ -50,12 +51,14 @@ class StreamRun:
     """How to run a streaming job: by default it works off what has arrived and stops.
 
     Positions and state are kept under `checkpoint`, so the next run goes on where this one ended. A job that runs
-    `until_stopped` starts a micro-batch at most once per `interval`.
+    `until_stopped` starts a micro-batch at most once per `interval`. One that remembers ids to drop their copies
+    does so for ever, unless `forget_after` names a time.
     """
 
     checkpoint: str
     until_stopped: bool = False
     interval: str = "0 seconds"
+    forget_after: str | None = None
 
     def start(
         self,
@@ -99,6 +102,18 @@ class StreamRun:
         return self.start(stream, lambda writer: writer.foreachBatch(call), mode, large_state)
 
 
+def finished_batches(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[StreamingQueryProgress]:
+    """The progress of each micro-batch of a running query, until it ends. A failure of the query is raised."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        for update in query.recentProgress:
+            # An idle query reports too, under the number of the micro-batch that it is waiting for.
+            if update.batchId > reported and "addBatch" in update.durationMs:
+                reported = update.batchId
+                yield update
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user has left open. A query copies them as it starts, so they are undone."""

@@ -29,8 +29,8 @@ _PARTS = 3
 def run_in_parts(spark, messy, tmp_path) -> Callable:
     """Calls `start(*streams, run)` once per part of the named tables."""
 
-    def run_job(start: Callable, *tables: str) -> None:
-        run = StreamRun(str(tmp_path / "checkpoint"))
+    def run_job(start: Callable, *tables: str, forget_after: str | None = None) -> None:
+        run = StreamRun(str(tmp_path / "checkpoint"), forget_after=forget_after)
 
         def arrive(part: int) -> None:
             for name in tables:
@@ -113,9 +113,14 @@ def test_sessions(spark, run_in_parts, messy_dir, out):
     assert_same(table.read(), stated_result(messy_dir, "click_sessions_stream"))
 
 
-def test_error_rates(spark, run_in_parts, messy_dir, out):
+@pytest.mark.parametrize("forget_after", [None, "1 hour"])
+def test_error_rates(spark, run_in_parts, messy_dir, out, forget_after):
     table = deliveries.error_rate_table(spark, out)
-    run_in_parts(lambda reports, run: deliveries.keep_error_rates(reports, table, run), "delivery_reports")
+    run_in_parts(
+        lambda reports, run: deliveries.keep_error_rates(reports, table, run),
+        "delivery_reports",
+        forget_after=forget_after,
+    )
     assert_same(table.read(), stated_result(messy_dir, "delivery_error_rate_stream"))
 
 
