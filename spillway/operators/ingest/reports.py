@@ -11,6 +11,7 @@ from spillway.operators.ingest.settlement import MESSAGE_KEY, is_late, is_timely
 from spillway.operators.quantiles import quantile_columns
 from spillway.operators.skew import spread_join, unbounded
 from spillway.schemas import CLICK_KEY, POSITION
+from spillway.scratch import materialize
 
 
 def with_delay(reports: DataFrame, requests: DataFrame) -> DataFrame:
@@ -74,6 +75,12 @@ def duplicate_deliveries(requests: DataFrame, reports: DataFrame) -> DataFrame:
     been told to retry, and otherwise `resent`.
     """
     landed = reports.where(F.col("error_text").isNull()).dropna(subset=["message_id", *POSITION])
+    # Few clicks land twice, so those are picked out before the costlier distinct counts.
+    moved = [F.min(name) < F.max(name) for name in POSITION]
+    clicks = landed.groupBy(*CLICK_KEY).agg(F.greatest(*moved).alias("repeated"))
+    repeated = materialize(clicks.where("repeated").select(*CLICK_KEY))
+    repeats = materialize(spread_join(landed, repeated, CLICK_KEY, "left_semi"))
+
     request_count = F.countDistinct("request_id")
     cause = (
         F.when(request_count == 1, "same_batch")
@@ -81,7 +88,7 @@ def duplicate_deliveries(requests: DataFrame, reports: DataFrame) -> DataFrame:
         .otherwise("resent")
     )
     return (
-        with_delay(landed, requests)
+        with_delay(repeats, requests)
         .groupBy(*CLICK_KEY)
         .agg(
             F.countDistinct(*POSITION).alias("copies"),
@@ -90,18 +97,19 @@ def duplicate_deliveries(requests: DataFrame, reports: DataFrame) -> DataFrame:
             F.max("reported_at").alias("last_at"),
             cause.alias("cause"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
 def unmatched(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """The distinct reports that settle nothing, with the `reason` and their delay."""
-    sent = batches.attempted_ids(requests).select(*MESSAGE_KEY, F.lit(True).alias("was_sent"))
+    sent = unbounded(batches.attempted_ids(requests).withColumnRenamed("received_at", "sent_at"))
+    matched = spread_join(reports.distinct(), sent, MESSAGE_KEY, "left", sample_from=reports)
+    untimely = F.col("error_text").isNull() & ~is_timely(micros_between("sent_at", "reported_at"))
+    left_over = materialize(matched.where(F.col("sent_at").isNull() | untimely))
     reason = (
         F.when(F.col("received_at").isNull(), "unknown_request")
         .when(F.col("message_id").isNull(), "no_id")
-        .when(F.col("was_sent").isNull(), "not_sent")
-        .when(F.col("error_text").isNull() & ~is_timely(F.col("delay_us")), "untimely")
+        .when(F.col("sent_at").isNull(), "not_sent")
+        .otherwise("untimely")
     )
-    matched = spread_join(with_delay(reports, requests), unbounded(sent), MESSAGE_KEY, "left", sample_from=reports)
-    return matched.where(reason.isNotNull()).select(*reports.columns, reason.alias("reason"), "delay_us")
+    return with_delay(left_over, requests).select(*reports.columns, reason.alias("reason"), "delay_us")

@@ -123,7 +123,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     outside = F.broadcast(_outside_slices(_with_slice(placed, cuts, cut_count, "inner"), measures))
 
     # The rows of one group compress so well that adaptive execution would merge its slices again.
-    tasks = min(cut_count, shuffle_partitions(rows.sparkSession))
+    tasks = min(math.ceil(row_count / limit), shuffle_partitions(rows.sparkSession))
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     within = [one.over(one.value, one_slice).alias(name) for name, one in measures.items()]
     overall = [one.combine(F.col(name), F.col("_outside")[name]).alias(name) for name, one in measures.items()]
