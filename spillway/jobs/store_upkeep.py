@@ -83,10 +83,10 @@ def replay_missing(
         missing = materialize(backlog.missing_records(lines.records(decoded), logged))
 
     if missing.count() <= per_key_and_wave:
-        send_in_key_order(missing, log, label, writers)
+        send_in_key_order(ordering.by_writer(missing, writers), log, label)
         return missing
     with materialized(ordering.with_waves(missing, per_key_and_wave), partition_by=["wave"]) as waves:
         (last_wave,) = waves.agg(F.max("wave")).first()
         for wave in range(last_wave + 1):
-            send_in_key_order(waves.where(F.col("wave") == wave), log, f"{label}-{wave}", writers)
+            send_in_key_order(ordering.by_writer(waves.where(F.col("wave") == wave), writers), log, f"{label}-{wave}")
     return missing

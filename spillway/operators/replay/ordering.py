@@ -22,13 +22,18 @@ WRITERS = 20
 LOG_KEY = ("topic", "msg_key")
 
 
-def in_key_order(records: DataFrame, writers: int = WRITERS) -> DataFrame:
-    """Arrange records so that one task holds all those of a key, by ascending time with nulls first.
+def by_writer(records: DataFrame, writers: int = WRITERS) -> DataFrame:
+    """Partition records so that one task holds all those of a key. Works on streams too.
 
-    A key cannot be spread over writers without losing its order, so pass a bounded number of records: one
-    micro-batch, or one of the waves from `with_waves`.
+    A key cannot be spread over writers without losing its order, so pass a bounded number of records at a time:
+    a micro-batch, or one of the waves from `with_waves`.
     """
-    return records.repartition(writers, *LOG_KEY).sortWithinPartitions(*LOG_KEY, "time_ms")
+    return records.repartition(writers, *LOG_KEY)
+
+
+def in_key_order(records: DataFrame) -> DataFrame:
+    """Sort each writer's records by key and ascending time, nulls first."""
+    return records.sortWithinPartitions(*LOG_KEY, "time_ms")
 
 
 def with_waves(records: DataFrame, per_key: int) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spillway.operators.replay import lines
-from spillway.operators.replay.ordering import WRITERS, in_key_order
-from spillway.scratch import materialized
+from spillway.operators.replay.ordering import WRITERS, by_writer, in_key_order
 from spillway.sources.keyed_log import KeyedLog, headers
 from spillway.sources.outputs import Quarantine, write_together
 from spillway.streaming.runs import MicroBatch, StreamRun
@@ -25,19 +24,19 @@ def replay(
     """
 
     def send(batch: MicroBatch) -> None:
-        with materialized(batch.rows) as decoded:
-            records, batch_no = lines.records(decoded), F.lit(batch.number)
-            write_together(
-                decoded.sparkSession,
-                lambda: send_in_key_order(records, log, batch.label, writers, batch_no=batch_no),
-                lambda: quarantine.append(lines.broken(decoded), batch.label),
-            )
+        write_together(
+            batch.rows.sparkSession,
+            lambda: send_in_key_order(lines.records(batch.rows), log, batch.label, batch_no=F.lit(batch.number)),
+            lambda: quarantine.append(lines.broken(batch.rows), batch.label),
+        )
 
-    return run.each_batch(lines.decode(stored_lines).drop("message_id", "link"), send)
+    # The shuffle is part of the stream, so both writes read its output and the files are parsed once.
+    decoded = lines.decode(stored_lines).where(F.col("kind") != "blank").drop("message_id", "link")
+    return run.each_batch(by_writer(decoded, writers), send)
 
 
-def send_in_key_order(records: DataFrame, log: KeyedLog, label: str, writers: int, **extra: Column) -> None:
-    """Send a bounded set of stored records, each key in time order, with `file_path` and `extra` headers."""
+def send_in_key_order(records: DataFrame, log: KeyedLog, label: str, **extra: Column) -> None:
+    """Send stored records that are partitioned `by_writer`, with `file_path` and `extra` as headers."""
     key, value = F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
     origin = headers(file_path=F.col("file_path"), **extra)
-    log.send(in_key_order(records, writers).select("topic", key, value, origin), label)
+    log.send(in_key_order(records).select("topic", key, value, origin), label)
