@@ -19,12 +19,11 @@ RECORDS_PER_KEY_AND_WAVE = 1_000_000
 _STORE_DAY = ("topic", "store_date")
 
 
-def compact(
-    files: DataFrame, target: FallbackStore, quarantine: Quarantine, label: str = "compaction"
-) -> DataFrame:
+def compact(files: DataFrame, target: FallbackStore, quarantine: Quarantine, label: str = "compaction") -> DataFrame:
     """Rewrite the records of `files` into the new store `target`, and report per topic and day from there.
 
-    Each topic and day gets one file, or several where it outgrows a task. The source is left as it is.
+    Each topic and day gets one file, or several where it outgrows a task. The source is left as it is. A rerun
+    only completes an interrupted run, so it fails if the source has changed since.
     """
     decoded = lines.decode_files(files).drop("message_id", "time_ms", "link")
     with materialized(decoded.withColumn("store_date", utc_date("written_at"))) as dated:
@@ -41,6 +40,8 @@ def compact(
             lambda: target.append_grouped(records.hint("rebalance", *_STORE_DAY), label, "store_date"),
             lambda: quarantine.append(lines.broken(dated).drop("store_date"), label),
         )
+        if target.read_lines().count() != records.count():
+            raise RuntimeError("The target does not hold exactly the source's records; compact into a new folder")
     report = sources.join(_content_by_day(target), list(_STORE_DAY), "left")
     return report.fillna(0, ["record_count", "key_count", "value_bytes", "output_files"])
 

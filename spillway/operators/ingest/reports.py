@@ -75,7 +75,8 @@ def duplicate_deliveries(requests: DataFrame, reports: DataFrame) -> DataFrame:
     been told to retry, and otherwise `resent`.
     """
     landed = reports.where(F.col("error_text").isNull()).dropna(subset=["message_id", *POSITION])
-    # Few clicks land twice, so those are picked out before the costlier distinct counts.
+    # Few clicks land twice, so those are picked out before the costlier distinct counts. Both sides of that
+    # join come straight from files, so adaptive execution can split a pile of identical reports.
     moved = [F.min(name) < F.max(name) for name in POSITION]
     clicks = landed.groupBy(*CLICK_KEY).agg(F.greatest(*moved).alias("repeated"))
     repeated = materialize(clicks.where("repeated").select(*CLICK_KEY))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 TASK_ROWS_SETTING = "spark.spillway.taskRows"
 _DEFAULT_TASK_ROWS = 20_000
 
+# A group of that size leaves about this many rows in the sample that finds it.
 _SAMPLED_ROWS_PER_TASK = 50
 
 # A join salts this many keys at most. Any other key then holds less than one part in as many of all rows.

@@ -69,7 +69,7 @@ class FallbackStore:
         return self._folder.stage(records.select(*folders, "key", "value"), label, json_lines)
 
     def _read(self, **options: str | bool) -> DataFrame:
-        if not any(self._folder.root.data_files()):
+        if not self._folder.root.has_match("topic=*/[!_.]*"):
             return no_rows(self._spark, _LINE_SCHEMA)
         return self._describe(self._spark.read.schema(_TEXT_SCHEMA).text(self._folder.root.path, **options))
 

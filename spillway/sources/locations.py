@@ -55,6 +55,10 @@ class Location:
         """How many entries this folder has; 0 if it does not exist."""
         return len(self._files.listStatus(self._hadoop_path)) if self.exists() else 0
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._hadoop_path))
+
     def data_files(self) -> Iterator[str]:
         """The relative paths of the files that Spark would read below this folder."""
         for name in self.names():
