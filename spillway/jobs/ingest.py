@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.operators.clicks.records import read_clicks
@@ -50,7 +50,9 @@ def ingest(
     completes an interrupted run without doubling any file.
     """
     spark, label = requests.sparkSession, label or new_label()
-    settled, totals = _settle_once(requests, reports, policy)
+    settled = _settle_once(requests, reports, policy)
+    # An `Observation` would save this job, but in Spark 4.1 it leaves the session unable to apply ML models.
+    totals = settled.agg(*outcomes.request_totals(), *outcomes.message_totals()).first().asDict()
     writes = [
         lambda: log.send(_records(settled.where(has_status("attempted"))), label),
         lambda: Quarantine(spark, f"{output}/quarantine").append(batches.rejections(settled), label),
@@ -68,13 +70,11 @@ def ingest(
     return IngestResult(answer_folder.read(answers.schema, label), totals)
 
 
-def _settle_once(requests: DataFrame, reports: DataFrame, policy: str) -> tuple[DataFrame, dict[str, int]]:
-    """The settled requests, stored for several writes to read, and their totals, taken in the same pass."""
-    totals = Observation()
+def _settle_once(requests: DataFrame, reports: DataFrame, policy: str) -> DataFrame:
+    """The settled requests with their `payloads` and `rejection`, stored for several writes to read."""
     settled = settlement.settle(requests, reports, policy)
     to_write = settled.withColumns({"rejection": batches.rejection(), "payloads": F.col("messages.payload")})
-    slim = settlement.only_returned_details(to_write).drop("body")
-    return materialize(slim.observe(totals, *outcomes.request_totals(), *outcomes.message_totals())), totals.get
+    return materialize(settlement.only_returned_details(to_write).drop("body"))
 
 
 def ingest_primary(
