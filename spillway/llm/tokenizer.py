@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -20,7 +21,10 @@ ID_BYTES = 4
 # A worker remembers the ids of this many words of up to this length, which takes about 80 MB.
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 48
-_TEXTS_PER_CALL = 2_048
+
+# Latin letters, perhaps after a line feed or a space and before a stop or comma. The middle group is one pre-token.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"(\n?)( ?[{_PLAIN_LETTERS}]+)([.,]?)")
 
 # Steps of a tokenizer that cannot reach from a word into the white space behind it.
 _WORDWISE_NORMALIZERS = (
@@ -77,15 +81,18 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.wordwise = _is_wordwise(json.loads(definition))
+        self._model = self.tokenizer.model
         self._remembered: dict[bytes, bytes] = {}
+        self._misses = 0
 
     def encode_one(self, text: bytes) -> bytes:
-        return self._ask_library([text])[0]
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return pack_ids(encoding.ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each UTF-8 text."""
         if not self.wordwise:
-            return pa.array(self._ask_library(as_list(texts)), pa.binary())
+            return pa.array(map(self.encode_one, as_list(texts)), pa.binary())
         data, offsets = flat(texts)
         cuts = word_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
@@ -106,27 +113,41 @@ class Encoder:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
 
+    @cached_property
+    def _symbols(self) -> dict[int, str]:
+        """What the steps before the model make of each plain letter, and of a space before a word."""
+
+        def prepared(text: str) -> str:
+            normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            return splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+        return {ord(letter): prepared(letter) for letter in _PLAIN_LETTERS} | {ord(" "): prepared(" a")[:-1]}
+
+    @cached_property
+    def _marks(self) -> dict[str, bytes]:
+        return {mark: self.encode_one(mark.encode()) for mark in ("", "\n", ".", ",")}
+
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        remembered = self._remembered
-        found = list(map(remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._ask_library([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                remembered[words[place]] = ids
-        if len(remembered) > _REMEMBERED_WORDS:
-            # The words that were met last are the rarest, so they make room.
-            while len(remembered) > 0.8 * _REMEMBERED_WORDS:
-                remembered.popitem()
-        return found
-
-    def _ask_library(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = [text.decode() for text in texts[start : start + _TEXTS_PER_CALL]]
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            packed += [pack_ids(encoding.ids) for encoding in encodings]
-        return packed
+        if self._misses > 10 * _REMEMBERED_WORDS:
+            # The words that were met last are the rarest, so now and then they make room for others.
+            self._misses = 0
+            while len(self._remembered) > _REMEMBERED_WORDS / 2:
+                self._remembered.popitem()
+        recall = self._remembered.get
+        return [recall(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: bytes) -> bytes:
+        """A plain word goes straight to the model, which takes a third of the time of the whole tokenizer."""
+        if plain := _PLAIN_WORD.fullmatch(word.decode()):
+            before, letters, after = plain.groups()
+            tokens = self._model.tokenize(letters.translate(self._symbols))
+            ids = self._marks[before] + pack_ids([token.id for token in tokens]) + self._marks[after]
+        else:
+            ids = self.encode_one(word)
+        self._misses += 1
+        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
+            self._remembered[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -143,12 +164,14 @@ def _is_wordwise(definition: dict) -> bool:
         and all(step in _WORDWISE_NORMALIZERS for step in _steps(definition.get("normalizer"), "normalizers"))
         and all(step == _WORDWISE_SPLIT or step in byte_levels for step in splitters)
         and any(step == _WORDWISE_SPLIT or step.get("use_regex", True) for step in splitters[:1])
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", ())
-        )
+        and all(map(_stays_out_of_words, definition.get("added_tokens", ())))
     )
 
 
+def _stays_out_of_words(token: dict) -> bool:
+    reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not reaches_out and re.fullmatch(r"[<\[]\S*", token["content"]) is not None
+
+
 def _steps(component: dict | None, sequence_member: str) -> list[dict]:
     return component.get(sequence_member, [component]) if component else []

@@ -33,7 +33,8 @@ both_vocabularies = pytest.mark.parametrize("vocabulary", [BYTE_VOCABULARY, WORD
 # Pieces around which tokenizers look ahead, normalize or split in special ways.
 TRICKY = (
     *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", "\u0085", " ", "　", " ", "\x1f"),
-    *("the", "tion", "A", "'s", "'", "ll", "re", "12", "3", ".", "!?", "-", "<|endoftext|>", "<|startoftext|>", "<|"),
+    *("the", "tion", "A", "'s", "'", "ll", "re", "12", "3", ".", ",", "!?", "-"),
+    *("<|endoftext|>", "<|startoftext|>", "<|"),
     *("é", "e", "́", "̣", "İ", "Σ", "漢", "。", "ᄀ", "ᅡ", "🙂", "©"),
 )
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
@@ -70,6 +71,13 @@ def test_encoding_word_by_word_changes_nothing(vocabulary, texts):
     assert encoder(vocabulary).decode(packed).to_pylist() == decoded
 
 
+@both_vocabularies
+def test_every_latin_character_is_encoded_as_the_library_does(vocabulary):
+    texts = [f"{letter} {letter}a, A{letter}.\n{letter * 2}\n {letter}" for letter in map(chr, range(0x180))]
+    packed = encoder(vocabulary).encode(pa.array(texts).cast(pa.binary()))
+    assert packed.to_pylist() == [pack_ids(true_ids(vocabulary, text)) for text in texts]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     definition = json.loads(read_definition(tokenizer_file(BYTE_VOCABULARY)))
     definition["pre_tokenizer"]["add_prefix_space"] = True
