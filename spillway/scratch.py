@@ -18,6 +18,10 @@ from spillway.sources.locations import Location
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"spillway-{uuid.uuid4().hex}"
 
+# An intermediate result is written by at most one task per so many bytes that it is made from.
+_LEAST_TASK_BYTES = 8 << 20
+_MOST_TASKS = 2**31 - 1
+
 _folders_made: set[str] = set()
 
 
@@ -65,5 +69,15 @@ def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(list(partition_by)).parquet(path)
+    rows.coalesce(_useful_tasks(rows)).write.partitionBy(list(partition_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _useful_tasks(rows: DataFrame) -> int:
+    """Shuffles are sized for the largest table, which would scatter a small result over masses of tiny files.
+
+    Inputs of unknown size count as huge, and every core can always get two tasks.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(number).computeStats().sizeInBytes()) for number in range(inputs.size()))
+    return min(max(2 * rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES), _MOST_TASKS)
