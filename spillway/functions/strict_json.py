@@ -2,11 +2,15 @@
 
 On its own, `from_json` stops after the first value and ignores what follows, accepts single quotes, and can
 return the leading members of a record that was cut off. A damaged record would then pass for a good one.
-Here the text is put inside a frame whose last member is reached only if the text is exactly one JSON value.
+Here the text is put in an array before a seal, which is that array's second element only if the text is exactly
+one JSON value. The seal and the array's name are secret, so no text can close the frame and forge another.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "suspect",
 }
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
@@ -25,26 +31,32 @@ def utf8_text(value: Column) -> Column:
 
 
 def parse(text: Column, schema: str) -> Column:
-    """Read `text` as the declared type; null unless it is one valid JSON value of that kind.
+    """Read `text` as a `struct<...>` or an `array<string>`; null unless it is one valid JSON value of that kind.
 
     Inside a valid document each member stands alone: one that is missing or does not fit its declared type is
     null, except that a member declared as a string gives its JSON text. Undeclared members are skipped.
     """
-    return bind(_parse_framed(text, schema), lambda frame: F.when(_is_whole(frame), F.get(frame["doc"], 0)))
+    if schema == "array<string>":
+        return F.get(_sealed(text, schema, f'["{_SEAL}"]', lambda seal: F.get(seal, 0) == _SEAL), 0)
+    with_seal = f"struct<{_SEAL}: boolean, {schema.removeprefix('struct<')}"
+    document = F.get(_sealed(text, with_seal, f'{{"{_SEAL}":true}}', lambda seal: seal[_SEAL]), 0)
+    return bind(document, lambda members: members.dropFields(_SEAL))
 
 
 def is_valid(text: Column) -> Column:
     """Whether `text` is exactly one JSON value, of any type. Never null."""
-    return F.coalesce(bind(_parse_framed(text, "string"), _is_whole), F.lit(False))
+    return _sealed(text, "string", f'"{_SEAL}"', lambda seal: seal == _SEAL).isNotNull()
 
 
-def _parse_framed(text: Column, schema: str) -> Column:
-    framed = F.concat(F.lit('{"doc":['), text, F.lit('],"closed":true}'))
-    return F.from_json(framed, f"doc array<{schema}>, closed boolean, suspect string", _OPTIONS)
+def _sealed(text: Column, schema: str, seal: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The array of the document and the seal, or null if `text` is not one document."""
 
+    def if_whole(frame: Column) -> Column:
+        # Spark flags syntax errors and members of an unexpected type alike. Only flagged texts are scanned again,
+        # with no members declared, so that nothing but a syntax error can fail.
+        well_formed = frame["suspect"].isNull() | F.from_json(frame["suspect"], "closed boolean", _OPTIONS)["closed"]
+        pair = frame[_SEAL]
+        return F.when(frame["closed"] & (F.size(pair) == 2) & is_seal(F.get(pair, 1)) & well_formed, pair)
 
-def _is_whole(frame: Column) -> Column:
-    # Spark flags syntax errors and members of an unexpected type alike. Only flagged texts are scanned again,
-    # with no members declared, so that nothing but a syntax error can fail.
-    well_formed = F.from_json(frame["suspect"], "closed boolean", _OPTIONS)["closed"]
-    return frame["closed"] & (F.size(frame["doc"]) == 1) & (frame["suspect"].isNull() | well_formed)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{seal}],"closed":true}}'))
+    return bind(F.from_json(framed, f"{_SEAL} array<{schema}>, closed boolean, suspect string", _OPTIONS), if_whole)

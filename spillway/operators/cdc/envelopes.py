@@ -38,7 +38,10 @@ _KEY_ENVELOPE = "struct<payload: struct<visit_id: string, visit_time: bigint>>"
 
 def wrap_bare_envelopes(log: DataFrame) -> DataFrame:
     """Add the `payload` wrapper to a log whose connector leaves it out because it embeds no schemas."""
-    return log.withColumn("msg_value", F.concat(F.lit(b'{"payload":'), "msg_value", F.lit(b"}")))
+    value = F.col("msg_value")
+    wrapped = F.concat(F.lit(b'{"payload":'), value, F.lit(b"}"))
+    is_whole = strict_json.is_valid(strict_json.utf8_text(value))
+    return log.withColumn("msg_value", F.when(is_whole, wrapped).otherwise(value))
 
 
 def with_envelope(log: DataFrame, schema: str) -> DataFrame:

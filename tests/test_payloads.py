@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spillway.functions import payloads, strict_json
-from tests.builders import START_MS, click
+from spillway.operators.cdc.envelopes import OP_ENVELOPE
+from spillway.operators.replay.lines import RECORD_SCHEMA
+from tests.builders import START_MS, click, store_line
 
 _JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text('a "\\{}[],:\n😀'),
@@ -67,6 +70,23 @@ def test_json_is_valid_only_as_a_whole(spark):
     assert _evaluate(spark, strict_json.is_valid, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 
 
+@pytest.mark.parametrize(
+    "read, text",
+    [
+        (payloads.read_batch, json.dumps([click("a")])),
+        (payloads.read_click, click("a")),
+        (lambda line: strict_json.parse(line, RECORD_SCHEMA), store_line("k", click("a"))),
+        (lambda value: strict_json.parse(value, OP_ENVELOPE), '{"payload":{"op":"c"}}'),
+        (strict_json.is_valid, "1"),
+    ],
+)
+def test_no_text_can_close_the_frame_that_it_is_parsed_in(spark, read, text):
+    tails = ['],"z":[', '],"z":[0', '],"closed":true} junk', f',{text}],"closed":true}', f',{text}],"z":[0', "]"]
+    tails += [f'],"doc":[{text}', ",null", ","]
+    whole, *crafted = _evaluate(spark, read, [text, *(text + tail for tail in tails)])
+    assert whole and not any(crafted)
+
+
 def test_a_click_has_the_same_fields_in_every_form(spark):
     text = click('a"b', link="/ü\n")
     body = json.dumps([text, {"key": "k", "payload": text}, {"payload": json.loads(text)}, json.loads(text)])

@@ -42,7 +42,7 @@ def test_the_insert_counter_reads_one_column_and_shuffles_only_partial_counts(pl
 )
 def test_a_record_is_parsed_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count('{"doc":[') == 1
+    assert plan.count('"closed":true') == 1
     assert "Python" not in plan
 
 
