@@ -68,7 +68,8 @@ _OPTIONS: dict[str, dict] = {
     "data_dir": {"help": "folder with the input tables as <table>.parquet"},
     "parameters": {"help": "the query's parameters as NAME=VALUE", "nargs": "*", "default": ()},
     "table": {"help": "a table that a stream keeps", "choices": _KEPT_TABLES},
-    "to": {"help": "folder to write to (default: the console)", "default": None},
+    "to": {"help": "folder to write to instead of the console", "default": None},
+    "rows": {"help": "how many rows to show on the console", "type": int, "default": None},
 }
 
 FROM_LOG = ("source", "topic", "kafka_options")

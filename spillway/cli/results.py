@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -19,24 +20,27 @@ def list_queries() -> None:
         print(f"{name}: {run.__doc__.splitlines()[0]}")
 
 
-@command("name", "data_dir", "parameters", "to")
+@command("name", "data_dir", "parameters", "to", "rows")
 def query(job: Job) -> None:
     """Run a ready-made query over a folder of the input tables."""
     run = all_queries()[job.options.name]
-    _emit(run(job.spark, job.options.data_dir, **_typed(run, pairs(job.options.parameters))), job.options.to)
+    _emit(job, lambda: run(job.spark, job.options.data_dir, **_typed(run, pairs(job.options.parameters))))
 
 
-@command("output", "table", "to")
+@command("output", "table", "to", "rows")
 def export(job: Job) -> None:
     """Give the current content of a table that a stream keeps."""
-    _emit(job.kept(job.options.table).read(), job.options.to)
+    _emit(job, job.kept(job.options.table).read)
 
 
-def _emit(result: DataFrame, folder: str | None) -> None:
+def _emit(job: Job, result: Callable[[], DataFrame]) -> None:
+    folder, rows = job.options.to, job.options.rows
+    if bool(folder) == bool(rows):
+        raise SystemExit("Give either --to FOLDER for the whole result or --rows N to see some of it")
     if folder:
-        result.write.parquet(folder)
+        result().write.parquet(folder)
     else:
-        result.show(truncate=False)
+        result().show(rows, truncate=False)
 
 
 def _typed(run: Query, given: dict[str, str]) -> dict[str, object]:

@@ -160,9 +160,9 @@ def validate(requests: DataFrame, accepted: SnapshotTable, quarantine: SnapshotT
 def prepare_next_batches(
     requests: DataFrame, reports: DataFrame, buffered: DataFrame, outbox: SnapshotTable
 ) -> DataFrame:
-    """Write the body of every sender's next batch to `outbox`, and return the batches' elements."""
+    """Write every sender's next batch to `outbox`, sorted across its files, and return the batches' elements."""
     elements = materialize(retries.next_batches(settlement.settle(requests, reports), buffered))
-    outbox.replace(retries.batch_bodies(elements))
+    outbox.replace(retries.element_texts(elements).orderBy(*SENDER, "pos"))
     return elements.drop("payload")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.functions.columns import floor_div
 from spillway.functions.payloads import retry_element, text_element
 from spillway.operators.graphs import connected_components
 from spillway.operators.ingest import batches
@@ -49,17 +48,15 @@ def next_batches(settled: DataFrame, buffered: DataFrame, buffer_size: int = BUF
     )
 
 
-def batch_bodies(elements: DataFrame, part_size: int = 1_000) -> DataFrame:
-    """The result of `next_batches` as JSON arrays to post in the order of `part_no`.
+def element_texts(elements: DataFrame) -> DataFrame:
+    """The result of `next_batches` as JSON. A sender's `element`s in the order of `pos` are the array to post.
 
-    A shared key can have any number of elements due, so a batch is cut into parts of `part_size`.
+    A shared key can have any number of elements due, so they stay rows instead of becoming one value.
     """
     retry = retry_element(F.col("event_key"), F.col("payload"))
     new_click = text_element(F.col("message_id"), F.col("time_ms"), F.col("link"))
     text = F.when(F.col("origin") == "retry", retry).otherwise(new_click)
-    in_order = F.sort_array(F.collect_list(F.struct("pos", text.alias("text"))))["text"]
-    parts = elements.groupBy(*SENDER, floor_div(F.col("pos"), part_size).alias("part_no"))
-    return parts.agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"))
+    return elements.select(*SENDER, "pos", text.alias("element"))
 
 
 def retry_groups(requests: DataFrame) -> DataFrame:

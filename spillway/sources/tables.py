@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-import re
 import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spillway.schemas import POSITION, TABLE_SCHEMAS
+from spillway.schemas import TABLE_SCHEMAS
 from spillway.sources.locations import Location
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
@@ -18,32 +16,15 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# Spark gives a task at least this much of a file, although compressed JSON takes far longer to parse than to
-# read. A file that would leave half the cores idle is therefore spread by these columns.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_SPREAD_BY = {
-    "ingest_requests": ("request_id",),
-    "fallback_files": ("file_path",),
-    "click_log": POSITION,
-    "visit_change_log": POSITION,
-}
-
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet file or folder with the declared schema of `table`."""
-    return _spread_if_small(spark.read.schema(TABLE_SCHEMAS[table]).parquet(path), path, table)
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder as a stream with the declared schema of `table`."""
-    return _spread_if_small(stream_parquet(spark, path, TABLE_SCHEMAS[table]), path, table)
-
-
-def _spread_if_small(rows: DataFrame, path: str, table: str) -> DataFrame:
-    file, cores = Location(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    if table in _SPREAD_BY and file.is_file() and file.size() < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return rows.repartition(cores, *_SPREAD_BY[table])
-    return rows
+    return stream_parquet(spark, path, TABLE_SCHEMAS[table], files_per_batch)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

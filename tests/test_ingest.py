@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,9 +151,18 @@ def test_the_next_batch_holds_retries_then_new_clicks(spark, space):
         frame(spark, "buffered_clicks", buffered),
         space.table("outbox"),
     )
-    (batch,) = space.table("outbox").read().collect()
+    body = [json.loads(row.element) for row in space.table("outbox").read().orderBy("pos").collect()]
     retries = [{"key": "member-1", "payload": click(message_id)} for message_id in "ba"]
-    assert json.loads(batch.body) == [*retries, click("c", 1, '"]'), click("d", 2, None)]
+    assert body == [*retries, click("c", 1, '"]'), click("d", 2, None)]
+
+
+def test_a_large_batch_is_written_whole_and_in_order(spark, space):
+    sender = {"topic": "trails", "event_key": "guest", "link": "/home"}
+    buffered = [{**sender, "message_id": str(time), "time_ms": time} for time in reversed(range(2_500))]
+    inputs = frame(spark, "ingest_requests", []), frame(spark, "delivery_reports", [])
+    jobs.prepare_next_batches(*inputs, frame(spark, "buffered_clicks", buffered), space.table("outbox"))
+    written = pq.read_table(space.table("outbox").current_path())["element"].to_pylist()
+    assert json.loads(f"[{','.join(written)}]") == [click(str(time), time) for time in range(2_500)]
 
 
 def test_dead_letters_are_queued_once(space):

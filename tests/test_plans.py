@@ -24,8 +24,8 @@ def plan_of(spark, folders, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def explain(name: str) -> str:
-        all_queries()[name](session, folders).explain()
+    def explain(name: str, data_dir: str = folders) -> str:
+        all_queries()[name](session, data_dir).explain()
         return capsys.readouterr().out
 
     return explain
@@ -55,3 +55,9 @@ def test_settlement_shuffles_each_table_once(plan_of):
     plan = plan_of("message_settlement")
     assert plan.count("Exchange") == 2
     assert "PushedFilters: [IsNull(error_text)" in plan
+
+
+@pytest.mark.parametrize("name", ["cdc_insert_counts", "batch_normalize"])
+def test_a_file_and_a_folder_get_the_same_plan(plan_of, messy_dir, name):
+    of_folder, of_file = (re.findall(r"- (\w+)", plan) for plan in (plan_of(name), plan_of(name, messy_dir)))
+    assert "Exchange" in of_file and of_folder == of_file
