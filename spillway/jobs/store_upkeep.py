@@ -73,8 +73,8 @@ def replay_missing(
 ) -> DataFrame:
     """Send, once each, the stored clicks that are not among the `logged` records, and return them.
 
-    A record without an id cannot be looked up, so it is quarantined along with the broken lines. The rest
-    goes out in consecutive waves: that keeps every key in time order and no task has to take all of one.
+    A record without an id cannot be looked up, so it is quarantined along with the broken lines. A key with
+    more records than one task may take goes out in consecutive waves, which keeps it in time order.
     """
     label = new_label()
     with materialized(lines.decode_files(files).drop("link")) as decoded:
@@ -83,11 +83,17 @@ def replay_missing(
         quarantine.append(unusable.withColumn("reason", reason).drop("kind", "message_id", "time_ms"), label)
         missing = materialize(backlog.missing_records(lines.records(decoded), logged))
 
-    if missing.count() <= per_key_and_wave:
-        send_in_key_order(ordering.by_writer(missing, writers), log, label)
-        return missing
-    with materialized(ordering.with_waves(missing, per_key_and_wave), partition_by=["wave"]) as waves:
+    key = F.struct(*ordering.LOG_KEY)
+    busy_keys = materialize(missing.groupBy(key.alias("busy")).count().where(F.col("count") > per_key_and_wave))
+    usual, busy = (missing.join(busy_keys, key == F.col("busy"), how) for how in ("left_anti", "left_semi"))
+    send_in_key_order(ordering.by_writer(usual, writers), log, label)
+    if not busy_keys.isEmpty():
+        _send_in_waves(ordering.with_waves(busy, per_key_and_wave), log, writers, label)
+    return missing
+
+
+def _send_in_waves(records: DataFrame, log: KeyedLog, writers: int, label: str) -> None:
+    with materialized(records, partition_by=["wave"]) as waves:
         (last_wave,) = waves.agg(F.max("wave")).first()
         for wave in range(last_wave + 1):
             send_in_key_order(ordering.by_writer(waves.where(F.col("wave") == wave), writers), log, f"{label}-{wave}")
-    return missing

@@ -22,13 +22,13 @@ WRITERS = 20
 LOG_KEY = ("topic", "msg_key")
 
 
-def by_writer(records: DataFrame, writers: int = WRITERS) -> DataFrame:
+def by_writer(records: DataFrame, writers: int = WRITERS, *spread_by: str) -> DataFrame:
     """Partition records so that one task holds all those of a key. Works on streams too.
 
     A key cannot be spread over writers without losing its order, so pass a bounded number of records at a time:
-    a micro-batch, or one of the waves from `with_waves`.
+    a micro-batch, or one of the waves from `with_waves`. Rows that need no order may differ in `spread_by`.
     """
-    return records.repartition(writers, *LOG_KEY)
+    return records.repartition(writers, *LOG_KEY, *spread_by)
 
 
 def in_key_order(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spillway.functions.times import instant
 from spillway.operators.cdc import counts, envelopes, state
 from spillway.operators.cdc.forecast import forecast_inserts
 from spillway.plans.workspace import Workspace
-from spillway.schemas import DEVICE, POSITION, TABLE_SCHEMAS
+from spillway.schemas import DEVICE
 from spillway.streaming import cdc_tables, insert_counter
 
 
@@ -37,7 +37,7 @@ def cdc_insert_counts_restart(
     The first run sees the records logged before `stop_at`, the second the rest, the third nothing new.
     """
     space = Workspace(spark, data_dir)
-    log, arrived = space.read("visit_change_log"), space.folder("arrived")
+    log, arrived = space.read("visit_change_log").select("log_time", "msg_value"), space.folder("arrived")
     table = insert_counter.counts_table(spark, space.path("counts"))
     early = F.col("log_time") < instant(stop_at)
 
@@ -45,7 +45,7 @@ def cdc_insert_counts_restart(
     for run_no, arrivals in enumerate([log.where(early), log.where(~early), None], start=1):
         if arrivals is not None:
             arrived.append(arrivals, f"run-{run_no}")
-        stream = arrived.stream(TABLE_SCHEMAS["visit_change_log"])
+        stream = arrived.stream(log.schema.toDDL())
         counter = insert_counter.count_inserts(stream, space.run(), table)
         batches_run = [progress.batch_no for progress in insert_counter.watch(counter)]
         changed = table.read().where(F.col("batch_no").isin(batches_run))
@@ -53,15 +53,12 @@ def cdc_insert_counts_restart(
     return reduce(DataFrame.unionByName, emitted)
 
 
-def cdc_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_stream_progress(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Monitor the insert counter as it catches up: a row per micro-batch with its load, backlog and state."""
     space = Workspace(spark, data_dir)
-    log = space.read("visit_change_log")
-    feed = space.feed("visit_change_log", ["log_time", *POSITION], least_rows=100, most_rows=500_000_000)
-    feed.add(log)
     table = insert_counter.counts_table(spark, space.path("counts"))
-    waiting = log.count()
-    progress = insert_counter.watch(insert_counter.count_inserts(feed.stream(), space.run(), table), waiting)
+    waiting, log = space.read("visit_change_log").count(), space.stream("visit_change_log", files_per_batch)
+    progress = insert_counter.watch(insert_counter.count_inserts(log, space.run(), table), waiting)
     return spark.createDataFrame(list(progress), insert_counter.PROGRESS_SCHEMA)
 
 

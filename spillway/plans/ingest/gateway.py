@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spillway.jobs import ingest as jobs
 from spillway.operators.ingest import batches, settlement
 from spillway.operators.replay import lines
+from spillway.operators.replay.ordering import WRITERS
 from spillway.plans.workspace import Workspace
 from spillway.schemas import SENDER
 from spillway.sources.fallback_store import FILES_PER_BATCH
@@ -61,7 +62,9 @@ def fallback_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.records(lines.decode(store.read_lines())).select("topic", "msg_key", "msg_value", *_CLICK)
 
 
-def ingest_store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_store_replay(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, writers: int = WRITERS
+) -> DataFrame:
     """Run the whole path through the fallback store and its replay, and show how each click reached the log."""
     space = Workspace(spark, data_dir)
     log = space.log()
@@ -72,8 +75,8 @@ def ingest_store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         space.store(),
         space.quarantine(),
         space.path("checkpoint"),
-        files_per_batch=max(FILES_PER_BATCH, 4 * spark.sparkContext.defaultParallelism),
-        writers=space.writers(),
+        files_per_batch,
+        writers,
     )
     return jobs.arrival_routes(log.read())
 

@@ -15,30 +15,25 @@ from spillway.plans.workspace import Workspace
 from spillway.schemas import CLICK_KEY
 from spillway.sources.fallback_store import FILES_PER_BATCH
 from spillway.sources.keyed_log import header
-from spillway.sources.tables import OrderedFeed
+from spillway.sources.ordered_feed import OrderedFeed
 from spillway.streaming.replay import replay
 from spillway.streaming.runs import finished_batches
 
-# Bounds what the one writer of a key gets in a micro-batch, however large the backlog is.
-_MOST_FILES_PER_BATCH = 1_000_000
 
-
-def _file_feed(space: Workspace) -> OrderedFeed:
-    return space.feed("fallback_files", lines.FILE_ORDER, FILES_PER_BATCH, _MOST_FILES_PER_BATCH)
-
-
-def _drain(space: Workspace, feed: OrderedFeed) -> int | None:
+def _drain(space: Workspace, feed: OrderedFeed, writers: int) -> int | None:
     """Replay the files that have arrived; the number of the last micro-batch, if there was any to run."""
-    query = replay(lines.split_files(feed.stream()), space.log(), space.quarantine(), space.run(), space.writers())
+    query = replay(lines.split_files(feed.stream()), space.log(), space.quarantine(), space.run(), writers)
     return max((update.batchId for update in finished_batches(query)), default=None)
 
 
-def fallback_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_replay(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, writers: int = ordering.WRITERS
+) -> DataFrame:
     """Drain the store into a keyed log, oldest files first, and give the records as the log holds them."""
     space = Workspace(spark, data_dir)
-    feed = _file_feed(space)
+    feed = space.feed("fallback_files", lines.FILE_ORDER, files_per_batch)
     feed.add(space.read("fallback_files"))
-    _drain(space, feed)
+    _drain(space, feed, writers)
     return read_clicks(space.log().read()).select(
         header("file_path"),
         "topic",
@@ -51,21 +46,25 @@ def fallback_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fallback_replay_resume(
-    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 12)
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: datetime = datetime(2025, 3, 12),
+    files_per_batch: int = FILES_PER_BATCH,
+    writers: int = ordering.WRITERS,
 ) -> DataFrame:
     """Rehearse restarts of the replay, and tell from the log which run sent each file and how many records.
 
     The first run sees the files written before `stop_at`, the second the rest, the third nothing new.
     """
     space = Workspace(spark, data_dir)
-    files, feed = space.read("fallback_files"), _file_feed(space)
+    files, feed = space.read("fallback_files"), space.feed("fallback_files", lines.FILE_ORDER, files_per_batch)
     early = F.col("written_at") < instant(stop_at)
 
     sent_by = []
     for run_no, arrivals in enumerate([files.where(early), files.where(~early), None], start=1):
         if arrivals is not None:
             feed.add(arrivals)
-        sent_by.append(F.when(header("batch_no", "bigint") <= _drain(space, feed), run_no))
+        sent_by.append(F.when(header("batch_no", "bigint") <= _drain(space, feed, writers), run_no))
     sent = space.log().read().groupBy(header("file_path"), "topic", F.coalesce(*sent_by).alias("run_no"))
     return sent.agg(F.count("*").alias("sent_count"))
 
@@ -87,11 +86,11 @@ def replay_batch_load(spark: SparkSession, data_dir: str, files_per_batch: int =
     return ordering.batch_load(ordering.scheduled_records(files, files_per_batch))
 
 
-def replay_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_missing_only(spark: SparkSession, data_dir: str, writers: int = ordering.WRITERS) -> DataFrame:
     """Replay without a checkpoint: send only the stored clicks that the log does not hold yet, each once."""
     space = Workspace(spark, data_dir)
     files, logged = space.read("fallback_files"), space.read("click_log")
-    sent = store_upkeep.replay_missing(files, logged, space.log(), space.quarantine(), space.writers())
+    sent = store_upkeep.replay_missing(files, logged, space.log(), space.quarantine(), writers)
     return sent.select(*CLICK_KEY, "file_path", "line_no", "msg_key", "msg_value", "time_ms")
 
 

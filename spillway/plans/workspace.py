@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spillway.operators.replay.ordering import WRITERS
 from spillway.scratch import scratch_path
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import FileLog
+from spillway.sources.ordered_feed import OrderedFeed
 from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable
-from spillway.sources.tables import OrderedFeed, read_table, stream_table
+from spillway.sources.tables import read_table, stream_table
 from spillway.streaming.runs import StreamRun
 
-# Working off an archive is a matter of throughput, not latency, so a micro-batch may take this share of it.
-_ARCHIVE_SHARE_PER_BATCH = 0.4
-
 
 class Workspace:
     """Reads `<data_dir>/<table>.parquet`, a file or a folder, and hands out outputs in a scratch folder."""
@@ -30,18 +26,12 @@ class Workspace:
     def read(self, table: str) -> DataFrame:
         return read_table(self._spark, f"{self._data_dir}/{table}.parquet", table)
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_table(self._spark, f"{self._data_dir}/{table}.parquet", table)
-
-    def feed(self, table: str, order: Sequence[str], least_rows: int, most_rows: int) -> OrderedFeed:
-        """An empty feed for `table`, with micro-batches that grow with it from `least_rows` to `most_rows`."""
-        rows_per_batch = math.ceil(self.read(table).count() * _ARCHIVE_SHARE_PER_BATCH)
-        bounded = min(max(rows_per_batch, least_rows), most_rows)
-        return OrderedFeed(self._spark, self.path(f"{table}-feed"), table, order, bounded)
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        return stream_table(self._spark, f"{self._data_dir}/{table}.parquet", table, files_per_batch)
 
-    def writers(self) -> int:
-        """How many tasks a replay sends with: the usual number, or one per core on a larger cluster."""
-        return max(WRITERS, self._spark.sparkContext.defaultParallelism)
+    def feed(self, table: str, order: Sequence[str], rows_per_batch: int) -> OrderedFeed:
+        """An empty feed for rows of `table`."""
+        return OrderedFeed(self._spark, self.path(f"{table}-feed"), table, order, rows_per_batch)
 
     def path(self, name: str) -> str:
         return f"{self._scratch}/{name}"

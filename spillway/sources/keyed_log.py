@@ -89,9 +89,11 @@ class FileLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = AppendFolder(spark, path)
+        self._sends = self._folder.root / "_sends"
+        self._send_no = 0
 
     def send(self, records: DataFrame, label: str) -> None:
-        first_offset = self._folder.write_count() * self._OFFSETS_PER_SEND
+        first_offset = self._take_send_no() * self._OFFSETS_PER_SEND
         placed = _encode(records).select(
             "topic",
             F.spark_partition_id().cast("bigint").alias("log_partition"),
@@ -113,6 +115,14 @@ class FileLog:
         self.send(records, label)
         return self._folder.read(self._SCHEMA, label)
 
+    def _take_send_no(self) -> int:
+        """The next unused number. Earlier sends are listed once, not for every send."""
+        self._send_no = self._send_no or self._folder.write_count()
+        while (self._sends / str(self._send_no)).exists():
+            self._send_no += 1
+        (self._sends / str(self._send_no)).make_folder()
+        return self._send_no
+
     @staticmethod
     def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
         return records if topic is None else records.where(F.col("topic") == topic)

@@ -38,10 +38,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._files.getFileStatus(self._hadoop_path).getLen()
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
@@ -59,6 +55,12 @@ class Location:
         """Whether anything below this folder matches a glob pattern."""
         return bool(self._files.globStatus((self / pattern)._hadoop_path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths of whatever matches a glob pattern below this folder."""
+        found = self._files.globStatus((self / pattern)._hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def data_files(self) -> Iterator[str]:
         """The relative paths of the files that Spark would read below this folder."""
         for name in self.names():
@@ -82,7 +84,12 @@ class Location:
         finally:
             stream.close()
 
+    def modified(self) -> int:
+        """This file's date in epoch milliseconds."""
+        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
+
     def set_modified(self, epoch_ms: int) -> None:
+        """Object stores commonly ignore this without an error."""
         self._files.setTimes(self._hadoop_path, epoch_ms, -1)
 
     def move_to(self, target: Location) -> None:

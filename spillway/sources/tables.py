@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,47 +39,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path).select(*StructType.fromDDL(schema).names)
-
-
-class OrderedFeed:
-    """Plays archived rows of a table back as a stream in a given order, in bounded micro-batches.
-
-    Files of an archive hold rows in any order, but a replay must go oldest first and a watermark must not
-    overtake unread rows. The rows are therefore range-partitioned into files under `path`, and the files are
-    dated in that order, which is the order in which a file stream takes them.
-    """
-
-    # Range bounds come from a sample, so files are planned below their limit to make overflow files rare.
-    _FILL = 0.85
-    _SMALLEST_FILE_ROWS = 2_000
-
-    def __init__(self, spark: SparkSession, path: str, table: str, order: Sequence[str], rows_per_batch: int):
-        self._root = Location(spark, path)
-        self._schema = TABLE_SCHEMAS[table]
-        self._order = order
-        cores = spark.sparkContext.defaultParallelism
-        self._files_per_batch = max(1, min(cores, rows_per_batch // self._SMALLEST_FILE_ROWS))
-        self._rows_per_file = rows_per_batch // self._files_per_batch
-        self._clock_ms = int(time.time() * 1000)
-        self._root.make_folder()
-
-    def add(self, rows: DataFrame) -> None:
-        """Let `rows` arrive after everything that was added before."""
-        file_count = math.ceil(rows.count() / (self._rows_per_file * self._FILL))
-        if not file_count:
-            return
-        arrival = self._root / f"arrival-{self._root.entry_count()}"
-        ordered = rows.repartitionByRange(file_count, *self._order).sortWithinPartitions(*self._order)
-        ordered.write.option("maxRecordsPerFile", self._rows_per_file).parquet(arrival.path)
-        for name in sorted(arrival.data_files(), key=_task_and_file_number):
-            self._clock_ms += 1_000
-            (arrival / name).set_modified(self._clock_ms)
-
-    def stream(self) -> DataFrame:
-        """The rows added so far, and those added later, in order."""
-        return stream_parquet(self._root.spark, f"{self._root.path}/*", self._schema, self._files_per_batch)
-
-
-def _task_and_file_number(name: str) -> tuple[int, int]:
-    task, file = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()
-    return int(task), int(file)

@@ -32,7 +32,8 @@ def replay(
 
     # The shuffle is part of the stream, so both writes read its output and the files are parsed once.
     decoded = lines.decode(stored_lines).where(F.col("kind") != "blank").drop("message_id", "link")
-    return run.each_batch(by_writer(decoded, writers), send)
+    # Only broken lines keep their text. They all lack a key and would otherwise meet in one task.
+    return run.each_batch(by_writer(decoded, writers, "line"), send)
 
 
 def send_in_key_order(records: DataFrame, log: KeyedLog, label: str, **extra: Column) -> None:

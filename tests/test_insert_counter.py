@@ -14,7 +14,7 @@ from spillway.sources.keyed_log import FileLog
 from spillway.streaming import cdc_tables
 from spillway.streaming.insert_counter import count_inserts, counts_table, watch
 from spillway.streaming.runs import StreamRun
-from tests.builders import change, frame, image, logged, rows_of
+from tests.builders import change, frame, image, logged, rows_of, write_table
 from tests.compare import stated_result
 
 _VISITS = {"a": ("smartphone", "iOS 11"), "b": ("smartphone", "Android 9.0"), "c": ("tablet", "Android 9.0")}
@@ -108,10 +108,13 @@ def test_the_command_prints_every_group_in_full(capture, tmp_path):
     assert all(system in printed.stdout for system in systems)
 
 
-def test_progress_accounts_for_every_record(spark, messy, messy_dir):
-    batches = cdc_stream_progress(spark, messy_dir).orderBy("batch_no").toPandas()
+def test_progress_accounts_for_every_record(spark, messy, messy_dir, tmp_path):
+    for part in range(5):
+        file = tmp_path / "visit_change_log.parquet" / f"{part}.parquet"
+        write_table(file, "visit_change_log", messy["visit_change_log"][part::5])
+    batches = cdc_stream_progress(spark, tmp_path, files_per_batch=2).orderBy("batch_no").toPandas()
     total, counts = len(messy["visit_change_log"]), stated_result(messy_dir, "cdc_insert_counts")["count"]
-    assert len(batches) > 1
+    assert len(batches) == 3
     assert list(batches.backlog_records) == list(total - batches.records_read.cumsum())
     assert batches.records_read.sum() == total
     assert batches.records_dropped.sum() == total - sum(counts.to_pylist())

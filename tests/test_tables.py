@@ -74,7 +74,8 @@ def test_a_repeated_click_backfill_changes_no_file(space):
 
 
 def test_no_click_is_lost_or_let_through_twice_within_the_horizon(spark, messy_dir):
-    kept = click_dedupe_horizon_stream(spark, messy_dir).toArrow().to_pandas().sort_values("log_time")
+    kept = click_dedupe_horizon_stream(spark, messy_dir, records_per_batch=100)
+    kept = kept.toArrow().to_pandas().sort_values("log_time")
     columns = ", ".join(kept.columns)
     records = select(messy_dir, f"SELECT {columns} FROM logged_clicks WHERE message_id IS NOT NULL").to_pandas()
     assert set(kept.itertuples(index=False)) < set(records.itertuples(index=False))
