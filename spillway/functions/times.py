@@ -20,6 +20,12 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval_micros(interval: str) -> Column:
+    """The length of an interval such as `"2 days"`, with every day 24 hours long."""
+    origin = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", origin, origin + F.lit(interval).cast("interval"))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A moment without a time zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

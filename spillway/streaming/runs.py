@@ -60,6 +60,10 @@ class StreamRun:
     interval: str = "0 seconds"
     forget_after: str | None = None
 
+    def state_path(self, spark: SparkSession, name: str) -> str:
+        """A folder within the checkpoint for state that a job keeps itself."""
+        return (Location(spark, self.checkpoint) / name).path
+
     def start(
         self,
         stream: DataFrame,

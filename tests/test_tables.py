@@ -14,7 +14,8 @@ from spillway.plans.clicks.tables import click_dedupe_horizon_stream
 from spillway.plans.workspace import Workspace
 from spillway.sources.tables import stream_table
 from spillway.streaming.click_tables import drop_resent_clicks
-from tests.builders import click, logged, rows_of, write_table
+from spillway.streaming.runs import finished_batches
+from tests.builders import click, frame, logged, rows_of, write_table
 from tests.compare import assert_same, select, stated_result
 
 
@@ -92,3 +93,15 @@ def test_ids_are_remembered_across_a_restart_and_forgotten_after_the_horizon(spa
         drop_resent_clicks(stream, space.log(), space.run()).awaitTermination()
     passed = [click("a", 0), click("b", 20_000), click("a", 20_001)]
     assert rows_of(space.log().read(), "msg_key", "msg_value") == [(b"member-1", text.encode()) for text in passed]
+
+
+def test_the_remembered_ids_stay_level_as_the_log_gets_longer(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    space = Workspace(session, tmp_path)
+    feed = space.feed("click_log", ["log_time"], rows_per_batch=50)
+    feed.add(frame(session, "click_log", [logged(minute * 60, click(minute)) for minute in range(0, 1_200, 4)]))
+    query = drop_resent_clicks(feed.stream(), space.log(), space.run())
+    remembered = [update.stateOperators[0].numRowsTotal for update in finished_batches(query)]
+    assert len(set(remembered[1:6])) == 1 and 50 <= max(remembered) < 100
+    assert space.log().read().count() == 300
