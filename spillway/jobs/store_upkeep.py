@@ -33,6 +33,7 @@ def compact(files: DataFrame, target: FallbackStore, quarantine: Quarantine, lab
         per_day = dated.groupBy(*_STORE_DAY).agg(
             F.count_if(F.col("line_no") == 1).alias("source_files"),
             F.count_if(F.col("kind") == "broken").alias("broken_lines"),
+            F.count_if(F.col("kind") == "record").alias("source_records"),
         )
         sources, *_ = write_together(
             files.sparkSession,
@@ -40,15 +41,17 @@ def compact(files: DataFrame, target: FallbackStore, quarantine: Quarantine, lab
             lambda: target.append_grouped(records.hint("rebalance", *_STORE_DAY), label, "store_date"),
             lambda: quarantine.append(lines.broken(dated).drop("store_date"), label),
         )
-        if target.read_lines().count() != records.count():
-            raise RuntimeError("The target does not hold exactly the source's records; compact into a new folder")
-    report = sources.join(_content_by_day(target), list(_STORE_DAY), "left")
-    return report.fillna(0, ["record_count", "key_count", "value_bytes", "output_files"])
+    report = sources.join(_content_by_day(target), list(_STORE_DAY), "full")
+    counts = ["source_records", "record_count", "key_count", "value_bytes", "output_files"]
+    report = materialize(report.fillna(0, counts))
+    if not report.where("record_count != source_records").isEmpty():
+        raise RuntimeError("The target does not hold exactly the source's records; compact into a new folder")
+    return report.drop("source_records")
 
 
 def _content_by_day(store: FallbackStore) -> DataFrame:
-    file_name = F.substring_index("file_path", "/", -1)
-    store_date = F.substring_index(file_name, "_", 1).try_cast("date")
+    below_topic = F.substring_index("file_path", "/", -2)
+    store_date = F.substring_index(below_topic, "_", 1).try_cast("date")
     return (
         lines.records(lines.decode(store.read_lines()))
         .groupBy("topic", store_date.alias("store_date"))

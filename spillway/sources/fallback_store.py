@@ -1,7 +1,8 @@
 """The fallback store, which takes messages while the log is unavailable.
 
 It is a folder per topic, ``topic=<topic>``, of files with one JSON line ``{"key": ..., "value": ...}`` per
-message. Lines are handed on as text, because Spark's JSON reader would let some damaged lines through;
+message. A gateway puts its files right there, and a job adds a subfolder, which takes a single rename. Lines are
+handed on as text, because Spark's JSON reader would let some damaged lines through;
 `spillway.operators.replay.lines` decodes them.
 """
 
@@ -20,7 +21,9 @@ FILES_PER_BATCH = 100
 # `append` starts a new file after this many records, which bounds what such a micro-batch holds.
 _RECORDS_PER_FILE = 50_000
 
-_TEXT_SCHEMA = "value string, topic string"
+# Spark files an empty partition value under the name it uses for null.
+_EMPTY_TOPIC_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _LINE_SCHEMA = "file_path string, topic string, written_at timestamp, line string"
 
 
@@ -34,14 +37,16 @@ class FallbackStore:
 
     def append(self, records: DataFrame, label: str) -> None:
         """Add records (`topic`, `key`, `value`) in new files. A repeated label adds nothing."""
-        self._stage(records, label, ["topic"], maxRecordsPerFile=_RECORDS_PER_FILE).move_to(self._folder.root)
+        staged = self._stage(records, label, ["topic"], maxRecordsPerFile=_RECORDS_PER_FILE)
+        for topic_folder in staged.matches("topic=*"):
+            (staged / topic_folder).move_to(self._folder.root / f"{topic_folder}/data_{label}")
 
     def append_grouped(self, records: DataFrame, label: str, group: str) -> None:
-        """Like `append`, with separate files named ``<value>_...`` for each value of the column `group`."""
+        """Like `append`, with a subfolder ``<value>_<label>`` for each value of the column `group`."""
         staged = self._stage(records, label, ["topic", group])
-        for file in list(staged.data_files()):
-            topic_folder, group_folder, name = file.split("/")
-            (staged / file).move_to(self._folder.root / f"{topic_folder}/{group_folder.partition('=')[2]}_{name}")
+        for folder in staged.matches(f"topic=*/{group}=*"):
+            topic_folder, _, value = folder.rpartition(f"/{group}=")
+            (staged / folder).move_to(self._folder.root / f"{topic_folder}/{value}_{label}")
 
     def holds(self, label: str) -> bool:
         """Whether records with this label have been appended."""
@@ -58,7 +63,7 @@ class FallbackStore:
     def stream_lines(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The lines as a stream, oldest files first."""
         self._folder.root.make_folder()
-        reader = self._spark.readStream.schema(_TEXT_SCHEMA)
+        reader = self._spark.readStream.option("recursiveFileLookup", True)
         reader = reader.options(latestFirst=False, maxFilesPerTrigger=files_per_batch, **KEEP_OLD_FILES)
         return self._describe(reader.text(self._folder.root.path, lineSep="\n"))
 
@@ -71,15 +76,18 @@ class FallbackStore:
     def _read(self, **options: str | bool) -> DataFrame:
         if not self._folder.root.has_match("topic=*/[!_.]*"):
             return no_rows(self._spark, _LINE_SCHEMA)
-        return self._describe(self._spark.read.schema(_TEXT_SCHEMA).text(self._folder.root.path, **options))
+        return self._describe(self._spark.read.text(self._folder.root.path, recursiveFileLookup=True, **options))
 
     def _describe(self, text: DataFrame) -> DataFrame:
-        if self._topic is not None:
-            text = text.where(F.col("topic") == self._topic)
-        return text.select(
-            F.substring_index("_metadata.file_path", "/", -2).alias("file_path"),
-            # Spark files an empty partition value under the name it uses for null.
-            F.coalesce("topic", F.lit("")).alias("topic"),
+        file_path = F.regexp_extract("_metadata.file_path", "/(topic=[^/]*(?:/[^/]+){1,2})$", 1)
+        # The topic is escaped twice: in the folder's name, and in the path as a URI. Neither writes a space as "+".
+        topic = F.replace(F.regexp_extract(file_path, "topic=([^/]*)", 1), F.lit(_EMPTY_TOPIC_FOLDER))
+        for _ in range(2):
+            topic = F.coalesce(F.try_url_decode(F.replace(topic, F.lit("+"), F.lit("%2B"))), topic)
+        wanted = (file_path != "") & (True if self._topic is None else topic == self._topic)
+        return text.where(wanted).select(
+            file_path.alias("file_path"),
+            topic.alias("topic"),
             F.col("_metadata.file_modification_time").alias("written_at"),
             F.col("value").alias("line"),
         )

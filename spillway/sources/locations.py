@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,11 +26,6 @@ class Location:
     def _hadoop_path(self) -> JavaObject:
         return self._to_hadoop(self.path)
 
-    @property
-    def scheme(self) -> str:
-        """The file system's scheme, such as `hdfs` or `file`."""
-        return self._files.getUri().getScheme()
-
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -61,14 +55,6 @@ class Location:
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
-    def data_files(self) -> Iterator[str]:
-        """The relative paths of the files that Spark would read below this folder."""
-        for name in self.names():
-            if (self / name).is_file():
-                yield name
-            else:
-                yield from (f"{name}/{inner}" for inner in (self / name).data_files())
-
     def write_text(self, text: str = "") -> None:
         """Create this file; fails if it exists."""
         stream = self._files.create(self._hadoop_path, False)
@@ -93,18 +79,12 @@ class Location:
         self._files.setTimes(self._hadoop_path, epoch_ms, -1)
 
     def move_to(self, target: Location) -> None:
-        """Move this file or folder to `target`, merging folders and never replacing a file.
-
-        A move that was interrupted is finished by calling this again.
-        """
+        """Rename this file or folder to `target`, unless an earlier call has put something there."""
         if not target.exists():
             destination = target._hadoop_path
             self._files.mkdirs(destination.getParent())
             if not self._files.rename(self._hadoop_path, destination):
                 raise OSError(f"Could not move {self.path} to {target.path}")
-        elif not target.is_file():
-            for name in self.names():
-                (self / name).move_to(target / name)
 
     def remove_tree(self) -> None:
         """Only for scratch folders that this process has made itself."""

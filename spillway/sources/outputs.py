@@ -65,9 +65,10 @@ class AppendFolder:
         self.stage(rows, label, lambda writer: writer.format("parquet")).move_to(self.root / f"write={label}")
 
     def merge(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
-        """Add `rows` as Parquet files to partition folders that all writes share."""
+        """Add `rows` as Parquet to partitions that all writes share, with one rename of a folder for each."""
         staged = self.stage(rows, label, lambda writer: writer.format("parquet").partitionBy(*partition_by))
-        staged.move_to(self.root)
+        for partition in staged.matches("/".join(f"{name}=*" for name in partition_by)):
+            (staged / partition).move_to(self.root / f"{partition}/write={label}")
 
     def stage(self, rows: DataFrame, label: str, layout: Layout) -> Location:
         """Write `rows` as `layout` says, unless that has been done, and return the folder to move them from."""

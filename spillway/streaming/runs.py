@@ -24,15 +24,6 @@ _LARGE_STATE_SETTINGS = {
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted file system renames are atomic and Hadoop keeps checksums itself. Spark's defaults would start
-# several processes for every state file there.
-_MOUNTED_CHECKPOINT_SETTINGS = {
-    f"{_STREAMING}.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
-}
-
 _starting = threading.Lock()
 
 
@@ -80,8 +71,6 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
 
         settings = dict(_LARGE_STATE_SETTINGS) if large_state else {}
-        if Location(spark, self.checkpoint).scheme == "file":
-            settings.update(_MOUNTED_CHECKPOINT_SETTINGS)
         if spark.sparkContext.master.startswith("local"):
             # Stateful queries do not coalesce partitions, and one machine has no use for 200 state stores.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -71,10 +71,10 @@ def test_an_upsert_table_acts_like_a_dictionary_across_folds(spark, tmp_path):
 
 def test_the_store_keeps_any_text_under_any_topic(spark, tmp_path):
     values = ['say "hi"\\', "two\nlines\r\n", "😀 \u2028", "", None]
-    records = [(topic, "k\n", value) for topic in ("trails", "007", "a/b=c %20", "") for value in values]
+    records = [(topic, "k\n", value) for topic in ("trails", "007", "a/b=c %20", "é+*[:]?#", "") for value in values]
     store = FallbackStore(spark, str(tmp_path))
     store.append(spark.createDataFrame(records, _RECORD), "first")
-    before = {file: file.read_bytes() for file in tmp_path.glob("topic=trails/*")}
+    before = {file: file.read_bytes() for file in tmp_path.glob("topic=trails/*/*")}
     store.append(spark.createDataFrame(records, _RECORD), "second")
 
     stored = lines.records(lines.decode(store.read_lines()))

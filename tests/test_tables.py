@@ -71,7 +71,7 @@ def test_a_repeated_click_backfill_changes_no_file(space):
     sources = [space.read(name) for name in ("click_log", "fallback_files", "ingest_requests")]
     first, second = (sorted(backfill(*sources, space.folder("clicks")).inputFiles()) for _ in range(2))
     assert first and first == second
-    assert all(Path(file).match("topic=*/arrival_date=*/*.parquet") for file in first)
+    assert all(Path(file).match("topic=*/arrival_date=*/write=*/*.parquet") for file in first)
 
 
 def test_no_click_is_lost_or_let_through_twice_within_the_horizon(spark, messy_dir):
