@@ -18,7 +18,7 @@ _FROM_CHANGES = (*FROM_LOG, "envelope")
 def count_inserts(job: Job) -> None:
     """Keep running counts of inserted rows per device, and log the progress."""
     table = job.kept("insert_counts", job.options.to) if job.options.to else None
-    for progress in insert_counter.watch(insert_counter.count_inserts(job.stream_source(), job.run(), table)):
+    for progress in insert_counter.watch(insert_counter.count_inserts(job.stream_changes(), job.run(), table)):
         logger.info("%s", progress)
 
 
@@ -26,53 +26,53 @@ def count_inserts(job: Job) -> None:
 def count_rows(job: Job) -> None:
     """Keep the current number of rows per device."""
     tables = job.kept("row_counts"), job.kept("applied_changes")
-    streams.keep_row_counts(job.read("baseline"), job.stream_source(), *tables, job.run()).awaitTermination()
+    streams.keep_row_counts(job.read("baseline"), job.stream_changes(), *tables, job.run()).awaitTermination()
 
 
 @command("baseline", *_FROM_CHANGES, "output", *STREAM)
 def mirror(job: Job) -> None:
     """Keep a copy of the captured table."""
-    streams.keep_mirror(job.read("baseline"), job.stream_source(), job.kept("mirror"), job.run()).awaitTermination()
+    streams.keep_mirror(job.read("baseline"), job.stream_changes(), job.kept("mirror"), job.run()).awaitTermination()
 
 
 @command("baseline", *_FROM_CHANGES, "output", *STREAM)
 def summarize_visits(job: Job) -> None:
     """Keep a copy of the captured table and a summary per visit."""
     tables = job.kept("mirror"), job.kept("visit_summaries")
-    streams.keep_visit_summaries(job.read("baseline"), job.stream_source(), *tables, job.run()).awaitTermination()
+    streams.keep_visit_summaries(job.read("baseline"), job.stream_changes(), *tables, job.run()).awaitTermination()
 
 
 @command(*_FROM_CHANGES, "output")
 def decode_changes(job: Job) -> None:
     """Write the changes as a typed table, and the unreadable records apart."""
-    jobs.write_changes(job.read_source(), job.snapshot("changes"), job.snapshot("unreadable"))
+    jobs.write_changes(job.read_changes(), job.snapshot("changes"), job.snapshot("unreadable"))
 
 
 @command(*_FROM_CHANGES, "output")
 def validate_rows(job: Job) -> None:
     """Split the new row images into those that meet the table's constraints and those that do not."""
-    jobs.write_valid_rows(job.read_source(), job.snapshot("valid"), job.snapshot("violating"))
+    jobs.write_valid_rows(job.read_changes(), job.snapshot("valid"), job.snapshot("violating"))
 
 
 @command("baseline", *_FROM_CHANGES, "output")
 def merge_changes(job: Job) -> None:
     """Merge the changes into a stored copy of the captured table, in one batch."""
-    jobs.merge_into_mirror(job.read("baseline"), job.read_source(), job.snapshot("merged"))
+    jobs.merge_into_mirror(job.read("baseline"), job.read_changes(), job.snapshot("merged"))
 
 
 @command("baseline", *_FROM_CHANGES, "output")
 def write_history(job: Job) -> None:
     """Write every version of every row with the period in which it held."""
-    jobs.write_history(job.read("baseline"), job.read_source(), job.snapshot("history"))
+    jobs.write_history(job.read("baseline"), job.read_changes(), job.snapshot("history"))
 
 
 @command("baseline", *_FROM_CHANGES, "output")
 def write_net_changes(job: Job) -> None:
     """Write at most one net change per row and day, in a folder per day."""
-    jobs.write_daily_net_changes(job.read("baseline"), job.read_source(), job.snapshot("net_changes"))
+    jobs.write_daily_net_changes(job.read("baseline"), job.read_changes(), job.snapshot("net_changes"))
 
 
 @command(*FROM_LOG, "output")
 def compact_log(job: Job) -> None:
     """Write the newest record of every key that does not end in a tombstone."""
-    jobs.write_compacted_log(job.read_source(), job.snapshot("compacted"))
+    jobs.write_compacted_log(job.read_changes(), job.snapshot("compacted"))

@@ -15,7 +15,7 @@ from spillway.operators.ingest.settlement import DEFAULT_POLICY, STORE_POLICIES
 from spillway.operators.replay.ordering import WRITERS
 from spillway.plans.catalog import all_queries
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
-from spillway.sources.keyed_log import GATEWAY_PRODUCER_OPTIONS, KeyedLog, open_log
+from spillway.sources.keyed_log import GATEWAY_PRODUCER_OPTIONS, KAFKA_SCHEME, KeyedLog, open_log
 from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable
 from spillway.sources.tables import read_table, stream_table
 from spillway.sources.upsert_table import UpsertTable
@@ -49,7 +49,7 @@ _OPTIONS: dict[str, dict] = {
     **{name: {"help": f"Parquet file or folder with the columns of {table}"} for name, table in _INPUTS.items()},
     "source": {"help": "the log to read"},
     "log": {"help": "the log to send to"},
-    "topic": {"help": "the one topic to read (default: all)", "default": None},
+    "topic": {"help": "the one topic to use; needed for changes on a broker (default: all)", "default": None},
     "kafka_options": {"help": "connector options as NAME=VALUE", "nargs": "*", "default": ()},
     "envelope": {"help": "`bare` if there is no payload wrapper", "choices": ("wrapped", "bare"), "default": "wrapped"},
     "store": {"help": "root folder of the fallback store"},
@@ -92,10 +92,16 @@ class Job:
         return stream_table(self.spark, getattr(self.options, option), _INPUTS[option])
 
     def read_source(self) -> DataFrame:
-        return self._wrapped(self._open(self.options.source).read(self._topic))
+        return self._open(self.options.source).read(self._topic)
 
     def stream_source(self) -> DataFrame:
-        return self._wrapped(self._open(self.options.source).stream(self._topic))
+        return self._open(self.options.source).stream(self._topic)
+
+    def read_changes(self) -> DataFrame:
+        return self._changes(self.read_source)
+
+    def stream_changes(self) -> DataFrame:
+        return self._changes(self.stream_source)
 
     def log(self) -> KeyedLog:
         return self._open(self.options.log)
@@ -129,8 +135,10 @@ class Job:
     def _open(self, address: str, **defaults: str) -> KeyedLog:
         return open_log(self.spark, address, defaults | pairs(self.options.kafka_options))
 
-    def _wrapped(self, log: DataFrame) -> DataFrame:
-        return wrap_bare_envelopes(log) if getattr(self.options, "envelope", None) == "bare" else log
+    def _changes(self, load: Callable[[], DataFrame]) -> DataFrame:
+        if self._topic is None and self.options.source.startswith(KAFKA_SCHEME):
+            raise SystemExit("A broker has a topic per captured table; name one with --topic")
+        return wrap_bare_envelopes(load()) if getattr(self.options, "envelope", None) == "bare" else load()
 
 
 class Command(NamedTuple):

@@ -127,15 +127,24 @@ def arrival_routes(log_records: DataFrame) -> DataFrame:
 def publish(requests: DataFrame, log: KeyedLog, label: str | None = None) -> DataFrame:
     """Send the messages of all attempted requests, and return where each one landed.
 
-    Spark's writers report no positions, so the messages carry their origin in headers and are read back.
+    Spark's writers report no positions, so the messages carry their origin in headers and are read back. It
+    is an error if any is not found.
     """
     label = label or new_label()
     attempted = batches.read_batches(requests).where(has_status("attempted"))
     origin = headers(
         run_label=F.lit(label), request_id=F.col("request_id"), pos=F.col("pos"), message_id=F.col("message_id")
     )
-    recent = log.send_and_read_back(batches.as_records(batches.explode_messages(attempted), origin), label)
-    return recent.where(header("run_label") == label).select(
+    records = materialize(batches.as_records(batches.explode_messages(attempted), origin))
+    recent = log.send_and_read_back(records, label).where(header("run_label") == label)
+    landed = materialize(_positions(recent))
+    if missing := records.count() - landed.select("request_id", "pos").distinct().count():
+        raise RuntimeError(f"{missing} sent messages of run {label} were not found in the log")
+    return landed
+
+
+def _positions(records: DataFrame) -> DataFrame:
+    return records.select(
         header("request_id", "bigint"),
         header("pos", "int"),
         header("message_id"),

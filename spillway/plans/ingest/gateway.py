@@ -88,12 +88,3 @@ def ingest_failover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = space.log(), space.store(), space.quarantine(), receipts
     failover.ingest_stream(space.stream("ingest_requests"), *sinks, space.run()).awaitTermination()
     return receipts.read(failover.RECEIPT_SCHEMA)
-
-
-def broker_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the attempted requests' messages and give the position of each.
-
-    This runs against a log in files; the `publish` command does the same against Kafka.
-    """
-    space = Workspace(spark, data_dir)
-    return jobs.publish(space.read("ingest_requests"), space.log())

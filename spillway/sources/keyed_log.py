@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spillway.schemas import TABLE_SCHEMAS
-from spillway.sources.outputs import AppendFolder
+from spillway.sources.outputs import AppendFolder, no_rows
 
 KAFKA_SCHEME = "kafka://"
 
+RECORD_SCHEMA = f"{TABLE_SCHEMAS['click_log']}, headers map<string, string>"
+
 # The gateway's producer waits up to 10 seconds to fill a send, tries 3 more times, and gives up after 20 seconds.
 # The Java client limits a send in bytes, not messages: 2 KiB holds about 10 clicks.
 GATEWAY_PRODUCER_OPTIONS = {
@@ -82,8 +84,6 @@ class FileLog:
     but not by one.
     """
 
-    _SCHEMA = f"{TABLE_SCHEMAS['click_log']}, headers map<string, string>"
-
     # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
     _OFFSETS_PER_SEND = 2**33
 
@@ -106,14 +106,14 @@ class FileLog:
         self._folder.append(placed, label)
 
     def read(self, topic: str | None = None) -> DataFrame:
-        return self._of_topic(self._folder.read(self._SCHEMA), topic)
+        return self._of_topic(self._folder.read(RECORD_SCHEMA), topic)
 
     def stream(self, topic: str | None = None) -> DataFrame:
-        return self._of_topic(self._folder.stream(self._SCHEMA), topic)
+        return self._of_topic(self._folder.stream(RECORD_SCHEMA), topic)
 
     def send_and_read_back(self, records: DataFrame, label: str) -> DataFrame:
         self.send(records, label)
-        return self._folder.read(self._SCHEMA, label)
+        return self._folder.read(RECORD_SCHEMA, label)
 
     def _take_send_no(self) -> int:
         """The next unused number. Earlier sends are listed once, not for every send."""
@@ -159,9 +159,12 @@ class KafkaLog:
 
     def send_and_read_back(self, records: DataFrame, label: str) -> DataFrame:
         since_ms = int(time.time() * 1000) - self._CLOCK_SKEW_MS
+        (topics,) = records.agg(F.collect_set("topic")).first()
+        if not topics:
+            return no_rows(self._spark, RECORD_SCHEMA)
         self.send(records, label)
         recent = self._spark.read.options(startingTimestamp=since_ms, startingOffsetsByTimestampStrategy="latest")
-        return self._load(recent, topic=None)
+        return self._load(recent, ",".join(sorted(topics)))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topic: str | None) -> DataFrame:
         topics = {"subscribePattern": "(?!__).*"} if topic is None else {"subscribe": topic}

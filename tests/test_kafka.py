@@ -10,14 +10,23 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 from pyspark.sql.streaming.listener import SourceProgress
 
 from spillway.cli import main
+from spillway.jobs.ingest import publish
 from spillway.sources import keyed_log
 from spillway.sources.outputs import AppendFolder
 from spillway.streaming.insert_counter import kafka_backlog
-from tests.builders import START, click, request, rows_of, write_tables
+from spillway.streaming.runs import StreamRun
+from tests.builders import START, click, frame, request, rows_of, write_tables
 
 _BROKER = "kafka://broker.invalid:9092"
 _RECORD = "topic string, key string, value string"
@@ -34,6 +43,19 @@ def session(spark, tmp_path, monkeypatch):
             sent = (row for file in tmp_path.glob("*.sent") for row in pickle.loads(file.read_bytes()))
             return ((*row, 0, offset, datetime.now()) for offset, row in enumerate(sent))
 
+    class TopicStream(DataSourceStreamReader):
+        def initialOffset(self):
+            return {"read": 0}
+
+        def latestOffset(self):
+            return {"read": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            return Topics().read(partition)
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
@@ -49,6 +71,10 @@ def session(spark, tmp_path, monkeypatch):
             (tmp_path / "reader.json").write_text(json.dumps(dict(self.options)))
             return Topics()
 
+        def streamReader(self, schema):
+            (tmp_path / "stream.json").write_text(json.dumps(dict(self.options)))
+            return TopicStream()
+
         def writer(self, schema, overwrite):
             (tmp_path / "writer.json").write_text(json.dumps(dict(self.options)))
             return Topics()
@@ -69,6 +95,34 @@ def test_publishing_uses_the_gateways_producer_and_reads_back_only_recent_record
     assert writer["kafka.bootstrap.servers"] == reader["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert (writer["kafka.linger.ms"], writer["kafka.retries"]) == ("10000", "5")
     assert 0 < time.time() - int(reader["startingtimestamp"]) / 1000 < 3_600
+    assert reader["subscribe"] == "trails" and "subscribepattern" not in reader
+
+
+def test_publishing_fails_if_a_message_is_not_found_again(spark, tmp_path):
+    class ForgetfulLog(keyed_log.FileLog):
+        def send(self, records, label):
+            super().send(records.limit(1), label)
+
+    requests = frame(spark, "ingest_requests", [request(1, [click("a"), click("b")])])
+    with pytest.raises(RuntimeError, match="1 sent messages"):
+        publish(requests, ForgetfulLog(spark, str(tmp_path)))
+
+
+def test_a_stream_reads_one_topic_from_its_start_in_bounded_steps(session, tmp_path):
+    log, seen = keyed_log.open_log(session, _BROKER), []
+    log.send(session.createDataFrame([("visits", "k", "v")], _RECORD), "run")
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    run.each_batch(log.stream("visits"), lambda batch: seen.extend(rows_of(batch.rows, "msg_value"))).awaitTermination()
+
+    options = {name.lower(): value for name, value in json.loads((tmp_path / "stream.json").read_text()).items()}
+    assert (options["subscribe"], options["startingoffsets"], seen) == ("visits", "earliest", [(b"v",)])
+    assert options["kafka.bootstrap.servers"] == "broker.invalid:9092" and int(options["maxoffsetspertrigger"]) > 0
+
+
+@pytest.mark.parametrize("name, option", [("count-inserts", "--checkpoint"), ("compact-log", "--output")])
+def test_a_change_consumer_needs_a_topic(spark, tmp_path, name, option):
+    with pytest.raises(SystemExit, match="--topic"):
+        main([name, "--source", _BROKER, option, str(tmp_path)], spark)
 
 
 def test_other_sends_keep_the_clients_batching_and_reads_start_from_the_earliest_record(session, tmp_path):
