@@ -22,11 +22,12 @@ def count_inserts(job: Job) -> None:
         logger.info("%s", progress)
 
 
-@command("baseline", *_FROM_CHANGES, "output", *STREAM)
+@command("baseline", *_FROM_CHANGES, "output", *STREAM, "lsn_block")
 def count_rows(job: Job) -> None:
     """Keep the current number of rows per device."""
     tables = job.kept("row_counts"), job.kept("applied_changes")
-    streams.keep_row_counts(job.read("baseline"), job.stream_changes(), *tables, job.run()).awaitTermination()
+    inputs = job.read("baseline"), job.stream_changes()
+    streams.keep_row_counts(*inputs, *tables, job.run(), job.options.lsn_block).awaitTermination()
 
 
 @command("baseline", *_FROM_CHANGES, "output", *STREAM)

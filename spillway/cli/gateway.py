@@ -107,5 +107,5 @@ def watch_error_rates(job: Job) -> None:
 def watch_timeouts(job: Job) -> None:
     """Keep the list of messages that were not acknowledged within the wait."""
     streams = job.stream("requests"), job.stream("reports")
-    tables = job.kept("unacknowledged"), job.folder("journal")
+    tables = job.kept("unacknowledged"), job.kept("journal")
     deliveries.keep_unacknowledged(*streams, *tables, job.run()).awaitTermination()

@@ -42,6 +42,20 @@ _KEPT_TABLES = {
     "sessions": click_tables.session_table,
     "error_rates": deliveries.error_rate_table,
     "unacknowledged": deliveries.unacknowledged_table,
+    "journal": deliveries.journal_table,
+}
+
+# The commands that only keep tables, and can therefore be reset and run again from the earliest record.
+CONSUMERS = {
+    "count-inserts": ("insert_counts",),
+    "count-rows": ("row_counts", "applied_changes"),
+    "mirror": ("mirror",),
+    "summarize-visits": ("mirror", "visit_summaries"),
+    "dedupe-clicks": ("clicks",),
+    "count-page-views": ("page_counts",),
+    "track-sessions": ("sessions",),
+    "watch-error-rates": ("error_rates",),
+    "watch-timeouts": ("unacknowledged", "journal"),
 }
 
 # An option without a default is required.
@@ -68,6 +82,8 @@ _OPTIONS: dict[str, dict] = {
     "data_dir": {"help": "folder with the input tables as <table>.parquet"},
     "parameters": {"help": "the query's parameters as NAME=VALUE", "nargs": "*", "default": ()},
     "table": {"help": "a table that a stream keeps", "choices": _KEPT_TABLES},
+    "consumer": {"help": "the command whose checkpoint and tables to reset", "choices": CONSUMERS},
+    "lsn_block": {"help": "span of lsns per block; keep it between runs", "type": int, "default": cdc_tables.LSN_BLOCK},
     "to": {"help": "folder to write to instead of the console", "default": None},
     "rows": {"help": "how many rows to show on the console", "type": int, "default": None},
 }

@@ -1,4 +1,4 @@
-"""Commands that show results or write them as plain Parquet."""
+"""Commands that show results, write them as plain Parquet, or reset them."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from spillway.cli.options import Job, command, pairs
+from spillway.cli.options import CONSUMERS, Job, command, pairs
 from spillway.plans.catalog import Query, all_queries
+from spillway.streaming.runs import StreamRun
 
 _PARAMETER_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
 
@@ -33,6 +34,12 @@ def export(job: Job) -> None:
     _emit(job, job.kept(job.options.table).read)
 
 
+@command("consumer", "checkpoint", "output")
+def reset_consumer(job: Job) -> None:
+    """Let a stopped consumer rebuild its tables from the earliest record on its next run."""
+    StreamRun(job.options.checkpoint).reset(job.spark, *map(job.kept, CONSUMERS[job.options.consumer]))
+
+
 def _emit(job: Job, result: Callable[[], DataFrame]) -> None:
     folder, rows = job.options.to, job.options.rows
     if bool(folder) == bool(rows):

@@ -57,6 +57,11 @@ def period_no(moment: Column | str, length: timedelta) -> Column:
     return floor_div(F.unix_micros(moment), micros(length))
 
 
+def periods_between(start: str, end: str, length: timedelta, margin: timedelta = timedelta(0)) -> Column:
+    """The `period_no` of all moments from `margin` before `start` to `margin` after `end`, as an array."""
+    return F.sequence(period_no(shifted(start, -margin), length), period_no(shifted(end, margin), length))
+
+
 def utc_hour(moment: Column | str) -> Column:
     """The start of the hour that holds `moment`."""
     return F.timestamp_seconds(period_no(moment, timedelta(hours=1)) * 3600)

@@ -53,12 +53,13 @@ def write_valid_rows(log: DataFrame, table: SnapshotTable, quarantine: SnapshotT
 def merge_into_mirror(baseline: DataFrame, log: DataFrame, mirror: SnapshotTable) -> DataFrame:
     """Apply the log's inserts, updates and deletes to `mirror`, which is first loaded from `baseline`.
 
-    Merging the same log again changes no row. Deleted rows leave no trace, so a later merge must not bring an
-    old change without the delete that followed it; `streaming.cdc_tables.keep_mirror` has no such limit.
+    Returns the live rows. The stored table also keeps `deleted` ones with their lsn, so that neither the same
+    log again nor a late redelivery changes a row.
     """
     if not mirror.exists():
         mirror.replace(baseline.select(*ROW_KEY, *ROW_VALUES, F.lit(None).cast("bigint").alias("last_lsn")))
-    return mirror.replace(state.live_rows(mirror.read(), envelopes.change_records(envelopes.decode(log))))
+    merged = state.merged_rows(mirror.read(), envelopes.change_records(envelopes.decode(log)))
+    return state.without_deleted(mirror.replace(merged))
 
 
 def write_history(baseline: DataFrame, log: DataFrame, table: SnapshotTable) -> DataFrame:

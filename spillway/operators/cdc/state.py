@@ -18,10 +18,12 @@ from spillway.scratch import materialize
 def timeline(baseline: DataFrame, changes: DataFrame) -> DataFrame:
     """Baseline rows and changes together, each with the `state` it leaves the row in (null once deleted).
 
-    Baseline rows have no op, and no lsn unless they carry the `last_lsn` of an earlier merge.
+    Baseline rows have no op. Those from `merged_rows` also carry an lsn, and may be deleted.
     """
     lsn = F.col("last_lsn") if "last_lsn" in baseline.columns else F.lit(None).cast("bigint")
-    dumped = baseline.select(*ROW_KEY, lsn.alias("lsn"), F.struct(*ROW_KEY, *ROW_VALUES).alias("state"))
+    is_live = ~F.col("deleted") if "deleted" in baseline.columns else F.lit(True)
+    row = F.when(is_live, F.struct(*ROW_KEY, *ROW_VALUES))
+    dumped = baseline.select(*ROW_KEY, lsn.alias("lsn"), row.alias("state"))
     applied = changes.withColumn("state", F.when(F.col("op") != "d", F.col("after")))
     return applied.unionByName(dumped, allowMissingColumns=True)
 
@@ -31,17 +33,26 @@ def newest_first(lsn: str = "lsn") -> list[Column]:
     return [F.desc_nulls_last(lsn), *map(F.asc_nulls_first, POSITION)]
 
 
-def live_rows(baseline: DataFrame, records: DataFrame) -> DataFrame:
-    """The table after the change records, with each row's `last_lsn`. Redeliveries need not be removed.
+def merged_rows(baseline: DataFrame, records: DataFrame) -> DataFrame:
+    """Every row key after the change records, with its `last_lsn` and whether it is `deleted`.
 
-    The result can serve as the baseline of a later call, in which no older change overwrites one of its rows.
+    The result can serve as the baseline of a later call, in which no older change overwrites or revives a row.
     """
     latest = first_per_key(timeline(baseline, records), ROW_KEY, newest_first())
-    return latest.where(F.col("state").isNotNull()).select(
-        *ROW_KEY, *members("state", ROW_VALUES), F.col("lsn").alias("last_lsn")
+    return latest.select(
+        *ROW_KEY, *members("state", ROW_VALUES), F.col("lsn").alias("last_lsn"), F.isnull("state").alias("deleted")
     )
 
 
+def without_deleted(merged: DataFrame) -> DataFrame:
+    return merged.where(~F.col("deleted")).drop("deleted")
+
+
+def live_rows(baseline: DataFrame, records: DataFrame) -> DataFrame:
+    """The table after the change records, with each row's `last_lsn`. Redeliveries need not be removed."""
+    return without_deleted(merged_rows(baseline, records))
+
+
 def rows_as_of(baseline: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The table as it stood at `moment`, going by commit time however late a change reached the log."""
     return live_rows(baseline, changes.where(F.col("committed_at") <= instant(moment)))

@@ -79,7 +79,7 @@ def cdc_current_counts_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     applied = cdc_tables.applied_change_table(spark, space.path("applied"))
     baseline, log = space.read("visit_baseline"), space.stream("visit_change_log")
     cdc_tables.keep_row_counts(baseline, log, row_counts, applied, space.run()).awaitTermination()
-    return row_counts.read()
+    return row_counts.read().drop("contributions")
 
 
 def cdc_current_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def settle_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     table = deliveries.unacknowledged_table(spark, space.path("unacknowledged"))
     streams = space.stream("ingest_requests"), space.stream("delivery_reports")
-    deliveries.keep_unacknowledged(*streams, table, space.folder("journal"), space.run()).awaitTermination()
+    journal = deliveries.journal_table(spark, space.path("journal"))
+    deliveries.keep_unacknowledged(*streams, table, journal, space.run()).awaitTermination()
     return table.read().drop("payload")
 
 

@@ -86,6 +86,16 @@ class Location:
             if not self._files.rename(self._hadoop_path, destination):
                 raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def start_anew(self) -> None:
+        """Let `current` be a new, empty folder from now on. What was there stays on disk, unused."""
+        resets = self / "resets"
+        (resets / f"{len(resets.names()) + 1:06d}").make_folder()
+
+    def current(self) -> Location:
+        """This folder, or the one that the last `start_anew` has put in its place."""
+        resets = (self / "resets").names()
+        return self / f"resets/{resets[-1]}" if resets else self
+
     def remove_tree(self) -> None:
         """Only for scratch folders that this process has made itself."""
         self._files.delete(self._hadoop_path, True)

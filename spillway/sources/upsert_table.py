@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -17,6 +18,9 @@ from spillway.sources.outputs import discard
 # This many segments of one size are folded into one, so a row is rewritten a logarithmic number of times.
 _FOLD_WIDTH = 8
 
+# Block numbers wrap around at this many, which bounds a segment's folders and the blocks that a lookup names.
+_MOST_BLOCKS = 4_096
+
 
 class _Segment(NamedTuple):
     """A folder that holds the upserts numbered `first` to `last`, one row per key."""
@@ -41,6 +45,9 @@ class UpsertTable:
     Of the rows with one key, the first by `precedence` counts, and among equals the one written last. With a
     precedence that comes from the data, the content does not depend on the order of the upserts.
 
+    A table that is `filed_by` blocks, such as days, keeps a folder per block in each segment, and a lookup reads
+    only the blocks that it names. Its cost then does not grow with the table's history.
+
     Folded segments stay on disk for readers that still use them. They are listed in ``_retired``.
     """
 
@@ -53,12 +60,32 @@ class UpsertTable:
         precedence: Sequence[Column | str] = (),
     ):
         self._spark = spark
-        self._root = Location(spark, path)
-        self._live = self._root / "_live"
+        self._location = Location(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, _upsert_no bigint, _removed boolean"
         self._key = key
         self._precedence = precedence
+        self._blocks: Column | None = None
+
+    def filed_by(self, blocks: Column) -> UpsertTable:
+        """This table, storing each row that it writes under every number in the array `blocks`.
+
+        A row's blocks must include those of the rows that it replaces.
+        """
+        filed = copy.copy(self)
+        filed._blocks = blocks
+        return filed
+
+    def claim(self, owner: str) -> None:
+        """Note the streaming query that keeps this table. Any other is refused, as it would add everything again."""
+        owners = self._root / "_owner"
+        if any(name != owner for name in owners.names()):
+            raise RuntimeError(f"{self._location.path} belongs to another checkpoint; reset its consumer to rebuild it")
+        (owners / owner).make_folder()
+
+    def reset(self) -> None:
+        """Make the table empty and free for a new owner. Its old files stay on disk."""
+        self._location.start_anew()
 
     def is_new(self) -> bool:
         """Whether nothing has been upserted yet."""
@@ -84,25 +111,48 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not show. Filters on key columns reach the files."""
-        segments = self._segments()
-        return self._current(self._versions(segments), segments)
+        folders = self._folders(self._segments())
+        return self._current(self._versions(folders), folders)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `wanted`, which holds distinct values of some key columns."""
-        segments = self._segments()
-        versions = spread_join(self._versions(segments), wanted, wanted.columns, "left_semi")
-        return self._current(versions, segments)
+    def in_blocks(self, blocks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows filed under a number in the one array column of `blocks`, and maybe others.
 
-    def _current(self, versions: DataFrame, segments: list[_Segment]) -> DataFrame:
-        winners = self._winners(versions) if len(segments) > 1 else versions
+        With `wanted`, which holds distinct values of some key columns, only the rows that agree with one of them.
+        """
+        numbers = blocks.select(F.explode(blocks.columns[0]).alias("block"))
+        (names,) = numbers.agg(F.collect_set(F.format_string("block=%d", F.pmod("block", F.lit(_MOST_BLOCKS))))).first()
+        folders = self._folders(self._segments(), set(names))
+        versions = self._versions(folders)
+        if wanted is not None:
+            versions = spread_join(versions, wanted, wanted.columns, "left_semi")
+        return self._current(versions, folders)
+
+    @property
+    def _root(self) -> Location:
+        return self._location.current()
+
+    @property
+    def _live(self) -> Location:
+        return self._root / "_live"
+
+    def _current(self, versions: DataFrame, folders: list[str]) -> DataFrame:
+        winners = self._winners(versions) if len(folders) > 1 else versions
         return winners.where(~F.col("_removed")).select(*self._schema.names)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self._key, [*self._precedence, F.desc("_upsert_no")])
 
-    def _versions(self, segments: list[_Segment]) -> DataFrame:
-        paths = [f"{self._root.path}/{segment.name}" for segment in segments]
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+    def _versions(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _folders(self, segments: list[_Segment], blocks: set[str] | None = None) -> list[str]:
+        """The folders of the named blocks or of all. A segment that is not filed is one folder and always counts."""
+        root, folders = self._root, []
+        for segment in (root / segment.name for segment in segments):
+            filed = segment.matches("block=*")
+            chosen = [(segment / name).path for name in filed if blocks is None or name in blocks]
+            folders += chosen if filed else [segment.path]
+        return folders
 
     def _segments(self) -> list[_Segment]:
         """The live segments, oldest first, without any that an interrupted fold has already covered."""
@@ -115,14 +165,20 @@ class UpsertTable:
 
     def _add_segment(self, versions: DataFrame, first: int, last: int, label: str) -> None:
         name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex[:8]}-{label}"
-        versions.write.parquet(f"{self._root.path}/{name}")
+        writer = versions.write
+        if self._blocks is not None:
+            wrapped = F.array_distinct(F.transform(self._blocks, lambda block: F.pmod(block, F.lit(_MOST_BLOCKS))))
+            filed = versions.withColumn("block", F.explode(wrapped))
+            writer = filed.hint("rebalance", "block").write.partitionBy("block")
+        writer.parquet(f"{self._root.path}/{name}")
         (self._live / name).write_text()
 
     def _fold(self, segments: list[_Segment]) -> None:
         newest = segments[-_FOLD_WIDTH:]
         if len(newest) < _FOLD_WIDTH or len({segment.last - segment.first for segment in newest}) > 1:
             return
-        self._add_segment(self._winners(self._versions(newest)), newest[0].first, newest[-1].last, "folded")
+        winners = self._winners(self._versions(self._folders(newest)))
+        self._add_segment(winners, newest[0].first, newest[-1].last, "folded")
         for segment in newest:
             (self._live / segment.name).move_to(self._root / f"_retired/{segment.name}")
         self._fold(self._segments())

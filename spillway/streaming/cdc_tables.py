@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spillway.functions.columns import members
+from spillway.functions.columns import floor_div, members
+from spillway.functions.times import period_no
 from spillway.operators.cdc import counts, envelopes, state
 from spillway.operators.skew import first_per_key
 from spillway.schemas import DEVICE, POSITION, ROW_KEY, ROW_VALUES
 from spillway.scratch import materialized
+from spillway.sources.outputs import AppendFolder
 from spillway.sources.upsert_table import UpsertTable
 from spillway.streaming.runs import MicroBatch, StreamRun
 
+# Applied changes are filed in blocks of this much of the database's log, 64 GiB.
+LSN_BLOCK = 2**36
+
 _CHANGE_KEY = (*ROW_KEY, "lsn")
 
 
@@ -37,8 +44,12 @@ def summary_table(spark: SparkSession, path: str) -> UpsertTable:
 
 
 def row_count_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The current number of rows per device. Groups that fall to zero stay, so that readers see them fall."""
-    return UpsertTable(spark, path, "device_type string, device_os string, row_count bigint", DEVICE)
+    """The current number of rows per device, and how many rows and changes are `contributions` to it.
+
+    Groups that fall to zero stay, so that readers see them fall.
+    """
+    schema = "device_type string, device_os string, row_count bigint, contributions bigint"
+    return UpsertTable(spark, path, schema, DEVICE)
 
 
 def applied_change_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -53,7 +64,9 @@ def applied_change_table(spark: SparkSession, path: str) -> UpsertTable:
 def keep_mirror(baseline: DataFrame, log: DataFrame, mirror: UpsertTable, run: StreamRun) -> StreamingQuery:
     """Load the baseline into `mirror` once, then upsert each micro-batch's newest change per row."""
     _load_baseline(baseline, mirror)
-    return run.each_batch(_mirror_rows(log), lambda batch: mirror.upsert(_newest(batch.rows), batch.label))
+    return run.each_batch(
+        _mirror_rows(log), lambda batch: mirror.upsert(_newest(batch.rows), batch.label), keeps=[mirror]
+    )
 
 
 def keep_visit_summaries(
@@ -61,19 +74,29 @@ def keep_visit_summaries(
 ) -> StreamingQuery:
     """Keep `mirror` current and summarize again, from it, the visits that each micro-batch touches.
 
-    A summary alone could not be corrected when its first or last page is deleted.
+    A summary alone could not be corrected when its first or last page is deleted. Visit ids are random, so the
+    mirror is filed by the day of the visit instead. The stream's state knows each visit's days, and only these
+    are read.
     """
+    spark, day = log.sparkSession, period_no("visit_time", timedelta(days=1)).alias("day")
+    mirror = mirror.filed_by(F.array(day))
     _load_baseline(baseline, mirror)
-    if summaries.is_new():
-        summaries.upsert(state.visit_summaries(mirror.read()), "baseline", remove=F.col("page_views") == 0)
+    dumped = AppendFolder(spark, run.state_path(spark, "baseline_visits"))
+    if not dumped.root.names():
+        dumped.append(baseline.select("visit_id", day), "baseline")
 
     def refresh(batch: MicroBatch) -> None:
-        with materialized(_newest(batch.rows)) as changed:
-            mirror.upsert(changed, batch.label)
-            touched = state.visit_summaries(mirror.matching(changed.select("visit_id").distinct()))
+        with materialized(batch.rows) as rows:
+            mirror.upsert(_newest(rows.where(F.isnull("days"))), batch.label)
+            visits = rows.where(F.isnotnull("days"))
+            touched = state.visit_summaries(mirror.in_blocks(visits.select("days"), visits.select("visit_id")))
             summaries.upsert(touched, batch.label, remove=F.col("page_views") == 0)
 
-    return run.each_batch(_mirror_rows(log), refresh)
+    changes = _mirror_rows(log)
+    visit_days = changes.select("visit_id", day).union(dumped.stream("visit_id string, day bigint"))
+    known_days = visit_days.groupBy("visit_id").agg(F.collect_set("day").alias("days"))
+    both = changes.unionByName(known_days, allowMissingColumns=True)
+    return run.each_batch(both, refresh, "update", large_state=True, keeps=[mirror, summaries])
 
 
 def _load_baseline(baseline: DataFrame, mirror: UpsertTable) -> None:
@@ -98,41 +121,50 @@ def _newest(mirror_rows: DataFrame) -> DataFrame:
 
 
 def keep_row_counts(
-    baseline: DataFrame, log: DataFrame, row_counts: UpsertTable, applied: UpsertTable, run: StreamRun
+    baseline: DataFrame,
+    log: DataFrame,
+    row_counts: UpsertTable,
+    applied: UpsertTable,
+    run: StreamRun,
+    lsn_block: int = LSN_BLOCK,
 ) -> StreamingQuery:
     """Start from the baseline's counts, then take away old images and add new ones.
 
     Adding is not idempotent, so `applied` remembers each change. A redelivery is skipped, unless it turns out
-    to be the original because it has a lower position: then it replaces what the other record added. Each
-    micro-batch reads only its own lsn range of that table.
+    to be the original because it has a lower position: then it replaces what the other record added. A
+    micro-batch reads only the blocks of `lsn_block` that its own records lie in; keep that size between runs.
     """
+    block = F.array(floor_div(F.col("lsn"), lsn_block)).alias("block")
+    applied = applied.filed_by(block)
     if row_counts.is_new():
-        row_counts.upsert(counts.row_counts(baseline), "baseline")
+        row_counts.upsert(counts.row_counts(baseline).withColumn("contributions", F.col("row_count")), "baseline")
 
     def apply(batch: MicroBatch) -> None:
         with materialized(envelopes.without_redeliveries(batch.rows)) as arrived:
-            lowest, highest = arrived.agg(F.min("lsn"), F.max("lsn")).first()
-            known = applied.read().where(F.col("lsn").between(lowest, highest))
+            deltas = _net_deltas(arrived, applied.in_blocks(arrived.select(block)))
             # The counts go first: if the job dies in between, the repeat skips them by their label.
-            row_counts.upsert(_changed_totals(row_counts.read(), _net_deltas(arrived, known)), batch.label)
+            row_counts.upsert(_changed_totals(row_counts.read(), deltas), batch.label, F.col("contributions") == 0)
             applied.upsert(arrived, batch.label)
 
     records = envelopes.change_records(envelopes.decode(log))
-    return run.each_batch(records.select(*_CHANGE_KEY, *POSITION, counts.change_deltas().alias("deltas")), apply)
+    changes = records.select(*_CHANGE_KEY, *POSITION, counts.change_deltas().alias("deltas"))
+    return run.each_batch(changes, apply, keeps=[row_counts, applied])
 
 
 def _net_deltas(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    undo = F.transform("deltas", lambda delta: delta.withField("row_count", -delta["row_count"]))
-    earlier = known.select(*_CHANGE_KEY, F.struct(*POSITION).alias("known_position"), undo.alias("undo"))
+    def signed(sign: int) -> Column:
+        def entry(delta: Column) -> Column:
+            return delta.withField("row_count", sign * delta["row_count"]).withField("contributions", F.lit(sign))
+
+        return F.transform("deltas", entry)
+
+    earlier = known.select(*_CHANGE_KEY, F.struct(*POSITION).alias("known_position"), signed(-1).alias("undo"))
     is_original = F.col("known_position").isNull() | (F.struct(*POSITION) < F.col("known_position"))
     originals = arrived.join(earlier, list(_CHANGE_KEY), "left").where(is_original)
-    return originals.select(F.inline(F.concat("deltas", F.coalesce("undo", F.array()))))
+    return originals.select(F.inline(F.concat(signed(1), F.coalesce("undo", F.array()))))
 
 
 def _changed_totals(totals: DataFrame, deltas: DataFrame) -> DataFrame:
-    tagged = deltas.withColumn("is_delta", F.lit(True)).unionByName(totals.withColumn("is_delta", F.lit(False)))
-    summed = tagged.groupBy(*DEVICE).agg(
-        F.sum("row_count").alias("row_count"),
-        F.max(F.when(~F.col("is_delta"), F.col("row_count"))).alias("previous"),
-    )
-    return summed.where(~F.col("row_count").eqNullSafe(F.col("previous")))
+    tagged = deltas.withColumn("touched", F.lit(True)).unionByName(totals.withColumn("touched", F.lit(False)))
+    sums = (F.sum(name).alias(name) for name in ("row_count", "contributions"))
+    return tagged.groupBy(*DEVICE).agg(*sums, F.bool_or("touched").alias("touched")).where("touched")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spillway.functions.times import micros, micros_between, shifted
+from spillway.functions.times import micros_between, periods_between, shifted
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.reports import error_rates
 from spillway.operators.ingest.settlement import ACK_WAIT, MESSAGE_KEY, is_timely
 from spillway.operators.skew import first_per_key, spread_join, unbounded
-from spillway.schemas import SENDER
-from spillway.sources.outputs import AppendFolder
+from spillway.schemas import SENDER, TABLE_SCHEMAS
+from spillway.scratch import materialized
 from spillway.sources.upsert_table import UpsertTable
 from spillway.streaming.dedupe import drop_copies
 from spillway.streaming.runs import MicroBatch, StreamRun
 
+_JOURNAL_BLOCK = timedelta(hours=1)
+
 
 def error_rate_table(spark: SparkSession, path: str) -> UpsertTable:
     """Reports, errors and their ratio per topic and window."""
@@ -32,7 +38,9 @@ def keep_error_rates(
 ) -> StreamingQuery:
     """Upsert the sliding windows that each micro-batch changes. A late report corrects its own windows."""
     rates = error_rates(drop_copies(reports, forget_after=run.forget_after), length, slide)
-    return run.each_batch(rates, lambda batch: table.upsert(batch.rows, batch.label), "update", large_state=True)
+    return run.each_batch(
+        rates, lambda batch: table.upsert(batch.rows, batch.label), "update", large_state=True, keeps=[table]
+    )
 
 
 def unacknowledged_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -44,58 +52,69 @@ def unacknowledged_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, MESSAGE_KEY)
 
 
+def journal_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Every distinct request and report that a job has read, with the micro-batch that first read it.
+
+    A join of the two streams would either discard late rows at a watermark or hold both for ever in the
+    executors' state. The journal is filed by the hour of `happened_at`, and `recall` reads only a few hours.
+    """
+    schema = (
+        f"{TABLE_SCHEMAS['ingest_requests']}, message_id string, reported_at timestamp, error_text string, "
+        "happened_at timestamp, batch_no bigint"
+    )
+    table = UpsertTable(spark, path, schema, [*MESSAGE_KEY, "reported_at", "error_text"], precedence=["batch_no"])
+    return table.filed_by(periods_between("happened_at", "happened_at", _JOURNAL_BLOCK))
+
+
+def requests_and_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Both streams as one, for `recall`."""
+    answers = reports.where(F.isnotnull("message_id")).select(*MESSAGE_KEY, "reported_at", "error_text")
+    both = requests.unionByName(answers, allowMissingColumns=True)
+    return both.withColumn("happened_at", F.coalesce("received_at", "reported_at"))
+
+
+@contextmanager
+def recall(batch: MicroBatch, journal: UpsertTable) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Add a micro-batch to `journal`, and give the requests that it bears on with all their timely reports.
+
+    A request `is_new` in the one micro-batch that first read it, also when that is repeated.
+    """
+    with materialized(batch.rows.distinct().withColumn("batch_no", F.lit(batch.number))) as arrived:
+        journal.upsert(arrived, batch.label)
+        hours = arrived.select(periods_between("happened_at", "happened_at", _JOURNAL_BLOCK, ACK_WAIT).alias("hours"))
+        with materialized(journal.in_blocks(hours, arrived.select("request_id").distinct())) as related:
+            is_new = (F.col("batch_no") == batch.number).alias("is_new")
+            requests = related.where(F.isnotnull("received_at")).select(*batches.RAW_COLUMNS, is_new)
+            # Only within the wait of an arrival are all of a request's timely reports sure to have been read.
+            moments = arrived.select("request_id", "happened_at").distinct()
+            received = requests.select("request_id", "received_at")
+            near = spread_join(moments, received, ["request_id"], sample_from=arrived)
+            touched = near.where(is_timely(micros_between("received_at", "happened_at"))).select("request_id")
+            reports = related.where(F.isnotnull("reported_at")).select(*MESSAGE_KEY, "reported_at", "error_text")
+            yield requests.join(touched.distinct(), "request_id", "left_semi"), reports
+
+
 def keep_unacknowledged(
-    requests: DataFrame, reports: DataFrame, table: UpsertTable, journal: AppendFolder, run: StreamRun
+    requests: DataFrame, reports: DataFrame, table: UpsertTable, journal: UpsertTable, run: StreamRun
 ) -> StreamingQuery:
     """Match two streams, whichever side of a pair is read first and however late the other is.
 
-    A join of the streams would either discard late rows at a watermark or hold both for ever in the executors'
-    state. Instead sent ids and reports go to a Parquet `journal`, and each micro-batch settles the ids that it
-    touches from the part of the journal around its own times. An id leaves `table` when its ack is read.
+    Each micro-batch settles the requests that it touches from the `journal`. An id leaves `table` when its ack
+    is read.
     """
 
     def settle(batch: MicroBatch) -> None:
-        entries = _journal_entries(batch.rows.distinct())
-        history = journal.read(entries.schema)
-        journal.append(entries, batch.label)
-        arrived = journal.read(entries.schema, batch.label)
-        recalled = _related_entries(history, arrived).withColumn("recalled", F.lit(True))
-        verdicts = _verdicts(arrived.withColumn("recalled", F.lit(False)).unionByName(recalled))
-        table.upsert(verdicts.where(~F.col("acked") | F.col("recalled")), batch.label, remove=F.col("acked"))
-
-    answers = reports.select(*MESSAGE_KEY, "reported_at", "error_text")
-    return run.each_batch(requests.unionByName(answers, allowMissingColumns=True), settle)
-
-
-def _journal_entries(arrivals: DataFrame) -> DataFrame:
-    """From requests mixed with reports: each report, and each sent id with its last copy's payload."""
-    sent = F.explode_outer(F.when(batches.has_status("attempted"), batches.last_copies()))
-    entries = batches.unpack(arrivals).withColumn("sent", sent).select(
-        "request_id",
-        F.coalesce("sent.message_id", "message_id").alias("message_id"),
-        F.unix_micros(F.coalesce("received_at", "reported_at")).alias("time_us"),
-        *SENDER,
-        "sent.payload",
-        "received_at",
-        "reported_at",
-        "error_text",
-    )
-    return entries.where(F.col("message_id").isNotNull())
-
+        with recall(batch, journal) as (touched, their_reports):
+            verdicts = _verdicts(touched, their_reports)
+            table.upsert(verdicts.where(~(F.col("acked") & F.col("is_new"))), batch.label, remove=F.col("acked"))
 
-def _related_entries(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earlier entries that can bear on an id in `arrived`. A sent id comes with all its timely reports."""
-    first, last = (F.lit(time).cast("bigint") for time in arrived.agg(F.min("time_us"), F.max("time_us")).first())
-    time, wait = F.col("time_us"), micros(ACK_WAIT)
-    nearby = history.where(time.between(first - wait, last + wait))
-    nearby = nearby.where(F.col("received_at").isNull() | (time <= last))
-    return spread_join(nearby, arrived.select(*MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi").distinct()
+    return run.each_batch(requests_and_reports(requests, reports), settle, keeps=[table, journal])
 
 
-def _verdicts(entries: DataFrame) -> DataFrame:
+def _verdicts(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per sent id: an ack outranks an error, and the earliest error outranks silence."""
-    sent = entries.where(F.col("received_at").isNotNull()).drop("reported_at", "error_text")
-    reports = entries.where(F.col("reported_at").isNotNull()).select(*MESSAGE_KEY, "reported_at", "error_text")
+    attempted = batches.unpack(requests).where(batches.has_status("attempted"))
+    sent = attempted.select("request_id", *SENDER, "received_at", "is_new", F.inline(batches.last_copies()))
     answered = spread_join(reports, unbounded(sent), MESSAGE_KEY)
     answered = answered.where(is_timely(micros_between("received_at", "reported_at")))
 
@@ -108,5 +127,5 @@ def _verdicts(entries: DataFrame) -> DataFrame:
             "payload": F.when(~acked, F.col("payload")),
         }
     )
-    strongest_first = F.desc("acked"), F.asc_nulls_last("reported_at"), F.asc("error_text"), F.desc("recalled")
+    strongest_first = F.desc("acked"), F.asc_nulls_last("reported_at"), F.asc("error_text")
     return first_per_key(candidates, MESSAGE_KEY, strongest_first)

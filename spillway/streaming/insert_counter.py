@@ -52,7 +52,7 @@ def count_inserts(log: DataFrame, run: StreamRun, table: UpsertTable | None = No
     def emit(batch: MicroBatch) -> None:
         table.upsert(batch.rows.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch.label)
 
-    return run.each_batch(counts, emit, "update")
+    return run.each_batch(counts, emit, "update", keeps=[table])
 
 
 def watch(counter: StreamingQuery, waiting: int | None = None) -> Iterator[Progress]:

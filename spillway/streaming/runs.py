@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from spillway.sources.locations import Location
+from spillway.sources.upsert_table import UpsertTable
 
 _STREAMING = "spark.sql.streaming"
 
@@ -53,7 +54,17 @@ class StreamRun:
 
     def state_path(self, spark: SparkSession, name: str) -> str:
         """A folder within the checkpoint for state that a job keeps itself."""
-        return (Location(spark, self.checkpoint) / name).path
+        return (Location(spark, self.checkpoint).current() / name).path
+
+    def reset(self, spark: SparkSession, *tables: UpsertTable) -> None:
+        """Let the next run of a stopped job start from the earliest record and build its `tables` again.
+
+        All locations stay the same, and nothing is deleted. The checkpoint is given up first, so that after an
+        interruption the job refuses the tables that were not reset.
+        """
+        Location(spark, self.checkpoint).start_anew()
+        for table in tables:
+            table.reset()
 
     def start(
         self,
@@ -64,7 +75,8 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start `stream` in the given output `mode`; `sink` completes its writer."""
         spark = stream.sparkSession
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        checkpoint = Location(spark, self.checkpoint).current()
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path)
         if self.until_stopped:
             writer = writer.trigger(processingTime=self.interval)
         else:
@@ -83,13 +95,19 @@ class StreamRun:
         handle: Callable[[MicroBatch], None],
         mode: str = "append",
         large_state: bool = False,
+        keeps: Sequence[UpsertTable] = (),
     ) -> StreamingQuery:
-        """Start `stream` and call `handle` for every micro-batch; after a failure, again for the last one."""
+        """Start `stream` and call `handle` for every micro-batch; after a failure, again for the last one.
+
+        The query fails before it writes anything if a table that it `keeps` was built under another checkpoint.
+        """
 
         def call(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if not query_id:
                 raise RuntimeError("Cannot tell which query this micro-batch is of; keep PYSPARK_PIN_THREAD on.")
+            for table in keeps:
+                table.claim(query_id)
             handle(MicroBatch(rows, number, f"{query_id}-{number}"))
 
         return self.start(stream, lambda writer: writer.foreachBatch(call), mode, large_state)

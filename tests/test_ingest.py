@@ -107,13 +107,14 @@ def test_a_stream_fails_over_to_the_store_and_comes_back(spark, space, tmp_path)
 
 def test_reports_settle_a_message_whenever_they_are_read(spark, space, tmp_path):
     table = deliveries.unacknowledged_table(spark, space.path("table"))
+    journal = deliveries.journal_table(spark, space.path("journal"))
 
     def arrive(number: int, **tables: list[dict]) -> list[tuple]:
         streams = []
         for name in ("ingest_requests", "delivery_reports"):
             write_table(tmp_path / name / f"{number}.parquet", name, tables.get(name, []))
             streams.append(stream_parquet(spark, str(tmp_path / name), TABLE_SCHEMAS[name]))
-        deliveries.keep_unacknowledged(*streams, table, space.folder("journal"), space.run()).awaitTermination()
+        deliveries.keep_unacknowledged(*streams, table, journal, space.run()).awaitTermination()
         return rows_of(table.read(), "message_id", "reason")
 
     posted = [request(1, [click("early"), click("late")], received_at=at(0))]

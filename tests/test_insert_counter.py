@@ -85,7 +85,7 @@ def test_signed_counts_show_groups_that_fall_to_zero(spark, log, capture, tmp_pa
     for label, records in (("inserts", INSERTS), ("others", UPDATES + DELETES + TOMBSTONES)):
         capture(records, label)
         cdc_tables.keep_row_counts(baseline, log.stream(), counts, applied, run).awaitTermination()
-    assert rows_of(counts.read()) == [
+    assert rows_of(counts.read().drop("contributions")) == [
         ("pc", "iOS 11", 0),
         ("smartphone", "Android 9.0", 3),
         ("smartphone", "iOS 11", 0),

@@ -76,7 +76,7 @@ def test_insert_counts(spark, run_in_parts, messy_dir, out):
 def test_row_counts(spark, run_in_parts, baseline, messy_dir, out):
     tables = cdc_tables.row_count_table(spark, f"{out}/counts"), cdc_tables.applied_change_table(spark, out)
     run_in_parts(lambda log, run: cdc_tables.keep_row_counts(baseline, log, *tables, run), "visit_change_log")
-    assert_same(tables[0].read(), stated_result(messy_dir, "cdc_current_counts_delta"))
+    assert_same(tables[0].read().drop("contributions"), stated_result(messy_dir, "cdc_current_counts_delta"))
 
 
 def test_mirror(spark, run_in_parts, baseline, messy_dir, out):
@@ -125,7 +125,8 @@ def test_error_rates(spark, run_in_parts, messy_dir, out, forget_after):
 
 
 def test_unacknowledged_messages(spark, run_in_parts, messy_dir, out):
-    table, journal = deliveries.unacknowledged_table(spark, f"{out}/table"), AppendFolder(spark, f"{out}/journal")
+    table = deliveries.unacknowledged_table(spark, f"{out}/table")
+    journal = deliveries.journal_table(spark, f"{out}/journal")
     run_in_parts(
         lambda requests, reports, run: deliveries.keep_unacknowledged(requests, reports, table, journal, run),
         "ingest_requests",
