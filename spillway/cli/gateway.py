@@ -10,7 +10,7 @@ from spillway.jobs import store_upkeep
 from spillway.jobs.failure_model import train_and_evaluate
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.outputs import new_label
-from spillway.streaming import deliveries, failover
+from spillway.streaming import answers, deliveries, failover
 from spillway.streaming.replay import replay as replay_lines
 from spillway.streaming.runs import StreamRun
 
@@ -42,6 +42,20 @@ def ingest_stream(job: Job) -> None:
     failover.ingest_stream(job.stream("requests"), *sinks, job.run()).awaitTermination()
 
 
+@command("requests", "reports", *TO_LOG, "store", "output", *STREAM)
+def ingest_and_answer(job: Job) -> None:
+    """Ingest requests as they arrive, settle them against arriving reports, and keep their answers and totals."""
+    sinks = job.gateway_log(), job.store(), job.quarantine(), job.folder("totals")
+    out = answers.GatewayOutputs(*sinks, job.kept("current_answers"), job.kept("gateway_journal"))
+    answers.ingest_and_answer(job.stream("requests"), job.stream("reports"), out, job.run()).awaitTermination()
+
+
+@command("requests", *TO_LOG, "label")
+def send(job: Job) -> None:
+    """Send the messages of a request log with their origin, without settling them."""
+    jobs.send_with_origin(job.read("requests"), job.gateway_log(), job.options.label)
+
+
 @command("requests", "reports", *TO_LOG, "store", "output", "checkpoint", "files_per_batch", "writers", "label")
 def ingest_and_replay(job: Job) -> None:
     """Write acknowledged clicks to the log and undeliverable ones to the store, then replay the store."""

@@ -19,7 +19,7 @@ from spillway.sources.keyed_log import GATEWAY_PRODUCER_OPTIONS, KAFKA_SCHEME, K
 from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable
 from spillway.sources.tables import read_table, stream_table
 from spillway.sources.upsert_table import UpsertTable
-from spillway.streaming import cdc_tables, click_tables, deliveries, insert_counter
+from spillway.streaming import answers, cdc_tables, click_tables, deliveries, insert_counter
 from spillway.streaming.runs import StreamRun
 
 # The options that name an input table.
@@ -43,6 +43,8 @@ _KEPT_TABLES = {
     "error_rates": deliveries.error_rate_table,
     "unacknowledged": deliveries.unacknowledged_table,
     "journal": deliveries.journal_table,
+    "current_answers": answers.answer_table,
+    "gateway_journal": deliveries.journal_table,
 }
 
 # The commands that only keep tables, and can therefore be reset and run again from the earliest record.

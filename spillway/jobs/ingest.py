@@ -12,13 +12,14 @@ from spillway.operators.clicks.records import read_clicks
 from spillway.operators.ingest import batches, outcomes, retries, settlement
 from spillway.operators.ingest.batches import has_status
 from spillway.operators.ingest.settlement import has_outcome
+from spillway.operators.ordered import count_before, scan
 from spillway.operators.replay import lines
 from spillway.operators.replay.ordering import WRITERS
 from spillway.operators.skew import unbounded
 from spillway.schemas import CLICK_KEY, POSITION, SENDER
 from spillway.scratch import materialize, materialized
 from spillway.sources.fallback_store import FILES_PER_BATCH, FallbackStore
-from spillway.sources.keyed_log import KeyedLog, header, headers
+from spillway.sources.keyed_log import KeyedLog, header
 from spillway.sources.outputs import AppendFolder, Quarantine, SnapshotTable, new_label, write_together
 from spillway.streaming.replay import replay
 from spillway.streaming.runs import StreamRun
@@ -90,7 +91,8 @@ def store_undeliverable(settled: DataFrame, store: FallbackStore, label: str | N
 
 
 def _records(requests: DataFrame, payloads: str = "payloads") -> DataFrame:
-    return batches.as_records(requests.select(*SENDER, F.explode(payloads).alias("payload")))
+    messages = requests.select(*batches.REQUEST_COLUMNS, F.posexplode(payloads).alias("pos", "payload"))
+    return batches.as_records(messages, batches.origin())
 
 
 def ingest_and_replay(
@@ -108,7 +110,8 @@ def ingest_and_replay(
     label = label or new_label()
     stored = has_outcome("stored")
     payloads = F.when(stored, F.col("messages.payload")).otherwise(settlement.acked_payloads()).alias("payloads")
-    with materialized(settlement.settle(requests, reports).select(*SENDER, "outcome", payloads)) as settled:
+    to_write = settlement.settle(requests, reports).select(*batches.REQUEST_COLUMNS, "outcome", payloads)
+    with materialized(to_write) as settled:
         write_together(
             requests.sparkSession,
             lambda: log.send(_records(settled.where(~stored)), label),
@@ -124,6 +127,29 @@ def arrival_routes(log_records: DataFrame) -> DataFrame:
     return clicks.agg(F.count_if(~replayed).alias("direct_count"), F.count_if(replayed).alias("replayed_count"))
 
 
+def send_with_origin(requests: DataFrame, log: KeyedLog, label: str | None = None) -> None:
+    """Send every message of the attempted requests, in any order, with the headers of `batches.origin`."""
+    attempted = batches.read_batches(requests).where(has_status("attempted"))
+    log.send(_records(attempted, "messages.payload"), label or new_label())
+
+
+def arrival_order(log_records: DataFrame) -> DataFrame:
+    """A log's directly sent records, with `key_seq` from 1 in the order in which each key's reached the gateway."""
+    sent = read_clicks(log_records.where(header("request_id").isNotNull())).select(
+        header("request_id", "bigint"),
+        header("pos", "int"),
+        "topic",
+        F.col("event_key").alias("msg_key"),
+        F.timestamp_micros(header("received_at", "bigint")).alias("received_at"),
+        "message_id",
+        F.col("msg_value").cast("string"),
+    )
+    key, order = ["topic", "msg_key"], ["received_at", "request_id", "pos"]
+    numbered = scan(materialize(sent), key, order, earlier=count_before())
+    key_seq = (F.col("earlier") + 1).alias("key_seq")
+    return numbered.select("request_id", "pos", *key, "received_at", key_seq, "message_id", "msg_value")
+
+
 def publish(requests: DataFrame, log: KeyedLog, label: str | None = None) -> DataFrame:
     """Send the messages of all attempted requests, and return where each one landed.
 
@@ -132,9 +158,7 @@ def publish(requests: DataFrame, log: KeyedLog, label: str | None = None) -> Dat
     """
     label = label or new_label()
     attempted = batches.read_batches(requests).where(has_status("attempted"))
-    origin = headers(
-        run_label=F.lit(label), request_id=F.col("request_id"), pos=F.col("pos"), message_id=F.col("message_id")
-    )
+    origin = batches.origin(run_label=F.lit(label), message_id=F.col("message_id"))
     records = materialize(batches.as_records(batches.explode_messages(attempted), origin))
     recent = log.send_and_read_back(records, label).where(header("run_label") == label)
     landed = materialize(_positions(recent))

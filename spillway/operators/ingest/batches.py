@@ -20,6 +20,7 @@ from spillway.functions.columns import bind, with_once
 from spillway.functions.payloads import read_batch
 from spillway.operators.skew import first_per_key
 from spillway.schemas import SENDER
+from spillway.sources.keyed_log import headers
 
 # The endpoint that has a fallback store behind it.
 FALLBACK_ENDPOINT = "fallback"
@@ -147,3 +148,9 @@ def rejections(rows: DataFrame) -> DataFrame:
 def as_records(messages: DataFrame, *extra: Column) -> DataFrame:
     """Messages as the `topic`, `key` and `value` that a log or the store takes."""
     return messages.select("topic", F.col("event_key").alias("key"), F.col("payload").alias("value"), *extra)
+
+
+def origin(**more: Column) -> Column:
+    """Headers from which a consumer can restore the order in which a key's messages reached the gateway."""
+    place = {name: F.col(name) for name in ("request_id", "pos")}
+    return headers(received_at=F.unix_micros("received_at"), **place, **more)

@@ -11,7 +11,7 @@ from spillway.operators.replay.ordering import WRITERS
 from spillway.plans.workspace import Workspace
 from spillway.schemas import SENDER
 from spillway.sources.fallback_store import FILES_PER_BATCH
-from spillway.streaming import failover
+from spillway.streaming import answers, deliveries, failover
 
 _ANSWER = ("request_id", *SENDER, "outcome", "success", "total_count")
 _CLICK = ("message_id", "time_ms", "link")
@@ -88,3 +88,21 @@ def ingest_failover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = space.log(), space.store(), space.quarantine(), receipts
     failover.ingest_stream(space.stream("ingest_requests"), *sinks, space.run()).awaitTermination()
     return receipts.read(failover.RECEIPT_SCHEMA)
+
+
+def ingest_answers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gateway over the streams of requests and reports, and give the answer to every request."""
+    space = Workspace(spark, data_dir)
+    table = answers.answer_table(spark, space.path("answers"))
+    journal = deliveries.journal_table(spark, space.path("journal"))
+    out = answers.GatewayOutputs(space.log(), space.store(), space.quarantine(), space.folder("totals"), table, journal)
+    streams = space.stream("ingest_requests"), space.stream("delivery_reports")
+    answers.ingest_and_answer(*streams, out, space.run()).awaitTermination()
+    return table.read().drop("failed")
+
+
+def ingest_ordered_send(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the attempted requests' messages, and restore each key's order of arrival from the log alone."""
+    space = Workspace(spark, data_dir)
+    jobs.send_with_origin(space.read("ingest_requests"), space.log())
+    return jobs.arrival_order(space.log().read())

@@ -44,11 +44,11 @@ def ingest_stream(
     def route(batch: MicroBatch) -> None:
         with materialized(batch.rows) as arrived:
             messages = batches.explode_messages(arrived.where(~has_status("rejected")))
-            attempted = batches.as_records(messages.where(has_status("attempted")))
+            attempted = batches.as_records(messages.where(has_status("attempted")), batches.origin())
             bypassed = batches.as_records(messages.where(has_status("bypassed")))
             sent_to, *_ = write_together(
                 arrived.sparkSession,
-                lambda: _send_or_divert(attempted, log, store, batch.label),
+                lambda: send_or_divert(attempted, log, store, batch.label),
                 lambda: store.append(bypassed, batch.label),
                 lambda: quarantine.append(batches.rejections(arrived), batch.label),
             )
@@ -60,7 +60,7 @@ def ingest_stream(
     return run.each_batch(unpacked.withColumn("rejection", batches.rejection()).drop("body"), route, large_state=True)
 
 
-def _send_or_divert(records: DataFrame, log: KeyedLog, store: FallbackStore, label: str) -> str:
+def send_or_divert(records: DataFrame, log: KeyedLog, store: FallbackStore, label: str) -> str:
     """Write `records` to the log if it takes them, otherwise to the store, and say which it was."""
     diverted = f"{label}-diverted"
     # A micro-batch that was diverted before a crash stays diverted, or its replay would double it.

@@ -12,13 +12,15 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spillway.jobs.ingest import arrival_order
+from spillway.operators.replay import lines
 from spillway.sources.fallback_store import FallbackStore
 from spillway.sources.keyed_log import FileLog
 from spillway.sources.outputs import AppendFolder, Quarantine
 from spillway.sources.tables import stream_table
-from spillway.streaming import cdc_tables, click_tables, deliveries, failover, insert_counter
+from spillway.streaming import answers, cdc_tables, click_tables, deliveries, failover, insert_counter
 from spillway.streaming.runs import StreamRun
-from tests.builders import frame, write_table
+from tests.builders import frame, rows_of, write_table
 from tests.compare import assert_same, select, stated_result
 from tests.faults import forget_last_commit, watched_writes
 
@@ -149,8 +151,38 @@ def test_ingest(spark, run_in_parts, messy_dir, out):
     assert_same(receipts.read(failover.RECEIPT_SCHEMA), expected)
     destinations = expected["destination"].to_pylist()
     assert log.read().count() == destinations.count("log")
+    assert_same(arrival_order(log.read()), stated_result(messy_dir, "ingest_ordered_send"))
     assert store.read_lines().count() == destinations.count("store")
     assert_same(
         quarantine.read("request_id bigint, body string"),
         select(messy_dir, "SELECT request_id, body FROM statuses WHERE status = 'rejected'"),
     )
+
+
+def test_answers(spark, run_in_parts, messy_dir, out):
+    sinks = answers.GatewayOutputs(
+        FileLog(spark, f"{out}/log"),
+        FallbackStore(spark, f"{out}/store"),
+        Quarantine(spark, f"{out}/quarantine"),
+        AppendFolder(spark, f"{out}/totals"),
+        answers.answer_table(spark, f"{out}/answers"),
+        deliveries.journal_table(spark, f"{out}/journal"),
+    )
+    run_in_parts(
+        lambda requests, reports, run: answers.ingest_and_answer(requests, reports, sinks, run),
+        "ingest_requests",
+        "delivery_reports",
+    )
+    expected = stated_result(messy_dir, "ingest_answers_stream")
+    assert_same(sinks.answers.read().drop("failed"), expected)
+    assert_same(
+        sinks.answers.read().selectExpr("request_id", "inline(failed)").toDF("request_id", "event_key", "payload"),
+        stated_result(messy_dir, "returned_messages").select(["request_id", "event_key", "payload"]),
+    )
+    assert_same(arrival_order(sinks.log.read()), stated_result(messy_dir, "ingest_ordered_send"))
+    assert sinks.quarantine.read("request_id bigint").count() == expected["outcome"].to_pylist().count("rejected")
+
+    must_be_stored = select(messy_dir, "SELECT message_id FROM stored_messages")["message_id"].to_pylist()
+    assert {(name,) for name in must_be_stored} <= set(rows_of(lines.decode(sinks.store.read_lines()), "message_id"))
+    totals = dict(rows_of(sinks.totals.read("batch_no bigint, submitted_messages bigint")))
+    assert list(totals) == [0, 1, 2] and sum(totals.values()) == sum(expected["total_count"].drop_null().to_pylist())
