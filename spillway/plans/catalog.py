@@ -12,12 +12,13 @@ from spillway.plans.cdc import audits, counts
 from spillway.plans.cdc import tables as cdc_tables
 from spillway.plans.clicks import health
 from spillway.plans.clicks import tables as click_tables
+from spillway.plans.consumers import resets
 from spillway.plans.ingest import deliveries, failures, gateway
 from spillway.plans.replay import backlog
 
 Query = Callable[..., DataFrame]
 
-_MODULES = (gateway, failures, deliveries, backlog, click_tables, health, counts, cdc_tables, audits)
+_MODULES = (gateway, failures, deliveries, backlog, click_tables, health, counts, cdc_tables, audits, resets)
 
 
 def all_queries() -> dict[str, Query]:

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from spillway.plans.catalog import Query, all_queries, duckdb_sql
+from spillway.plans.consumers.resets import consumer_reset_rebuild
 from spillway.schemas import TABLE_SCHEMAS
 from tests.builders import tasks_of, write_tables
 from tests.compare import assert_same, run_sql
@@ -58,4 +59,9 @@ class TestEmptyTables:
 
     @pytest.mark.parametrize("query", ALL)
     def test_gives_no_rows(self, results, query):
-        assert results[query].result().num_rows == 0
+        result = results[query].result()
+        if query is consumer_reset_rebuild:
+            # This query has a row per run, not per input row.
+            assert result.to_pandas().iloc[:, 2:].values.tolist() == [[0, 0, 0]] * 6
+        else:
+            assert result.num_rows == 0
