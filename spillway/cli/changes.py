@@ -1,10 +1,10 @@
-"""Commands that consume a change topic."""
+"""Commands that consume or fill a change topic."""
 
 from __future__ import annotations
 
 import logging
 
-from spillway.cli.options import FROM_LOG, STREAM, Job, command
+from spillway.cli.options import FROM_LOG, STREAM, TO_LOG, Job, command
 from spillway.jobs import cdc_tables as jobs
 from spillway.streaming import cdc_tables as streams
 from spillway.streaming import insert_counter
@@ -77,3 +77,11 @@ def write_net_changes(job: Job) -> None:
 def compact_log(job: Job) -> None:
     """Write the newest record of every key that does not end in a tombstone."""
     jobs.write_compacted_log(job.read_changes(), job.snapshot("compacted"))
+
+
+@command("baseline", "new_dump", *TO_LOG, "topic", "lsn")
+def capture_changes(job: Job) -> None:
+    """Publish the differences between the baseline and a newer dump as change records."""
+    if job.options.topic is None:
+        raise SystemExit("Name the change topic with --topic")
+    jobs.capture_from_dumps(job.read("baseline"), job.read("new_dump"), job.log(), job.options.topic, job.options.lsn)

@@ -28,6 +28,7 @@ _INPUTS = {
     "reports": "delivery_reports",
     "buffered": "buffered_clicks",
     "baseline": "visit_baseline",
+    "new_dump": "visit_baseline",
 }
 
 # The tables that streams keep, by their folder under `--output`.
@@ -85,6 +86,7 @@ _OPTIONS: dict[str, dict] = {
     "parameters": {"help": "the query's parameters as NAME=VALUE", "nargs": "*", "default": ()},
     "table": {"help": "a table that a stream keeps", "choices": _KEPT_TABLES},
     "consumer": {"help": "the command whose checkpoint and tables to reset", "choices": CONSUMERS},
+    "lsn": {"help": "the database's log position at which the new dump was taken", "type": int},
     "lsn_block": {"help": "span of lsns per block; keep it between runs", "type": int, "default": cdc_tables.LSN_BLOCK},
     "to": {"help": "folder to write to instead of the console", "default": None},
     "rows": {"help": "how many rows to show on the console", "type": int, "default": None},

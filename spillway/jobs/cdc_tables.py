@@ -1,13 +1,14 @@
-"""Tables built from the change log in one batch."""
+"""Batch jobs between the change log and tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillway.operators.cdc import audits, envelopes, state, validation
+from spillway.operators.cdc import audits, capture, envelopes, state, validation
 from spillway.schemas import POSITION, ROW_KEY, ROW_VALUES
 from spillway.scratch import materialize
+from spillway.sources.keyed_log import KeyedLog
 from spillway.sources.outputs import SnapshotTable, write_together
 
 _RAW_CONTENT = ("msg_key", "msg_value")
@@ -76,3 +77,9 @@ def write_daily_net_changes(baseline: DataFrame, log: DataFrame, table: Snapshot
 def write_compacted_log(log: DataFrame, table: SnapshotTable) -> DataFrame:
     """Write what compaction keeps, a folder per partition, in offset order within and across its files."""
     return table.replace(audits.compaction_survivors(log).orderBy(*POSITION), partition_by=["log_partition"])
+
+
+def capture_from_dumps(old: DataFrame, new: DataFrame, log: KeyedLog, topic: str, lsn: int) -> None:
+    """Send the changes that turn the `old` dump into the `new` one. Running again with the same `lsn` is harmless."""
+    records = capture.as_log_records(capture.differences(old, new), topic, lsn, F.current_timestamp())
+    log.send(records, f"capture-{topic}-{lsn}")
