@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from spillway.plans.catalog import all_queries
 from spillway.session import build_session
 from tests.builders import tasks_of, write_tables
 from tests.messy import messy_tables
@@ -54,3 +55,15 @@ def messy() -> dict[str, list[dict]]:
 @pytest.fixture(scope="session")
 def messy_dir(messy, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy)
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory) -> Callable[..., list[tuple]]:
+    """Runs a ready-made query over the given rows and gives some columns, named with spaces between, sorted."""
+
+    def run(query: str, columns: str, parameters: dict | None = None, **tables: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path_factory.mktemp("worked"), **tables)
+        result = all_queries()[query](spark, data_dir, **parameters or {}).select(*columns.split())
+        return sorted(zip(*result.toArrow().to_pydict().values()))
+
+    return run
