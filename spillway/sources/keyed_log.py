@@ -89,7 +89,7 @@ class FileLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = AppendFolder(spark, path)
-        self._sends = self._folder.root / "_sends"
+        self._numbers_taken = self._folder.root / "_sends"
         self._send_no = 0
 
     def send(self, records: DataFrame, label: str) -> None:
@@ -118,9 +118,9 @@ class FileLog:
     def _take_send_no(self) -> int:
         """The next unused number. Earlier sends are listed once, not for every send."""
         self._send_no = self._send_no or self._folder.write_count()
-        while (self._sends / str(self._send_no)).exists():
+        while (self._numbers_taken / str(self._send_no)).exists():
             self._send_no += 1
-        (self._sends / str(self._send_no)).make_folder()
+        (self._numbers_taken / str(self._send_no)).make_folder()
         return self._send_no
 
     @staticmethod

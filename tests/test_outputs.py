@@ -105,7 +105,7 @@ def test_a_file_log_keeps_the_sending_order_across_sends(spark, tmp_path):
 
 
 def test_scratch_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
-    with materialized(spark.range(3).coalesce(1)) as rows:
+    with materialized(spark.range(3, numPartitions=1)) as rows:
         (file,) = (Path(name.removeprefix("file://")) for name in rows.inputFiles())
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()

@@ -81,7 +81,7 @@ def test_json_is_valid_only_as_a_whole(spark):
     ],
 )
 def test_no_text_can_close_the_frame_that_it_is_parsed_in(spark, read, text):
-    tails = ['],"z":[', '],"z":[0', '],"closed":true} junk', f',{text}],"closed":true}', f',{text}],"z":[0', "]"]
+    tails = ['],"z":[', '],"z":[0', '],"closed":true} junk', f',{text}],"closed":true}}', f',{text}],"z":[0', "]"]
     tails += [f'],"doc":[{text}', ",null", ","]
     whole, *crafted = _evaluate(spark, read, [text, *(text + tail for tail in tails)])
     assert whole and not any(crafted)
