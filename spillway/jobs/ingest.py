@@ -109,13 +109,17 @@ def ingest_and_replay(
     """Rebuild a log from the gateway's records: write what was acked, store what was stored, replay it."""
     label = label or new_label()
     stored = has_outcome("stored")
-    payloads = F.when(stored, F.col("messages.payload")).otherwise(settlement.acked_payloads()).alias("payloads")
-    to_write = settlement.settle(requests, reports).select(*batches.REQUEST_COLUMNS, "outcome", payloads)
+    to_write = settlement.settle(requests, reports).select(
+        *batches.REQUEST_COLUMNS,
+        F.when(stored, F.col("messages.payload")).alias("payloads"),
+        F.when(~stored, settlement.acked_copies()).alias("acked"),
+    )
     with materialized(to_write) as settled:
+        acked = settled.select(*batches.REQUEST_COLUMNS, F.inline("acked"))
         write_together(
             requests.sparkSession,
-            lambda: log.send(_records(settled.where(~stored)), label),
-            lambda: store.append(_records(settled.where(stored)), label),
+            lambda: log.send(batches.as_records(acked, batches.origin()), label),
+            lambda: store.append(_records(settled), label),
         )
     replay(store.stream_lines(files_per_batch), log, quarantine, StreamRun(checkpoint), writers).awaitTermination()
 

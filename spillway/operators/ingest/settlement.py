@@ -145,9 +145,9 @@ def _entry(message_id: Column, copy: Column, acked_at: Column) -> Column:
     return F.struct(message_id.alias("message_id"), copy.alias("copy"), acked_at.alias("acked_at"))
 
 
-def acked_payloads() -> Column:
-    """A settled request's payload for each id that was acked, from the id's last copy."""
-    return F.when(has_status("attempted"), batches.last_copies(except_ids=F.col("failed_ids"))["payload"])
+def acked_copies() -> Column:
+    """The last copy of each id of a settled request that was acked, as `(message_id, pos, payload)`."""
+    return F.when(has_status("attempted"), batches.last_copies(except_ids=F.col("failed_ids")))
 
 
 def only_returned_details(settled: DataFrame) -> DataFrame:

@@ -162,3 +162,11 @@ def test_a_click_takes_the_device_of_the_latest_visit_up_to_its_time(answer):
         (True, "a", 1),
         (True, "c", 1),
     ]
+
+
+def test_an_id_collides_only_if_its_records_differ(answer):
+    payloads = [click("copy"), click("copy"), click("stuck"), click("stuck"), click("stuck", link=None)]
+    log = [*(logged(offset, payload) for offset, payload in enumerate(payloads)), logged(9, click("stuck"), "other")]
+    assert answer("click_id_collisions", "message_id click_count record_count first_at last_at", click_log=log) == [
+        ("stuck", 3, 4, at(2), at(9))
+    ]
