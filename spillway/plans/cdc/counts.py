@@ -59,7 +59,8 @@ def cdc_stream_progress(spark: SparkSession, data_dir: str, files_per_batch: int
     table = insert_counter.counts_table(spark, space.path("counts"))
     waiting, log = space.read("visit_change_log").count(), space.stream("visit_change_log", files_per_batch)
     progress = insert_counter.watch(insert_counter.count_inserts(log, space.run(), table), waiting)
-    return spark.createDataFrame(list(progress), insert_counter.PROGRESS_SCHEMA)
+    # A micro-batch over files without records has nothing to report.
+    return spark.createDataFrame([batch for batch in progress if batch.records_read], insert_counter.PROGRESS_SCHEMA)
 
 
 def cdc_insert_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
