@@ -163,22 +163,31 @@ def handed_back(settled: DataFrame) -> DataFrame:
 def answers(settled: DataFrame) -> DataFrame:
     """What each caller is told: `success`, and as `failed` the key and payload of what to post again.
 
-    `settled` is read twice, so pass it materialized.
+    An answer is made within its request's row, so nothing is shuffled.
     """
-    retry = F.struct(F.col("event_key").alias("key"), "payload").alias("retry")
-    in_order = F.sort_array(F.collect_list(F.struct("first_pos", "message_id", retry)))
-    returned = (
-        handed_back(settled)
-        .groupBy("request_id", *SENDER, "message_count", F.lit("returned").alias("outcome"))
-        .agg(in_order["message_id"].alias("failed_ids"), in_order["retry"].alias("failed"))
-    )
-    others = settled.where(~has_outcome("returned")).select("request_id", *SENDER, "message_count", "outcome")
-    return returned.unionByName(others, allowMissingColumns=True).select(
+    returned = has_outcome("returned")
+    return settled.select(
         "request_id",
         *SENDER,
         "outcome",
         has_outcome("delivered", "stored").alias("success"),
         F.when(~has_outcome("rejected"), F.col("message_count")).alias("total_count"),
         F.when(has_outcome("stored"), F.col("message_count")).otherwise(0).alias("stored_count"),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("failed_ids", "failed")),
+        F.when(returned, F.col("failed_ids")).otherwise(F.array()).alias("failed_ids"),
+        F.when(returned, _retries()).otherwise(F.array()).alias("failed"),
     )
+
+
+def _retries() -> Column:
+    """The `(key, payload)` of each failed id's last copy, in the order of `failed_ids`.
+
+    Ids and copies line up once both are sorted by id. Looking each id up would be quadratic in a large batch.
+    """
+    places = F.sort_array(F.transform("failed_ids", lambda one, place: F.struct(one, place.alias("place"))))
+    copies = batches.last_copies(except_ids=F.col("acks.message_id"))
+
+    def placed_retry(failed: Column, copy: Column) -> Column:
+        retry = F.struct(F.col("event_key").alias("key"), copy["payload"].alias("payload"))
+        return F.struct(failed["place"].alias("place"), retry.alias("retry"))
+
+    return F.sort_array(F.zip_with(places, copies, placed_retry))["retry"]

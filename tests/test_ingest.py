@@ -182,3 +182,18 @@ def test_publishing_tells_where_each_message_landed(space, messy_dir):
         SELECT request_id, pos, topic, event_key, message_id, payload FROM messages
         WHERE request_id IN (SELECT request_id FROM statuses WHERE status = 'attempted')"""
     assert_same(found, select(messy_dir, attempted))
+
+
+def test_a_large_batch_is_answered_in_order_without_a_shuffle_of_its_own(spark, capsys):
+    ids = [f"id-{number}" for number in range(300, 0, -1)]
+    newer = {message_id: click(message_id, link="/newer") for message_id in ids}
+    requests = [request(1, [*map(click, ids), *reversed(newer.values())])]
+    reports = [report(1, message_id) for message_id in [*ids[::2], ids[0], "unknown"]]
+    settled = settlement.settle(frame(spark, "ingest_requests", requests), frame(spark, "delivery_reports", reports))
+
+    answers = settlement.answers(settled)
+    answers.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    (answer,) = answers.collect()
+    assert answer.failed_ids == ids[1::2]
+    assert answer.failed == [("member-1", newer[message_id]) for message_id in ids[1::2]]
