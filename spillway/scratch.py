@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,9 @@ _MOST_TASKS = 2**31 - 1
 
 _folders_made: set[str] = set()
 
+# Within a step of `run_steps`, the subfolder that takes its scratch paths.
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -40,7 +44,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch folder that nothing has used yet."""
     folder = _own_folder(spark)
     _folders_made.add(folder)
-    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_step_folder.get() or folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -68,6 +72,39 @@ def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[
         Location(rows.sparkSession, path).remove_tree()
 
 
+def run_steps(
+    rows: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    write: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Pass `rows` through `steps`, with each result put to scratch by `write`.
+
+    Once a result is complete, the step's own intermediate results and the result before it are removed. However
+    long the chain, scratch thus holds two results and the working files of one step at most.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        working, result = (Location(spark, scratch_path(spark, purpose)) for purpose in ("step", "result"))
+        with _scratch_in(working):
+            rows = step(rows)
+        with _scratch_in(result):
+            rows = write(rows)
+        working.remove_tree()
+        if previous is not None:
+            previous.remove_tree()
+        previous = result
+    return rows
+
+
+@contextmanager
+def _scratch_in(folder: Location) -> Iterator[None]:
+    before = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(before)
+
+
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.coalesce(_useful_tasks(rows)).write.partitionBy(list(partition_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
