@@ -9,6 +9,7 @@ columns of `docs`. The two stages that cut text keep every row, even one that th
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from spillway.llm.quality import filter_quality
 from spillway.llm.queries import END_OF_DOCUMENT_ID, WORD_VOCABULARY
 from spillway.llm.span_dedup import dedupe_spans
 from spillway.llm.tokenizer import tokenizer_file
-from spillway.scratch import clear_scratch
+from spillway.scratch import clear_scratch, run_steps
 from spillway.session import build_session
 
 
@@ -62,11 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = checkpointed(stage(spark, rows, sf_dir))
-    return rows
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared folder, read again, and removed once the next one is complete.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_steps(read_corpus_table(spark, sf_dir, "documents"), steps, checkpointed)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
