@@ -40,6 +40,7 @@ class QualityRule:
     A document fails with fewer than `min_words` words, or with over `max_repeat_percent` of them in repeated
     windows. `support` is the share of a group that its estimate rests on. A document of a normally distributed
     group is rejected with chance `significance`. A group needs `min_group` distinct points for its own estimate.
+    A mean over few words scatters by chance, so below `steady_words` the cut-off widens as its standard error does.
     """
 
     min_words: int = 20
@@ -47,6 +48,11 @@ class QualityRule:
     support: float = 0.6
     significance: float = 1e-6
     min_group: int = 30
+    steady_words: int = 50
+
+    def __post_init__(self):
+        if min(self.min_words, self.steady_words) < 1:
+            raise ValueError("Statistics need at least one word.")
 
 
 def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -91,7 +97,9 @@ def _verdicts(docs: DataFrame, rule: QualityRule) -> DataFrame:
     cut_off = chi_square_quantile(1 - rule.significance, len(_STATISTICS)) ** 0.5
     scored = join_groups(measured, estimates, "origin", count)
     scored = scored.withColumn("distance", F.sqrt(squared_distance(len(_STATISTICS))))
-    return scored.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cut_off, F.lit(True)))
+    steadiness = F.sqrt(F.least(F.lit(1.0), F.col("n_words") / rule.steady_words))
+    usual = F.coalesce(F.col("distance") * steadiness <= cut_off, F.lit(True))
+    return scored.withColumn("kept", ~F.col("base_failed") & usual)
 
 
 def _origin_prefixes() -> list[Column]:

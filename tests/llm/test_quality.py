@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spillway.llm import robust_fit
-from spillway.llm.quality import filter_quality, judge_quality
+from spillway.llm.quality import QualityRule, filter_quality, judge_quality
 from spillway.llm.queries import document_quality
 from tests.llm.texts import as_frame, odd_documents, prose, sample_documents, tally, words_in
 
@@ -78,6 +79,21 @@ def test_documents_are_judged_against_their_own_language_and_source(spark):
     assert all(row.kept for row in results if row.doc_id not in range(700) and row.n_words >= 50)
 
 
+def test_long_words_pass_as_chance_in_a_short_text_but_not_in_a_long_one(spark):
+    chance = random.Random(0)
+    lines = [" ".join("".join(chance.choices("kalomineru", k=8 + n % 2)) for n in range(20)) for _ in range(4)]
+    rows = [*enumerate(map(prose, range(200))), (200, lines[0]), (201, "\n".join(lines))]
+    judged = judge_quality(as_frame(spark, [(*row, "en", "news") for row in rows], COLUMNS))
+    short, long = sorted(judged.where("doc_id >= 200").collect())
+    assert short.distance == pytest.approx(long.distance)
+    assert (short.kept, long.kept) == (True, False)
+
+
+def test_a_rule_that_would_measure_texts_without_words_is_refused():
+    with pytest.raises(ValueError, match="at least one word"):
+        QualityRule(min_words=0)
+
+
 def test_a_tiny_corpus_is_filtered_by_the_base_rules_alone(spark):
     rows = [(1, prose(1), "en", "a"), (1, "too short", "en", "a"), (None, None, None, None)]
     rows += [(None, table_like(2), None, "a")] * 2
