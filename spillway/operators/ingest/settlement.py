@@ -160,10 +160,10 @@ def handed_back(settled: DataFrame) -> DataFrame:
     return sent_ids(settled.where(has_outcome("returned"))).where(~F.col("delivered"))
 
 
-def answers(settled: DataFrame) -> DataFrame:
+def answers(settled: DataFrame, *extra: str) -> DataFrame:
     """What each caller is told: `success`, and as `failed` the key and payload of what to post again.
 
-    An answer is made within its request's row, so nothing is shuffled.
+    An answer is made within its request's row, so nothing is shuffled. `extra` names further columns to keep.
     """
     returned = has_outcome("returned")
     return settled.select(
@@ -175,6 +175,7 @@ def answers(settled: DataFrame) -> DataFrame:
         F.when(has_outcome("stored"), F.col("message_count")).otherwise(0).alias("stored_count"),
         F.when(returned, F.col("failed_ids")).otherwise(F.array()).alias("failed_ids"),
         F.when(returned, _retries()).otherwise(F.array()).alias("failed"),
+        *extra,
     )
 
 

@@ -60,8 +60,7 @@ def ingest_and_answer(requests: DataFrame, reports: DataFrame, out: GatewayOutpu
             with materialized(to_write) as settled:
                 _route(settled.where("is_new"), out, batch)
                 # Nobody is told of a success before the messages are safe.
-                failed_counts = settled.select("request_id", "failed_count")
-                out.answers.upsert(settlement.answers(settled).join(failed_counts, "request_id"), batch.label)
+                out.answers.upsert(settlement.answers(settled, "failed_count"), batch.label)
 
     arrivals = requests_and_reports(requests, reports.where(F.isnull("error_text")))
     return run.each_batch(arrivals, answer, keeps=[out.answers, out.journal])
