@@ -53,3 +53,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     as_frame(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_result_outlives_the_files_of_the_stages_before_it(spark, tmp_path):
+    distinct = [(doc_id, prose(doc_id)) for doc_id in range(5)]
+    rows = [(*row, "en", "news") for row in [*distinct, (5, prose(0)), (6, "too short")]]
+    as_frame(spark, rows, COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = run(spark, str(tmp_path)).collect()
+    assert tally(pieces, "doc_id", "start", "length", "doc_tokens", "ids") == Counter(expected_pieces(distinct, 4096))
