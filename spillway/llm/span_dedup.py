@@ -4,6 +4,10 @@ A *sentence* ends at a line break, or after closing punctuation that white space
 regard to white space and to the case of A-Z. A *span* is a run of consecutive sentences that is too long to repeat
 by chance. The shortest span from each sentence on and the shortest up to each sentence are hashed to 128 bits.
 Together these cover every sentence of any repeated span, however long.
+
+A quotation may start and end inside long sentences, or have no punctuation at all. Where a long passage holds no
+span of whole sentences, a span of part sentences is hashed too. The passage's own words decide where that one
+starts, so it is the same in every copy.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillway.functions.columns import bind
-from spillway.llm.batches import as_list, map_slices, repeat_rows
+from spillway.llm.batches import as_list, flat, map_slices, repeat_rows
 from spillway.llm.corpus import (
     checkpointed,
     document_key,
@@ -33,26 +38,35 @@ from spillway.operators.skew import spread_join, unbounded
 
 # A sentence with the white space behind it. Full-width stops need no space; quotes and brackets may close one.
 _SENTENCE_END = re.compile(r"""(?:\n|[.!?](?:["')\]]|”|’|»){0,3}\s|。|！|？)\s*""".encode())
+_IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A run is a span if it has `sentences` sentences and `words` words, or `long_words` words in any number."""
+    """A run is a span if it has `sentences` sentences and `words` words, or `long_words` words in any number.
+
+    Every passage of `passage_words` words holds a span, if need be of `long_words` words from part sentences.
+    """
 
     sentences: int = 3
     words: int = 25
     long_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self):
         if min(self.sentences, self.words, self.long_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
+        if self.passage_words < self.long_words:
+            raise ValueError("A passage must be long enough to hold a span of long_words words.")
 
 
 def dedupe_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """`docs` with `text` less the sentences that any repeat of an earlier span covers.
 
     Earlier means a smaller `doc_id`, then a smaller place in the text, so a document also loses what it repeats
-    itself. Adds `n_removed` (sentences) and `removed`, the sorted `(start, end)` byte ranges of the old text.
+    itself. No later copy of `passage_words` words with the same line breaks stays whole, and only repeated words
+    go. Adds `n_removed` (sentences and part sentences) and `removed`, the sorted `(start, end)` byte ranges of the
+    old text.
 
     Every row gives one row, and a text that loses nothing comes back as it was, null included. Rows equal in id
     and text are one document and fare alike. Different texts under one id are ordered by their hash, and rows
@@ -77,7 +91,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), text_bytes())
     spans = checkpointed(map_slices(keyed, partial(_hash_spans, rule), schema))
 
-    place = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key.doc_id", "key.content", "first")
+    place = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key.doc_id", "key.content", "start")
     kinds = spans.groupBy("digest").agg(F.count("*").alias("found"), F.min(place).alias("earliest"))
     repeated = checkpointed(kinds.where("found > 1").drop("found"))
 
@@ -88,9 +102,9 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
 def _merge(spans: DataFrame) -> DataFrame:
     """Each document's spans as a sorted list of separate ranges."""
-    in_order = Window.partitionBy("key").orderBy("first", "last")
-    covered_to = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = spans.withColumn("opens", F.coalesce(F.col("first") > covered_to + 1, F.lit(True)))
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = spans.withColumn("opens", F.coalesce(F.col("start") > covered_to, F.lit(True)))
     ranges = opens.withColumn("range", F.count_if("opens").over(in_order)).groupBy("key", "range").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
@@ -124,34 +138,74 @@ def sentence_edges(text: bytes) -> list[int]:
 
 
 def _hash_spans(rule: SpanRule, batch: pa.RecordBatch) -> pa.RecordBatch:
-    sentences, starts, ends, counts = [], [], [], []
+    """Sentences and words are numbered through the whole batch. A span has the words from `low` to before `high`."""
+    sentences, starts, counts = [], [], []
     for text in as_list(batch["text"]):
         edges, lowered = sentence_edges(text), text.lower()
         sentences += [b" ".join(lowered[start:end].split()) for start, end in zip(edges, edges[1:])]
         starts += edges[:-1]
-        ends += edges[1:]
         counts.append(len(edges) - 1)
 
-    rows, numbers = repeat_rows(counts)
-    first, last = _shortest_spans(np.array([sentence.count(b" ") + 1 for sentence in sentences], np.int64), rule)
+    (rows, numbers), (data, offsets) = repeat_rows(counts), flat(batch["text"])
+    joined = memoryview(b"\n".join([*sentences, b""]))
+    in_joined = _word_starts(np.frombuffer(joined, np.uint8), np.array([0]))
+    in_texts = _word_starts(data, offsets[rows] + np.array(starts, np.int64))
+    sizes = np.array([sentence.count(b" ") + 1 for sentence in sentences], np.int64)
+    row_of, number_of, words_before = np.repeat(rows, sizes), np.repeat(numbers, sizes), np.append(0, sizes.cumsum())
+
+    first, last = _shortest_spans(sizes, rule)
     within_a_text = rows[first] == rows[last]
-    first, last = first[within_a_text], last[within_a_text]
+    low, high = words_before[first[within_a_text]], words_before[last[within_a_text] + 1]
+    parts = _part_spans(_bare_passages(low, high, row_of, rule.passage_words), np.diff(in_joined), rule)
+    low, high = np.append(low, parts), np.append(high, parts + rule.long_words)
 
-    joined = memoryview(b"\n".join(sentences))
-    places = np.cumsum([0, *(len(sentence) + 1 for sentence in sentences)])
-    bounds = zip(places[first].tolist(), (places[last + 1] - 1).tolist())
+    row, bounds = row_of[low], zip(in_joined[low].tolist(), (in_joined[high] - 1).tolist())
     return pa.record_batch(
         {
-            "key": batch["key"].take(rows[first]),
-            "first": numbers[first].astype(np.int32),
-            "last": numbers[last].astype(np.int32),
-            "start": np.array(starts, np.int32)[first],
-            "end": np.array(ends, np.int32)[last],
-            "digest": pa.array([xxhash.xxh3_128_digest(joined[low:high]) for low, high in bounds], pa.binary()),
+            "key": batch["key"].take(row),
+            "first": number_of[low].astype(np.int32),
+            "last": number_of[high - 1].astype(np.int32),
+            "start": (in_texts[low] - offsets[row]).astype(np.int32),
+            "end": (np.minimum(in_texts[high], offsets[row + 1]) - offsets[row]).astype(np.int32),
+            "digest": pa.array([xxhash.xxh3_128_digest(joined[start:end]) for start, end in bounds], pa.binary()),
         }
     )
 
 
+def _word_starts(data: np.ndarray, sentence_starts: np.ndarray) -> np.ndarray:
+    """Where a word follows white space or opens a sentence, and then where `data` ends."""
+    space = _IS_SPACE[data]
+    opens = np.append(~space, True)
+    opens[1:-1] &= space[:-1]
+    opens[sentence_starts] = True
+    return np.flatnonzero(opens)
+
+
+def _bare_passages(low: np.ndarray, high: np.ndarray, row_of: np.ndarray, width: int) -> np.ndarray:
+    """The first word of each run of `width` words that holds no span.
+
+    A span at either end of the run does not count, since the sentence may go on in another copy.
+    """
+    count = len(row_of)
+    runs, ends = max(0, count - width + 1), np.full(count + 1, count)
+    np.minimum.at(ends, low, high)
+    next_end = np.minimum.accumulate(ends[::-1])[::-1][1 : runs + 1]
+    return np.flatnonzero((next_end >= np.arange(runs) + width) & (row_of[:runs] == row_of[width - 1 :]))
+
+
+def _part_spans(passages: np.ndarray, word_lengths: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first word of a span within each passage.
+
+    It lies a whole number of strides before the passage's longest word. Overlapping passages mostly agree on that
+    word, so little more than one span is hashed per stride (Groot Koerkamp and Pibiri, 2024).
+    """
+    if not len(passages):
+        return passages
+    stride = rule.passage_words - rule.long_words + 1
+    lengths = sliding_window_view(word_lengths.clip(max=255).astype(np.uint8), rule.passage_words // stride * stride)
+    return np.unique(passages + lengths[passages].argmax(axis=1) % stride)
+
+
 def _shortest_spans(words: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first and last sentence of the shortest span that starts, and of the shortest that ends, at each one."""
     count, own = len(words), np.arange(len(words))

@@ -88,6 +88,47 @@ def test_equals_brute_force_over_runs_of_every_length(spark, tiny_tasks):
     assert {row.doc_id: (row.text.strip(), row.n_removed) for row in cleaned.collect()} == expected
 
 
+def test_a_long_quotation_is_cut_wherever_its_sentences_end_and_the_words_around_it_stay(spark):
+    chance, rows, quotations = random.Random(2), [], {}
+
+    def words(stem: str, count: int, stop_chance: float) -> list[str]:
+        made = (f"{stem}{'é' * chance.randint(0, 5)}{number}" for number in range(count))
+        return [word + "." * (chance.random() < stop_chance) for word in made]
+
+    for case, stop_chance in enumerate([0, 0.02, 0.05, 0.1, 0.3] * 30):
+        quotations[case] = words(f"q{case}x", chance.randint(51, 60), stop_chance)
+        for doc_id in (case, 1_000 + case):
+            before, after = (words(f"{side}{doc_id}x", chance.randint(0, 30), stop_chance) for side in "ab")
+            rows.append((doc_id, " ".join(before + quotations[case] + after)))
+
+    old, new = dict(rows), {row.doc_id: row.text for row in dedupe_spans(as_frame(spark, rows)).collect()}
+    for case, quotation in quotations.items():
+        had, has = old[1_000 + case].split(), new[1_000 + case].split()
+        gone = set(had) - set(has)
+        assert new[case] == old[case]
+        assert len(gone) >= SpanRule().words and gone <= set(quotation)
+        assert has == [word for word in had if word not in gone]
+
+
+def test_a_short_quotation_inside_long_sentences_stays(spark):
+    def endless(stem: str, count: int) -> str:
+        return " ".join(f"{stem}{number}" for number in range(count))
+
+    quotation = endless("q", SpanRule().long_words - 1)
+    rows = [(doc_id, f"{endless(f'a{doc_id}x', 40)} {quotation} {endless(f'b{doc_id}x', 40)}") for doc_id in (1, 2)]
+    assert sorted((row.doc_id, row.text) for row in dedupe_spans(as_frame(spark, rows)).collect()) == rows
+
+
+def test_a_passage_must_have_room_for_a_span():
+    with pytest.raises(ValueError, match="long enough"):
+        SpanRule(long_words=40, passage_words=39)
+
+
+@pytest.mark.parametrize("text", [None, " \n ", "word"])
+def test_a_corpus_without_any_span_stays(spark, text):
+    assert [(row.text, row.n_removed) for row in dedupe_spans(as_frame(spark, [(1, text)])).collect()] == [(text, 0)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedupe_spans(as_frame(spark, [])).collect() == []
 
@@ -105,5 +146,5 @@ def test_long_repeats_of_the_sample_corpus_go_and_clean_documents_stay(spark, sa
 
     changed = {row.doc_id for row in deduplicated_passages(spark, sample_dir).where("n_removed > 0").collect()}
     long_repeats = repeating(51)
-    assert changed <= repeating(25)
-    assert len(changed & long_repeats) >= 0.97 * len(long_repeats) > 50
+    assert len(long_repeats) > 50
+    assert long_repeats <= changed <= repeating(25)
