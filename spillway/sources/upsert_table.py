@@ -120,8 +120,8 @@ class UpsertTable:
         With `wanted`, which holds distinct values of some key columns, only the rows that agree with one of them.
         """
         numbers = blocks.select(F.explode(blocks.columns[0]).alias("block"))
-        (names,) = numbers.agg(F.collect_set(F.format_string("block=%d", F.pmod("block", F.lit(_MOST_BLOCKS))))).first()
-        folders = self._folders(self._segments(), set(names))
+        (wrapped,) = numbers.agg(F.collect_set(F.pmod("block", F.lit(_MOST_BLOCKS)))).first()
+        folders = self._folders(self._segments(), set(wrapped))
         versions = self._versions(folders)
         if wanted is not None:
             versions = spread_join(versions, wanted, wanted.columns, "left_semi")
@@ -145,13 +145,14 @@ class UpsertTable:
     def _versions(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _folders(self, segments: list[_Segment], blocks: set[str] | None = None) -> list[str]:
+    def _folders(self, segments: list[_Segment], blocks: set[int] | None = None) -> list[str]:
         """The folders of the named blocks or of all. A segment that is not filed is one folder and always counts."""
+        # Every name that a listing returns costs several calls to the JVM, so the pattern does the choosing.
+        pattern = "block=*" if blocks is None else "block={" + ",".join(map(str, blocks)) + "}"
         root, folders = self._root, []
         for segment in (root / segment.name for segment in segments):
-            filed = segment.matches("block=*")
-            chosen = [(segment / name).path for name in filed if blocks is None or name in blocks]
-            folders += chosen if filed else [segment.path]
+            chosen = [(segment / name).path for name in segment.matches(pattern)]
+            folders += chosen if chosen or segment.has_match("block=*") else [segment.path]
         return folders
 
     def _segments(self) -> list[_Segment]:

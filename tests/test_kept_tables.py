@@ -78,7 +78,7 @@ class TestLookupsFollowTheMicroBatch:
     def rows_read_stay_level(self, monkeypatch):
         rows_read, folders_of = [], UpsertTable._folders
 
-        def counting(table: UpsertTable, segments: list, blocks: set[str] | None = None) -> list[str]:
+        def counting(table: UpsertTable, segments: list, blocks: set[int] | None = None) -> list[str]:
             folders = folders_of(table, segments, blocks)
             if blocks is not None:
                 files = (file for folder in folders for file in Path(folder).glob("*.parquet"))

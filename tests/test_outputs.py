@@ -15,6 +15,7 @@ from spillway.operators.replay import lines
 from spillway.scratch import materialized
 from spillway.sources import keyed_log
 from spillway.sources.fallback_store import FallbackStore
+from spillway.sources.locations import Location
 from spillway.sources.outputs import AppendFolder, SnapshotTable
 from spillway.sources.upsert_table import UpsertTable
 from tests.builders import rows_of
@@ -69,6 +70,27 @@ def test_an_upsert_table_acts_like_a_dictionary_across_folds(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_a_lookup_fetches_the_names_of_its_own_blocks_only(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"]).filed_by(F.array("id"))
+    table.upsert(spark.range(-1, 20), "first")
+    fetched, matches = [], Location.matches
+
+    def recording(folder: Location, pattern: str) -> list[str]:
+        names = matches(folder, pattern)
+        fetched.extend(names)
+        return names
+
+    def look_up(*blocks: int) -> list[int]:
+        return sorted(row.id for row in table.in_blocks(spark.createDataFrame([blocks], "array<int>")).collect())
+
+    monkeypatch.setattr(Location, "matches", recording)
+    assert look_up(1) == [1]
+    assert look_up(-1, 12, 77) == [-1, 12]
+    assert look_up(77) == look_up() == []
+    assert len(fetched) == 3
+    assert look_up(*range(5_000)) == list(range(-1, 20))
+
+
 def test_the_store_keeps_any_text_under_any_topic(spark, tmp_path):
     values = ['say "hi"\\', "two\nlines\r\n", "😀 \u2028", "", None]
     records = [(topic, "k\n", value) for topic in ("trails", "007", "a/b=c %20", "é+*[:]?#", "") for value in values]
