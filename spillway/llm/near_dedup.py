@@ -26,6 +26,7 @@ from spillway.llm.corpus import checkpointed, document_id, document_key, split_b
 from spillway.llm.set_sketch import REGISTER_TYPE, estimate_jointly, shingle_set, sketch
 from spillway.operators.graphs import connected_components
 from spillway.operators.skew import first_per_key, spread_join, unbounded
+from spillway.scratch import run_steps
 
 # In a block, a document counts as one more for every so many shingles.
 _SHINGLES_PER_SEAT = 2_000
@@ -66,10 +67,9 @@ def near_duplicate_groups(docs: DataFrame, rule: NearCopies = NearCopies()) -> D
 
 def drop_near_duplicates(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    sketches = checkpointed(sketch_documents(docs, rule))
-    surplus = _surplus(docs, sketches, rule).select("doc_id")
-    repeated = sketches.groupBy("key").count().where("count > 1").select("key.doc_id")
-    likely, rest = split_by_presence(docs, document_id(), surplus.union(repeated))
+    affected = run_steps(docs, [partial(_ids_that_lose_rows, rule)], checkpointed)
+    surplus = affected.where("surplus").select("doc_id")
+    likely, rest = split_by_presence(docs, document_id(), affected.select("doc_id"))
 
     once = first_per_key(likely.select(document_key().alias("key"), F.struct("*").alias("row")), ["key"], ["key"])
     staying = once.join(unbounded(surplus), F.col("key.doc_id") == F.col("doc_id"), "left_anti")
@@ -83,6 +83,13 @@ def sketch_documents(docs: DataFrame, rule: NearCopies = NearCopies()) -> DataFr
     return map_slices(keyed, partial(_sketch_batch, rule), schema).withColumn("doc_id", F.col("key.doc_id"))
 
 
+def _ids_that_lose_rows(rule: NearCopies, docs: DataFrame) -> DataFrame:
+    """`(doc_id, surplus)`: a surplus id loses all its rows, any other only the repeated ones."""
+    sketches = checkpointed(sketch_documents(docs, rule))
+    repeated = sketches.groupBy("key").count().where("count > 1").select("key.doc_id", F.lit(False))
+    return _surplus(docs, sketches, rule).select("doc_id", F.lit(True).alias("surplus")).union(repeated)
+
+
 def _surplus(docs: DataFrame, sketches: DataFrame, rule: NearCopies) -> DataFrame:
     """`(doc_id, component)` for every document but the first of its component."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -35,6 +35,7 @@ from spillway.llm.corpus import (
     with_notes,
 )
 from spillway.operators.skew import spread_join, unbounded
+from spillway.scratch import run_steps
 
 # A sentence with the white space behind it. Full-width stops need no space; quotes and brackets may close one.
 _SENTENCE_END = re.compile(r"""(?:\n|[.!?](?:["')\]]|”|’|»){0,3}\s|。|！|？)\s*""".encode())
@@ -74,7 +75,8 @@ def dedupe_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     no rows.
     """
     cuts = spare_name(docs, "cuts")
-    noted = with_notes(docs, document_key(), checkpointed(_merge(repeated_spans(docs, rule))), cuts)
+    found = run_steps(docs, [lambda rows: _merge(repeated_spans(rows, rule))], checkpointed)
+    noted = with_notes(docs, document_key(), found, cuts)
     ranges = F.coalesce(F.col(cuts), F.array())
     return noted.withColumns(
         {

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -50,6 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert gapless_sequences(steps["packing"], 4096)
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "substring_dedup"])
+def test_a_stage_leaves_only_the_files_that_its_result_reads(spark, name):
+    def scratch_files() -> set[str]:
+        return {file.name for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")}
+
+    before = scratch_files()
+    result = dict(STAGES)[name](spark, as_frame(spark, [(1, PASSAGE), (2, PASSAGE)]), "")
+    assert scratch_files() - before == {Path(file).name for file in result.inputFiles()}
+    assert [row.doc_id for row in result.collect() if row.text] == [1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     as_frame(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
