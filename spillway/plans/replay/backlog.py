@@ -12,35 +12,41 @@ from spillway.jobs import store_upkeep
 from spillway.operators.clicks.records import read_clicks
 from spillway.operators.replay import backlog, lines, ordering
 from spillway.plans.workspace import Workspace
-from spillway.schemas import CLICK_KEY
+from spillway.schemas import CLICK_KEY, PORTION
 from spillway.sources.fallback_store import FILES_PER_BATCH
 from spillway.sources.keyed_log import header
-from spillway.sources.ordered_feed import OrderedFeed
-from spillway.streaming.replay import replay
+from spillway.streaming.replay import PORTIONS_AHEAD, replay
 from spillway.streaming.runs import finished_batches
 
 
-def _drain(space: Workspace, feed: OrderedFeed, writers: int) -> int | None:
+def _drain(space: Workspace, files: DataFrame, writers: int) -> int | None:
     """Replay the files that have arrived; the number of the last micro-batch, if there was any to run."""
-    query = replay(lines.split_files(feed.stream()), space.log(), space.quarantine(), space.run(), writers)
+    query = replay(lines.split_files(files), space.log(), space.quarantine(), space.run(), writers)
     return max((update.batchId for update in finished_batches(query)), default=None)
 
 
 def fallback_replay(
-    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, writers: int = ordering.WRITERS
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    writers: int = ordering.WRITERS,
+    portions_ahead: int = PORTIONS_AHEAD,
 ) -> DataFrame:
-    """Drain the store into a keyed log, oldest files first, and give the records as the log holds them."""
+    """Drain the store into a keyed log, oldest files first, and give the records as the log holds them.
+
+    Files are sent in portions of `files_per_batch`, of which up to `portions_ahead` are prepared at a time.
+    """
     space = Workspace(spark, data_dir)
     feed = space.feed("fallback_files", lines.FILE_ORDER, files_per_batch)
     feed.add(space.read("fallback_files"))
-    _drain(space, feed, writers)
+    _drain(space, feed.stream_ahead(portions_ahead), writers)
     return read_clicks(space.log().read()).select(
         header("file_path"),
         "topic",
         F.col("msg_key").cast("string"),
         F.col("msg_value").cast("string"),
         "time_ms",
-        header("batch_no", "bigint").alias("round_no"),
+        header(PORTION, "bigint").alias("round_no"),
         F.col("log_offset").alias("send_no"),
     )
 
@@ -64,7 +70,7 @@ def fallback_replay_resume(
     for run_no, arrivals in enumerate([files.where(early), files.where(~early), None], start=1):
         if arrivals is not None:
             feed.add(arrivals)
-        sent_by.append(F.when(header("batch_no", "bigint") <= _drain(space, feed, writers), run_no))
+        sent_by.append(F.when(header("batch_no", "bigint") <= _drain(space, feed.stream(), writers), run_no))
     sent = space.log().read().groupBy(header("file_path"), "topic", F.coalesce(*sent_by).alias("run_no"))
     return sent.agg(F.count("*").alias("sent_count"))
 

@@ -32,3 +32,6 @@ SENDER = ("topic", "event_key")
 ROW_KEY = ("visit_id", "visit_time")
 ROW_VALUES = ("user_id", "visited_page", "device_type", "device_os")
 DEVICE = ("device_type", "device_os")
+
+# The column that numbers sets of rows which are prepared together but must be sent one set after the other.
+PORTION = "portion"

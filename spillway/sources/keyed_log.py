@@ -11,11 +11,12 @@ import time
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spillway.schemas import TABLE_SCHEMAS
+from spillway.operators.skew import shuffle_partitions
+from spillway.schemas import PORTION, TABLE_SCHEMAS
 from spillway.sources.outputs import AppendFolder, no_rows
 
 KAFKA_SCHEME = "kafka://"
@@ -67,20 +68,21 @@ def header(name: str, data_type: str = "string") -> Column:
     return F.col("headers")[name].try_cast(data_type).alias(name)
 
 
-def _encode(records: DataFrame) -> DataFrame:
+def _encode(records: DataFrame, *kept: str) -> DataFrame:
     given = F.col("headers") if "headers" in records.columns else F.lit(None)
     return records.select(
         "topic",
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         given.cast("map<string, string>").alias("headers"),
+        *kept,
     )
 
 
 class FileLog:
     """A log kept as Parquet, a file per send and writer. A send with a repeated label adds nothing.
 
-    A record's partition is the task that wrote it. Offsets rise in sending order within a topic's partition,
+    A record's partition is the task that sent it. Offsets rise in sending order within a topic's partition,
     but not by one.
     """
 
@@ -94,16 +96,23 @@ class FileLog:
 
     def send(self, records: DataFrame, label: str) -> None:
         first_offset = self._take_send_no() * self._OFFSETS_PER_SEND
-        placed = _encode(records).select(
-            "topic",
-            F.spark_partition_id().cast("bigint").alias("log_partition"),
-            (F.monotonically_increasing_id() % self._OFFSETS_PER_SEND + first_offset).alias("log_offset"),
-            F.current_timestamp().alias("log_time"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("msg_value"),
-            "headers",
-        )
-        self._folder.append(placed, label)
+        self._folder.append(self._placed(records, first_offset), label)
+
+    def send_portions(self, records: DataFrame, label: str) -> None:
+        """Like a `send` for each of some consecutive values of `portion`, with the same partitions and offsets.
+
+        One job stages a file per portion, and the portions then enter the log one by one. After a failure, a
+        repeated label adds only those that are still missing. `records` is read twice.
+        """
+        first, last = records.agg(F.min(PORTION), F.max(PORTION)).first()
+        if first is None:
+            return
+        numbers = [self._take_send_no() for _ in range(first, last + 1)]
+        first_offset = (F.col(PORTION).cast("bigint") - first + numbers[0]) * self._OFFSETS_PER_SEND
+        place = F.row_number().over(Window.partitionBy(PORTION, "log_partition").orderBy("log_offset")) - 1
+        tasks = min(len(numbers), shuffle_partitions(records.sparkSession))
+        placed = self._placed(records, 0, PORTION).repartition(tasks, PORTION)
+        self._folder.append_each(placed.withColumn("log_offset", first_offset + place), label, PORTION)
 
     def read(self, topic: str | None = None) -> DataFrame:
         return self._of_topic(self._folder.read(RECORD_SCHEMA), topic)
@@ -115,6 +124,18 @@ class FileLog:
         self.send(records, label)
         return self._folder.read(RECORD_SCHEMA, label)
 
+    def _placed(self, records: DataFrame, first_offset: int, *kept: str) -> DataFrame:
+        return _encode(records, *kept).select(
+            "topic",
+            F.spark_partition_id().cast("bigint").alias("log_partition"),
+            (F.monotonically_increasing_id() % self._OFFSETS_PER_SEND + first_offset).alias("log_offset"),
+            F.current_timestamp().alias("log_time"),
+            F.col("key").alias("msg_key"),
+            F.col("value").alias("msg_value"),
+            "headers",
+            *kept,
+        )
+
     def _take_send_no(self) -> int:
         """The next unused number. Earlier sends are listed once, not for every send."""
         self._send_no = self._send_no or self._folder.write_count()

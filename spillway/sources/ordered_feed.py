@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spillway.functions.columns import floor_div
 from spillway.operators.ordered import count_before, scan
 from spillway.operators.skew import shuffle_partitions
-from spillway.schemas import TABLE_SCHEMAS
+from spillway.schemas import PORTION, TABLE_SCHEMAS
 from spillway.sources.locations import Location
 from spillway.sources.tables import stream_parquet
 
@@ -37,6 +37,7 @@ class OrderedFeed:
         arrival = self._root / f"arrival-{self._root.entry_count()}"
         numbered = scan(rows, [], self._order, batch=count_before())
         cut = numbered.withColumn("batch", floor_div(F.col("batch"), self._rows_per_batch))
+        cut = cut.withColumn(PORTION, F.col("batch") + len(self._root.matches("*/batch=*")))
         writer = cut.repartition(shuffle_partitions(rows.sparkSession), "batch").write
         writer.option("maxRecordsPerFile", 0).partitionBy("batch").parquet(arrival.path)
         for name in sorted(arrival.matches("batch=*/part-*"), key=_batch_number):
@@ -49,6 +50,11 @@ class OrderedFeed:
         """The rows added so far, and those added later, in order."""
         return stream_parquet(self._root.spark, f"{self._root.path}/*/batch=*", self._schema, files_per_batch=1)
 
+    def stream_ahead(self, portions: int) -> DataFrame:
+        """Up to `portions` micro-batches of `stream` at a time, with the number that each has there as `portion`."""
+        schema = f"{self._schema}, {PORTION} bigint"
+        return stream_parquet(self._root.spark, f"{self._root.path}/*/batch=*", schema, files_per_batch=portions)
+
 
 def _batch_number(file: str) -> int:
     return int(file.partition("/")[0].removeprefix("batch="))

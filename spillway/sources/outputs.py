@@ -7,6 +7,7 @@ marker file exists. Each output expects one writer at a time.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -64,6 +65,16 @@ class AppendFolder:
         """Add `rows` as Parquet in the new folder ``write=<label>``, which takes a single rename."""
         self.stage(rows, label, lambda writer: writer.format("parquet")).move_to(self.root / f"write={label}")
 
+    def append_each(self, rows: DataFrame, label: str, column: str) -> None:
+        """Like an `append` per value of the integer `column`, in ascending order, but staged by a single job."""
+        staged = self.stage(rows, label, lambda writer: writer.format("parquet").partitionBy(column))
+        for number in sorted(int(name.removeprefix(f"{column}=")) for name in staged.names()):
+            folder = staged / f"{column}={number}"
+            # A stream takes files by date, and these were written in any order.
+            for name in folder.names():
+                (folder / name).set_modified(time.time_ns() // 1_000_000)
+            folder.move_to(self.root / f"write={label}-{number}")
+
     def merge(self, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
         """Add `rows` as Parquet to partitions that all writes share, with one rename of a folder for each."""
         staged = self.stage(rows, label, lambda writer: writer.format("parquet").partitionBy(*partition_by))

@@ -8,10 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spillway.operators.replay import lines
 from spillway.operators.replay.ordering import WRITERS, by_writer, in_key_order
-from spillway.sources.keyed_log import KeyedLog, headers
+from spillway.schemas import PORTION
+from spillway.sources.keyed_log import FileLog, KeyedLog, headers
 from spillway.sources.outputs import Quarantine, write_together
 from spillway.streaming.runs import MicroBatch, StreamRun
 
+# Starting Spark jobs takes far longer than sending one portion of small files, so this many share their jobs.
+PORTIONS_AHEAD = 100
+
 
 def replay(
     stored_lines: DataFrame, log: KeyedLog, quarantine: Quarantine, run: StreamRun, writers: int = WRITERS
@@ -21,7 +25,13 @@ def replay(
     Within a micro-batch one writer sends all records of a key in time order; across micro-batches they keep
     the order of the files. The checkpoint remembers finished files, so a run that is stopped repeats at most
     its last micro-batch. Each record gets the headers `file_path` and `batch_no`.
+
+    A stream may read ahead and give several such sets of files at once, numbered in the column `portion`. They
+    are parsed and sorted together, but each is a send of its own, with its number in the header `portion`. This
+    takes a `FileLog`, which knows after a stop which portions it holds and does not add them again.
     """
+    if PORTION in stored_lines.columns and not isinstance(log, FileLog):
+        raise ValueError("After a stop, this log would get all portions that were read ahead again; stream one by one.")
 
     def send(batch: MicroBatch) -> None:
         write_together(
@@ -39,5 +49,9 @@ def replay(
 def send_in_key_order(records: DataFrame, log: KeyedLog, label: str, **extra: Column) -> None:
     """Send stored records that are partitioned `by_writer`, with `file_path` and `extra` as headers."""
     key, value = F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
-    origin = headers(file_path=F.col("file_path"), **extra)
-    log.send(in_key_order(records).select("topic", key, value, origin), label)
+    ordered, origin = in_key_order(records), {"file_path": F.col("file_path"), **extra}
+    if PORTION in records.columns:
+        numbered = headers(**origin, portion=F.col(PORTION))
+        log.send_portions(ordered.select("topic", key, value, numbered, PORTION), label)
+    else:
+        log.send(ordered.select("topic", key, value, headers(**origin)), label)
