@@ -57,6 +57,7 @@ def fallback_replay_resume(
     stop_at: datetime = datetime(2025, 3, 12),
     files_per_batch: int = FILES_PER_BATCH,
     writers: int = ordering.WRITERS,
+    portions_ahead: int = PORTIONS_AHEAD,
 ) -> DataFrame:
     """Rehearse restarts of the replay, and tell from the log which run sent each file and how many records.
 
@@ -70,7 +71,8 @@ def fallback_replay_resume(
     for run_no, arrivals in enumerate([files.where(early), files.where(~early), None], start=1):
         if arrivals is not None:
             feed.add(arrivals)
-        sent_by.append(F.when(header("batch_no", "bigint") <= _drain(space, feed.stream(), writers), run_no))
+        last_batch = _drain(space, feed.stream_ahead(portions_ahead), writers)
+        sent_by.append(F.when(header("batch_no", "bigint") <= last_batch, run_no))
     sent = space.log().read().groupBy(header("file_path"), "topic", F.coalesce(*sent_by).alias("run_no"))
     return sent.agg(F.count("*").alias("sent_count"))
 
