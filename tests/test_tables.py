@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from spillway import scratch
 from spillway.jobs import cdc_tables
 from spillway.jobs.click_backfill import backfill
 from spillway.plans.clicks.tables import click_dedupe_horizon_stream
 from spillway.plans.workspace import Workspace
 from spillway.sources.tables import stream_table
+from spillway.streaming import click_tables
 from spillway.streaming.click_tables import drop_resent_clicks
 from spillway.streaming.runs import finished_batches
-from tests.builders import click, frame, logged, rows_of, write_table
+from tests.builders import click, frame, logged, rows_of, write_table, write_tables
 from tests.compare import assert_same, select, stated_result
 
 
@@ -84,6 +87,22 @@ def test_no_click_is_lost_or_let_through_twice_within_the_horizon(spark, messy_d
     assert not (kept.groupby(["topic", "message_id"]).log_time.diff() < timedelta(hours=1)).any()
 
 
+def test_an_ordered_log_needs_no_scratch_copies_no_late_pass_and_a_state_store_per_core(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    data_dir = write_tables(tmp_path, click_log=[logged(second, click(f"id-{second % 4}")) for second in range(6)])
+    with (
+        patch.object(scratch, "_write_and_read", wraps=scratch._write_and_read) as copies,
+        patch.object(click_tables, "first_copies", wraps=click_tables.first_copies) as late_passes,
+    ):
+        kept = click_dedupe_horizon_stream(session, data_dir, records_per_batch=3)
+    assert rows_of(kept, "message_id") == [(f"id-{n}",) for n in range(4)]
+    assert (copies.call_count, late_passes.call_count) == (0, 0)
+    state = Path(kept.inputFiles()[0].removeprefix("file:")).parents[2] / "checkpoint/state/0"
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "16"
+
+
 def test_ids_are_remembered_across_a_restart_and_forgotten_after_the_horizon(spark, space, tmp_path):
     arrivals = [{0: "a"}, {3_599: "a", 20_000: "b"}, {20_001: "a", 20_002: "b"}]
     for number, id_by_second in enumerate(arrivals):
