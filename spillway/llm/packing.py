@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillway.llm.batches import binary_array, flat, map_slices, repeat_rows, ship_library
-from spillway.llm.corpus import document_id, spare_name, text_bytes
+from spillway.llm.corpus import document_id, spare_name, text_bytes, with_fields
 from spillway.llm.tokenizer import ID_BYTES, encoder_for, pack_ids, read_definition
 
 WINDOW = 4_096
@@ -52,15 +52,20 @@ def pack_best_fit(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataF
 
     A piece goes into the open sequence that it leaves the least room in. Ties in length go by `doc_id` and
     `start`, so a repeated task packs alike. Sequence ids are unique but not consecutive. All other columns are
-    shuffled along, so leave the ids out where only the plan is needed.
+    shuffled along, though they never reach Python, so leave the ids out where only the plan is needed.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = spare_name(pieces, "shard")
     dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
     ordered = dealt.repartition(shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "start")
-    placed = pieces.withColumns({name: F.lit(None).cast("bigint") for name in ("sequence_id", "offset")})
+
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _place(shards, window, batches)
+
     ship_library(pieces.sparkSession)
-    return ordered.mapInArrow(partial(_place, shard, shards, window), placed.schema)
+    # A place depends on the rows before it, so the optimizer must neither drop the sort nor filter any earlier.
+    places = F.arrow_udf(place, "struct<sequence_id: bigint, offset: bigint>").asNondeterministic()
+    return with_fields(ordered, places(shard, "length"), ("sequence_id", "offset")).drop(shard)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -141,15 +146,14 @@ def _encode_and_cut(definition: str, end_id: int, window: int, batch: pa.RecordB
     )
 
 
-def _place(shard_column: str, shards: int, window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces stream through in sorted order; only the numbers of open sequences are held."""
+def _place(shards: int, window: int, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The pieces' shards and lengths stream through in sorted order; only the numbers of open sequences are held."""
     current, sequences = None, None
-    for batch in batches:
-        places = np.empty((2, len(batch)), np.int64)
-        for row, (shard, length) in enumerate(zip(batch[shard_column].to_pylist(), batch["length"].to_pylist())):
+    for shard_numbers, lengths in batches:
+        places = np.empty((2, len(lengths)), np.int64)
+        for row, (shard, length) in enumerate(zip(shard_numbers.to_pylist(), lengths.to_pylist())):
             if shard != current:
                 current, sequences = shard, OpenSequences(window)
             number, offset = sequences.place(length)
             places[:, row] = number * shards + shard, offset
-        placed = batch.drop_columns(shard_column).append_column("sequence_id", pa.array(places[0]))
-        yield placed.append_column("offset", pa.array(places[1]))
+        yield pa.StructArray.from_arrays([pa.array(places[0]), pa.array(places[1])], ["sequence_id", "offset"])

@@ -79,6 +79,16 @@ def test_every_id_lies_in_one_place_of_one_padded_sequence(spark):
         assert row.doc_ids == [piece.doc_id for piece in sequences[row.sequence_id]]
 
 
+def test_placing_pieces_keeps_their_ids_out_of_python(spark, capsys):
+    rows = [(doc_id, 0, 4, pack_ids([doc_id] * 4)) for doc_id in range(4)]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, start bigint, length bigint, ids binary")
+    placed = pack_best_fit(pieces, shards=1, window=8)
+    placed.explain()
+    (python_step,) = (line for line in capsys.readouterr().out.splitlines() if "Arrow" in line)
+    assert "ids#" not in python_step
+    assert placed.where("doc_id = 3").select("sequence_id", "offset", "ids").collect() == [(1, 4, pack_ids([3] * 4))]
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(as_frame(spark, []), tokenizer_file(WORD_VOCABULARY), end_id=2).collect() == []
 
