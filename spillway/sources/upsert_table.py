Stop ingest_answers_stream from looking up its own micro-batch

Symptom: ingest_answers_stream read 7,741,316 rows to answer an input of 661,896.
Evidence: Each micro-batch was copied to scratch, written to the journal, looked up there, copied again and joined to itself, in a run of 18 scanning stages and 15 exchanges.
Fix: Write the micro-batch once, to the journal, and look up and join only what earlier micro-batches left. settle_timeouts_stream shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 950 -> 854 s, shuffle 2.89 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.42 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 442 -> 185 MB; at 6 GB of input CPU 3488 -> 2342 s, shuffle 17.74 -> 12.33 GB, spill 0.00 -> 0.00 GB, read 30.02 -> 20.91 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 374 -> 319 MB; with hot keys, at 1 GB of input CPU 1276 -> 908 s, shuffle 4.10 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 4.57 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 407 -> 185 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from spillway.operators.skew import first_per_key, spread_join
 from spillway.sources.locations import Location
-from spillway.sources.outputs import discard
+from spillway.sources.outputs import discard, no_rows
 
 # This many segments of one size are folded into one, so a row is rewritten a logarithmic number of times.
 _FOLD_WIDTH = 8
@@ -114,14 +114,22 @@ class UpsertTable:
         folders = self._folders(self._segments())
         return self._current(self._versions(folders), folders)
 
-    def in_blocks(self, blocks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    def written_by(self, label: str) -> DataFrame:
+        """The rows of the latest upsert, which has this `label`. A row comes once per block that it is filed under."""
+        (segment,) = (segment for segment in self._segments() if segment.label == label)
+        return self._present(self._versions(self._folders([segment])))
+
+    def in_blocks(self, blocks: DataFrame, wanted: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The rows filed under a number in the one array column of `blocks`, and maybe others.
 
         With `wanted`, which holds distinct values of some key columns, only the rows that agree with one of them.
+        With `before`, the label of the latest upsert, the rows as they were until then.
         """
-        numbers = blocks.select(F.explode(blocks.columns[0]).alias("block"))
-        (wrapped,) = numbers.agg(F.collect_set(F.pmod("block", F.lit(_MOST_BLOCKS)))).first()
-        folders = self._folders(self._segments(), set(wrapped))
+        segments, wrapped = [segment for segment in self._segments() if segment.label != before], []
+        if segments:
+            numbers = blocks.select(F.explode(blocks.columns[0]).alias("block"))
+            (wrapped,) = numbers.agg(F.collect_set(F.pmod("block", F.lit(_MOST_BLOCKS)))).first()
+        folders = self._folders(segments, set(wrapped))
         versions = self._versions(folders)
         if wanted is not None:
             versions = spread_join(versions, wanted, wanted.columns, "left_semi")
@@ -136,13 +144,17 @@ class UpsertTable:
         return self._root / "_live"
 
     def _current(self, versions: DataFrame, folders: list[str]) -> DataFrame:
-        winners = self._winners(versions) if len(folders) > 1 else versions
-        return winners.where(~F.col("_removed")).select(*self._schema.names)
+        return self._present(self._winners(versions) if len(folders) > 1 else versions)
+
+    def _present(self, versions: DataFrame) -> DataFrame:
+        return versions.where(~F.col("_removed")).select(*self._schema.names)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self._key, [*self._precedence, F.desc("_upsert_no")])
 
     def _versions(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
     def _folders(self, segments: list[_Segment], blocks: set[int] | None = None) -> list[str]:

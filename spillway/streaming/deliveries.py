@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spillway.functions.columns import all_present
 from spillway.functions.times import micros_between, periods_between, shifted
 from spillway.operators.ingest import batches
 from spillway.operators.ingest.reports import error_rates
@@ -77,21 +78,40 @@ def requests_and_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
 def recall(batch: MicroBatch, journal: UpsertTable) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Add a micro-batch to `journal`, and give the requests that it bears on with all their timely reports.
 
-    A request `is_new` in the one micro-batch that first read it, also when that is repeated.
+    A request `is_new` in the one micro-batch that first read it, also when that is repeated. A report comes twice
+    if an earlier micro-batch has read it too.
     """
-    with materialized(batch.rows.distinct().withColumn("batch_no", F.lit(batch.number))) as arrived:
-        journal.upsert(arrived, batch.label)
-        hours = arrived.select(periods_between("happened_at", "happened_at", _JOURNAL_BLOCK, ACK_WAIT).alias("hours"))
-        with materialized(journal.in_blocks(hours, arrived.select("request_id").distinct())) as related:
-            is_new = (F.col("batch_no") == batch.number).alias("is_new")
-            requests = related.where(F.isnotnull("received_at")).select(*batches.RAW_COLUMNS, is_new)
-            # Only within the wait of an arrival are all of a request's timely reports sure to have been read.
-            moments = arrived.select("request_id", "happened_at").distinct()
-            received = requests.select("request_id", "received_at")
-            near = spread_join(moments, received, ["request_id"], sample_from=arrived)
-            touched = near.where(is_timely(micros_between("received_at", "happened_at"))).select("request_id")
-            reports = related.where(F.isnotnull("reported_at")).select(*MESSAGE_KEY, "reported_at", "error_text")
-            yield requests.join(touched.distinct(), "request_id", "left_semi"), reports
+    journal.upsert(batch.rows.distinct().withColumn("batch_no", F.lit(batch.number)), batch.label)
+    arrived = journal.written_by(batch.label)
+    hours = arrived.select(periods_between("happened_at", "happened_at", _JOURNAL_BLOCK, ACK_WAIT).alias("hours"))
+    is_new = F.col("batch_no") == batch.number
+    with materialized(journal.in_blocks(hours, arrived.select("request_id").distinct(), before=batch.label)) as earlier:
+        if earlier.isEmpty():
+            related = arrived
+            requests = batches.distinct_requests(_requests(arrived))
+        else:
+            related = arrived.unionByName(earlier)
+            requests = first_per_key(_requests(related), ["request_id"], ["batch_no"])
+            requests = requests.join(_touched(earlier, arrived), "request_id", "left").where(is_new | F.col("touched"))
+        yield requests.select(*batches.RAW_COLUMNS, is_new.alias("is_new")), _reports(related)
+
+
+def _requests(rows: DataFrame) -> DataFrame:
+    return rows.where(all_present("request_id", "received_at"))
+
+
+def _reports(rows: DataFrame) -> DataFrame:
+    return rows.where(all_present("request_id", "reported_at")).select(*MESSAGE_KEY, "reported_at", "error_text")
+
+
+def _touched(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ids of the earlier requests within whose wait something has arrived, marked as `touched`."""
+    # Only within the wait of an arrival are all of a request's timely reports sure to have been read.
+    moments = arrived.select("request_id", "happened_at").distinct()
+    received = _requests(earlier).select("request_id", "received_at")
+    near = spread_join(moments, received, ["request_id"], sample_from=arrived)
+    timely = near.where(is_timely(micros_between("received_at", "happened_at")))
+    return timely.select("request_id").distinct().withColumn("touched", F.lit(True))
 
 
 def keep_unacknowledged(
