@@ -67,6 +67,11 @@ def utc_hour(moment: Column | str) -> Column:
     return F.timestamp_seconds(period_no(moment, timedelta(hours=1)) * 3600)
 
 
+def utc_midnight(moment: Column | str) -> Column:
+    """The start of the UTC day that holds `moment`."""
+    return F.timestamp_seconds(period_no(moment, timedelta(days=1)) * 86_400)
+
+
 def utc_date(moment: Column | str) -> Column:
     """The UTC date of `moment`."""
     return F.date_from_unix_date(period_no(moment, timedelta(days=1)).cast("int"))

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillway.functions.columns import members
-from spillway.functions.times import instant, on_day, utc_date
+from spillway.functions.times import instant, on_day, utc_date, utc_midnight
 from spillway.operators.ordered import count_before, next_row, previous_row, scan
 from spillway.operators.skew import first_per_key
 from spillway.schemas import DEVICE, POSITION, ROW_KEY, ROW_VALUES
 from spillway.scratch import materialize
 
+# The lowest epoch microsecond. It dates baseline rows for a session window, which drops rows without a time.
+_BEFORE_ALL_DAYS = -(2**63)
 
-def timeline(baseline: DataFrame, changes: DataFrame) -> DataFrame:
-    """Baseline rows and changes together, each with the `state` it leaves the row in (null once deleted).
+
+def timeline(baseline: DataFrame, changes: DataFrame, columns: Sequence[str] = (*ROW_KEY, *ROW_VALUES)) -> DataFrame:
+    """Baseline rows and changes together, each with the `state` it leaves the row's `columns` in (null once deleted).
 
     Baseline rows have no op. Those from `merged_rows` also carry an lsn, and may be deleted.
     """
     lsn = F.col("last_lsn") if "last_lsn" in baseline.columns else F.lit(None).cast("bigint")
     is_live = ~F.col("deleted") if "deleted" in baseline.columns else F.lit(True)
-    row = F.when(is_live, F.struct(*ROW_KEY, *ROW_VALUES))
+    row = F.when(is_live, F.struct(*columns))
     dumped = baseline.select(*ROW_KEY, lsn.alias("lsn"), row.alias("state"))
-    applied = changes.withColumn("state", F.when(F.col("op") != "d", F.col("after")))
+    applied = changes.withColumn("state", F.when(F.col("op") != "d", F.struct(*members("after", columns))))
     return applied.unionByName(dumped, allowMissingColumns=True)
 
 
@@ -81,19 +85,25 @@ def row_history(baseline: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def day_end_states(baseline: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per row key and UTC `day` with a change, its `state` at the day's end and its `previous_state`.
+    """Per row key and UTC `day` with a change, the `state` of its values at the day's end and their `previous_state`.
 
-    Baseline rows have a null day. Each key is reduced to one row a day before the window sees it, so the
-    calendar bounds the window however often a row changes.
+    Baseline rows have a null day. Each map task reduces a key to one row a day before the shuffle, so the
+    calendar bounds what it sends and what the window sees, however often a row changes.
     """
-    events = timeline(baseline, changes).select(*ROW_KEY, utc_date("committed_at").alias("day"), "lsn", "state")
-    by_day = Window.partitionBy(*ROW_KEY).orderBy("day")
+    undated = F.timestamp_micros(F.lit(_BEFORE_ALL_DAYS))
+    # Each day is a session of its own. Unlike a date, Spark leaves a session out of the shuffle key, so the
+    # grouping and the window share one shuffle by row key.
+    same_day = F.session_window(F.coalesce(utc_midnight("committed_at"), undated), "1 second")
+    by_day = Window.partitionBy(*ROW_KEY).orderBy("session_window")
     # Commit times need not rise with the lsn, so a day's own last change may already be superseded.
-    deciding = F.max(F.struct("lsn", "state")).over(by_day)
-    return (
-        first_per_key(events, [*ROW_KEY, "day"], [F.desc("lsn")])
-        .select(*ROW_KEY, "day", deciding["state"].alias("state"))
-        .withColumn("previous_state", F.lag("state").over(by_day))
+    deciding = F.max("last_change").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    previous = F.max("last_change").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = timeline(baseline, changes, ROW_VALUES).groupBy(*ROW_KEY, same_day)
+    return days.agg(F.max(F.struct("lsn", "state")).alias("last_change")).select(
+        *ROW_KEY,
+        utc_date(F.nullif("session_window.start", undated)).alias("day"),
+        deciding["state"].alias("state"),
+        previous["state"].alias("previous_state"),
     )
 
 

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from spillway.operators.cdc import envelopes, state
 from spillway.plans.catalog import all_queries
+from spillway.plans.workspace import Workspace
 from tests.builders import write_table
 
 
@@ -57,6 +59,15 @@ def test_settlement_shuffles_each_table_once(plan_of):
     assert "PushedFilters: [IsNull(error_text)" in plan
 
 
+def test_net_changes_take_two_shuffles_and_reduce_hot_keys_before_each(spark, folders, capsys):
+    space = Workspace(spark, folders)
+    changes = envelopes.read_changes(space.read("visit_change_log"))
+    state.daily_net_changes(space.read("visit_baseline"), changes).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2
+    assert re.search(r"Exchange .*\n.*partial_max", plan) and re.search(r"Exchange .*\n.*GroupLimit .*Partial", plan)
+
+
 @pytest.mark.parametrize("name", ["cdc_insert_counts", "batch_normalize"])
 def test_a_file_and_a_folder_get_the_same_plan(plan_of, messy_dir, name):
     of_folder, of_file = (re.findall(r"- (\w+)", plan) for plan in (plan_of(name), plan_of(name, messy_dir)))

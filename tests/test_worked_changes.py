@@ -91,6 +91,37 @@ def test_daily_counts_carry_quiet_groups_and_leave_out_empty_ones(over_history):
     assert over_history("cdc_daily_live_counts", "as_of_date device_os row_count") == expected
 
 
+# Made-up odd rows: a repeated dump row, a null key, a row of nulls, damaged records, and commit times that are
+# missing or before 1970.
+_BLANK = dict.fromkeys(("user_id", "visited_page", "device_type", "device_os"))
+_ODD_BASELINE = [_dumped("a", "X"), _dumped("a", "X"), _dumped(None, "X"), _dumped("undated", "X")]
+_ODD_LOG = [
+    {**_record(0, 1, "u", None, image("a", device_os="Y")), "log_time": at(-START_MS / 1000 - 1)},
+    {**_record(1, 2, "u", None, image("undated", device_os="Y")), "log_time": None},
+    _record(2, 3, "c", None, image("blank", **_BLANK)),
+    {**_record(3, 3, "c", None, image("blank", **_BLANK)), "log_time": at(2 * _DAY)},
+    _record(_DAY, 4, "d", image("blank"), image("blank")),
+    logged(4, None),
+    logged(5, ""),
+    logged(6, '{"payload": {"op": "c"'),
+]
+_EVE_OF_1970 = date(1969, 12, 31)
+
+
+def test_net_changes_of_odd_rows(answer):
+    tables = {"visit_baseline": _ODD_BASELINE, "visit_change_log": _ODD_LOG}
+    assert answer("cdc_daily_net_changes", "change_date visit_id action user_id device_os", **tables) == [
+        (_EVE_OF_1970, "a", "update", 1, "Y"),
+        (_18TH, "blank", "insert", None, None),
+        (_19TH, "blank", "delete", None, None),
+    ]
+
+
+@pytest.mark.parametrize("baseline", [[], _ODD_BASELINE])
+def test_an_empty_log_has_no_net_changes(answer, baseline):
+    assert answer("cdc_daily_net_changes", "visit_id", visit_baseline=baseline, visit_change_log=[]) == []
+
+
 def test_a_rollback_goes_from_the_days_first_image_to_its_last(answer):
     log = _log(
         (1, "c", "added", None, "X", _DAY),
