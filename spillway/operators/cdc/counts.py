Shuffle only the device columns in cdc_daily_live_counts

Symptom: cdc_daily_live_counts wrote and read 61 MB of shuffle for 0.03 GB of input.
Evidence: Both large shuffles (28 and 32 MB) carried each row's user and page, which the counts never use, because Spark cannot prune them from the state struct.
Fix: Let callers of day_end_states name the columns of the state, and ask for the device alone. The calendar, one row per day, remains the only broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 369 -> 329 s, shuffle 0.99 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 1080 -> 1055 s, shuffle 6.02 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.27 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 383 -> 404 s, shuffle 0.99 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -102,7 +102,7 @@ def daily_live_counts(baseline: DataFrame, changes: DataFrame) -> DataFrame:
     # The zero keeps a day in the calendar even if none of its changes has a net effect.
     unchanged = F.struct(*(F.lit(None).alias(name) for name in DEVICE), F.lit(0).alias("row_count"))
     leaves, joins = device_delta(F.col("previous_state"), -1), device_delta(F.col("state"), 1)
-    moves = state.day_end_states(baseline, changes).select(
+    moves = state.day_end_states(baseline, changes, DEVICE).select(
         "day", F.inline(F.array(F.coalesce(leaves, unchanged), F.coalesce(joins, unchanged)))
     )
     sums = materialize(moves.groupBy("day", *DEVICE).agg(F.sum("row_count").alias("moved")))

@@ -84,8 +84,8 @@ def row_history(baseline: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def day_end_states(baseline: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per row key and UTC `day` with a change, the `state` of its values at the day's end and their `previous_state`.
+def day_end_states(baseline: DataFrame, changes: DataFrame, columns: Sequence[str] = ROW_VALUES) -> DataFrame:
+    """Per row key and UTC `day` with a change, the `state` of its `columns` at the day's end and the `previous_state`.
 
     Baseline rows have a null day. Each map task reduces a key to one row a day before the shuffle, so the
     calendar bounds what it sends and what the window sees, however often a row changes.
@@ -98,7 +98,7 @@ def day_end_states(baseline: DataFrame, changes: DataFrame) -> DataFrame:
     # Commit times need not rise with the lsn, so a day's own last change may already be superseded.
     deciding = F.max("last_change").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     previous = F.max("last_change").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    days = timeline(baseline, changes, ROW_VALUES).groupBy(*ROW_KEY, same_day)
+    days = timeline(baseline, changes, columns).groupBy(*ROW_KEY, same_day)
     return days.agg(F.max(F.struct("lsn", "state")).alias("last_change")).select(
         *ROW_KEY,
         utc_date(F.nullif("session_window.start", undated)).alias("day"),

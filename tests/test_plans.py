@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from spillway.operators.cdc import envelopes, state
+from spillway.operators.cdc import counts, envelopes, state
 from spillway.plans.catalog import all_queries
 from spillway.plans.workspace import Workspace
 from tests.builders import write_table
@@ -68,6 +68,13 @@ def test_net_changes_take_two_shuffles_and_reduce_hot_keys_before_each(spark, fo
     assert re.search(r"Exchange .*\n.*partial_max", plan) and re.search(r"Exchange .*\n.*GroupLimit .*Partial", plan)
 
 
+def test_daily_counts_shuffle_neither_users_nor_pages(spark, folders, capsys, monkeypatch):
+    monkeypatch.setattr(counts, "materialize", lambda rows: rows)
+    all_queries()["cdc_daily_live_counts"](spark, folders).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "device_os" in shuffled and not re.search("after#|user_id|visited_page", shuffled)
+
+
 @pytest.mark.parametrize("name", ["cdc_insert_counts", "batch_normalize"])
 def test_a_file_and_a_folder_get_the_same_plan(plan_of, messy_dir, name):
     of_folder, of_file = (re.findall(r"- (\w+)", plan) for plan in (plan_of(name), plan_of(name, messy_dir)))

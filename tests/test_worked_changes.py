@@ -7,7 +7,9 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.builders import START_MS, at, image, logged
+from spillway.operators.cdc.counts import daily_live_counts
+from spillway.operators.cdc.envelopes import read_changes
+from tests.builders import START_MS, at, frame, image, logged, rows_of
 
 _DAY = 86_400
 _18TH, _19TH, _20TH = (date(2025, 3, day) for day in (18, 19, 20))
@@ -122,6 +124,20 @@ def test_an_empty_log_has_no_net_changes(answer, baseline):
     assert answer("cdc_daily_net_changes", "visit_id", visit_baseline=baseline, visit_change_log=[]) == []
 
 
+def test_daily_counts_of_odd_rows(spark):
+    baseline, log = frame(spark, "visit_baseline", _ODD_BASELINE), frame(spark, "visit_change_log", _ODD_LOG)
+    systems = {_EVE_OF_1970: {"X": 1, "Y": 2}, _18TH: {"X": 1, "Y": 2, None: 1}, _19TH: {"X": 1, "Y": 2}}
+    expected = [(day, *count) for day, live in systems.items() for count in live.items()]
+    assert rows_of(daily_live_counts(baseline, read_changes(log)), "as_of_date", "device_os", "row_count") == expected
+    assert daily_live_counts(baseline, read_changes(log.limit(0))).isEmpty()
+
+
+def test_a_day_on_which_only_a_page_changes_is_counted(answer):
+    log = [_record(_DAY, 1, "u", None, image("a", device_os="X", visited_page="other.html"))]
+    tables = {"visit_baseline": _BASELINE, "visit_change_log": log}
+    assert answer("cdc_daily_live_counts", "as_of_date device_os row_count", **tables) == [(_19TH, "X", 2)]
+
+
 def test_a_rollback_goes_from_the_days_first_image_to_its_last(answer):
     log = _log(
         (1, "c", "added", None, "X", _DAY),
